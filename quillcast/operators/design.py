@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quillcast.functions.numeric import finite
 from quillcast.operators.columns import require_columns
-from quillcast.operators.joins import lookup_join, salt
+from quillcast.operators.joins import lookup_join, with_salt
 from quillcast.session import materialize
 
 BLOCK_ROWS = 100_000
@@ -78,8 +78,7 @@ class Design:
         """The standardised rows, with each group cut into blocks of about ``BLOCK_ROWS`` numbered in ``block``."""
         if not self.by:
             raise ValueError("this needs at least one grouping column")
-        block = salt(["z", *carried], F.ceil(F.col("n_rows") / BLOCK_ROWS))
-        return self.standardized(*carried).withColumn("block", block).drop("n_rows")
+        return with_salt(self.standardized(*carried), "block", F.ceil(F.col("n_rows") / BLOCK_ROWS)).drop("n_rows")
 
     def keyed_schema(self, fields: str) -> StructType:
         """The grouping columns followed by ``fields``."""

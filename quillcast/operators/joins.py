@@ -48,7 +48,7 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
             return rows.join(other, keys, how)
         left, right = (side.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1}) for side in (rows, other))
 
-    left = left.withColumns({"_salt": salt(rows.columns, F.col("_salts")), "_matched": F.lit(True)}).drop("_salts")
+    left = with_salt(left, "_salt", F.col("_salts")).drop("_salts").withColumn("_matched", F.lit(True))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     joined = left.join(right, [*keys, "_salt"], how)
     if how == "right":
@@ -57,9 +57,15 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_salt", "_salts", "_matched")
 
 
-def salt(columns: Sequence[str], salts: Column) -> Column:
-    """A number below ``salts`` that a retried task computes again. The partition id separates identical rows."""
-    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), salts).cast("int")
+def with_salt(rows: DataFrame, name: str, salts: Column) -> DataFrame:
+    """Deal the rows evenly, copies included, into numbers below ``salts``. A retried task deals them the same way."""
+    content = F.xxhash64(*rows.columns)
+    if rows.isStreaming:
+        lot = F.xxhash64(content, F.spark_partition_id())
+    else:
+        # A row's position tells copies apart. The local sort keeps it from depending on the order of arrival.
+        rows, lot = rows.sortWithinPartitions(content), F.xxhash64(F.monotonically_increasing_id())
+    return rows.withColumn(name, F.pmod(lot, salts).cast("int"))
 
 
 def table_bytes(table: DataFrame) -> int:

@@ -57,15 +57,19 @@ def fit_city_from_csv(
     test_features_csv: str,
     city: str,
     predictors: Sequence[str] = PREDICTORS,
+    multiline: bool = True,
 ) -> CityFit:
-    """``fit_city`` on headed CSV files. The weather files need only the week, its date and the predictors."""
+    """``fit_city`` on headed CSV files. The weather files need only the week, its date and the predictors.
+
+    If no field holds a line break, switch ``multiline`` off so that many tasks can share one large file.
+    """
     dated_week = [WEEKLY_FEATURES[name] for name in (*WEEK_KEY, "week_start_date")]
     measures = [StructField(name, DoubleType()) for name in predictors if name not in (*WEEK_KEY, "month")]
     weather = StructType(dated_week + measures)
     return fit_city(
-        read_csv(spark, labels_csv, WEEKLY_LABELS, multiline=False),
-        read_csv(spark, features_csv, weather, multiline=False),
-        read_csv(spark, test_features_csv, weather, multiline=False),
+        read_csv(spark, labels_csv, WEEKLY_LABELS, multiline),
+        read_csv(spark, features_csv, weather, multiline),
+        read_csv(spark, test_features_csv, weather, multiline),
         city,
         predictors,
     )

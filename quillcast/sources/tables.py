@@ -17,8 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(TABLES[name].names)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: str | None = None) -> DataFrame:
-    """The files of a table as a stream, at most ``bytes_per_batch`` (such as '100g') at a time if given."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The files of a table as a stream, at most ``bytes_per_batch`` at a time if given."""
     reader = spark.readStream.schema(TABLES[name])
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.operators.joins import salt
+from quillcast.operators.joins import with_salt
 from quillcast.operators.statistics import measure_means
 from quillcast.operators.weekly import clean_weather
 from quillcast.plans.count_models import fit_cities, read_training_rows, weekly_forecasts
@@ -24,10 +24,9 @@ def pair_counts_with_weather(labels: DataFrame, features: DataFrame, salts: int
     Each week's weather is spread over ``salts`` state keys, and only the narrow counts are repeated for them.
     ``salts`` must stay the same for the life of a progress folder.
     """
-    weather = clean_weather(features)
+    weather = with_salt(clean_weather(features), "_salt", F.lit(salts))
     counts = labels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    pairs = counts.join(weather.withColumn("_salt", salt(weather.columns, F.lit(salts))), [*WEEK_KEY, "_salt"])
-    return pairs.drop("_salt")
+    return counts.join(weather, [*WEEK_KEY, "_salt"]).drop("_salt")
 
 
 def stream_label_feature_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
 """Reading and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -18,6 +20,27 @@ def records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def table_as_csv(data_dir: str, table: str, folder: Path) -> str:
+    """Write a table as one CSV file without Spark's help."""
+    path = folder / f"{table}.csv"
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, TABLES[table].names)
+        writer.writeheader()
+        writer.writerows(records(data_dir, table))
+    return str(path)
+
+
+def csv_records(folder: Path | str, header: list[str]) -> list[list[str]]:
+    """The records of a folder of CSV files that each begin with ``header``, read without Spark's help."""
+    rows = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            first, *rest = csv.reader(file)
+        assert first == header
+        rows += rest
+    return rows
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
