@@ -1,4 +1,4 @@
-"""Missing values, strict number parsing and overflow-safe arithmetic."""
+"""Strict number parsing and overflow-safe arithmetic."""
 
 from __future__ import annotations
 
@@ -15,11 +15,6 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def finite(value: Column) -> Column:
-    """The value, or null where it is NaN or infinite, so that aggregates skip it."""
-    return F.when(is_finite(value), value)
-
-
 def parse_integer(text: Column, data_type: DataType | str = "int") -> Column:
     """Null unless the text is only a sign and digits, and fits the type. A plain cast would also accept spaces."""
     return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast(data_type))
@@ -27,7 +22,8 @@ def parse_integer(text: Column, data_type: DataType | str = "int") -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Null unless the text is a finite decimal number. A plain cast would also accept '1d' or 'Infinity'."""
-    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z") & is_finite(number), number)
 
 
 def sigmoid(value: Column) -> Column:

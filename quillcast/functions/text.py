@@ -9,9 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The patterns that define a token. Checkpoints only suit text that was tokenised with these.
+# In Java, \p{Alnum} is A-Z, a-z and 0-9, and matches several times faster than those ranges.
 SENTENCE_BREAK = "[.?] "
 WORD_BREAK = "[/ ]+"
-DELETED_CHARACTERS = "[^A-Za-z0-9' ]+"
+DELETED_CHARACTERS = r"[^\p{Alnum}' ]+"
 
 
 @dataclass(frozen=True)

@@ -37,14 +37,6 @@ def to_lists(values: np.ndarray, *groupings: np.ndarray) -> pa.Array:
     return column
 
 
-def group_result(group: pa.Table, keys: Sequence[str], **values: object) -> pa.Table:
-    """One row: the keys of a group and the given values."""
-    row = group.select(list(keys)).slice(0, 1)
-    for name, value in values.items():
-        row = row.append_column(name, pa.array([value]))
-    return row
-
-
 def map_chunks(
     rows: DataFrame,
     inputs: Sequence[str],

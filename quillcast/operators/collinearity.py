@@ -6,14 +6,16 @@ after that works on one predictors-by-predictors matrix per group, still on the
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.functions.arrays import elementwise_sum
-from quillcast.operators.arrow import group_result, map_chunks, to_matrix
+from quillcast.operators.arrow import map_chunks, to_matrix
 from quillcast.operators.design import Design
+from quillcast.session import materialize
 
 VIF_LIMIT = 10.0
 INFINITE_VIF = 1e10
@@ -50,8 +52,7 @@ def variance_inflation_factors(design: Design) -> DataFrame:
         return [pa.array([_factors_with_constant(covariance, offsets) for covariance, offsets in pairs])]
 
     offsets = F.zip_with("means", "scales", lambda mean, scale: F.coalesce(F.try_divide(mean, scale), F.lit(0.0)))
-    groups = _covariances(design).join(design.profile, list(design.by))
-    groups = groups.select(*design.by, "covariance", offsets.alias("offsets"))
+    groups = _covariances(design).select(*design.by, "covariance", offsets.alias("offsets"))
     names = F.lit([*design.predictors, CONSTANT_TERM])
     return (
         map_chunks(groups, ["covariance", "offsets"], compute, "factors array<double>")
@@ -60,11 +61,11 @@ def variance_inflation_factors(design: Design) -> DataFrame:
     )
 
 
-def choose_predictors(design: Design, limit: float = VIF_LIMIT) -> DataFrame:
-    """Drop each group's most inflated predictor until no factor exceeds ``limit``; ties drop the first name.
+def drop_collinear(design: Design, limit: float = VIF_LIMIT) -> Design:
+    """Stop using each group's most inflated predictor until no factor exceeds ``limit``; ties drop the first name.
 
-    One row per group, with arrays in predictor order: ``kept``; ``drop_round``, counted from 1, or 0 for an
-    unused predictor; and ``final_vif`` of the kept ones. ``Design.using`` applies the choice.
+    The profile gains two arrays in predictor order: ``drop_round``, which is null for a kept predictor, 0 for one
+    that was already unused and else counts from 1; and the ``final_vif`` of the kept ones.
     """
     predictors = design.predictors
 
@@ -72,27 +73,14 @@ def choose_predictors(design: Design, limit: float = VIF_LIMIT) -> DataFrame:
         dropped, final = zip(*(_eliminate(matrix, predictors, limit) for matrix in _square(groups["covariance"])))
         return [pa.array(dropped, pa.list_(pa.int32())), pa.array(final, pa.list_(pa.float64()))]
 
-    outputs = "drop_round array<int>, final_vif array<double>"
-    choice = map_chunks(_covariances(design), ["covariance"], compute, outputs)
-    return choice.withColumn("kept", F.transform("drop_round", F.isnull))
+    choice = map_chunks(_covariances(design), ["covariance"], compute, "drop_round array<int>, final_vif array<double>")
+    scales = F.zip_with("scales", "drop_round", lambda scale, dropped: F.when(dropped.isNull(), scale))
+    return replace(design, profile=materialize(choice.withColumn("scales", scales)))
 
 
 def _covariances(design: Design) -> DataFrame:
-    """Per group, the row-major population ``covariance`` of the standardised, filled predictors."""
-    by = design.by
-
-    def cross_products(block: pa.Table) -> pa.Table:
-        z = to_matrix(block["z"])
-        return group_result(block, by, n=len(z), products=(z.T @ z).ravel())
-
-    return (
-        design.blocks()
-        .groupBy(*by, "block")
-        .applyInArrow(cross_products, design.keyed_schema("n long, products array<double>"))
-        .groupBy(*by)
-        .agg(F.sum("n").alias("n"), elementwise_sum(F.col("products")).alias("products"))
-        .select(*by, F.transform("products", lambda total: total / F.col("n")).alias("covariance"))
-    )
+    """The profile with the row-major population ``covariance`` of the scaled, filled predictors."""
+    return design.sum_over_blocks(lambda z, _, group: (z.T @ z).ravel() / group["n_rows"], "covariance")
 
 
 def _square(column: pa.ListArray) -> np.ndarray:

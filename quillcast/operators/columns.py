@@ -5,9 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from quillcast.functions.numeric import finite
 
 
 class MissingColumnsError(ValueError):
@@ -25,7 +22,22 @@ def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.drop(*columns)
 
 
-def as_measurements(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make the columns doubles in which null is the only kind of missing value."""
+def sql_for_each(columns: Iterable[str], template: str) -> list[str]:
+    """One SQL expression per column, with its quoted name for ``{x}`` and its position for ``{i}``.
+
+    For wide tables this is much quicker to build than ``Column`` objects, each of which is a call into the JVM.
+    """
+    return [template.format(x=f"`{name.replace('`', '``')}`", i=index) for index, name in enumerate(columns)]
+
+
+def replace_columns(rows: DataFrame, columns: Sequence[str], template: str) -> DataFrame:
+    """Replace each of ``columns``, in place, by its expression from ``sql_for_each``."""
     require_columns(rows.columns, columns)
-    return rows.withColumns({name: finite(F.col(name).cast("double")) for name in columns})
+    expressions = dict(zip(rows.columns, sql_for_each(rows.columns, "{x}")))
+    expressions.update(zip(columns, sql_for_each(columns, template + " AS {x}")))
+    return rows.selectExpr(*expressions.values())
+
+
+def as_measurements(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Make the columns doubles in which null is the only kind of missing value, so that aggregates skip it."""
+    return replace_columns(rows, columns, "if(abs(double({x})) < double('inf'), double({x}), NULL)")

@@ -1,85 +1,99 @@
-"""Standardised design matrices, one per group, for regression and collinearity analysis."""
+"""Design matrices, one per group, for regression and collinearity analysis."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from quillcast.functions.numeric import finite
-from quillcast.operators.columns import require_columns
+from quillcast.functions.arrays import elementwise_sum
+from quillcast.operators.columns import as_measurements, sql_for_each
 from quillcast.operators.joins import lookup_join, with_salt
 from quillcast.session import materialize
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 40_000
 
+# Takes a block's centred and scaled predictors, its rows, and its group's row of the profile.
+BlockFunction = Callable[[np.ndarray, pa.Table, dict], np.ndarray]
 
-def predictor_values(predictors: Sequence[str]) -> list[Column]:
-    """Each predictor as a double, null where it is missing."""
-    return [finite(F.col(name).cast("double")) for name in predictors]
+
+def profile_predictors(
+    measurements: DataFrame, predictors: Sequence[str], by: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group: ``n_rows``, any ``extras`` aggregates, and the predictors' ``means`` and ``scales`` as arrays.
+
+    A scale is the predictor's range. It is null without two different values, which marks the predictor as unused.
+    """
+
+    def array_of(template: str) -> Column:
+        return F.expr(f"array({', '.join(sql_for_each(predictors, template))})")
+
+    means, scales = array_of("avg({x})"), array_of("if(max({x}) > min({x}), max({x}) - min({x}), NULL)")
+    grouped = measurements.groupBy(*by)
+    return grouped.agg(F.count("*").alias("n_rows"), means.alias("means"), scales.alias("scales"), *extras)
 
 
 @dataclass(frozen=True)
 class Design:
-    """Rows, with what it takes to fill and standardise their predictors.
+    """Each group's rows, cut into blocks of about ``BLOCK_ROWS`` that fit a task, and a ``profile`` of the groups.
 
-    ``profile`` has one row per group: ``n_rows`` and the arrays ``means`` and ``scales``, in the order of
-    ``predictors``. A null scale marks a predictor that the group does not use.
+    Only the groups in the profile take part. ``is_split`` tells whether any group has more than one block.
     """
 
-    rows: DataFrame
+    blocks: DataFrame
+    profile: DataFrame
     predictors: tuple[str, ...]
     by: tuple[str, ...]
-    profile: DataFrame
+    is_split: bool
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, predictors: Sequence[str], by: Sequence[str] = (), extras: Sequence[Column] = ()
-    ) -> Design:
-        """Profile ``rows`` in one pass, leaving out each group's predictors that lack two different values.
-
-        ``extras`` are further aggregates for the profile.
-        """
-        require_columns(rows.columns, [*by, *predictors])
-        values = predictor_values(predictors)
-        profile = rows.groupBy(*by).agg(
-            F.count("*").alias("n_rows"),
-            F.array(*[F.avg(value) for value in values]).alias("means"),
-            F.array(*[F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in values]).alias("scales"),
-            *extras,
-        )
-        return cls(rows, tuple(predictors), tuple(by), materialize(profile))
+    def of(cls, rows: DataFrame, predictors: Sequence[str], by: Sequence[str], extras: Sequence[Column] = ()) -> Design:
+        """Profile the rows that have a group. They are read again for each use, so pass costly ones materialised."""
+        rows = as_measurements(rows, predictors).dropna(subset=list(by))
+        n_blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n_blocks")
+        profile = materialize(profile_predictors(rows, predictors, by, [n_blocks, *extras]))
+        large = profile.where("n_blocks > 1").select(*by, "n_blocks")
+        if large.isEmpty():
+            return cls(rows.withColumn("block", F.lit(0)), profile, tuple(predictors), tuple(by), False)
+        blocks = with_salt(lookup_join(rows, large, by), "block", F.coalesce("n_blocks", F.lit(1))).drop("n_blocks")
+        return cls(blocks, profile, tuple(predictors), tuple(by), True)
 
     def having(self, condition: Column) -> Design:
         """Keep the groups whose profile meets ``condition``."""
         return replace(self, profile=self.profile.where(condition))
 
-    def using(self, choice: DataFrame) -> Design:
-        """Keep the predictors that ``choice`` flags in ``kept``, one boolean array per group."""
-        scales = F.zip_with("scales", "kept", lambda scale, kept: F.when(kept, scale))
-        profile = self.profile.join(choice.select(*self.by, "kept"), list(self.by)).withColumn("scales", scales)
-        return replace(self, profile=materialize(profile.drop("kept")))
-
-    def standardized(self, *carried: str) -> DataFrame:
-        """The rows with their predictors as z-scores in the array ``z``. Gaps and unused predictors are 0."""
-        means, scales, zero = F.col("means"), F.col("scales"), F.lit(0.0)
-        z = [
-            F.coalesce(F.try_divide(value - means[index], scales[index]), zero)
-            for index, value in enumerate(predictor_values(self.predictors))
-        ]
-        rows = self.rows.select(*dict.fromkeys([*self.by, *carried, *self.predictors]))
-        profile = self.profile.select(*self.by, "n_rows", "means", "scales")
-        return lookup_join(rows, profile, self.by, "inner").select(*self.by, "n_rows", *carried, F.array(*z).alias("z"))
-
-    def blocks(self, *carried: str) -> DataFrame:
-        """The standardised rows, with each group cut into blocks of about ``BLOCK_ROWS`` numbered in ``block``."""
-        if not self.by:
-            raise ValueError("this needs at least one grouping column")
-        return with_salt(self.standardized(*carried), "block", F.ceil(F.col("n_rows") / BLOCK_ROWS)).drop("n_rows")
-
-    def keyed_schema(self, fields: str) -> StructType:
-        """The grouping columns followed by ``fields``."""
-        return StructType([*(self.rows.schema[name] for name in self.by), *StructType.fromDDL(fields)])
+    def sum_over_blocks(self, compute: BlockFunction, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """The profile with the array ``name``: the sum of what ``compute`` returns for each of a group's blocks.
+
+        In the matrix that it receives, unused predictors are 0, and so are gaps, which fills them with the mean.
+        ``columns`` names what else it reads from the rows.
+        """
+        predictors, keys = self.predictors, [*self.by, "block"]
+
+        def run(block: pa.Table, header: pa.Table) -> pa.Table:
+            results = [
+                compute(_centred_and_scaled(block, predictors, group), block, group)
+                for group in (header.to_pylist() if block.num_rows else [])
+            ]
+            sums = pa.array(results, pa.list_(pa.float64()))
+            return header.drop_columns("block").slice(0, len(results)).append_column(name, sums)
+
+        headers = self.profile.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        # Fresh columns, or Spark would take the two sides, which share an ancestor, for an ambiguous self-join.
+        headers = headers.toDF(*headers.columns)
+        blocks = self.blocks.select(*dict.fromkeys([*keys, *predictors, *columns]))
+        schema = StructType([*self.profile.schema, StructField(name, ArrayType(DoubleType()))])
+        partial = blocks.groupBy(keys).cogroup(headers.groupBy(keys)).applyInArrow(run, schema)
+        if not self.is_split:
+            return partial
+        return partial.groupBy(self.profile.columns).agg(elementwise_sum(F.col(name)).alias(name))
+
+
+def _centred_and_scaled(block: pa.Table, predictors: Sequence[str], group: dict) -> np.ndarray:
+    values = np.column_stack([block[name].to_numpy() for name in predictors])
+    return np.nan_to_num((values - np.array(group["means"], float)) / np.array(group["scales"], float))

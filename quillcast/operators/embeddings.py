@@ -135,11 +135,11 @@ def per_sentence(questions: DataFrame, *columns: str) -> DataFrame:
 
 
 def unnest(rows: DataFrame, position: str, columns: Sequence[str]) -> DataFrame:
-    """One row per item of the equally long array ``columns``, numbered from 0."""
+    """One row per item of the first of the array ``columns``, numbered from 0, with the others' matching items."""
     others = [name for name in rows.columns if name not in columns]
     first, *rest = columns
     items = rows.select(*others, *rest, F.posexplode(first).alias(position, first))
-    return items.select(*others, position, first, *[F.col(name)[F.col(position)].alias(name) for name in rest])
+    return items.select(*others, position, first, *[F.get(name, position).alias(name) for name in rest])
 
 
 def sentence_matrices(text: EmbeddedText) -> DataFrame:

@@ -89,6 +89,22 @@ def sentence_summaries(text: EmbeddedText, weights: Weights) -> DataFrame:
     return per_sentence(_apply(text, weights, stage, "vector array<array<double>>"), "vector")
 
 
+def sentence_slots(text: EmbeddedText, weights: Weights) -> DataFrame:
+    """One row per sentence slot of each question with sentences: its attention ``score`` and its ``context``.
+
+    A padding slot has a score too, but a null context.
+    """
+    shared = broadcast_weights(text.rows.sparkSession, weights)
+
+    def compute(chunk: Text) -> list[pa.Array]:
+        vectors, _ = model.summaries(chunk.table, chunk.ids, chunk.words, shared.value, "word")
+        contexts, _ = model.contexts(vectors, np.arange(len(vectors)), chunk.sentences, shared.value, "sent")
+        scores, _ = layers.attention_scores(contexts, chunk.sentences, shared.value, "sent_att")
+        return [to_lists(scores), to_lists(contexts, chunk.sentences.lengths)]
+
+    return per_sentence(text.map(compute, "score array<double>, context array<array<double>>"), "score", "context")
+
+
 def encode(text: EmbeddedText, weights: Weights) -> DataFrame:
     """Per question, the ``features`` that the classifier reads: n-gram features, then attention features."""
 

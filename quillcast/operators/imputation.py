@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.operators.columns import as_measurements
+from quillcast.operators.columns import as_measurements, replace_columns, sql_for_each
 from quillcast.operators.joins import lookup_join
 
 
@@ -25,8 +25,10 @@ def impute_means(
     """
     rows = as_measurements(rows, columns)
     source = rows if fit_on is None else as_measurements(fit_on, columns)
-    means = source.groupBy(*by).agg(*[F.avg(name).alias(f"_mean_{name}") for name in columns])
-    filled = {name: F.coalesce(name, f"_mean_{name}") for name in columns}
+    means = source.groupBy(*by).agg(*map(F.expr, sql_for_each(columns, "avg({x}) AS _mean_{i}")))
+    joined = lookup_join(rows, means, by)
     if count_as:
-        filled[count_as] = sum((F.isnull(name) & F.isnotnull(f"_mean_{name}")).cast("int") for name in columns)
-    return lookup_join(rows, means, by).withColumns(filled).select(*dict.fromkeys([*rows.columns, *filled]))
+        gaps = sql_for_each(columns, "int({x} IS NULL AND _mean_{i} IS NOT NULL)")
+        joined = joined.withColumn(count_as, F.expr(" + ".join(gaps)))
+    filled = replace_columns(joined, columns, "coalesce({x}, _mean_{i})")
+    return filled.select(rows.columns + ([count_as] if count_as else []))

@@ -8,8 +8,8 @@ their blocks' derivatives until they converge, typically in two or three more pa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.functions.arrays import elementwise_sum
-from quillcast.operators.arrow import group_result, map_chunks, to_matrix
-from quillcast.operators.design import Design, predictor_values
+from quillcast.operators.arrow import map_chunks
+from quillcast.operators.columns import as_measurements, sql_for_each
+from quillcast.operators.design import Design, profile_predictors
 from quillcast.operators.joins import lookup_join
 from quillcast.session import cached, materialize
 
@@ -44,20 +44,24 @@ class PoissonModels:
     predictors: tuple[str, ...]
     by: tuple[str, ...]
 
+    def materialized(self) -> PoissonModels:
+        """The table is lazy like any other; store it before using the models more than once."""
+        return replace(self, table=materialize(self.table))
+
     def predict(self, rows: DataFrame, name: str = "fitted", how: str = "left") -> DataFrame:
-        """Add each row's expected count. Gaps take the training mean.
+        """Add each row's expected count. Gaps count as the training mean.
 
         Rows of a group without a model get null, or are dropped if ``how`` is 'inner'. ``rows`` may be a stream.
         """
-        model = F.col("_model")
-        slopes, means, zero = model["slopes"], model["means"], F.lit(0.0)
-        effects = [
-            F.coalesce(slopes[index] * F.coalesce(value, means[index]), zero)
-            for index, value in enumerate(predictor_values(self.predictors))
-        ]
-        packed = self.table.select(*self.by, F.struct("intercept", "slopes", "means").alias("_model"))
-        expected = F.exp(sum(effects, model["intercept"]))
-        return lookup_join(rows, packed, self.by, how).select(*rows.columns, expected.alias(name))
+        parameters = self.table.selectExpr(
+            *sql_for_each(self.by, "{x}"),
+            "intercept AS _intercept",
+            *sql_for_each(self.predictors, "coalesce(slopes[{i}], 0) AS _slope_{i}"),
+            *sql_for_each(self.predictors, "coalesce(means[{i}], 0) AS _mean_{i}"),
+        )
+        effects = sql_for_each(self.predictors, "_slope_{i} * if(abs(double({x})) < double('inf'), {x}, _mean_{i})")
+        expected = F.expr(f"exp(_intercept + {' + '.join(effects)})")
+        return lookup_join(rows, parameters, self.by, how).select(*rows.columns, expected.alias(name))
 
     def terms(self) -> DataFrame:
         """One row per group and used ``term``, with its ``coefficient`` and the ``fill_value`` for gaps."""
@@ -72,7 +76,7 @@ class PoissonModels:
     def from_terms(cls, terms: DataFrame, predictors: Sequence[str], by: Sequence[str] = ()) -> PoissonModels:
         """Rebuild models from a stored table of ``terms``."""
 
-        def pick(column: str, names: Sequence[str]) -> list:
+        def pick(column: str, names: Sequence[str]) -> list[Column]:
             return [F.max(F.when(F.col("term") == name, F.col(column))) for name in names]
 
         table = terms.groupBy(*by).agg(
@@ -83,105 +87,92 @@ class PoissonModels:
         return cls(table, tuple(predictors), tuple(by))
 
 
-def fit_poisson(design: Design, count: str) -> PoissonModels:
-    """Fit the column ``count`` by maximum likelihood, with an intercept, in every group of the design."""
-    fitted = _fit_groups(design, count) if design.by else _fit_single(design, count)
-    slopes = F.zip_with(F.slice("beta", 2, len(design.predictors)), "scales", F.try_divide)
-    shifts = F.array_compact(F.zip_with("slopes", "means", lambda slope, mean: slope * mean))
-    intercept = F.aggregate(shifts, F.col("beta")[0], lambda total, shift: total - shift)
-    table = fitted.withColumn("slopes", slopes).select(*design.by, intercept.alias("intercept"), "slopes", "means")
-    return PoissonModels(table, design.predictors, design.by)
-
-
-def _fit_single(design: Design, count: str) -> DataFrame:
-    """The profile with ``beta``, the standardised coefficients, found by MLlib."""
-    rows = design.standardized(count)
-    used = [index for index, scale in enumerate(design.profile.first().scales) if scale is not None]
-    features = array_to_vector(F.array(*[F.col("z")[index] for index in used]).cast("array<double>"))
-    beta = np.zeros(1 + len(design.predictors))
-    with cached(rows.select(features.alias("features"), count)) as examples:
-        if not examples.isEmpty():
-            estimator = GeneralizedLinearRegression(family="poisson", labelCol=count, maxIter=MAX_ITERATIONS)
-            model = estimator.fit(examples)
-            beta[0], beta[1:][used] = model.intercept, model.coefficients.toArray()
-    return design.profile.where("n_rows > 0").withColumn("beta", F.lit(beta.tolist()))
-
-
-def _fit_groups(design: Design, count: str) -> DataFrame:
-    """The profile with ``beta``, the standardised coefficients of each group."""
-    by = design.by
-
-    def fit_block(block: pa.Table) -> pa.Table:
-        x, y = _regressors(block), block[count].to_numpy()
+def fit_poisson(rows: DataFrame, predictors: Sequence[str], count: str) -> PoissonModels:
+    """Fit the column ``count`` over all rows with MLlib, filling gaps with means. Without rows there is no model."""
+    rows = as_measurements(rows, predictors)
+    profile = materialize(profile_predictors(rows, predictors))
+    n_rows, means, scales = profile.first()
+    used = [index for index, scale in enumerate(scales) if scale is not None]
+    centred = [F.coalesce((F.col(predictors[index]) - means[index]) / scales[index], F.lit(0.0)) for index in used]
+    features = array_to_vector(F.array(*centred).cast("array<double>"))
+    beta = np.zeros(1 + len(predictors))
+    if n_rows:
+        with cached(rows.select(features.alias("features"), count)) as examples:
+            model = GeneralizedLinearRegression(family="poisson", labelCol=count, maxIter=MAX_ITERATIONS).fit(examples)
+        beta[0], beta[1:][used] = model.intercept, model.coefficients.toArray()
+    return _on_original_scale(profile.where("n_rows > 0").withColumn("beta", F.lit(beta.tolist())), predictors, ())
+
+
+def fit_poisson_by_group(design: Design, count: str) -> PoissonModels:
+    """Fit the column ``count`` in every group of the design."""
+
+    def fit_block(z: np.ndarray, block: pa.Table, group: dict) -> np.ndarray:
+        """The block's share of the group's average coefficients, followed by its total count."""
+        x, y = _with_intercept(z), block[count].to_numpy()
         search = _Search.start(len(y), y.sum(), x.shape[1])
         for _ in range(MAX_ITERATIONS):
             search = search.advance(_derivatives(x, y, search.beta))
             if search.done:
                 break
-        return group_result(block, by, n=len(y), total=float(y.sum()), beta=len(y) * search.accepted)
-
-    blocks = design.blocks(count)
-    starts = materialize(
-        blocks.groupBy(*by, "block")
-        .applyInArrow(fit_block, design.keyed_schema("n long, total double, beta array<double>"))
-        .groupBy(*by)
-        .agg(
-            (F.count("*") == 1).alias("done"),
-            F.sum("n").alias("n"),
-            F.sum("total").alias("total"),
-            elementwise_sum(F.col("beta")).alias("beta"),
-        )
-        .withColumn("beta", F.transform("beta", lambda weighted: weighted / F.col("n")))
-    )
-    fits, split = starts.where("done").select(*by, "beta"), starts.where("NOT done").drop("done")
-    if not split.isEmpty():
-        split_rows = lookup_join(blocks, split.select(*by), by, "inner").repartition(*by, "block")
-        with cached(split_rows) as split_blocks:
-            fits = fits.unionByName(_finish_split_groups(design, split_blocks, split, count))
-    return design.profile.join(fits, list(by))
+        return np.append(search.accepted * len(y) / group["n_rows"], y.sum())
+
+    sums = design.sum_over_blocks(fit_block, "sums", [count])
+    unpacked = {"beta": F.slice("sums", 1, 1 + len(design.predictors)), "total": F.element_at("sums", -1)}
+    fits = sums.withColumns(unpacked).drop("sums")
+    if design.is_split:
+        fits = materialize(fits)
+        finished = _finish_split_groups(replace(design, profile=fits.where("n_blocks > 1")), count)
+        fits = fits.where("n_blocks = 1").unionByName(finished)
+    return _on_original_scale(fits, design.predictors, design.by)
 
 
-def _finish_split_groups(design: Design, blocks: DataFrame, starts: DataFrame, count: str) -> DataFrame:
-    """Newton's method across blocks. The searches live in a table, so the number of groups is unbounded too."""
-    by = design.by
+def _on_original_scale(fits: DataFrame, predictors: Sequence[str], by: Sequence[str]) -> PoissonModels:
+    """From a profile with ``beta``, the coefficients of the centred and scaled predictors."""
+    slopes = F.zip_with(F.slice("beta", 2, len(predictors)), "scales", F.try_divide)
+    shifts = F.array_compact(F.zip_with("slopes", "means", lambda slope, mean: slope * mean))
+    intercept = F.aggregate(shifts, F.col("beta")[0], lambda total, shift: total - shift)
+    table = fits.withColumn("slopes", slopes).select(*by, intercept.alias("intercept"), "slopes", "means")
+    return PoissonModels(table, tuple(predictors), tuple(by))
+
+
+def _finish_split_groups(design: Design, count: str) -> DataFrame:
+    """Newton's method across blocks, from the ``beta`` in the profile.
+
+    The searches live in a table, so the number of groups is unbounded too. The blocks stay where they are, and
+    each pass shuffles only a few numbers per block.
+    """
 
     def begin(groups: pa.RecordBatch) -> list[pa.Array]:
         return _Search.to_columns(
-            _Search.start(row["n"], row["total"], len(row["beta"]))._replace(beta=np.array(row["beta"]))
-            for row in groups.to_pylist()
+            _Search.start(group["n_rows"], group["total"], len(group["beta"]))._replace(beta=np.array(group["beta"]))
+            for group in groups.to_pylist()
         )
 
-    def differentiate(block: pa.Table) -> pa.Table:
-        beta = np.array(block["beta"][0].as_py())
-        return group_result(block, by, sums=_derivatives(_regressors(block), block[count].to_numpy(), beta))
+    def differentiate(z: np.ndarray, block: pa.Table, group: dict) -> np.ndarray:
+        return _derivatives(_with_intercept(z), block[count].to_numpy(), np.array(group["beta"]))
 
     def advance(groups: pa.RecordBatch) -> list[pa.Array]:
         return _Search.to_columns(
-            _Search(*(np.array(row[field]) for field in _Search._fields)).advance(np.array(row["sums"]))
-            for row in groups.to_pylist()
+            _Search(*(np.array(group[field]) for field in _Search._fields)).advance(np.array(group["sums"]))
+            for group in groups.to_pylist()
         )
 
-    finished = []
-    searches = materialize(map_chunks(starts, ["beta", "n", "total"], begin, _SEARCH_COLUMNS))
-    for _ in range(MAX_ITERATIONS):
-        sums = (
-            lookup_join(blocks, searches.select(*by, "beta"), by, "inner")
-            .groupBy(*by, "block")
-            .applyInArrow(differentiate, design.keyed_schema("sums array<double>"))
-            .groupBy(*by)
-            .agg(elementwise_sum(F.col("sums")).alias("sums"))
-        )
-        inputs = [*_Search._fields, "sums"]
-        advanced = materialize(map_chunks(searches.join(sums, list(by)), inputs, advance, _SEARCH_COLUMNS))
-        finished.append(advanced.where("done"))
-        searches = advanced.where("NOT done")
-        if searches.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, finished, searches).select(*by, F.col("accepted").alias("beta"))
+    finished, searches = [], map_chunks(design.profile, ["beta"], begin, _SEARCH_COLUMNS)
+    own_blocks = lookup_join(design.blocks, design.profile.select(*design.by), design.by, "inner")
+    with cached(own_blocks.repartition(*design.by, "block").sortWithinPartitions(*design.by, "block")) as blocks:
+        for _ in range(MAX_ITERATIONS):
+            sums = replace(design, blocks=blocks, profile=searches).sum_over_blocks(differentiate, "sums", [count])
+            advanced = materialize(map_chunks(sums, [*_Search._fields, "sums"], advance, _SEARCH_COLUMNS))
+            finished.append(advanced.where("done"))
+            searches = advanced.where("NOT done")
+            if searches.isEmpty():
+                break
+    results = reduce(DataFrame.unionByName, finished, searches)
+    return results.withColumn("beta", F.col("accepted")).select(design.profile.columns)
 
 
-def _regressors(block: pa.Table) -> np.ndarray:
-    return np.insert(to_matrix(block["z"]), 0, 1.0, axis=1)
+def _with_intercept(z: np.ndarray) -> np.ndarray:
+    return np.insert(z, 0, 1.0, axis=1)
 
 
 def _derivatives(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> np.ndarray:
@@ -214,11 +205,14 @@ class _Search(NamedTuple):
         (likelihood,), gradient, information = np.split(derivatives, [1, 1 + width])
         if likelihood < self.likelihood - 1e-9 * (1 + abs(self.likelihood)):
             return _Search((self.beta + self.accepted) / 2, self.accepted, float(self.likelihood), False)
+        units = np.sqrt(information[:: width + 1])
+        units[units == 0] = 1
+        balanced = information.reshape(width, width) / np.outer(units, units)
         # The pseudo-inverse lets unused and linearly dependent predictors through without a special case.
-        step = np.linalg.pinv(information.reshape(width, width), _TOLERANCE / 10, hermitian=True) @ gradient
+        step = np.linalg.pinv(balanced, _TOLERANCE / 10, hermitian=True) @ (gradient / units) / units
         done = bool(gradient @ step <= _TOLERANCE * (1 + information[0]))
         return _Search(self.beta + step, self.beta + step if done else self.beta, float(likelihood), done)
 
     @staticmethod
-    def to_columns(searches) -> list[pa.Array]:
+    def to_columns(searches: Iterable[_Search]) -> list[pa.Array]:
         return [pa.array(column) for column in zip(*searches)]

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.functions.arrays import collect_in_order, pad_to
@@ -92,6 +93,11 @@ def question_ids(
     )
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """MLlib's English list, for users without their own."""
+    return spark.createDataFrame([(word,) for word in StopWordsRemover.loadDefaultStopWords("english")], "word string")
+
+
 def without_stop_words(questions: DataFrame, stop_words: DataFrame, limits: TextLimits = DEFAULT_LIMITS) -> DataFrame:
     """One row per sentence with the ``tokens`` that are not a ``word`` of the list, ignoring ASCII case.
 

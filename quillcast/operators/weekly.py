@@ -44,7 +44,8 @@ def clean_weather(features: DataFrame) -> DataFrame:
 def attach_weather(labels: DataFrame, features: DataFrame) -> DataFrame:
     """One row per count and weather row of the same week. A count without weather stays, with nulls."""
     require_columns(labels.columns, [*WEEK_KEY, "total_cases"], "the case counts")
-    weather = clean_weather(features)
+    # Both sides grow with the data, so neither is ever broadcast.
+    weather = clean_weather(features).hint("merge")
     return salted_join(weather, labels, WEEK_KEY, "right").select(*dict.fromkeys(labels.columns + weather.columns))
 
 

@@ -4,3 +4,18 @@ A query takes ``(spark, data_dir)``, where ``data_dir`` holds one ``<table>.parq
 DataFrame. Queries that store something also take an ``output`` folder and default to a new one in the shared
 folder. Each ``*_sql`` module states the results of its neighbour as DuckDB SQL, for the tests.
 """
+
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+
+Query = TypeVar("Query", bound=Callable[..., DataFrame])
+
+QUERIES: dict[str, Callable[..., DataFrame]] = {}
+
+
+def query(function: Query) -> Query:
+    """Offer a function on the command line under its own name."""
+    QUERIES[function.__name__] = function
+    return function

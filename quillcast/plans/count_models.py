@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quillcast.operators.collinearity import choose_predictors, correlations, variance_inflation_factors
+from quillcast.operators.collinearity import correlations, drop_collinear, variance_inflation_factors
 from quillcast.operators.design import Design
 from quillcast.operators.imputation import impute_means
 from quillcast.operators.joins import lookup_join
 from quillcast.operators.metrics import mean_absolute_error
-from quillcast.operators.poisson import PoissonModels, fit_poisson
+from quillcast.operators.poisson import PoissonModels, fit_poisson, fit_poisson_by_group
 from quillcast.operators.weekly import CANDIDATES, PREDICTORS, clean_weather, training_rows
+from quillcast.plans import query
 from quillcast.plans.weather import read_panel
 from quillcast.schemas import WEEK_KEY, WEEKLY_FEATURES, WEEKLY_LABELS
 from quillcast.session import materialize, scratch_path
@@ -44,9 +45,9 @@ def fit_city(
     """Fit one city, however little data it has. Training and test rows are each filled with their own means."""
     labels, features, test_features = (rows.where(F.col("city") == city) for rows in (labels, features, test_features))
     rows = _prepare(labels, features, predictors)
-    model = fit_poisson(Design.of(rows, predictors, ["city"]), "total_cases")
+    model = fit_poisson_by_group(Design.of(rows, predictors, ["city"]), "total_cases").materialized()
     summary = model.predict(rows).groupBy("city").agg(_n_rows(), _mae())
-    test_rows = impute_means(clean_weather(test_features), predictors)
+    test_rows = _filled_weather(test_features, predictors)
     return CityFit(model, summary, model.predict(test_rows, "expected_cases"))
 
 
@@ -82,7 +83,7 @@ def city_design(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Desi
 
 
 def fit_cities(rows: DataFrame) -> PoissonModels:
-    return fit_poisson(city_design(rows), "total_cases")
+    return fit_poisson_by_group(city_design(rows), "total_cases")
 
 
 def read_training_rows(spark: SparkSession, data_dir: str, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -94,6 +95,11 @@ def _prepare(labels: DataFrame, features: DataFrame, predictors: Sequence[str])
     return materialize(training_rows(labels, features).select(*dict.fromkeys([*WEEK_KEY, "total_cases", *predictors])))
 
 
+def _filled_weather(features: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Weather without counts, its gaps filled with its own means in each city."""
+    return impute_means(clean_weather(features), [name for name in predictors if name not in WEEK_KEY], by=["city"])
+
+
 def _candidate_design(spark: SparkSession, data_dir: str) -> Design:
     return city_design(read_training_rows(spark, data_dir, CANDIDATES), CANDIDATES)
 
@@ -111,32 +117,38 @@ def _mae(predicted: Column | None = None) -> Column:
     return mean_absolute_error(F.col("total_cases"), F.col("fitted") if predicted is None else predicted).alias("mae")
 
 
+@query
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two candidate predictors in each city."""
     return correlations(_candidate_design(spark, data_dir))
 
 
+@query
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance inflation factor of every candidate predictor, and of the constant, in each city."""
     return variance_inflation_factors(_candidate_design(spark, data_dir))
 
 
+@query
 def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which candidates each city keeps when collinear ones are dropped until no factor exceeds 10."""
-    verdicts = F.arrays_zip(F.lit(list(CANDIDATES)).alias("feature"), "kept", "drop_round", "final_vif")
-    return choose_predictors(_candidate_design(spark, data_dir)).select("city", F.inline(verdicts))
+    kept = F.transform("drop_round", F.isnull).alias("kept")
+    verdicts = F.arrays_zip(F.lit(list(CANDIDATES)).alias("feature"), kept, "drop_round", "final_vif")
+    return drop_collinear(_candidate_design(spark, data_dir)).profile.select("city", F.inline(verdicts))
 
 
+@query
 def pruned_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's error when its predictors are chosen by variance inflation rather than from the fixed list."""
-    design = _candidate_design(spark, data_dir)
-    design = design.using(choose_predictors(design))
-    fitted = fit_poisson(design, "total_cases").predict(design.rows, how="inner")
+    rows = read_training_rows(spark, data_dir, CANDIDATES)
+    design = drop_collinear(city_design(rows, CANDIDATES))
+    fitted = fit_poisson_by_group(design, "total_cases").predict(rows, how="inner")
     names = F.filter(F.lit(list(CANDIDATES)), lambda _, index: F.col("scales")[index].isNotNull())
     chosen = design.profile.select("city", "n_rows", F.array_join(F.sort_array(names), ",").alias("predictors"))
     return chosen.join(fitted.groupBy("city").agg(_mae()), "city")
 
 
+@query
 def city_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's model error beside that of always predicting its mean. Cities without a model have a null."""
     rows = read_training_rows(spark, data_dir)
@@ -145,16 +157,18 @@ def city_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.groupBy("city").agg(_n_rows(), _mae(F.col("mean_cases")).alias("baseline_mae"), _mae())
 
 
+@query
 def city_count_coefficients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every city and store its coefficients, with the means that fill gaps when new weeks are scored."""
     terms = fit_cities(read_training_rows(spark, data_dir)).terms()
     return write_table(terms, output or scratch_path(spark, "coefficients"))
 
 
+@query
 def pooled_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a single model over the weeks of all cities."""
-    design = Design.of(read_training_rows(spark, data_dir), PREDICTORS)
-    return fit_poisson(design, "total_cases").terms().select("term", "coefficient")
+    model = fit_poisson(read_training_rows(spark, data_dir), PREDICTORS, "total_cases")
+    return model.terms().select("term", "coefficient")
 
 
 def weekly_forecasts(models: PoissonModels, weather: DataFrame, how: str = "left") -> DataFrame:
@@ -163,13 +177,14 @@ def weekly_forecasts(models: PoissonModels, weather: DataFrame, how: str = "left
     return scored.groupBy(*WEEK_KEY).agg(_n_rows(), F.avg("fitted").alias("expected_cases"))
 
 
+@query
 def forecast_test_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected cases of each test week. Gaps take the city's test mean, or failing that its training mean."""
-    test = clean_weather(read_table(spark, data_dir, "weekly_test_features"))
-    filled = impute_means(test, [name for name in PREDICTORS if name not in WEEK_KEY], by=["city"])
+    filled = _filled_weather(read_table(spark, data_dir, "weekly_test_features"), PREDICTORS)
     return weekly_forecasts(fit_cities(read_training_rows(spark, data_dir)), filled, "inner")
 
 
+@query
 def backtest_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's error on its last year, when means and model come from the earlier years alone."""
     rows = read_training_rows(spark, data_dir)
@@ -184,6 +199,7 @@ def backtest_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def fitted_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and fitted cases of every training week that has a model, and their absolute difference."""
     weeks = _fitted_rows(spark, data_dir).groupBy(*WEEK_KEY)
@@ -191,6 +207,7 @@ def fitted_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.withColumn("abs_error", F.abs(F.col("actual") - F.col("fitted")))
 
 
+@query
 def worst_fitted_weeks(spark: SparkSession, data_dir: str, per_city: int = 10) -> DataFrame:
     """The ten weeks that each city's model misses most."""
     # Spark applies a limit on a rank before the shuffle too, so no task receives a whole city.
@@ -198,6 +215,7 @@ def worst_fitted_weeks(spark: SparkSession, data_dir: str, per_city: int = 10) -
     return fitted_weeks(spark, data_dir).withColumn("place", place).where(F.col("place") <= per_city).drop("place")
 
 
+@query
 def monthly_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean actual and fitted cases per city and month, which shows the season and where the model is off."""
     months = _fitted_rows(spark, data_dir).groupBy("city", "month")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillcast.operators.weekly import has_count
+from quillcast.plans import query
 from quillcast.schemas import CSV_FILES, QUESTIONS, WEEK_KEY, WEEKLY_LABELS
 from quillcast.session import materialize, scratch_path
 from quillcast.sources.csv_files import read_csv, write_csv
@@ -23,12 +24,14 @@ from quillcast.sources.keyed_table import KeyedTable
 from quillcast.sources.tables import append_new, read_table
 
 
+@query
 def read_question_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivered question files as a typed table with their text intact, and set bad records aside."""
     files = read_table(spark, data_dir, "csv_files")
     return ingest_deliveries(files, QUESTION_FILES, output or scratch_path(spark, "questions"))
 
 
+@query
 def read_feature_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivered weather files as a typed table with nulls for gaps, and set bad records aside."""
     files = read_table(spark, data_dir, "csv_files")
@@ -62,6 +65,7 @@ def apply_label_files(files: DataFrame, table: KeyedTable) -> None:
     table.upsert(good_records(parsed), _winning_counts)
 
 
+@query
 def merge_label_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the case counts, then upsert the delivered label files in two runs, the earlier half first."""
     table = label_table(spark, output or scratch_path(spark, "labels"))
@@ -73,6 +77,7 @@ def merge_label_files(spark: SparkSession, data_dir: str, output: str | None = N
     return table.read().drop("sent_at")
 
 
+@query
 def export_questions_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the questions as CSV that other tools read unchanged, and return what the files hold."""
     output = output or scratch_path(spark, "questions-csv")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from quillcast.functions.scores import confusion_counts, predicted_class
 from quillcast.functions.text import DEFAULT_LIMITS, sentence_lengths
 from quillcast.operators import metrics
-from quillcast.operators.joins import lookup_join
-from quillcast.session import scratch_path
+from quillcast.operators.joins import lookup_join, salted_join
+from quillcast.operators.scoring import with_predictions
+from quillcast.plans import query
+from quillcast.session import materialize, scratch_path
 from quillcast.sources.history import replace_run_histories
 from quillcast.sources.tables import read_questions, read_table
 
@@ -26,6 +28,7 @@ def _validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scores(spark, data_dir).where(F.col("split_name") == "valid")
 
 
+@query
 def training_metrics_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the history of loss, accuracy, ROC area and F1 per run, split and step."""
     per_step = metrics.classification_metrics(read_scores(spark, data_dir), RUN_SPLIT_STEP)
@@ -33,11 +36,13 @@ def training_metrics_log(spark: SparkSession, data_dir: str, output: str | None
     return replace_run_histories(history, output or scratch_path(spark, "metric-history"))
 
 
+@query
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of every logged training batch and validation pass."""
     return metrics.confusion_matrix(read_scores(spark, data_dir), RUN_SPLIT_STEP)
 
 
+@query
 def run_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC area over all steps of each run and split."""
     return metrics.classification_metrics(read_scores(spark, data_dir), RUN_SPLIT).select(
@@ -45,11 +50,13 @@ def run_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area of each run and split to within 0.005, without sorting the log."""
     return metrics.approximate_roc_area(read_scores(spark, data_dir), RUN_SPLIT)
 
 
+@query
 def best_validation_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest step with each run's best validation F1, beside the run's last validation."""
     steps = metrics.threshold_metrics(_validation_scores(spark, data_dir), ["run_id", "step"])
@@ -62,11 +69,13 @@ def best_validation_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def tune_logit_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logit cut with the best F1 in every validation pass, compared with the default cut."""
     return metrics.best_thresholds(_validation_scores(spark, data_dir), ["run_id", "step"])
 
 
+@query
 def validation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC and precision-recall curves of each run's last validation pass."""
     log = metrics.usable_scores(read_table(spark, data_dir, "step_scores")).where(F.col("split_name") == "valid")
@@ -75,6 +84,15 @@ def validation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.curves(last_passes.distinct(), ["run_id"])
 
 
+@query
+def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged validation score as a probability and a class, beside the text of its question."""
+    texts = read_table(spark, data_dir, "questions").drop("target")
+    scores = salted_join(materialize(_validation_scores(spark, data_dir)), texts, ["qid"])
+    return with_predictions(scores.select("run_id", "step", "qid", "question_text", "target", "logit"))
+
+
+@query
 def misclassified_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions that validation passes got wrong, with their text and how often and in how many runs."""
     wrong = predicted_class(F.col("logit")) != F.col("target")
@@ -92,6 +110,7 @@ def misclassified_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions").join(errors.where(F.col("n_wrong") > 0), "qid")
 
 
+@query
 def errors_by_text_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation quality per run by number of sentences, and by whether the text limits cut anything off."""
     lengths, limits = F.col("lengths"), DEFAULT_LIMITS

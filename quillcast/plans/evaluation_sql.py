@@ -77,6 +77,12 @@ FINAL_CURVES = f"""
     QUALIFY step = max(step) OVER (PARTITION BY run_id)
 """
 
+VALIDATION_PREDICTIONS = f"""
+    SELECT run_id, step, qid, question_text, scores.target, 1 / (1 + exp(-logit)) AS probability,
+           predicted AS prediction
+    FROM {_VALIDATION} AS scores JOIN questions USING (qid)
+"""
+
 MISCLASSIFIED_QUESTIONS = f"""
     SELECT qid, question_text, target, n_scored, n_wrong, n_runs_wrong
     FROM questions

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from quillcast.network.shape import Weights
 from quillcast.operators import encoders
 from quillcast.operators.embeddings import EmbeddedText, max_pooled_vectors, sentence_matrices
+from quillcast.operators.pooling import masked_softmax, max_pool, weighted_pool
+from quillcast.plans import query
 from quillcast.plans.vocabulary import read_word_vectors
-from quillcast.session import scratch_path
+from quillcast.session import in_parallel, scratch_path
 from quillcast.sources.checkpoints import latest_checkpoint
 from quillcast.sources.tables import read_questions, read_table, write_table
 
@@ -22,58 +24,98 @@ def read_latest_weights(spark: SparkSession, data_dir: str) -> Weights:
     return latest_checkpoint(read_table(spark, data_dir, "model_weights")).weights
 
 
+def read_test_inputs(spark: SparkSession, data_dir: str) -> tuple[EmbeddedText, Weights]:
+    """The test questions and the latest weights, prepared side by side."""
+    return tuple(in_parallel(spark, lambda read: read(spark, data_dir), [read_test_text, read_latest_weights]))
+
+
 def _size_or_zero(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+@query
 def embed_sentences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the 40 by 300 input matrix of every sentence, and return each slot's length and first number."""
     matrices = sentence_matrices(read_test_text(spark, data_dir))
     return write_table(matrices, output or scratch_path(spark, "sentence-matrices")).drop("matrix")
 
 
+@query
 def max_pooled_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap feature vector for every question: the element-wise maximum of its word vectors."""
     text = read_test_text(spark, data_dir).carrying("n_tokens", lambda tokens: _size_or_zero(F.flatten(tokens)))
     return max_pooled_vectors(text)
 
 
+@query
 def ngram_conv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence's 300 features from the convolutions of widths 3, 4 and 5."""
-    return encoders.sentence_ngram_features(read_test_text(spark, data_dir), read_latest_weights(spark, data_dir))
+    return encoders.sentence_ngram_features(*read_test_inputs(spark, data_dir))
 
 
+@query
 def sentence_conv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's features from the optional second convolution, over two and three neighbouring sentences.
 
     Checkpoints have no tensors for this layer, so those of the first convolution stand in.
     """
-    weights = read_latest_weights(spark, data_dir)
+    text, weights = read_test_inputs(spark, data_dir)
     stand_ins = {
         "conv2_w": weights["conv4_w"][:2],
         "conv2_b": weights["conv4_b"],
         "conv3_w": weights["conv3_w"],
         "conv3_b": weights["conv3_b"],
     }
-    return encoders.neighbouring_sentence_features(read_test_text(spark, data_dir), weights, stand_ins)
+    return encoders.neighbouring_sentence_features(text, weights, stand_ins)
 
 
+@query
 def word_context_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's context vector from a two-way recurrent pass over its sentence."""
-    return encoders.word_contexts(read_test_text(spark, data_dir), read_latest_weights(spark, data_dir))
+    return encoders.word_contexts(*read_test_inputs(spark, data_dir))
 
 
+@query
 def word_attention_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much attention the network pays to each word."""
-    return encoders.word_attention(read_test_text(spark, data_dir), read_latest_weights(spark, data_dir))
+    return encoders.word_attention(*read_test_inputs(spark, data_dir))
 
 
+@query
 def sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence's word contexts pooled into one vector by attention."""
-    return encoders.sentence_summaries(read_test_text(spark, data_dir), read_latest_weights(spark, data_dir))
+    return encoders.sentence_summaries(*read_test_inputs(spark, data_dir))
 
 
+@query
 def encode_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 400 features that the classifier reads, for every question."""
-    text = read_test_text(spark, data_dir).carrying("n_sentences", _size_or_zero)
-    return encoders.encode(text, read_latest_weights(spark, data_dir))
+    text, weights = read_test_inputs(spark, data_dir)
+    return encoders.encode(text.carrying("n_sentences", _size_or_zero), weights)
+
+
+@query
+def question_ngram_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The convolution branch alone: for each question with sentences, the maximum of their n-gram features."""
+    return max_pool(ngram_conv_features(spark, data_dir), "features", ["qid"])
+
+
+def _attended_sentences(spark: SparkSession, data_dir: str, mask_padding: bool) -> DataFrame:
+    slots, is_sentence = encoders.sentence_slots(*read_test_inputs(spark, data_dir)), F.isnotnull("context")
+    return masked_softmax(slots.where(is_sentence) if mask_padding else slots, "score", ["qid"]).where(is_sentence)
+
+
+@query
+def sentence_attention_weights(spark: SparkSession, data_dir: str, mask_padding: bool = False) -> DataFrame:
+    """How much attention the network pays to each sentence.
+
+    Padding takes the rest of a question's weight of 1. With ``mask_padding`` the sentences share all of it.
+    """
+    return _attended_sentences(spark, data_dir, mask_padding).select("qid", "sent_pos", "weight")
+
+
+@query
+def question_attention_features(spark: SparkSession, data_dir: str, mask_padding: bool = False) -> DataFrame:
+    """The attention branch alone: for each question with sentences, their contexts pooled by attention."""
+    pooled = weighted_pool(_attended_sentences(spark, data_dir, mask_padding), "context", "weight", ["qid"])
+    return pooled.withColumnRenamed("context", "features")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.text import sentence_lengths
 from quillcast.operators.tokens import question_ids, sentence_ids, sentence_rows, token_rows, without_stop_words
+from quillcast.plans import query
 from quillcast.sources.tables import read_questions, read_table
 from quillcast.sources.word_vectors import unknown_token_id, vocabulary
 
@@ -20,17 +21,20 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test)
 
 
+@query
 def question_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sentences that the network reads, each with its question's label."""
     sentences = sentence_rows(read_questions(spark, data_dir))
     return sentences.select("qid", "sent_pos", "sentence", "n_sentences", "target")
 
 
+@query
 def question_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that the network reads, with their positions."""
     return token_rows(read_questions(spark, data_dir).drop("target"))
 
 
+@query
 def padded_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence as exactly 40 vocabulary ids, with its true length and its question's label."""
     lines = read_table(spark, data_dir, "vector_lines")
@@ -38,17 +42,20 @@ def padded_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentences.select("qid", "sent_pos", "n_tokens", "token_ids", "target")
 
 
+@query
 def regroup_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question as one record of 3 by 40 ids with a single label."""
     lines = read_table(spark, data_dir, "vector_lines")
     return question_ids(read_questions(spark, data_dir), vocabulary(lines), unknown_token_id(lines))
 
 
+@query
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each sentence that are not on the user's stop list."""
     return without_stop_words(read_questions(spark, data_dir).drop("target"), read_table(spark, data_dir, "stop_words"))
 
 
+@query
 def sequence_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many questions and sentences have each length before any limit applies, for choosing the limits."""
     lengths = read_corpus(spark, data_dir).select(sentence_lengths(F.col("question_text")).alias("lengths"))

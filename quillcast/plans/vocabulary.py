@@ -11,6 +11,7 @@ from quillcast.functions.text import tokenize
 from quillcast.operators.embeddings import WordVectors
 from quillcast.operators.joins import lookup_join
 from quillcast.operators.tokens import count_tokens, token_rows
+from quillcast.plans import query
 from quillcast.plans.text import SOURCES, read_corpus
 from quillcast.session import scratch_path
 from quillcast.sources.tables import read_table, spread, write_table
@@ -38,16 +39,19 @@ def read_word_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
     return WordVectors(vocabulary(_vector_lines(spark, data_dir)))
 
 
+@query
 def vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that holds each token's vector. Of a repeated token's valid lines, the last one wins."""
     return vocabulary(read_table(spark, data_dir, "vector_lines")).select("token", "token_id", "n_lines")
 
 
+@query
 def build_embedding_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the word-vector lines into a stored table, with rows for unknown words and for padding."""
     return write_embedding_table(_vector_lines(spark, data_dir), output or scratch_path(spark, "embeddings"))
 
 
+@query
 def corpus_embedding_subset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the vectors of just the words that the training and test questions use."""
     used = vocabulary(_vector_lines(spark, data_dir)).join(count_tokens(read_corpus(spark, data_dir)), "token")
@@ -55,6 +59,7 @@ def corpus_embedding_subset(spark: SparkSession, data_dir: str, output: str | No
     return write_table(subset, f"{output or scratch_path(spark, 'embeddings')}/rows")
 
 
+@query
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens, distinct tokens and whole questions of each source have no word vector."""
     known = _known_tokens(spark, data_dir).withColumn("known", F.lit(True))
@@ -82,6 +87,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def top_unknown_tokens(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The most used words without a vector: candidates for better cleaning or for spelling correction."""
     questions = read_corpus(spark, data_dir).select(F.flatten(tokenize(F.col("question_text"))).alias("tokens"))
@@ -98,6 +104,7 @@ def top_unknown_tokens(spark: SparkSession, data_dir: str, top: int = 100) -> Da
     return most_used.select("token", F.row_number().over(Window.orderBy(*order)).alias("place"), "n_uses", "n_questions")
 
 
+@query
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vocabulary sizes of the training text, the test text and both, from mergeable sketches."""
     # Tokens are hashed first because the sketch would ignore the empty one.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quillcast.operators.imputation import impute_means
 from quillcast.operators.statistics import approximate_quartiles, describe
 from quillcast.operators.weekly import PREDICTORS, attach_weather, audit_join, clean_weather, training_rows
+from quillcast.plans import query
 from quillcast.schemas import MEASURES, WEEK_KEY
 from quillcast.session import materialize
 from quillcast.sources.tables import read_table
@@ -21,16 +22,19 @@ def _stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     return train.unionByName(test, allowMissingColumns=True)
 
 
+@query
 def join_labels_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weekly case count with its month and weather, keeping counts that have none."""
     return attach_weather(*read_panel(spark, data_dir))
 
 
+@query
 def weekly_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, where joining counts to weather finds no match or multiplies rows."""
     return audit_join(*read_panel(spark, data_dir))
 
 
+@query
 def weekly_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready training and test rows: an intercept and the predictors, filled per city and split."""
     train = training_rows(*read_panel(spark, data_dir))
@@ -41,6 +45,7 @@ def weekly_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(*carried, F.lit(1.0).alias("intercept"), *PREDICTORS)
 
 
+@query
 def impute_test_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test weather with its gaps filled by each city's training means, so no test row affects another."""
     train, test = read_table(spark, data_dir, "weekly_features"), read_table(spark, data_dir, "weekly_test_features")
@@ -48,17 +53,20 @@ def impute_test_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(*WEEK_KEY, "station_id", "n_filled", *MEASURES)
 
 
+@query
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summaries of every measure, for the training and the test weather side by side."""
     train, test = read_table(spark, data_dir, "weekly_features"), read_table(spark, data_dir, "weekly_test_features")
     return describe(_stack_splits(train, test), MEASURES, by=["split_name"])
 
 
+@query
 def describe_vegetation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact summary of the north-east vegetation index in each city."""
     return describe(read_table(spark, data_dir, "weekly_features"), ["ndvi_ne"], by=["city"]).drop("measure")
 
 
+@query
 def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every measure in every city, to within one percent in rank."""
     return approximate_quartiles(read_table(spark, data_dir, "weekly_features"), MEASURES, by=["city"])

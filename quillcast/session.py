@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -32,6 +33,9 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with suitable defaults. The jobs give the same results in any other session."""
     builder = SparkSession.builder.appName("quillcast").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    if master and master.startswith("local") and os.name == "posix":
+        # This saves some 40 ms per Python task. On a cluster the socket's path may be too long for it.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,11 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillcast.sources import storage
-from quillcast.sources.tables import read_stored
+from quillcast.sources.tables import in_partitions_of, read_stored
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -46,9 +45,7 @@ class KeyedTable:
             return
 
         if self.partition:
-            # One value per folder that the write below creates.
-            touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-            stored = stored.where(F.col(self.partition).isin(touched))
+            stored = in_partitions_of(stored, rows, self.partition)
         merged = merge(stored, rows) if merge else stored.join(rows, list(self.keys), "anti").unionByName(rows)
         merged.select(self.schema.names).write.parquet(f"{self.path}/pending", mode="overwrite")
         self._set_status("publishing")

@@ -13,8 +13,9 @@ from quillcast.sources import storage
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    require_columns(table.columns, TABLES[name].names, f"table {name}")
-    return table.select(TABLES[name].names)
+    declared = TABLES[name].names
+    require_columns(table.columns, declared, f"table {name}")
+    return table if table.columns == declared else table.select(declared)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -33,6 +34,12 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """Prune a table to the folders that ``rows`` fall into. Only one value per folder is fetched."""
+    touched = [row[0] for row in rows.select(partition).distinct().collect()]
+    return stored.where(stored[partition].isin(touched))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return its stored rows."""
     rows.write.parquet(path, mode="overwrite")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.dates import utc_date, utc_hour
 from quillcast.operators.metrics import threshold_metrics, usable_scores
+from quillcast.plans import query
 from quillcast.plans.evaluation import RUN_SPLIT, RUN_SPLIT_STEP
 from quillcast.plans.features import read_latest_weights
 from quillcast.plans.predictions import predict
 from quillcast.plans.vocabulary import read_word_vectors
 from quillcast.session import scratch_path
 from quillcast.sources.keyed_table import KeyedTable
-from quillcast.sources.tables import read_stored, spread, stream_table
-from quillcast.streaming.sinks import append_batches, upsert_into
+from quillcast.sources.tables import spread, stream_table
+from quillcast.streaming.sinks import append_batches, read_batches, upsert_into
 
 _HOURLY_KEY = (*RUN_SPLIT, "hour_start")
 
@@ -31,6 +32,7 @@ def hourly_metrics(log: DataFrame, max_lateness: str | None = None) -> DataFrame
     return hours.select(*_HOURLY_KEY, "n", "loss", "accuracy", "f1")
 
 
+@query
 def stream_training_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a stored table of hourly training metrics up to date with the scores logged so far."""
     hours = hourly_metrics(stream_table(spark, data_dir, "step_scores")).withColumn("day", utc_date(F.col("hour_start")))
@@ -39,10 +41,14 @@ def stream_training_metrics(spark: SparkSession, data_dir: str, output: str | No
     return table.read().drop("day")
 
 
+@query
 def stream_question_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the questions that have arrived with the latest checkpoint, appending each prediction once."""
     output = output or scratch_path(spark, "arriving-predictions")
     weights, vectors = read_latest_weights(spark, data_dir), read_word_vectors(spark, data_dir)
-    questions = stream_table(spark, data_dir, "test_questions")
-    append_batches(questions, lambda batch: predict(spread(batch, "qid"), vectors, weights), output).awaitTermination()
-    return read_stored(spark, f"{output}/rows", "qid string, probability double, prediction int").drop("batch_id")
+
+    def classify(batch: DataFrame, _: int) -> DataFrame:
+        return predict(spread(batch, "qid"), vectors, weights)
+
+    append_batches(stream_table(spark, data_dir, "test_questions"), classify, output).awaitTermination()
+    return read_batches(spark, output, "qid string, probability double, prediction int")

@@ -9,20 +9,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from quillcast.session import cached
 from quillcast.sources.keyed_table import KeyedTable
+from quillcast.sources.tables import read_stored
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def append_to_table(stream: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append with Spark's file sink, whose own log makes each row count once."""
-    writer = stream.writeStream.format("parquet").option("path", f"{output}/rows")
-    return _start(stream.sparkSession, writer, output, interval)
-
-
 def upsert_into(updates: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Store each changed row of a streaming aggregation. A replayed batch sets the same values again."""
 
@@ -34,16 +30,21 @@ def upsert_into(updates: DataFrame, table: KeyedTable, interval: str | None = No
 
 
 def append_batches(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str, interval: str | None = None
+    stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame], output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply a batch transformation, and give each batch its own folder so that a replay replaces it."""
+    """Append ``transform(batch, batch_id)``. Each batch has its own folder, so that a replay replaces it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.parquet(f"{output}/rows/batch_id={batch_id}", mode="overwrite")
+        transform(batch, batch_id).write.parquet(f"{output}/rows/batch_id={batch_id}", mode="overwrite")
 
     return _start(stream.sparkSession, stream.writeStream.foreachBatch(write), output, interval)
 
 
+def read_batches(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
+    """All that ``append_batches`` has stored."""
+    return read_stored(spark, f"{output}/rows", schema).drop("batch_id")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a query with its state on disk rather than on the heap, unless the session has chosen a store."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

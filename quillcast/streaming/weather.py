@@ -4,40 +4,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from quillcast.operators.joins import with_salt
+from quillcast.operators.joins import salted_join
 from quillcast.operators.statistics import measure_means
 from quillcast.operators.weekly import clean_weather
+from quillcast.plans import query
 from quillcast.plans.count_models import fit_cities, read_training_rows, weekly_forecasts
 from quillcast.schemas import MEASURES, WEEK_KEY
 from quillcast.session import scratch_path
 from quillcast.sources.keyed_table import KeyedTable
-from quillcast.sources.tables import stream_table
-from quillcast.streaming.sinks import append_to_table, upsert_into
+from quillcast.sources.tables import in_partitions_of, read_stored, stream_table
+from quillcast.streaming.sinks import append_batches, read_batches, upsert_into
 
-WEEK_SALTS = 4
 
+def start_pairing(labels: DataFrame, features: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Join a stream of counts and one of weather by week, appending each pair once to ``<output>/rows``.
 
-def pair_counts_with_weather(labels: DataFrame, features: DataFrame, salts: int = WEEK_SALTS) -> DataFrame:
-    """Join two streams by week. Either side may be any amount late, so there is no watermark and both are kept.
-
-    Each week's weather is spread over ``salts`` state keys, and only the narrow counts are repeated for them.
-    ``salts`` must stay the same for the life of a progress folder.
+    Either side may be any amount late, so every row must be kept for good. A stream-stream join would keep them
+    in the state store, which is several times slower and cannot split a hot week. They are kept as Parquet
+    in ``<output>/arrived`` instead, and a batch reads back only the years that it touches.
     """
-    weather = with_salt(clean_weather(features), "_salt", F.lit(salts))
-    counts = labels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return counts.join(weather, [*WEEK_KEY, "_salt"]).drop("_salt")
+    weather = clean_weather(features)
+    sides = {"counts": labels, "weather": weather}
+    tagged = [side.withColumn("side", F.lit(name)) for name, side in sides.items()]
+    arrivals = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+
+    def pairs(counts_from: DataFrame, weather_from: DataFrame) -> DataFrame:
+        counts = counts_from.where("side = 'counts'").select(labels.columns)
+        readings = weather_from.where("side = 'weather'").select(weather.columns)
+        return salted_join(readings, counts, WEEK_KEY).select(arrivals.drop("side").columns)
+
+    def new_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
+        folder = f"{output}/arrived/batch_id={batch_id}"
+        batch.hint("rebalance", "side", "year").write.partitionBy("side", "year").parquet(folder, mode="overwrite")
+        new = read_stored(batch.sparkSession, folder, batch.schema)
+        if batch_id == 0:
+            return pairs(new, new)
+        schema = batch.withColumn("batch_id", F.lit(0).cast("long")).schema
+        so_far = in_partitions_of(read_stored(batch.sparkSession, f"{output}/arrived", schema), new, "year")
+        return pairs(so_far, new).unionByName(pairs(new, so_far.where(F.col("batch_id") < batch_id)))
+
+    return append_batches(arrivals, new_pairs, output, interval)
 
 
+@query
 def stream_label_feature_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each pair of a case count and its weather to a stored table, whichever of the two came first."""
     output = output or scratch_path(spark, "training-pairs")
     labels, features = stream_table(spark, data_dir, "weekly_labels"), stream_table(spark, data_dir, "weekly_features")
-    pairs = pair_counts_with_weather(labels, features)
-    append_to_table(pairs, output).awaitTermination()
-    return spark.read.schema(pairs.schema).parquet(f"{output}/rows")
+    start_pairing(labels, features, output).awaitTermination()
+    return read_batches(spark, output, labels.join(clean_weather(features), list(WEEK_KEY)).schema)
 
 
+@query
 def stream_feature_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored per-city means, which fill gaps, up to date with the weather that has arrived."""
     means = measure_means(stream_table(spark, data_dir, "weekly_features"), MEASURES, by=["city"])
@@ -46,6 +66,7 @@ def stream_feature_means(spark: SparkSession, data_dir: str, output: str | None
     return table.read()
 
 
+@query
 def stream_case_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored weekly forecasts up to date with new readings. Cities without a model get null."""
     models = fit_cities(read_training_rows(spark, data_dir))

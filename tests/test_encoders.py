@@ -6,7 +6,9 @@ import pytest
 from quillcast.network import model
 from quillcast.network.layers import Sequences, attention_shares
 from quillcast.network.shape import ALL_TENSORS, DEFAULT_SHAPE, NetworkShape, random_weights
+from quillcast.operators.pooling import masked_softmax
 from quillcast.plans import features
+from quillcast.plans.predictions import score_stored_features
 from tests.plain_network import read_networks, tokenize
 from tests.support import assert_rows, physical_plan, records, settings
 
@@ -82,9 +84,40 @@ def test_question_features_when_rare_words_are_joined(spark, data_dir, network,
     assert_rows(encoded, _encoded(network, texts))
 
 
-def test_zero_scores_get_no_attention():
+def test_each_branch_pooled_from_sentence_rows(spark, data_dir, network, texts):
+    expected = [(qid, vector) for qid, _, vector in _encoded(network, texts) if vector is not None]
+    assert_rows(features.question_ngram_features(spark, data_dir), [(qid, x[:300]) for qid, x in expected])
+    assert_rows(features.question_attention_features(spark, data_dir), [(qid, x[300:]) for qid, x in expected])
+
+
+@pytest.mark.parametrize("mask_padding", [False, True])
+def test_sentence_attention(spark, data_dir, network, texts, mask_padding):
+    expected = []
+    for qid, text in texts.items():
+        if tokenize(text):
+            shares = network.attention(network.sentence_vectors(text), "sent")
+            expected += [(qid, *slot) for slot in enumerate(shares / shares.sum() if mask_padding else shares)]
+    assert_rows(features.sentence_attention_weights(spark, data_dir, mask_padding), expected)
+
+
+def test_logits_from_stored_features(spark, data_dir, network, texts):
+    assert_rows(score_stored_features(spark, data_dir), [(qid, network.logit(text)) for qid, text in texts.items()])
+
+
+def test_whole_sentence_matrices_are_stored(spark, data_dir, network, sentences, tmp_path):
+    features.embed_sentences(spark, data_dir, f"{tmp_path}/matrices.parquet")
+    stored = {(row["qid"], row["sent_pos"]): row["matrix"] for row in records(str(tmp_path), "matrices")}
+    assert len(stored) == len(sentences)
+    for qid, position, tokens in sentences:
+        np.testing.assert_array_equal(stored[qid, position], network.pad(network.words(tokens), 40))
+
+
+def test_zero_scores_get_no_attention(spark):
     scores = np.array([[1.0, 0.0, 1.0], [0.0, 0.0, 0.0], [-900.0, 0.0, -900.0], [900.0, 1.0, 0.0]])
-    assert attention_shares(scores).tolist() == [[0.5, 0, 0.5], [0, 0, 0], [0.5, 0, 0.5], [1, 0, 0]]
+    shares = np.array([[0.5, 0, 0.5], [0, 0, 0], [0.5, 0, 0.5], [1, 0, 0]])
+    np.testing.assert_array_equal(attention_shares(scores), shares)
+    rows = spark.createDataFrame([(*at, float(x)) for at, x in np.ndenumerate(scores)], "g int, slot int, score double")
+    assert_rows(masked_softmax(rows, "score", ["g"]).drop("score"), [(*at, x) for at, x in np.ndenumerate(shares)])
 
 
 def test_default_shape_is_that_of_the_supplied_checkpoints(small_dir):

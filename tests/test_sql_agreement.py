@@ -66,6 +66,7 @@ STATEMENTS = {
     evaluation.best_validation_step: evaluation_sql.BEST_STEPS,
     evaluation.tune_logit_threshold: evaluation_sql.BEST_THRESHOLDS,
     evaluation.validation_curves: evaluation_sql.FINAL_CURVES,
+    evaluation.validation_predictions: evaluation_sql.VALIDATION_PREDICTIONS,
     evaluation.misclassified_questions: evaluation_sql.MISCLASSIFIED_QUESTIONS,
     evaluation.errors_by_text_shape: evaluation_sql.QUALITY_BY_TEXT_SHAPE,
     weather_streams.stream_label_feature_join: weather_streams_sql.MATCHED_PAIRS,

@@ -12,6 +12,7 @@ from quillcast.functions.text import tokenize
 from quillcast.operators import joins, metrics, ordering, statistics
 from quillcast.operators.columns import MissingColumnsError, drop_columns
 from quillcast.operators.imputation import impute_means
+from quillcast.operators.tokens import english_stop_words, without_stop_words
 from quillcast.plans import evaluation, evaluation_sql, text_sql, vocabulary, weather, weather_sql
 from tests.support import assert_rows, physical_plan, rows_of, run_sql
 
@@ -129,6 +130,11 @@ def test_approximate_vocabulary_sizes(spark, data_dir):
         assert estimate[:2] == truth[:2] and estimate[2] == pytest.approx(truth[2], rel=0.05)
 
 
+def test_the_english_stop_list(spark):
+    questions = spark.createDataFrame([("1", "Why is THE sky sky blue?")], "qid string, question_text string")
+    assert_rows(without_stop_words(questions, english_stop_words(spark)), [("1", 0, ["sky", "sky", "blue"], 3)])
+
+
 TOKENIZED = {
     "Why is it so? Tell me. Now": [["Why", "is", "it", "so"], ["Tell", "me"], ["Now"]],
     "A. B. C. D": [["A"], ["B"], ["C"]],
