@@ -126,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "questions", "embeddings", "checkpoints", "history", "holdout", "report")
     train.add_argument("--encoder", help="saved weights whose encoder stays fixed")
     for field in fields(TrainingPlan):
-        train.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default), default=argparse.SUPPRESS)
+        kind = type(field.default)
+        parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+        train.add_argument(f"--{field.name.replace('_', '-')}", **parsing, default=argparse.SUPPRESS)
 
     command("predict", _predict, "questions", "embeddings", "checkpoints", "output")
     command("report", _report, "questions", "embeddings", "checkpoints", "output")

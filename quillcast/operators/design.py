@@ -96,4 +96,5 @@ class Design:
 
 def _centred_and_scaled(block: pa.Table, predictors: Sequence[str], group: dict) -> np.ndarray:
     values = np.column_stack([block[name].to_numpy() for name in predictors])
-    return np.nan_to_num((values - np.array(group["means"], float)) / np.array(group["scales"], float))
+    z = (values - np.array(group["means"], float)) / np.array(group["scales"], float)
+    return np.where(np.isfinite(z), z, 0.0)

@@ -8,7 +8,7 @@ are broadcast and only the remaining, rare ones are joined. Both routes give eve
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +66,19 @@ class EmbeddedText:
         read = self.read
         return map_chunks(self.rows, TEXT_COLUMNS, lambda chunk: compute(read(chunk)), outputs, chunk_rows)
 
+    def where(self, condition: Column | str) -> EmbeddedText:
+        return replace(self, rows=self.rows.where(condition))
+
+    def with_sentences(self) -> EmbeddedText:
+        """Only the questions that the network can read."""
+        return self.where(F.isnotnull("_tokens"))
+
+    def materialized(self) -> EmbeddedText:
+        return replace(self, rows=materialize(self.rows))
+
     def carrying(self, name: str, derive: Callable[[Column], Column]) -> EmbeddedText:
         """Also carry a column derived from the token arrays, which are null without sentences."""
-        return EmbeddedText(self.rows.withColumn(name, derive(F.col("_tokens"))), self.read)
+        return replace(self, rows=self.rows.withColumn(name, derive(F.col("_tokens"))))
 
     def cut_to(self, limits: TextLimits) -> EmbeddedText:
         """The same questions under tighter limits."""

@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from quillcast.session import materialize
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024
 ROWS_PER_SALT = 250_000
+MAX_SALTS = 8_192
 MAX_SALTED_KEYS = 10_000
 STREAM_SALTS = 16
 _SAMPLED_ROWS_PER_SALT = 100
@@ -90,7 +91,7 @@ def _value_bytes(value: Column, data_type: DataType) -> Column | int:
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The heaviest keys with their number of salts, or None. Keys beyond the list are joined unsalted."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-    salts = F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)).cast("int").alias("_salts")
+    salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(MAX_SALTS)).cast("int").alias("_salts")
     hot = rows.select(keys).sample(fraction, seed=0).dropna().groupBy(keys).agg(salts).where("_salts > 1")
     heaviest = hot.orderBy(F.desc("_salts")).take(MAX_SALTED_KEYS)
     return rows.sparkSession.createDataFrame(heaviest, hot.schema) if heaviest else None

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.functions.numeric import sigmoid
@@ -18,7 +18,6 @@ from quillcast.network.shape import DENSE_TENSORS, Weights
 from quillcast.operators.arrow import map_chunks, to_lists, to_matrix
 from quillcast.operators.embeddings import TEXT_COLUMNS, EmbeddedText
 from quillcast.operators.encoders import broadcast_weights
-from quillcast.session import materialize
 
 # Matrix products differ in their last bits with a row's place in the batch. Rounding keeps equal texts tied.
 _LOGIT_DECIMALS = 10
@@ -50,16 +49,6 @@ class Examples:
 
         return cls(rows, ("features",), forward, DENSE_TENSORS)
 
-    def where(self, condition: Column | str) -> Examples:
-        return replace(self, rows=self.rows.where(condition))
-
-    def with_input(self) -> Examples:
-        """Without the questions that have no sentences."""
-        return self.where(F.isnotnull(self.inputs[0]))
-
-    def materialized(self) -> Examples:
-        return replace(self, rows=materialize(self.rows))
-
     def needed(self, weights: Weights) -> Weights:
         """The tensors between these rows and their logit."""
         return {name: weights[name] for name in self.tensors or weights}
@@ -83,4 +72,5 @@ class Examples:
 def with_predictions(scored: DataFrame, threshold: float = LOGIT_THRESHOLD) -> DataFrame:
     """Replace ``logit`` by ``probability`` and ``prediction``. The threshold applies to the logit."""
     logit = F.col("logit")
-    return scored.withColumns({"probability": sigmoid(logit), "prediction": predicted_class(logit, threshold)}).drop(logit)
+    outcomes = {"probability": sigmoid(logit), "prediction": predicted_class(logit, threshold)}
+    return scored.withColumns(outcomes).drop("logit")

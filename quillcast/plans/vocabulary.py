@@ -14,7 +14,7 @@ from quillcast.operators.tokens import count_tokens, token_rows
 from quillcast.plans import query
 from quillcast.plans.text import SOURCES, read_corpus
 from quillcast.session import scratch_path
-from quillcast.sources.tables import read_table, spread, write_table
+from quillcast.sources.tables import read_table, write_table
 from quillcast.sources.word_vectors import vocabulary, write_embedding_table
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -22,7 +22,7 @@ _SKETCH_BITS = 14
 
 
 def _vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "vector_lines"), "line_no")
+    return read_table(spark, data_dir, "vector_lines")
 
 
 def _known_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def read_word_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
 @query
 def vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that holds each token's vector. Of a repeated token's valid lines, the last one wins."""
-    return vocabulary(read_table(spark, data_dir, "vector_lines")).select("token", "token_id", "n_lines")
+    return vocabulary(_vector_lines(spark, data_dir)).select("token", "token_id", "n_lines")
 
 
 @query

@@ -17,6 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a write replace anything but the part files of an earlier write, should a path be mistyped."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    visible, parts = (file_system.globStatus(location.suffix(pattern)) for pattern in ("/[^._]*", "/part-*"))
+    if not file_system.getFileStatus(location).isDirectory() or len(visible) > len(parts):
+        raise FileExistsError(f"{path} holds something other than earlier output, so it is not replaced")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a few bytes without running a job."""
     file_system, location = _locate(spark, path)

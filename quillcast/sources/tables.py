@@ -41,7 +41,8 @@ def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> Data
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return its stored rows."""
+    """Write a table in place of any earlier one, and return its stored rows."""
+    storage.require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

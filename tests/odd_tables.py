@@ -40,10 +40,10 @@ ODD_TEXTS = [
 ]
 
 
-def build() -> dict[str, list[tuple]]:
+def build(n_questions: int = 160) -> dict[str, list[tuple]]:
     random = np.random.default_rng(7)
     features, labels = _panel(random)
-    questions = _questions(random, "q", 160)
+    questions = _questions(random, "q", n_questions)
     return {
         "weekly_features": features,
         "weekly_labels": labels,

@@ -21,7 +21,7 @@ def test_predicting_a_file(spark, data_dir, tmp_path):
     expected = [(row["qid"], *network.outcome(row["question_text"])) for row in records(data_dir, "test_questions")]
     output = tmp_path / "predictions"
     output.mkdir()
-    (output / "earlier.csv").write_text("qid,prediction\nstale,1\n")
+    (output / "part-earlier.csv").write_text("qid,prediction\nstale,1\n")
     inputs = read_word_vectors(spark, data_dir), read_table(spark, data_dir, "model_weights")
 
     scored = predictions.predict_file(table_as_csv(data_dir, "test_questions", tmp_path), *inputs, str(output))

@@ -16,7 +16,7 @@ from quillcast.sources.csv_files import read_csv, write_csv
 from quillcast.sources.deliveries import QUESTION_FILES, good_records, parse_deliveries
 from quillcast.sources.history import replace_run_histories
 from quillcast.sources.keyed_table import KeyedTable
-from quillcast.sources.tables import read_table
+from quillcast.sources.tables import read_table, write_table
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows, csv_records, rows_of, settings
 
@@ -30,6 +30,15 @@ def test_any_text_survives_a_csv_trip(spark, tmp_path):
     assert_rows(csv_records(tmp_path, QUESTIONS.names), [map(str, row) for row in rows])
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,text,x\n1,"say ""hi"", ok\nnext",0.5\n')
     assert rows_of(read_csv(spark, str(tmp_path))) == [(1, 'say "hi", ok\nnext', 0.5)]
