@@ -30,7 +30,7 @@ def confusion_counts(target: Column, logit: Column, threshold: float = LOGIT_THR
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``."""
     predicted = predicted_class(logit, threshold)
     cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
-    return [F.count_if((target == actual) & (predicted == guess)).alias(name) for name, (actual, guess) in cells.items()]
+    return [F.count_if((target == truth) & (predicted == guess)).alias(name) for name, (truth, guess) in cells.items()]
 
 
 def f1_score(tp: Column, fp: Column, fn: Column) -> Column:

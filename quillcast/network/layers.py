@@ -87,7 +87,8 @@ def convolution(table: np.ndarray, ids: np.ndarray, layout: Sequences, weights:
         winners = np.zeros(best.shape, int)
         for start, scores in enumerate(window_scores()):
             winners[: len(scores)][scores == best[: len(scores)]] = start
-        cells = [np.take_along_axis(grid, winners + offset, 1) * filters + np.arange(filters) for offset in range(width)]
+        winning_ids = [np.take_along_axis(grid, winners + offset, 1) for offset in range(width)]
+        cells = np.array(winning_ids) * filters + np.arange(filters)
         d_responses = [np.bincount(cell.ravel(), dy.ravel(), len(table) * filters) for cell in cells]
         gradients[f"{name}_w"] = table.T @ np.array(d_responses, dy.dtype).reshape(responses.shape)
         gradients[f"{name}_b"] = dy.sum(0)

@@ -66,7 +66,8 @@ def mean_gradient(
             loss, slopes = log_loss(logits, targets, positive_weight)
             back(slopes, gradients)
             scores = np.column_stack([targets, logits]).astype(np.float64).tobytes() if keep_scores else b""
-            yield _Sum(len(chunk), loss, np.concatenate([gradients[name].ravel() for name in names], dtype=dtype), scores)
+            flat = np.concatenate([gradients[name].ravel() for name in names], dtype=dtype)
+            yield _Sum(len(chunk), loss, flat, scores)
 
     sums = examples.rows.mapInArrow(lambda batches: _pack(differentiate(batches)), _SUM_COLUMNS)
     while partitions > FAN_IN:

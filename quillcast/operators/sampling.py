@@ -39,10 +39,9 @@ def class_sizes(questions: DataFrame) -> DataFrame:
     """``n`` and ``share`` of the negative, positive, unlabelled and all questions, empty classes included."""
     target = F.col("target")
     classes = {"negative": target == 0, "positive": target == 1, "unlabelled": ~is_labelled(target), "all": F.lit(True)}
-    counts = questions.agg(F.count("*").alias("total"), *[F.count_if(rule).alias(name) for name, rule in classes.items()])
-    return counts.unpivot("total", list(classes), "class_name", "n").select(
-        "class_name", "n", F.try_divide("n", "total").alias("share")
-    )
+    counts = [F.count_if(rule).alias(name) for name, rule in classes.items()]
+    sizes = questions.agg(F.count("*").alias("total"), *counts).unpivot("total", list(classes), "class_name", "n")
+    return sizes.select("class_name", "n", F.try_divide("n", "total").alias("share"))
 
 
 def shuffle_positions(questions: DataFrame, seed: int = SEED) -> DataFrame:

@@ -117,6 +117,5 @@ def without_stop_words(questions: DataFrame, stop_words: DataFrame, limits: Text
         flagged = lookup_join(tokens, words.distinct().withColumn("_stop", F.lit(True)), ["_folded"])
         left = collect_in_order(F.when(F.isnull("_stop"), F.col("pos")), F.col("col"))
         filtered = flagged.groupBy(keys).agg(F.count("*").cast("int").alias("_before"), left.alias("_left"))
-    return filtered.select(
-        *keys, F.slice("_left", 1, limits.tokens).alias("tokens"), (F.col("_before") - F.size("_left")).alias("n_removed")
-    )
+    removed = F.col("_before") - F.size("_left")
+    return filtered.select(*keys, F.slice("_left", 1, limits.tokens).alias("tokens"), removed.alias("n_removed"))

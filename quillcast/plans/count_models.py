@@ -218,5 +218,5 @@ def worst_fitted_weeks(spark: SparkSession, data_dir: str, per_city: int = 10) -
 @query
 def monthly_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean actual and fitted cases per city and month, which shows the season and where the model is off."""
-    months = _fitted_rows(spark, data_dir).groupBy("city", "month")
-    return months.agg(_n_rows(), F.avg("total_cases").alias("mean_actual"), F.avg("fitted").alias("mean_fitted"), _mae())
+    means = F.avg("total_cases").alias("mean_actual"), F.avg("fitted").alias("mean_fitted")
+    return _fitted_rows(spark, data_dir).groupBy("city", "month").agg(_n_rows(), *means, _mae())

@@ -45,9 +45,8 @@ def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def run_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC area over all steps of each run and split."""
-    return metrics.classification_metrics(read_scores(spark, data_dir), RUN_SPLIT).select(
-        *RUN_SPLIT, (F.col("tp") + F.col("fn")).alias("n_positive"), (F.col("fp") + F.col("tn")).alias("n_negative"), "auc"
-    )
+    per_run = metrics.classification_metrics(read_scores(spark, data_dir), RUN_SPLIT)
+    return per_run.selectExpr(*RUN_SPLIT, "tp + fn AS n_positive", "fp + tn AS n_negative", "auc")
 
 
 @query

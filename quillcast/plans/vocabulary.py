@@ -101,7 +101,8 @@ def top_unknown_tokens(spark: SparkSession, data_dir: str, top: int = 100) -> Da
     )
     order = [F.desc("n_uses"), "token"]
     most_used = counts.join(_known_tokens(spark, data_dir), "token", "anti").orderBy(*order).limit(top)
-    return most_used.select("token", F.row_number().over(Window.orderBy(*order)).alias("place"), "n_uses", "n_questions")
+    place = F.row_number().over(Window.orderBy(*order))
+    return most_used.select("token", place.alias("place"), "n_uses", "n_questions")
 
 
 @query

@@ -32,8 +32,10 @@ class FileKind:
     rules: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
 
-QUESTION_FILES = FileKind("questions", schemas.QUESTIONS, ("question_text",), {"target": lambda text: text.isin("0", "1")})
-FEATURE_FILES = FileKind("features", schemas.WEEKLY_FEATURES, ("week_start_date",))
+QUESTION_FILES = FileKind(
+    "questions", schemas.QUESTIONS, optional=("question_text",), rules={"target": lambda text: text.isin("0", "1")}
+)
+FEATURE_FILES = FileKind("features", schemas.WEEKLY_FEATURES, optional=("week_start_date",))
 LABEL_FILES = FileKind("labels", schemas.WEEKLY_LABELS, rules={"total_cases": lambda text: text.try_cast("int") >= 0})
 
 

@@ -35,7 +35,8 @@ def hourly_metrics(log: DataFrame, max_lateness: str | None = None) -> DataFrame
 @query
 def stream_training_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a stored table of hourly training metrics up to date with the scores logged so far."""
-    hours = hourly_metrics(stream_table(spark, data_dir, "step_scores")).withColumn("day", utc_date(F.col("hour_start")))
+    hours = hourly_metrics(stream_table(spark, data_dir, "step_scores"))
+    hours = hours.withColumn("day", utc_date(F.col("hour_start")))
     table = KeyedTable(spark, output or scratch_path(spark, "hourly-metrics"), hours.schema, _HOURLY_KEY, "day")
     upsert_into(hours, table).awaitTermination()
     return table.read().drop("day")

@@ -1,0 +1,4 @@
+import os
+
+# The plain versions multiply tiny matrices, where a pool of threads only takes cores away from Spark.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

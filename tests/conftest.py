@@ -1,6 +1,10 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -38,15 +42,36 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@contextmanager
+def _shrunken_limits(spark: SparkSession) -> Iterator[None]:
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, unmerged):
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_SALT", 20)
+        patch.setattr(design, "BLOCK_ROWS", 100)
+        patch.setattr(embeddings, "VECTOR_BROADCAST_BYTES", 8_000)
+        patch.setattr(gradients, "FAN_IN", 2)
+        patch.setattr(tokens, "MAX_INLINE_STOP_WORDS", 2)
+        yield
+
+
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Shrink every size limit, so that small tables take the routes meant for very large ones."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(design, "BLOCK_ROWS", 100)
-    monkeypatch.setattr(embeddings, "VECTOR_BROADCAST_BYTES", 8_000)
-    monkeypatch.setattr(gradients, "FAN_IN", 2)
-    monkeypatch.setattr(tokens, "MAX_INLINE_STOP_WORDS", 2)
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, unmerged):
+    with _shrunken_limits(spark):
         yield
+
+
+@pytest.fixture(scope="module")
+def result_of(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[..., pa.Table]:
+    """The rows of one of the test module's ``QUERIES``. They run side by side, as one alone leaves most cores idle."""
+
+    @cache
+    def run_all(data_dir: str, huge: bool) -> dict[Callable, Future]:
+        def run(query: Callable) -> pa.Table:
+            return query(spark, data_dir).toArrow()
+
+        with _shrunken_limits(spark) if huge else nullcontext(), ThreadPoolExecutor(6) as pool:
+            return {query: pool.submit(run, query) for query in request.module.QUERIES}
+
+    return lambda query, data_dir, huge=False: run_all(data_dir, huge)[query].result()

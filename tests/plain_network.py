@@ -16,6 +16,11 @@ def tokenize(text: str | None) -> list[list[str]]:
     return [sentence.split(" ")[:40] for sentence in cleaned]
 
 
+def scorable_questions(data_dir: str) -> list[dict]:
+    """The labelled questions that have sentences."""
+    return [row for row in records(data_dir, "questions") if row["target"] in (0, 1) and tokenize(row["question_text"])]
+
+
 def read_vectors(data_dir: str) -> dict[str, np.ndarray]:
     vectors = {}
     for line in sorted(records(data_dir, "vector_lines"), key=lambda line: line["line_no"]):

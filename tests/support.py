@@ -64,9 +64,9 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert _close(got, wanted, tolerance), f"\n     got {got}\nexpected {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_rows(result, expected)
 
 

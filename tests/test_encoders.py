@@ -12,6 +12,17 @@ from quillcast.plans.predictions import score_stored_features
 from tests.plain_network import read_networks, tokenize
 from tests.support import assert_rows, physical_plan, records, settings
 
+QUERIES = [
+    features.ngram_conv_features,
+    features.sentence_conv_features,
+    features.word_context_vectors,
+    features.word_attention_weights,
+    features.sentence_vectors,
+    features.question_ngram_features,
+    features.question_attention_features,
+    score_stored_features,
+]
+
 
 @pytest.fixture
 def network(data_dir):
@@ -28,12 +39,12 @@ def sentences(texts):
     return [(qid, position, tokens) for qid, text in texts.items() for position, tokens in enumerate(tokenize(text))]
 
 
-def test_ngram_features(spark, data_dir, network, sentences):
+def test_ngram_features(result_of, data_dir, network, sentences):
     expected = [(qid, position, network.ngrams(tokens)) for qid, position, tokens in sentences]
-    assert_rows(features.ngram_conv_features(spark, data_dir), expected)
+    assert_rows(result_of(features.ngram_conv_features, data_dir), expected)
 
 
-def test_second_convolution(spark, data_dir, network, texts):
+def test_second_convolution(result_of, data_dir, network, texts):
     def second_layer(text):
         if not tokenize(text):
             return None
@@ -42,30 +53,30 @@ def test_second_convolution(spark, data_dir, network, texts):
         return np.append(pairs, network.convolve(y, w["conv3_w"], w["conv3_b"]))
 
     expected = [(qid, second_layer(text)) for qid, text in texts.items()]
-    assert_rows(features.sentence_conv_features(spark, data_dir), expected)
+    assert_rows(result_of(features.sentence_conv_features, data_dir), expected)
 
 
-def test_word_contexts(spark, data_dir, network, sentences):
+def test_word_contexts(result_of, data_dir, network, sentences):
     expected = [
         (qid, position, slot, context)
         for qid, position, tokens in sentences
         for slot, context in enumerate(network.contexts(network.words(tokens), "word"))
     ]
-    assert_rows(features.word_context_vectors(spark, data_dir), expected)
+    assert_rows(result_of(features.word_context_vectors, data_dir), expected)
 
 
-def test_word_attention(spark, data_dir, network, sentences):
+def test_word_attention(result_of, data_dir, network, sentences):
     expected = [
         (qid, position, slot, tokens[slot], weight)
         for qid, position, tokens in sentences
         for slot, weight in enumerate(network.attention(network.words(tokens), "word"))
     ]
-    assert_rows(features.word_attention_weights(spark, data_dir), expected)
+    assert_rows(result_of(features.word_attention_weights, data_dir), expected)
 
 
-def test_sentence_vectors(spark, data_dir, network, sentences):
+def test_sentence_vectors(result_of, data_dir, network, sentences):
     expected = [(qid, position, network.summary(network.words(tokens), "word")) for qid, position, tokens in sentences]
-    assert_rows(features.sentence_vectors(spark, data_dir), expected)
+    assert_rows(result_of(features.sentence_vectors, data_dir), expected)
 
 
 def _encoded(network, texts):
@@ -84,10 +95,10 @@ def test_question_features_when_rare_words_are_joined(spark, data_dir, network,
     assert_rows(encoded, _encoded(network, texts))
 
 
-def test_each_branch_pooled_from_sentence_rows(spark, data_dir, network, texts):
+def test_each_branch_pooled_from_sentence_rows(result_of, data_dir, network, texts):
     expected = [(qid, vector) for qid, _, vector in _encoded(network, texts) if vector is not None]
-    assert_rows(features.question_ngram_features(spark, data_dir), [(qid, x[:300]) for qid, x in expected])
-    assert_rows(features.question_attention_features(spark, data_dir), [(qid, x[300:]) for qid, x in expected])
+    assert_rows(result_of(features.question_ngram_features, data_dir), [(qid, x[:300]) for qid, x in expected])
+    assert_rows(result_of(features.question_attention_features, data_dir), [(qid, x[300:]) for qid, x in expected])
 
 
 @pytest.mark.parametrize("mask_padding", [False, True])
@@ -100,8 +111,8 @@ def test_sentence_attention(spark, data_dir, network, texts, mask_padding):
     assert_rows(features.sentence_attention_weights(spark, data_dir, mask_padding), expected)
 
 
-def test_logits_from_stored_features(spark, data_dir, network, texts):
-    assert_rows(score_stored_features(spark, data_dir), [(qid, network.logit(text)) for qid, text in texts.items()])
+def test_logits_from_stored_features(result_of, data_dir, network, texts):
+    assert_rows(result_of(score_stored_features, data_dir), [(qid, network.logit(text)) for qid, text in texts.items()])
 
 
 def test_whole_sentence_matrices_are_stored(spark, data_dir, network, sentences, tmp_path):

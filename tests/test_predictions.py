@@ -12,7 +12,7 @@ from quillcast.sources import checkpoints
 from quillcast.sources.tables import read_table
 from quillcast.streaming.questions import stream_question_predictions
 from tests import odd_tables
-from tests.plain_network import f1, read_networks, roc_area, tokenize, weighted_loss
+from tests.plain_network import f1, read_networks, roc_area, scorable_questions, weighted_loss
 from tests.support import assert_rows, csv_records, records, rows_of, table_as_csv
 
 
@@ -65,7 +65,7 @@ def test_the_first_checkpoint_fills_an_empty_prediction_table(spark, odd_dir, tm
 
 def test_comparing_checkpoints(spark, data_dir, monkeypatch):
     monkeypatch.setattr(predictions, "CHECKPOINTS_PER_PASS", 2)
-    rows = [row for row in records(data_dir, "questions") if row["target"] in (0, 1) and tokenize(row["question_text"])]
+    rows = scorable_questions(data_dir)
     targets, expected = np.array([row["target"] for row in rows]), []
     for step, network in read_networks(data_dir).items():
         logits = np.array([network.logit(row["question_text"]) for row in rows]).round(10)

@@ -56,8 +56,8 @@ def test_splitting_a_file(spark, data_dir, tmp_path):
 
     questions = records(data_dir, "questions")
     held_out = {row.qid for row in split.where("split_name = 'holdout'").collect()}
-    expected = [(row["qid"], row["question_text"] or "", str(row["target"])) for row in questions if row["qid"] in held_out]
-    assert_rows(csv_records(tmp_path / "holdout", HEADER), expected)
+    as_text = [(row["qid"], row["question_text"] or "", str(row["target"])) for row in questions]
+    assert_rows(csv_records(tmp_path / "holdout", HEADER), [row for row in as_text if row[0] in held_out])
     set_aside = {row[0] for row in csv_records(tmp_path / "unlabelled", HEADER)}
     assert set_aside == {row["qid"] for row in questions if row["target"] not in (0, 1)}
 

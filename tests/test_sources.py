@@ -83,7 +83,8 @@ def test_label_files_can_be_applied_in_any_order_and_again(spark, odd_dir, tmp_p
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("year int, key int, value string"), ("year", "key"), "year")
+    schema = StructType.fromDDL("year int, key int, value string")
+    table = KeyedTable(spark, str(tmp_path), schema, ("year", "key"), partition="year")
     table.upsert(spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], table.schema))
     return table
 

@@ -29,7 +29,7 @@ from quillcast.streaming import weather_sql as weather_streams_sql
 from tests import odd_tables
 from tests.support import assert_matches_sql
 
-STATEMENTS = {
+QUERIES = {
     weather.join_labels_features: weather_sql.COUNTS_WITH_WEATHER,
     weather.weekly_join_audit: weather_sql.JOIN_AUDIT,
     weather.weekly_design_matrix: weather_sql.DESIGN_MATRIX,
@@ -74,7 +74,7 @@ STATEMENTS = {
     question_streams.stream_training_metrics: question_streams_sql.HOURLY_METRICS,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+every_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
 @pytest.fixture(scope="module")
@@ -84,15 +84,15 @@ def empty_dir(tmp_path_factory):
 
 
 @every_query
-def test_on_ordinary_and_odd_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_on_ordinary_and_odd_tables(result_of, data_dir, query):
+    assert_matches_sql(result_of(query, data_dir), data_dir, QUERIES[query])
 
 
 @every_query
-def test_on_the_routes_for_huge_tables(spark, odd_dir, as_if_huge, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+def test_on_the_routes_for_huge_tables(result_of, odd_dir, query):
+    assert_matches_sql(result_of(query, odd_dir, huge=True), odd_dir, QUERIES[query])
 
 
 @every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+def test_on_empty_tables(result_of, empty_dir, query):
+    assert_matches_sql(result_of(query, empty_dir), empty_dir, QUERIES[query])

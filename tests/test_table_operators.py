@@ -41,8 +41,8 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, as_if
     table = spark.range(10).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), 1000)).alias("payload"))
     for limit, join in [(20_000, "BroadcastHashJoin"), (5_000, "SortMergeJoin")]:
         monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-        top_join = next(line for line in physical_plan(joins.lookup_join(skewed, table, ["key"])).split("\n") if "Join" in line)
-        assert join in top_join
+        plan = physical_plan(joins.lookup_join(skewed, table, ["key"]))
+        assert join in next(line for line in plan.splitlines() if "Join" in line)
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
@@ -91,7 +91,8 @@ def test_approximate_quartiles_keep_their_rank_error(spark, data_dir):
                 assert estimate is None
                 continue
             assert estimate in own
-            assert (own < estimate).sum() <= (share + 0.01) * n + 1 and (own <= estimate).sum() >= (share - 0.01) * n - 1
+            assert (own < estimate).sum() <= (share + 0.01) * n + 1
+            assert (own <= estimate).sum() >= (share - 0.01) * n - 1
 
 
 def test_merged_sketches_keep_their_rank_error(spark):
@@ -124,7 +125,9 @@ def test_approximate_roc_area_ignores_the_scale_of_the_logits(spark):
 
 def test_approximate_vocabulary_sizes(spark, data_dir):
     tokens = text_sql.tokens_of(text_sql.CORPUS)
-    statement = f"SELECT coalesce(source, 'both'), count(*), count(DISTINCT token) FROM ({tokens}) GROUP BY ROLLUP (source)"
+    statement = f"""
+        SELECT coalesce(source, 'both'), count(*), count(DISTINCT token) FROM ({tokens}) GROUP BY ROLLUP (source)
+    """
     exact, estimates = sorted(rows_of(run_sql(data_dir, statement))), vocabulary.approx_distinct_tokens(spark, data_dir)
     for estimate, truth in zip(sorted(rows_of(estimates)), exact, strict=True):
         assert estimate[:2] == truth[:2] and estimate[2] == pytest.approx(truth[2], rel=0.05)
