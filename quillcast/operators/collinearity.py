@@ -29,7 +29,7 @@ def correlations(design: Design) -> DataFrame:
     width = len(design.predictors)
     names, variances = F.lit(list(design.predictors)), F.col("variances")
     row, column = F.floor(F.col("pos") / width).cast("int"), F.col("pos") % width
-    diagonal = F.filter("covariance", lambda _, index: index % (width + 1) == 0)
+    diagonal = F.transform(names, lambda _, index: F.col("covariance")[index * (width + 1)])
     return (
         _covariances(design)
         .withColumn("variances", diagonal)

@@ -27,13 +27,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     table = materialize(table)
     if not keys:
         return rows.withColumn("_only", table.select(F.struct("*")).scalar()).select(*rows.columns, "_only.*")
-    if table_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or right join that spreads each hot key of ``rows`` over many tasks.
+    """An inner, left or right shuffle join that spreads each hot key of ``rows`` over many tasks.
 
     Only the partners of hot keys are replicated. A sample finds those keys; it affects the speed, never the
     result. A stream cannot be sampled in advance, so all its keys get the same number of salts.
@@ -46,12 +46,12 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     else:
         hot = _hot_keys(rows, keys)
         if hot is None:
-            return rows.join(other, keys, how)
+            return rows.join(other.hint("merge"), keys, how)
         left, right = (side.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1}) for side in (rows, other))
 
     left = with_salt(left, "_salt", F.col("_salts")).drop("_salts").withColumn("_matched", F.lit(True))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    joined = left.join(right, [*keys, "_salt"], how)
+    joined = left.join(right.hint("merge"), [*keys, "_salt"], how)
     if how == "right":
         # A hot key has partners under some salt, so its unmatched replicas are not unmatched rows.
         joined = joined.where(F.col("_matched").isNotNull() | (F.col("_salts") == 1))
@@ -69,10 +69,13 @@ def with_salt(rows: DataFrame, name: str, salts: Column) -> DataFrame:
     return rows.withColumn(name, F.pmod(lot, salts).cast("int"))
 
 
-def table_bytes(table: DataFrame) -> int:
-    """The size of a table's values in memory, counted on the executors."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's values take at most ``BROADCAST_BYTES``, counted on the executors.
+
+    Spark's own estimate will not do: it ignores compression and the rows that an explode adds.
+    """
     row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
-    return table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:

@@ -22,6 +22,7 @@ SEED = 42
 HOLDOUT_SHARE = 0.01
 BATCH_NEGATIVES = 64
 CLASSES = (0, 1)
+MAX_BROADCAST_DRAWS = 500_000
 _LOT_DIGITS = 32
 _DIGITS_PER_PASS = 3
 
@@ -147,7 +148,9 @@ class BatchSampler:
             .where(picks > 0)
             .withColumn("_pick", F.explode(numbers))
         )
+        if len(steps) * sum(wanted.values()) <= MAX_BROADCAST_DRAWS:
+            drawn = self._pool.join(F.broadcast(draws), ["target", "_pick"])
+        else:
+            drawn = salted_join(draws, self._pool, ["target", "_pick"])
         batch = Window.partitionBy("step").orderBy(F.xxhash64(F.lit(self._seed), "step", "qid"), "qid")
-        return salted_join(draws, self._pool, ["target", "_pick"]).select(
-            "step", "qid", "target", (F.row_number().over(batch) - 1).alias("batch_pos")
-        )
+        return drawn.select("step", "qid", "target", (F.row_number().over(batch) - 1).alias("batch_pos"))

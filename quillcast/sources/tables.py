@@ -58,6 +58,6 @@ def read_questions(spark: SparkSession, data_dir: str, name: str = "questions")
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process. Input of many files is left as it is."""
+    """Give every core a share of rows that are costly to process. A scan that is split enough is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() < cores else rows

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from quillcast.operators.joins import salted_join
+from quillcast.operators.joins import fits_broadcast, salted_join
 from quillcast.operators.statistics import measure_means
 from quillcast.operators.weekly import clean_weather
 from quillcast.plans import query
@@ -25,25 +28,27 @@ def start_pairing(labels: DataFrame, features: DataFrame, output: str, interval:
     in the state store, which is several times slower and cannot split a hot week. They are kept as Parquet
     in ``<output>/arrived`` instead, and a batch reads back only the years that it touches.
     """
-    weather = clean_weather(features)
-    sides = {"counts": labels, "weather": weather}
-    tagged = [side.withColumn("side", F.lit(name)) for name, side in sides.items()]
-    arrivals = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+    spark, weather = labels.sparkSession, clean_weather(features)
+    arrivals = labels.withColumn("side", F.lit("counts")).unionByName(
+        weather.withColumn("side", F.lit("weather")), allowMissingColumns=True
+    )
+    archive_schema = StructType([*arrivals.schema, StructField("batch_id", LongType())])
 
-    def pairs(counts_from: DataFrame, weather_from: DataFrame) -> DataFrame:
+    def pairs(counts_from: DataFrame, weather_from: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
         counts = counts_from.where("side = 'counts'").select(labels.columns)
         readings = weather_from.where("side = 'weather'").select(weather.columns)
-        return salted_join(readings, counts, WEEK_KEY).select(arrivals.drop("side").columns)
+        return join(readings, counts, list(WEEK_KEY)).select(arrivals.drop("side").columns)
 
     def new_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
         folder = f"{output}/arrived/batch_id={batch_id}"
         batch.hint("rebalance", "side", "year").write.partitionBy("side", "year").parquet(folder, mode="overwrite")
-        new = read_stored(batch.sparkSession, folder, batch.schema)
+        new = read_stored(spark, folder, arrivals.schema)
         if batch_id == 0:
-            return pairs(new, new)
-        schema = batch.withColumn("batch_id", F.lit(0).cast("long")).schema
-        so_far = in_partitions_of(read_stored(batch.sparkSession, f"{output}/arrived", schema), new, "year")
-        return pairs(so_far, new).unionByName(pairs(new, so_far.where(F.col("batch_id") < batch_id)))
+            return pairs(new, new, salted_join)
+        so_far = in_partitions_of(read_stored(spark, f"{output}/arrived", archive_schema), new, "year")
+        earlier = so_far.where(F.col("batch_id") < batch_id)
+        new, join = (F.broadcast(new), DataFrame.join) if fits_broadcast(new) else (new, salted_join)
+        return pairs(so_far, new, join).unionByName(pairs(new, earlier, join))
 
     return append_batches(arrivals, new_pairs, output, interval)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from quillcast.operators import design, embeddings, gradients, joins, tokens
+from quillcast.operators import design, embeddings, gradients, joins, sampling, tokens
 from quillcast.session import build_session
 from tests import odd_tables
 from tests.support import settings
@@ -51,6 +51,7 @@ def _shrunken_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(design, "BLOCK_ROWS", 100)
         patch.setattr(embeddings, "VECTOR_BROADCAST_BYTES", 8_000)
         patch.setattr(gradients, "FAN_IN", 2)
+        patch.setattr(sampling, "MAX_BROADCAST_DRAWS", 0)
         patch.setattr(tokens, "MAX_INLINE_STOP_WORDS", 2)
         yield
 

@@ -10,8 +10,9 @@ from quillcast.sources.keyed_table import KeyedTable
 from quillcast.sources.tables import stream_table
 from quillcast.streaming import questions, weather
 from quillcast.streaming.sinks import upsert_into
+from quillcast.streaming.weather_sql import MATCHED_PAIRS
 from tests import odd_tables
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_matches_sql, assert_rows, rows_of, settings
 
 STREAMED_TABLES = {
     weather.stream_feature_means: ["weekly_features"],
@@ -35,9 +36,8 @@ def forget_last_commit(output):
         (commits / name).unlink()
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_arrival_order_restarts_and_replays_change_nothing(spark, odd_dir, tmp_path, job):
-    expected = rows_of(job(spark, odd_dir))
+def run_in_three_parts(spark, tmp_path, job):
+    """Deliver the odd tables shuffled and in parts, with a restart after each part and one replayed batch."""
     tables, output = odd_tables.build(), tmp_path / "output"
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
     odd_tables.write(tmp_path, tables)
@@ -51,7 +51,16 @@ def test_arrival_order_restarts_and_replays_change_nothing(spark, odd_dir, tmp_p
             result = job(spark, str(tmp_path), str(output))
             if part == 1:
                 forget_last_commit(output)
-    assert_rows(result, expected)
+    return result
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_arrival_order_restarts_and_replays_change_nothing(spark, odd_dir, tmp_path, job):
+    assert_rows(run_in_three_parts(spark, tmp_path, job), job(spark, odd_dir))
+
+
+def test_pairing_batches_that_are_too_large_to_broadcast(spark, odd_dir, tmp_path, as_if_huge):
+    assert_matches_sql(run_in_three_parts(spark, tmp_path, weather.stream_label_feature_join), odd_dir, MATCHED_PAIRS)
 
 
 def test_a_lateness_limit_bounds_the_keys_that_are_kept(spark, tmp_path):
