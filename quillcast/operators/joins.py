@@ -22,7 +22,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Attach a smaller ``table`` to ``rows``, with a left or inner join.
 
     The table is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and the rows never move;
-    beyond that the join is salted. Without keys the table must be a single row, which every row then receives.
+    beyond that the join is salted. Without keys the table must be one row, which every row then receives.
     """
     table = materialize(table)
     if not keys:
@@ -65,7 +65,7 @@ def with_salt(rows: DataFrame, name: str, salts: Column) -> DataFrame:
         lot = F.xxhash64(content, F.spark_partition_id())
     else:
         # A row's position tells copies apart. The local sort keeps it from depending on the order of arrival.
-        rows, lot = rows.sortWithinPartitions(content), F.xxhash64(F.monotonically_increasing_id())
+        rows, lot = rows.sortWithinPartitions(content, *rows.columns), F.xxhash64(F.monotonically_increasing_id())
     return rows.withColumn(name, F.pmod(lot, salts).cast("int"))
 
 

@@ -1,6 +1,7 @@
 """Quality of regressions and classifiers, per group.
 
-Classifier metrics take ``scores``: rows with a ``target`` of 0 or 1 and a finite ``logit``.
+Classifier metrics take ``scores``: rows with a ``target`` and a ``logit``. Only rows with a target of 0 or 1 and
+a finite logit count.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def mean_absolute_error(actual: Column, predicted: Column) -> Column:
     return F.avg(F.abs(predicted - actual))
 
 
-def usable_scores(log: DataFrame) -> DataFrame:
-    """The rows of a score log that metrics can use."""
-    return log.where(is_labelled(F.col("target")) & is_finite(F.col("logit")))
+def usable_scores(scores: DataFrame) -> DataFrame:
+    """The rows that count."""
+    return scores.where(is_labelled(F.col("target")) & is_finite(F.col("logit")))
 
 
 def threshold_metrics(
@@ -43,7 +44,7 @@ def threshold_metrics(
     """Confusion counts, ``n``, ``loss``, ``accuracy`` and ``f1``. One aggregation, so ``scores`` may be a stream."""
     target, logit = F.col("target"), F.col("logit")
     loss = F.avg(log_loss(target, logit, positive_weight)).alias("loss")
-    return with_rates(scores.groupBy(*by).agg(*confusion_counts(target, logit, threshold), loss))
+    return with_rates(usable_scores(scores).groupBy(*by).agg(*confusion_counts(target, logit, threshold), loss))
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``pos`` and ``neg`` count the rows at that logit, ``tp`` and ``fp`` those at or above it, and ``pos_total`` and
     ``neg_total`` those of the group. Ties are counted before the shuffle and the ranking spans many tasks.
     """
-    target = F.col("target")
-    ties = scores.groupBy(*by, "logit").agg(F.count_if(target == 1).alias("pos"), F.count_if(target == 0).alias("neg"))
+    pos, neg = F.count_if(F.col("target") == 1), F.count_if(F.col("target") == 0)
+    ties = usable_scores(scores).groupBy(*by, "logit").agg(pos.alias("pos"), neg.alias("neg"))
     ranked = running_totals(ties, ["pos", "neg"], [F.desc("logit")], by)
     return ranked.withColumnsRenamed({"pos_running": "tp", "neg_running": "fp"})
 
@@ -145,7 +146,8 @@ def approximate_roc_area(scores: DataFrame, by: Sequence[str] = (), max_error: f
         sketch = F.percentile_approx(F.when(F.col("target") == label, F.col("logit")), shares, F.lit(5 * points))
         return F.coalesce(sketch, F.array())
 
-    sketches = scores.groupBy(*by).agg(F.count("*").alias("n"), quantiles(0).alias("neg"), quantiles(1).alias("pos"))
+    groups = usable_scores(scores).groupBy(*by)
+    sketches = groups.agg(F.count("*").alias("n"), quantiles(0).alias("neg"), quantiles(1).alias("pos"))
     samples = sketches.select(*by, "n", F.posexplode(F.array("neg", "pos")).alias("target", "logits"))
     target, logit = F.col("target"), F.col("logit")
     ties = (

@@ -4,6 +4,9 @@ MLlib fits one model per call, which would mean a loop of jobs over an unbounded
 fit runs Newton's method for all groups at once instead. A task only ever holds one block of a group. Groups
 of a single block finish in the first pass; larger ones start from the average of their blocks' fits and sum
 their blocks' derivatives until they converge, typically in two or three more passes.
+
+Counts must not be null or negative. A group without a unique finite fit, say one with only zeros, gets
+coefficients whose fitted counts are as close to the limit as the tolerance allows.
 """
 
 from __future__ import annotations

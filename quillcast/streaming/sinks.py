@@ -15,8 +15,13 @@ from quillcast.session import cached
 from quillcast.sources.keyed_table import KeyedTable
 from quillcast.sources.tables import read_stored
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk rather than on the heap, and only its changes uploaded with each batch.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def upsert_into(updates: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
@@ -46,13 +51,13 @@ def read_batches(spark: SparkSession, output: str, schema: StructType | str) ->
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its state on disk rather than on the heap, unless the session has chosen a store."""
+    """A query copies the session's settings when it starts, so the defaults need only hold until then."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", f"{output}/progress")
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
     try:
-        return writer.start()
+        for name in unset:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        return writer.option("checkpointLocation", f"{output}/progress").start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -14,6 +14,7 @@ from quillcast.operators.columns import MissingColumnsError, drop_columns
 from quillcast.operators.imputation import impute_means
 from quillcast.operators.tokens import english_stop_words, without_stop_words
 from quillcast.plans import evaluation, evaluation_sql, text_sql, vocabulary, weather, weather_sql
+from quillcast.session import materialize
 from tests.support import assert_rows, physical_plan, rows_of, run_sql
 
 
@@ -37,6 +38,11 @@ def test_a_salted_join_equals_a_plain_one_but_splits_the_hot_key(spark, skewed,
     assert largest_partition(joined.where("key = 0")) <= 1000
 
 
+def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(skewed):
+    arrivals = [materialize(skewed.sortWithinPartitions(order)) for order in (F.asc("id"), F.desc("id"))]
+    assert_rows(*[joins.with_salt(rows, "salt", F.lit(9)).repartition("salt") for rows in arrivals])
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, as_if_huge, monkeypatch):
     table = spark.range(10).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), 1000)).alias("payload"))
     for limit, join in [(20_000, "BroadcastHashJoin"), (5_000, "SortMergeJoin")]:
@@ -103,6 +109,7 @@ def test_merged_sketches_keep_their_rank_error(spark):
 
 def test_classification_metrics_by_hand(spark):
     rows = [(1, 2.0), (1, 0.7), (1, 0.5), (0, 0.7), (0, -1.0), (0, -2.0)]
+    rows += [(1, None), (0, math.nan), (None, 1.0), (2, 1.0)]
     result = metrics.classification_metrics(spark.createDataFrame(rows, "target int, logit double"))
     expected = [(2, 1, 1, 2, 2 / 3, 2 / 3, 5 / 6, 0.299071)]
     assert_rows(result.select("tp", "fp", "fn", "tn", "accuracy", "f1", "auc", "loss"), expected, 1e-6)
