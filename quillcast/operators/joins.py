@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from quillcast.operators.columns import sql_for_each
 from quillcast.session import materialize
 
 BROADCAST_BYTES = 128 * 1024 * 1024
@@ -74,21 +75,21 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Spark's own estimate will not do: it ignores compression and the rows that an explode adds.
     """
-    row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
-    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
+    sizes = map(_bytes_sql, sql_for_each(table.columns, "{x}"), (field.dataType for field in table.schema))
+    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """An expression for the room that a value takes in a row."""
     if isinstance(data_type, StructType):
-        return 8 + sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        return " + ".join(["8", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _bytes_sql(f"map_entries({value})", ArrayType(entry))
     if isinstance(data_type, ArrayType):
-        zero = F.lit(0).cast("long")
-        content = F.aggregate(value, zero, lambda total, item: total + _value_bytes(item, data_type.elementType))
-    elif isinstance(data_type, (StringType, BinaryType)):
-        content = F.octet_length(value).cast("long")
-    else:
-        return 8
-    return 16 + F.coalesce(content, F.lit(0))
+        item = _bytes_sql("item", data_type.elementType)
+        return f"16 + zeroifnull(aggregate({value}, 0L, (total, item) -> total + {item}))"
+    return f"16 + zeroifnull(octet_length({value}))" if isinstance(data_type, (StringType, BinaryType)) else "8"
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -96,5 +97,5 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(MAX_SALTS)).cast("int").alias("_salts")
     hot = rows.select(keys).sample(fraction, seed=0).dropna().groupBy(keys).agg(salts).where("_salts > 1")
-    heaviest = hot.orderBy(F.desc("_salts")).take(MAX_SALTED_KEYS)
-    return rows.sparkSession.createDataFrame(heaviest, hot.schema) if heaviest else None
+    heaviest = hot.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
+    return rows.sparkSession.createDataFrame(heaviest, hot.schema) if heaviest.num_rows else None

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.operators.columns import as_measurements
+from quillcast.operators.columns import as_measurements, sql_for_each
 from quillcast.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -58,29 +58,20 @@ def approximate_quartiles(
     Each quartile is a value of the column whose rank is off by at most ``rank_error`` times the count.
     """
     # Merging sketches loosens their bound a little, so they are built tighter than asked.
-    accuracy = F.lit(round(4 / rank_error))
-    shares = F.lit(list(QUARTILES.values()))
-
-    def sketch(name: str) -> list[Column]:
-        return [F.count(name).alias("n"), F.percentile_approx(name, shares, accuracy).alias("quartiles")]
-
-    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return _per_measure(rows, columns, by, sketch).select(*by, "measure", "n", *quartiles)
+    accuracy, shares = round(4 / rank_error), ", ".join(map(str, QUARTILES.values()))
+    sketch = f"count({{x}}) AS n, percentile_approx({{x}}, array({shares}), {accuracy}) AS quartiles"
+    quartiles = sql_for_each(QUARTILES, "quartiles[{i}] AS {x}")
+    return _per_measure(rows, columns, by, sketch).select(*by, "measure", "n", *map(F.expr, quartiles))
 
 
 def measure_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``n_missing`` and ``mean`` per group and ``measure``. On a stream, the state is one row per group."""
+    return _per_measure(rows, columns, by, "count({x}) AS n, count(*) - count({x}) AS n_missing, avg({x}) AS mean")
 
-    def summary(name: str) -> list[Column]:
-        n = F.count(name)
-        return [n.alias("n"), (F.count("*") - n).alias("n_missing"), F.avg(name).alias("mean")]
-
-    return _per_measure(rows, columns, by, summary)
 
-
-def _per_measure(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], aggregates: Callable[[str], list[Column]]
-) -> DataFrame:
+def _per_measure(rows: DataFrame, columns: Sequence[str], by: Sequence[str], aggregates: str) -> DataFrame:
     """Aggregate all columns side by side, and only then turn them into rows."""
-    summaries = F.array(*[F.struct(F.lit(name).alias("measure"), *aggregates(name)) for name in columns])
-    return as_measurements(rows, columns).groupBy(*by).agg(summaries.alias("_all")).select(*by, F.inline("_all"))
+    summaries = F.expr(f"array({', '.join(sql_for_each(columns, f'struct({aggregates})'))})")
+    wide = as_measurements(rows, columns).groupBy(*by).agg(summaries.alias("summaries"))
+    named = F.explode(F.map_from_arrays(F.lit(list(columns)), "summaries")).alias("measure", "summary")
+    return wide.select(*by, named).select(*by, "measure", "summary.*")

@@ -58,8 +58,8 @@ MODEL_WEIGHTS = _schema(
 )
 STEP_SCORES = _schema(
     run_id=LongType(),
-    step=LongType(),
     split_name=StringType(),
+    step=LongType(),
     qid=StringType(),
     target=IntegerType(),
     logit=DoubleType(),

@@ -11,11 +11,10 @@ from quillcast.sources import storage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
+    """``<data_dir>/<name>.parquet``, which may be a file or a folder, in its declared schema."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    declared = TABLES[name].names
-    require_columns(table.columns, declared, f"table {name}")
-    return table if table.columns == declared else table.select(declared)
+    require_columns(table.columns, TABLES[name].names, f"table {name}")
+    return table if table.schema == TABLES[name] else table.to(TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:

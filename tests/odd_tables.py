@@ -139,9 +139,9 @@ def _scores(random: np.random.Generator, qids: list[str]) -> list[tuple]:
         for qid in qids:
             target = [None, 2, 0, 0, 0, 1, 1][random.integers(7)] if (run, step) != (1, 100) else 0
             logit = round(random.normal(target or 0), 1) if random.random() < 0.7 else odd_logits[random.integers(9)]
-            rows.append((run, step, split, qid, target, logit, START + timedelta(minutes=int(random.integers(200)))))
-    ties = [(3, step, "valid", qids[0], 1, 0.7, START - timedelta(days=9)) for step in (4, 2)]
-    return [*rows, *rows[::5], *ties, (3, 6, "valid", qids[0], 1, None, START)]
+            rows.append((run, split, step, qid, target, logit, START + timedelta(minutes=int(random.integers(200)))))
+    ties = [(3, "valid", step, qids[0], 1, 0.7, START - timedelta(days=9)) for step in (4, 2)]
+    return [*rows, *rows[::5], *ties, (3, "valid", 6, qids[0], 1, None, START)]
 
 
 def _deliveries() -> list[tuple]:

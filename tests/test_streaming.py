@@ -65,7 +65,7 @@ def test_pairing_batches_that_are_too_large_to_broadcast(spark, odd_dir, tmp_pat
 
 def test_a_lateness_limit_bounds_the_keys_that_are_kept(spark, tmp_path):
     def score(qid, days):
-        return 1, 0, "train", qid, 1, 2.0, odd_tables.START + timedelta(days=days)
+        return 1, "train", 0, qid, 1, 2.0, odd_tables.START + timedelta(days=days)
 
     for part, rows in enumerate([[score("a", 0), score("b", 9)], [score("too late", 0), score("b", 9), score("c", 9)]]):
         deliver(tmp_path, "step_scores", part, rows)

@@ -44,7 +44,7 @@ def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(skewed):
 
 
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, as_if_huge, monkeypatch):
-    table = spark.range(10).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), 1000)).alias("payload"))
+    table = spark.range(10).selectExpr("id AS key", "map('a', array(repeat('x', 1000), NULL)) AS payload")
     for limit, join in [(20_000, "BroadcastHashJoin"), (5_000, "SortMergeJoin")]:
         monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
         plan = physical_plan(joins.lookup_join(skewed, table, ["key"]))
