@@ -102,7 +102,7 @@ class WordVectors:
         if self._all_words is not None:
             return EmbeddedText(rows, TextReader(self._all_words, limits))
 
-        rows = materialize(rows)
+        # The text is tokenised once per use below, which costs less than storing the tokens and reading them back.
         uses = rows.select("qid", F.explode(F.array_distinct(F.flatten("_tokens"))).alias("token"))
         common = F.broadcast(self._most_used(uses))
         rare = (

@@ -6,11 +6,13 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from quillcast.operators.statistics import measure_means
+from quillcast.schemas import MEASURES
 from quillcast.sources.keyed_table import KeyedTable
 from quillcast.sources.tables import stream_table
 from quillcast.streaming import questions, weather
 from quillcast.streaming.sinks import upsert_into
-from quillcast.streaming.weather_sql import MATCHED_PAIRS
+from quillcast.streaming.weather_sql import CITY_MEANS, MATCHED_PAIRS
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of, settings
 
@@ -24,8 +26,10 @@ STREAMED_TABLES = {
 
 
 def deliver(folder, name, part, rows):
+    """Add a file to a table. It appears whole, as a stream requires."""
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
-    pq.write_table(odd_tables.to_table(name, rows), folder / f"{name}.parquet" / f"{part}.parquet")
+    pq.write_table(odd_tables.to_table(name, rows), folder / "incoming")
+    (folder / "incoming").rename(folder / f"{name}.parquet" / f"{part}.parquet")
 
 
 def forget_last_commit(output):
@@ -63,6 +67,21 @@ def test_pairing_batches_that_are_too_large_to_broadcast(spark, odd_dir, tmp_pat
     assert_matches_sql(run_in_three_parts(spark, tmp_path, weather.stream_label_feature_join), odd_dir, MATCHED_PAIRS)
 
 
+def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path):
+    rows = odd_tables.build()["weekly_features"]
+    deliver(tmp_path, "weekly_features", 0, rows[::2])
+    means = measure_means(stream_table(spark, str(tmp_path), "weekly_features"), MEASURES, by=["city"])
+    table = KeyedTable(spark, f"{tmp_path}/output", means.schema, ("city", "measure"))
+    running = upsert_into(means, table, interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        deliver(tmp_path, "weekly_features", 1, rows[1::2])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(table.read(), odd_dir, CITY_MEANS)
+
+
 def test_a_lateness_limit_bounds_the_keys_that_are_kept(spark, tmp_path):
     def score(qid, days):
         return 1, "train", 0, qid, 1, 2.0, odd_tables.START + timedelta(days=days)
