@@ -49,14 +49,14 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-x))
 
 
-def dense(x: np.ndarray, weights: Weights, name: str, relu: bool = True) -> Result:
+def dense(x: np.ndarray, weights: Weights, name: str, relu: bool = True, fixed_input: bool = False) -> Result:
     w = weights[f"{name}_w"]
     y = x @ w + weights[f"{name}_b"]
 
-    def back(dy: np.ndarray, gradients: Weights) -> np.ndarray:
+    def back(dy: np.ndarray, gradients: Weights) -> np.ndarray | None:
         dy = dy * (y > 0) if relu else dy
         gradients[f"{name}_w"], gradients[f"{name}_b"] = x.T @ dy, dy.sum(0)
-        return dy @ w.T
+        return None if fixed_input else dy @ w.T
 
     return np.maximum(y, 0) if relu else y, back
 

@@ -83,21 +83,23 @@ def question_features(text: Text, weights: Weights, dropout: Dropout = no_dropou
     return np.hstack([strongest, attended]), back
 
 
-def dense_logits(features: np.ndarray, weights: Weights, dropout: Dropout = no_dropout) -> Result:
-    first, back_first = dense(features, weights, "dense1")
+def dense_logits(features: np.ndarray, weights: Weights, dropout: Dropout, fixed_features: bool = False) -> Result:
+    """One logit per question from its features, through two hidden layers."""
+    first, back_first = dense(features, weights, "dense1", fixed_input=fixed_features)
     kept_first = dropout(first)
     second, back_second = dense(first * kept_first, weights, "dense2")
     kept_second = dropout(second)
     logits, back_out = dense(second * kept_second, weights, "out", relu=False)
 
-    def back(dy: np.ndarray, gradients: Weights) -> np.ndarray:
+    def back(dy: np.ndarray, gradients: Weights) -> np.ndarray | None:
         d_second = back_out(dy[:, None], gradients) * kept_second
         return back_first(back_second(d_second, gradients) * kept_first, gradients)
 
     return logits[:, 0], back
 
 
-def text_logits(text: Text, weights: Weights, dropout: Dropout = no_dropout) -> Result:
+def text_logits(text: Text, weights: Weights, dropout: Dropout) -> Result:
+    """One logit per question, through the whole network."""
     features, back_features = question_features(text, weights, dropout)
     logits, back_logits = dense_logits(features, weights, dropout)
     return logits, lambda dy, gradients: back_features(back_logits(dy, gradients), gradients)

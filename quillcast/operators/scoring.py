@@ -45,7 +45,7 @@ class Examples:
     def from_features(cls, rows: DataFrame) -> Examples:
         def forward(chunk: pa.RecordBatch, weights: Weights, dropout: Dropout) -> Result:
             features = to_matrix(chunk["features"]).astype(weights["out_b"].dtype, copy=False)
-            return dense_logits(features, weights, dropout)
+            return dense_logits(features, weights, dropout, fixed_features=True)
 
         return cls(rows, ("features",), forward, DENSE_TENSORS)
 

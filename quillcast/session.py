@@ -17,7 +17,7 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_FITS = 6
+CONCURRENT_CHAINS = 6
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -74,7 +74,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def in_parallel(spark: SparkSession, run: Callable[[Item], Outcome], items: Iterable[Item]) -> list[Outcome]:
-    """Run several chains of Spark jobs at once, so that one's pauses between iterations are filled by the others."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    """Run several chains of Spark jobs at once, so that the pauses between one's jobs are filled by the others."""
+    with ThreadPoolExecutor(CONCURRENT_CHAINS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in futures]
