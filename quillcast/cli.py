@@ -12,6 +12,7 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from quillcast import plans, streaming
+from quillcast.operators.columns import MissingColumnsError
 from quillcast.operators.embeddings import WordVectors
 from quillcast.operators.training import TrainingPlan
 from quillcast.operators.weekly import PREDICTORS
@@ -19,7 +20,7 @@ from quillcast.plans import batches, count_models, predictions, training
 from quillcast.schemas import WEEK_KEY
 from quillcast.session import build_session
 from quillcast.sources import word_vectors
-from quillcast.sources.checkpoints import read_store
+from quillcast.sources.checkpoints import NoCheckpointError, read_store
 from quillcast.sources.csv_files import write_csv
 
 
@@ -28,7 +29,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
-    return plans.QUERIES
+    return dict(sorted(plans.QUERIES.items()))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,6 +53,11 @@ def _fit_city(spark: SparkSession, args: argparse.Namespace) -> None:
         write_csv(fit.test_rows.select(*WEEK_KEY, "expected_cases"), args.forecast)
 
 
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each week's expected cases for a weather file, from stored per-city coefficients."""
+    write_csv(count_models.forecast_from_csv(spark, args.coefficients, args.features), args.output)
+
+
 def _build_embeddings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse a word-vector text file into the table that training and scoring read."""
     table = word_vectors.write_embedding_table(word_vectors.read_vector_file(spark, args.vectors), args.output)
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     fit_city.add_argument("--predictors", nargs="+", default=PREDICTORS)
     fit_city.add_argument("--forecast", help="a CSV folder for the expected cases of the test rows")
 
+    command("forecast", _forecast, "coefficients", "features", "output")
     command("build-embeddings", _build_embeddings, "vectors", "output")
     split = command("split", _split, "questions", "holdout")
     split.add_argument("--unlabelled", help="a CSV folder for rows without a valid target")
@@ -140,5 +147,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
-    else:
+        return
+    try:
         args.run(build_session(args.master), args)
+    except (MissingColumnsError, NoCheckpointError, FileExistsError) as error:
+        raise SystemExit(f"quillcast {args.command}: {error}") from error

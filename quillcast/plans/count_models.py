@@ -65,9 +65,7 @@ def fit_city_from_csv(
 
     If no field holds a line break, switch ``multiline`` off so that many tasks can share one large file.
     """
-    dated_week = [WEEKLY_FEATURES[name] for name in (*WEEK_KEY, "week_start_date")]
-    measures = [StructField(name, DoubleType()) for name in predictors if name not in (*WEEK_KEY, "month")]
-    weather = StructType(dated_week + measures)
+    weather = _weather_schema(predictors)
     return fit_city(
         read_csv(spark, labels_csv, WEEKLY_LABELS, multiline),
         read_csv(spark, features_csv, weather, multiline),
@@ -77,6 +75,18 @@ def fit_city_from_csv(
     )
 
 
+def forecast_from_csv(spark: SparkSession, coefficients: str, features_csv: str) -> DataFrame:
+    """``weekly_forecasts`` for a weather file, from the table that ``city_count_coefficients`` stored."""
+    models = PoissonModels.from_terms(spark.read.parquet(coefficients), PREDICTORS, ["city"])
+    return weekly_forecasts(models, clean_weather(read_csv(spark, features_csv, _weather_schema(PREDICTORS))))
+
+
+def _weather_schema(predictors: Sequence[str]) -> StructType:
+    dated_week = [WEEKLY_FEATURES[name] for name in (*WEEK_KEY, "week_start_date")]
+    measures = [StructField(name, DoubleType()) for name in predictors if name not in (*WEEK_KEY, "month")]
+    return StructType(dated_week + measures)
+
+
 def city_design(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Design:
     """The design of every city that has enough rows with cases."""
     positive = F.count_if(F.col("total_cases") > 0).alias("n_positive")

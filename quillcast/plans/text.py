@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillcast.functions.text import sentence_lengths
-from quillcast.operators.tokens import question_ids, sentence_ids, sentence_rows, token_rows, without_stop_words
+from quillcast.operators.tokens import (
+    english_stop_words,
+    question_ids,
+    sentence_ids,
+    sentence_rows,
+    token_rows,
+    without_stop_words,
+)
 from quillcast.plans import query
 from quillcast.sources.tables import read_questions, read_table
 from quillcast.sources.word_vectors import unknown_token_id, vocabulary
@@ -50,9 +57,10 @@ def regroup_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of each sentence that are not on the user's stop list."""
-    return without_stop_words(read_questions(spark, data_dir).drop("target"), read_table(spark, data_dir, "stop_words"))
+def remove_stop_words(spark: SparkSession, data_dir: str, own_list: bool = True) -> DataFrame:
+    """The tokens of each sentence that are not on the user's stop list, or else on a standard English one."""
+    stop_words = read_table(spark, data_dir, "stop_words") if own_list else english_stop_words(spark)
+    return without_stop_words(read_questions(spark, data_dir).drop("target"), stop_words)
 
 
 @query

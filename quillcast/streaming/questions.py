@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.functions.dates import utc_date, utc_hour
+from quillcast.operators.arrow import thin_out_copies
 from quillcast.operators.metrics import threshold_metrics, usable_scores
 from quillcast.plans import query
 from quillcast.plans.evaluation import RUN_SPLIT, RUN_SPLIT_STEP
@@ -26,7 +27,9 @@ def hourly_metrics(log: DataFrame, max_lateness: str | None = None) -> DataFrame
     By default a row counts however late it is, so every row's key stays in the state. With a ``max_lateness``
     such as '7 days', older keys are forgotten and later rows ignored.
     """
-    scores = usable_scores(log.withWatermark("logged_at", max_lateness) if max_lateness else log)
+    scores = thin_out_copies(usable_scores(log))
+    if max_lateness:
+        scores = scores.withWatermark("logged_at", max_lateness)
     once = scores.dropDuplicates([*RUN_SPLIT_STEP, "qid", "logged_at"])
     hours = threshold_metrics(once.withColumn("hour_start", utc_hour(F.col("logged_at"))), _HOURLY_KEY)
     return hours.select(*_HOURLY_KEY, "n", "loss", "accuracy", "f1")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.text import tokenize
 from quillcast.operators import joins, metrics, ordering, statistics
+from quillcast.operators.arrow import thin_out_copies
 from quillcast.operators.columns import MissingColumnsError, drop_columns
 from quillcast.operators.imputation import impute_means
 from quillcast.operators.tokens import english_stop_words, without_stop_words
@@ -60,6 +61,12 @@ def test_running_totals_equal_a_window_but_split_large_groups(skewed, as_if_huge
     assert largest_partition(totals.where("key = 0 AND value_running >= 0")) < 1000
 
 
+def test_thinning_leaves_one_copy_per_batch(skewed):
+    thinned = thin_out_copies(skewed.select("key"))
+    assert thinned.where("key = 0").count() == 6
+    assert_rows(thinned.distinct(), skewed.select("key").distinct())
+
+
 def test_offsets_restart_in_every_batch(spark, as_if_huge):
     rows = spark.createDataFrame([("d", 2), ("a", 2), ("c", 3), ("b", 1), ("e", 0)], "name string, n int")
     batched = ordering.assign_batches(ordering.number_rows(rows, "number", ["name"]), "number", size=3)
