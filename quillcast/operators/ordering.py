@@ -25,6 +25,7 @@ def running_totals(
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     range_sums = ranged.groupBy(*by, "_range").agg(*[F.sum(value).alias(value) for value in values])
 
+    # This window sees one row per range, so its size is that of the cluster's partitioning, not of the data.
     ranges = Window.partitionBy(*by).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

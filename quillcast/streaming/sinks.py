@@ -5,6 +5,7 @@ Without an ``interval`` such as '1 minute', a query takes in all that has arrive
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def upsert_into(updates: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
@@ -53,11 +55,12 @@ def read_batches(spark: SparkSession, output: str, schema: StructType | str) ->
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """A query copies the session's settings when it starts, so the defaults need only hold until then."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        return writer.option("checkpointLocation", f"{output}/progress").start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _STARTING:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_DEFAULTS[name])
+            return writer.option("checkpointLocation", f"{output}/progress").start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -23,6 +23,7 @@ STREAMED_TABLES = {
     questions.stream_training_metrics: ["step_scores"],
     questions.stream_question_predictions: ["test_questions"],
 }
+QUERIES = list(STREAMED_TABLES)
 
 
 def deliver(folder, name, part, rows):
@@ -48,19 +49,25 @@ def run_in_three_parts(spark, tmp_path, job):
     for rows in streamed.values():
         random.Random(1).shuffle(rows)
 
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
-        for part in range(3):
-            for name, rows in streamed.items():
-                deliver(tmp_path, name, part, rows[part::3])
-            result = job(spark, str(tmp_path), str(output))
-            if part == 1:
-                forget_last_commit(output)
+    for part in range(3):
+        for name, rows in streamed.items():
+            deliver(tmp_path, name, part, rows[part::3])
+        result = job(spark, str(tmp_path), str(output))
+        if part == 1:
+            forget_last_commit(output)
     return result
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_arrival_order_restarts_and_replays_change_nothing(spark, odd_dir, tmp_path, job):
-    assert_rows(run_in_three_parts(spark, tmp_path, job), job(spark, odd_dir))
+@pytest.fixture(scope="module")
+def in_three_parts(spark, tmp_path_factory):
+    """All jobs side by side, in a time zone whose hours do not begin with those of UTC."""
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}), ThreadPoolExecutor(len(QUERIES)) as pool:
+        return {job: pool.submit(run_in_three_parts, spark, tmp_path_factory.mktemp("parts"), job) for job in QUERIES}
+
+
+@pytest.mark.parametrize("job", QUERIES, ids=lambda job: job.__name__)
+def test_arrival_order_restarts_and_replays_change_nothing(in_three_parts, result_of, odd_dir, job):
+    assert_rows(in_three_parts[job].result(), result_of(job, odd_dir))
 
 
 def test_pairing_batches_that_are_too_large_to_broadcast(spark, odd_dir, tmp_path, as_if_huge):
