@@ -143,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Wrong inputs end it with a plain message instead of a traceback."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, query in named_queries().items():

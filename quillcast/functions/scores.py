@@ -18,6 +18,7 @@ def is_labelled(target: Column) -> Column:
 
 
 def predicted_class(logit: Column, threshold: float = LOGIT_THRESHOLD) -> Column:
+    """1 from the threshold on, 0 below it, and null without a logit."""
     return (logit >= threshold).cast("int")
 
 

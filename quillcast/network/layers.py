@@ -50,6 +50,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def dense(x: np.ndarray, weights: Weights, name: str, relu: bool = True, fixed_input: bool = False) -> Result:
+    """A fully connected layer. With ``fixed_input``, ``back`` skips the input's derivative."""
     w = weights[f"{name}_w"]
     y = x @ w + weights[f"{name}_b"]
 

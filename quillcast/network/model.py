@@ -29,6 +29,7 @@ def no_dropout(_: np.ndarray) -> int:
 
 
 def random_dropout(rate: float, seed: list[int]) -> Dropout:
+    """Zero a share of the activations and scale up the rest, so that their mean stays the same."""
     random = np.random.default_rng(seed)
     return lambda x: (random.random(x.shape) >= rate).astype(x.dtype) / (1 - rate)
 

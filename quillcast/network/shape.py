@@ -17,6 +17,8 @@ DENSE_TENSORS = ("dense1_w", "dense1_b", "dense2_w", "dense2_b", "out_w", "out_b
 
 @dataclass(frozen=True)
 class NetworkShape:
+    """The layer sizes. The defaults give 34 tensors and 400 features per question."""
+
     vector_width: int = VECTOR_WIDTH
     filter_widths: tuple[int, ...] = (3, 4, 5)
     filters: int = 100

@@ -12,12 +12,14 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(present: Sequence[str], needed: Iterable[str], source: str = "the table") -> None:
+    """Raise ``MissingColumnsError``, naming ``source`` and all that it lacks."""
     missing = [name for name in needed if name not in present]
     if missing:
         raise MissingColumnsError(f"{source} has no column {', '.join(missing)}; it has {', '.join(present)}")
 
 
 def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``DataFrame.drop``, but every column must exist."""
     require_columns(rows.columns, columns)
     return rows.drop(*columns)
 

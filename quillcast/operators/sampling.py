@@ -28,6 +28,7 @@ _DIGITS_PER_PASS = 3
 
 
 def labelled(questions: DataFrame) -> DataFrame:
+    """The questions whose target is 0 or 1."""
     return questions.where(is_labelled(F.col("target")))
 
 

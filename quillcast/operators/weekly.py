@@ -49,6 +49,7 @@ def attach_weather(labels: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def training_rows(labels: DataFrame, features: DataFrame) -> DataFrame:
+    """What the count models are fitted on: every usable count, with its weather."""
     return attach_weather(labels.where(has_count()), features)
 
 

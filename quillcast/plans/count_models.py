@@ -94,10 +94,12 @@ def city_design(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Desi
 
 
 def fit_cities(rows: DataFrame) -> PoissonModels:
+    """The standard model for every city that has enough training rows with cases."""
     return fit_poisson_by_group(city_design(rows), "total_cases")
 
 
 def read_training_rows(spark: SparkSession, data_dir: str, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+    """The week, count and predictors of every training row, materialised."""
     return _prepare(*read_panel(spark, data_dir), predictors)
 
 

@@ -55,6 +55,7 @@ def _winning_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def store_base_labels(labels: DataFrame, table: KeyedTable) -> None:
+    """Add the usable counts that came without a delivery. Any delivered count for the same week beats them."""
     table.upsert(labels.where(has_count()), _winning_counts)
 
 

@@ -17,10 +17,12 @@ from quillcast.sources.tables import read_questions, read_table, write_table
 
 
 def read_test_text(spark: SparkSession, data_dir: str) -> EmbeddedText:
+    """The test questions, ready for the network."""
     return read_word_vectors(spark, data_dir).embed(read_questions(spark, data_dir, "test_questions"))
 
 
 def read_latest_weights(spark: SparkSession, data_dir: str) -> Weights:
+    """The weights of the highest complete step; ``NoCheckpointError`` if there is none."""
     return latest_checkpoint(read_table(spark, data_dir, "model_weights")).weights
 
 

@@ -35,6 +35,7 @@ def complete_steps(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) -> Da
 
 
 def newest_steps(tensors: DataFrame, count: int, names: Sequence[str] = ALL_TENSORS) -> list[int]:
+    """Up to ``count`` complete steps, newest first."""
     return [row.step for row in complete_steps(tensors, names).take(count)]
 
 
@@ -59,6 +60,7 @@ def find_checkpoint(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) -> C
 
 
 def latest_checkpoint(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) -> Checkpoint:
+    """As ``find_checkpoint``, but raises ``NoCheckpointError`` rather than return None."""
     checkpoint = find_checkpoint(tensors, names)
     if checkpoint is None:
         raise NoCheckpointError

@@ -94,10 +94,12 @@ def _is_invalid(text: Column, column: StructField, kind: FileKind) -> Column:
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
+    """The typed fields of the records without a problem."""
     return parsed.where(F.isnull("problem")).drop("problem", "record_no", "record")
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
+    """Where each bad record came from, what is wrong with it and its raw text."""
     return parsed.where(F.isnotnull("problem")).select("file_id", "record_no", "problem", "record")
 
 

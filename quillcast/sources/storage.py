@@ -35,6 +35,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
+    """What ``write_note`` stored, or None."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None

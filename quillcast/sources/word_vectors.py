@@ -60,6 +60,7 @@ def parse_vectors(lines: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
 
 
 def invalid_lines(lines: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """The lines that ``parse_vectors`` passes over."""
     return lines.where(~_is_valid(F.col("line_text"), width))
 
 
