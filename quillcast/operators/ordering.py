@@ -19,7 +19,7 @@ def running_totals(
 
     ``order`` must tell the rows of a group apart. The rows are cut into evenly filled ranges, so a large group
     spans many tasks. Each range then gets an opening row that carries the sum of its group's earlier ranges,
-    and an ordinary window within the range does the rest.
+    and an ordinary window does the rest, with one range in each task.
     """
     # Range bounds come from a sample, so both uses below must read the same stored cut.
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
@@ -46,6 +46,7 @@ def running_totals(
     totals = {f"{value}_total": F.first(f"{value}_total").over(so_far) for value in values}
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
         .withColumns(running | totals)
         .where(F.col("_opening").isNull())
         .drop("_range", "_opening")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillcast.operators.columns import require_columns
@@ -57,6 +58,15 @@ def read_questions(spark: SparkSession, data_dir: str, name: str = "questions")
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process. A scan that is split enough is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() < cores else rows
+    """Give every core a share of rows that are costly to process, unless the scan already does.
+
+    The number of splits says little, as all but one split of a file with a single row group are empty. So the rows
+    of each split are counted, for which Parquet reads no column, and moved if one has over twice a core's share.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if 2 * splits >= cores:
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        if not total or largest * cores <= 2 * total:
+            return rows
+    return rows.repartition(max(cores, splits), unique_key)
