@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.llm import personal_data, secret_scan
 from quillcast.llm.byte_bpe import decode_ids, encode_texts
+from quillcast.llm.decontamination import find_leaks
+from quillcast.llm.edit_fingerprints import edit_classes
+from quillcast.llm.near_duplicates import near_duplicate_classes
 from quillcast.llm.sharding import assign_shards
 from quillcast.llm.spans import span_report
-from quillcast.llm.tables import read_documents, whole_text
+from quillcast.llm.tables import read_benchmark, read_documents, read_labels, whole_text
 from quillcast.llm.token_counts import count_tokens
 from quillcast.llm.token_store import open_token_store, write_token_store
+from quillcast.llm.toxicity import REJECTION_SCORE, fit_toxicity, score_toxicity
 from quillcast.llm.vocabularies import tokenizer_file
 from quillcast.session import scratch_path
 
@@ -81,7 +85,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each text holds credentials, and how many look live or are examples that many sources have copied."""
 
-    def count(verdict: str):
+    def count(verdict: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret["verdict"] == verdict)).cast("long")
 
     return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
@@ -90,3 +94,37 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         count("live").alias("n_live"),
         count("example").alias("n_example"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where sharing 80% of their word pairs links two, and whether it is the one to keep."""
+    return near_duplicate_classes(read_documents(spark, data_dir), words=2)
+
+
+def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where being a few character edits apart links two."""
+    return edit_classes(read_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the quarter marked ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_documents(spark, data_dir)
+    model = fit_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= REJECTION_SCORE).cast("int")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the evidence for the best match."""
+    documents = read_documents(spark, data_dir)
+    best = F.max(F.struct("overlap", "answer_found", "cosine", "item_id")).alias("best")
+    leaks = find_leaks(documents, read_benchmark(spark, data_dir)).distinct()
+    by_document = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+    return (
+        documents.select("doc_id")
+        .join(by_document.hint("merge"), "doc_id", "left")
+        .select("doc_id", F.isnotnull("best").alias("contaminated"), F.zeroifnull("n_items").alias("n_items"), "best.*")
+    )

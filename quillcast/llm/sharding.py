@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.llm.tables import document_id, whole_text
+from quillcast.llm.tables import document_id, text_digest, whole_text
 from quillcast.operators.joins import salted_join
 from quillcast.operators.ordering import number_rows
 from quillcast.session import materialize
@@ -48,7 +48,7 @@ def assign_shards(
         documents.select(
             document_id(),
             (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-            F.unhex(F.sha2(whole_text(group), 256)).alias("group"),
+            text_digest(group).alias("group"),
             *[F.col(f"`{name}`").alias(f"carried_{place}") for place, name in enumerate(carry)],
         )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def text_digest(name: str = "text") -> Column:
+    return F.unhex(F.sha2(whole_text(name), 256))
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
@@ -36,8 +42,9 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, name))
 
 
-def filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` join on ``doc_id``. Texts stay where they are if the ids measure small enough."""
-    ids = materialize(ids.select("doc_id"))
-    side = F.broadcast(ids) if fits_broadcast(ids) else ids.hint("merge")
-    return documents.alias("row").join(side.alias("listed"), F.col("row.doc_id") == F.col("listed.doc_id"), how)
+def filter_by_key(documents: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` join with a one-column table. Texts stay where they are if it measures small enough."""
+    name = f"key_{uuid.uuid4().hex}"
+    listed = materialize(listed.toDF(name).distinct())
+    side = F.broadcast(listed) if fits_broadcast(listed) else listed.hint("merge")
+    return documents.join(side, key == F.col(name), how)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 1024 * 1024
+_ROW_OVERHEAD = 512
 
 
 class PerWorker:
@@ -41,8 +42,20 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     return F.arrow_udf(run, result_type)
 
 
+def text_function_by_length(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
+    """As ``text_function``, but each slice holds texts of similar length, for work that advances them in step."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        sizes = np.diff(raw_bytes(texts)[1])
+        order = np.argsort(-sizes)
+        parts = bounded_slices(offsets_of(sizes[order] + _ROW_OVERHEAD), SLICE_BYTES)
+        return pa.concat_arrays([compute(texts.take(order[part])) for part in parts]).take(np.argsort(order))
+
+    return F.arrow_udf(run, result_type)
+
+
 def text_slices(texts: pa.Array) -> list[slice]:
-    return bounded_slices(raw_bytes(texts)[1], SLICE_BYTES)
+    return bounded_slices(raw_bytes(texts)[1] + _ROW_OVERHEAD * np.arange(len(texts) + 1), SLICE_BYTES)
 
 
 def bounded_slices(offsets: np.ndarray, limit: int) -> list[slice]:
@@ -97,6 +110,11 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def places_within(offsets: np.ndarray) -> np.ndarray:
+    """The position of each item of a ragged column within its row."""
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
 def scramble(numbers: np.ndarray, seed: int = 0) -> np.ndarray:
     """SplitMix64: well-spread 64-bit values, of which no two are equal unless their inputs are."""
     mixed = numbers.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from quillcast.llm.tasks import binary_column, offsets_of, raw_bytes
+from quillcast.llm.tasks import binary_column, offsets_of, places_within, raw_bytes
 
 MEMO_ENTRIES = 400_000
 MEMO_KEY_LENGTH = 48
+LONGEST_PLAIN_WORD = 60
 
 _WHITE_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), _WHITE_SPACE_ENDINGS)
@@ -27,8 +28,12 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
+    def spellings(self) -> list[bytes]:
+        """The distinct words. Going through NumPy is many times faster than ``to_pylist``."""
+        return self.distinct.to_numpy(zero_copy_only=False).tolist()
+
     def distinct_hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxh3_64_intdigest, self.distinct.to_pylist()), np.uint64, len(self.distinct))
+        return np.fromiter(map(xxh3_64_intdigest, self.spellings()), np.uint64, len(self.distinct))
 
     def totals(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of a number that is given per distinct word."""
@@ -59,20 +64,21 @@ def uncut(texts: pa.Array) -> Words:
     return _encoded(texts.cast(pa.binary()), np.arange(len(texts) + 1))
 
 
-def blank_separated_words(texts: pa.Array) -> Words:
-    """The runs of characters between ASCII white space."""
+def blank_separated_words(texts: pa.Array, longest: int | None = None) -> Words:
+    """The runs of characters between ASCII white space. A run of over ``longest`` bytes makes several words."""
     parts = pc.ascii_split_whitespace(texts)
     data, edges = raw_bytes(parts.values)
-    filled = np.diff(edges) > 0
-    words = binary_column(data, np.append(edges[:-1][filled], edges[-1]))
-    return _encoded(words, offsets_of(filled)[parts.offsets.to_numpy()])
+    longest = longest or len(data) + 1
+    pieces = offsets_of(-(-np.diff(edges) // longest))
+    starts = np.repeat(edges[:-1], np.diff(pieces)) + longest * places_within(pieces)
+    return _encoded(binary_column(data, np.append(starts, len(data))), pieces[parts.offsets.to_numpy()])
 
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters, marks and digits of any script, in lower case."""
     data, offsets = raw_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")))
     cleaned = binary_column(data.tobytes().translate(_PUNCTUATION_TO_SPACE), offsets)
-    return blank_separated_words(cleaned.view(pa.string()))
+    return blank_separated_words(cleaned.view(pa.string()), LONGEST_PLAIN_WORD)
 
 
 def _encoded(words: pa.Array, offsets: np.ndarray) -> Words:
