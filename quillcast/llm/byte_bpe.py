@@ -13,9 +13,10 @@ from array import array
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from quillcast.llm.tables import whole_text
 from quillcast.llm.tasks import (
@@ -124,7 +125,8 @@ class Encoder:
 
     def __init__(self, trees: MergeTrees) -> None:
         self._trees = trees
-        self._split = regex.compile(BYTE_LEVEL_PATTERN).findall
+        # Unlike Python's, this regular-expression engine knows the same letters and digits as tiktoken's.
+        self._split = Split(Regex(BYTE_LEVEL_PATTERN), "isolated").pre_tokenize_str
         self._words = Memo(self._encode_word)
         self._pairs: dict[int, bool] = {}
         self._length = [0] * (max(trees.ids.values()) + 1)
@@ -141,13 +143,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = spaced_words(texts)
-        data, offsets = words.joined([self._words[word] for word in words.distinct.to_pylist()])
+        data, offsets = words.joined([self._words[word] for word in words.spellings()])
         return list_column(data.view(np.int32), offsets // 4)
 
     def _encode_word(self, word: bytes) -> bytes:
         pieces = self._split(word.decode())
         if len(pieces) > 1:
-            return b"".join([self._words[piece.encode()] for piece in pieces])
+            return b"".join([self._words[piece.encode()] for piece, _ in pieces])
         return array("i", self.encode_piece(word.decode("latin-1"))).tobytes()
 
     def encode_piece(self, piece: str) -> list[int]:

@@ -90,7 +90,7 @@ class TokenCounter:
         self._words, self._pieces = Memo(self._count_word), Memo(self._count_piece)
 
     def count(self, words: Words) -> np.ndarray:
-        return words.totals(np.array([self._words[word] for word in words.distinct.to_pylist()], np.int64))
+        return words.totals(np.array([self._words[word] for word in words.spellings()], np.int64))
 
     def _count_word(self, word: bytes) -> int:
         stretches = self._between_special(word.decode())
