@@ -25,6 +25,8 @@ from quillcast.operators.arrow import chunks
 
 ORDER = 8
 DISCOUNT = 0.75
+# Unfamiliar words back off to the shortest n-grams, which therefore never belong to a class.
+SHARED_ORDERS = 3
 # An n-gram belongs to a class if a G-test shows, at p = 0.001, that it is over LEAST_RATIO times as frequent there.
 LEAST_RATIO = 3.0
 LEAST_G_STATISTIC = 10.83
@@ -163,6 +165,7 @@ def class_models(table: NgramCounts, first: np.ndarray, second: np.ndarray) -> t
         return (smooth(table, table.counts),) * 2
     priors, uses = sizes / sizes.sum(), first + second
     marked = _is_typical(first, uses, priors[0]) | _is_typical(second, uses, priors[1])
+    marked &= table.grams > _MASKS[SHARED_ORDERS]
     lifts = ((own + prior) / (uses + 1) / prior for own, prior in zip((first, second), priors))
     return tuple(smooth(table, _apportioned(table, marked, lift)) for lift in lifts)
 

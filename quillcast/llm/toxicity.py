@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.llm.kneser_ney import NgramCounts, SpellingModel, class_models, count_ngrams
@@ -93,7 +93,7 @@ def likelihood_gaps(contrast: SpellingModel, texts: pa.Array) -> np.ndarray:
     return words.totals(contrast.log_likelihoods(words.distinct)) / (np.diff(words.offsets) + PRIOR_WORDS)
 
 
-def _score(documents: DataFrame, model: ToxicityModel):
+def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     shared = PerWorker(documents.sparkSession, ToxicityModel, *model)
     return text_function(lambda texts: pa.array(shared.get().scores(texts)), "double")(whole_text())
 
