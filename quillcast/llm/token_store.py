@@ -17,7 +17,7 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import chain
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -42,7 +42,7 @@ from quillcast.llm.tasks import (
     text_slices,
 )
 from quillcast.llm.vocabularies import read_definition, safe_cut, whole_text_tokenizer
-from quillcast.llm.words import Memo, Words
+from quillcast.llm.words import Memo, spaced_words
 from quillcast.operators.joins import lookup_join
 
 KEYS_PER_INDEX = 100_000
@@ -52,6 +52,8 @@ _KEY_COUNT = np.dtype("<i8")
 _LOCATION = "doc_id long, start long, offset long, n_tokens int, shard int"
 _PART_SEED, _FINGERPRINT_SEED = 21, 22
 _WORDS_PER_CALL = 256
+# No word holds a space after a visible character, so as an extra token this keeps the words of one call apart.
+_WORD_SEPARATOR = "~ "
 _ABSENT = -1
 
 
@@ -180,33 +182,43 @@ def _find(keys: np.ndarray, pilots: np.ndarray, entries: np.ndarray) -> pa.Recor
     return pa.record_batch({"doc_id": keys[held]} | {name: found[name][held] for name in ENTRY.names[1:]})
 
 
-class _WordEncoder:
-    """One worker's tokenizer, which is asked only about words that the worker does not remember."""
+class _Encoder:
+    """One worker's tokenizer. Where its rules allow, it is asked only about words that the worker does not remember."""
 
-    def __init__(self, definition: str, id_type: str) -> None:
+    def __init__(self, definition: str, id_type: str, by_word: bool) -> None:
         self._tokenizer, self._id_type, self._known = whole_text_tokenizer(definition), np.dtype(id_type), Memo()
-
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        distinct = words.distinct.to_pylist()
-        encoded = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_each([distinct[place].decode() for place in places])):
-                encoded[place] = self._known.remember(distinct[place], ids)
+        self._by_word = by_word
+        # A task has one core, so the library's pool of threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if by_word:
+            self._tokenizer.add_special_tokens([_WORD_SEPARATOR])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._by_word:
+            each = [self._ids(text) for text in texts.to_pylist()]
+            return np.concatenate(each).astype(self._id_type), offsets_of([len(ids) for ids in each])
+        words = spaced_words(texts)
+        spellings = words.spellings()
+        encoded = list(map(self._known.get, spellings))
+        for places in batched((place for place, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
+            for place, ids in zip(places, self._encode_each([spellings[place] for place in places]), strict=True):
+                encoded[place] = self._known.remember(spellings[place], ids)
         data, offsets = words.joined(encoded)
         return data.view(self._id_type), offsets // self._id_type.itemsize
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, self._id_type).tobytes()
-        edges = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self._id_type.itemsize).tolist()
-        return [data[start:end] for start, end in zip(edges, edges[1:])]
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        ids = self._ids(_WORD_SEPARATOR.encode().join(words).decode())
+        separators = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_SEPARATOR))
+        data, width = ids.astype(self._id_type).tobytes(), self._id_type.itemsize
+        return [data[last + width : end] for last, end in pairwise([-width, *(separators * width).tolist(), len(data)])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
 
 
 def _write_shards(documents: DataFrame, path: str, definition: str, end_id: int, id_type: str) -> DataFrame:
     """Where each document went. Texts are shuffled before they are encoded, because a range shuffle reads twice."""
-    cut, encoder = safe_cut(definition), PerWorker(documents.sparkSession, _WordEncoder, definition, id_type)
+    encoder = PerWorker(documents.sparkSession, _Encoder, definition, id_type, safe_cut(definition) is spaced_words)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, shard, written = next(batches, None), TaskContext.get().partitionId(), 0
@@ -214,7 +226,7 @@ def _write_shards(documents: DataFrame, path: str, definition: str, end_id: int,
             return
         with _new_file(path, _shard_name(shard)) as file:
             for rows in (batch[part] for batch in chain([first], batches) for part in text_slices(batch["text"])):
-                ids, edges = encoder.get().encode(cut(rows["text"]))
+                ids, edges = encoder.get().encode(rows["text"])
                 file.write(np.insert(ids, edges[1:], end_id))
                 edges = written + edges + np.arange(len(edges))
                 written = edges[-1]

@@ -11,13 +11,13 @@ from pathlib import Path
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quillcast.llm.words import Words, spaced_words, uncut
+from quillcast.llm.words import CUT_CHARACTERS, Words, spaced_words, uncut
 
 # The split patterns of the byte-level vocabularies and of those that mark word ends.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
-# Steps of a tokenizer.json under which nothing before a space depends on what follows it, nor the reverse.
+# Steps of a tokenizer.json under which no word depends on its neighbours.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -55,7 +55,7 @@ def whole_text_tokenizer(definition: str) -> Tokenizer:
 
 
 def safe_cut(definition: str) -> Callable[[pa.Array], Words]:
-    """How texts may be cut without changing their tokens: at spaces where that is known to hold, else not at all."""
+    """How texts may be cut without changing their tokens: into words where that is known to hold, else not at all."""
     settings = json.loads(definition)
     normalizers = _steps(settings["normalizer"], "normalizers")
     splitter, *later = _steps(settings["pre_tokenizer"], "pretokenizers") or [{}]
@@ -63,11 +63,16 @@ def safe_cut(definition: str) -> Callable[[pa.Array], Words]:
         all(_is_one_of(step, _WORDWISE_NORMALIZERS) for step in normalizers)
         and _is_one_of(splitter, _WORDWISE_SPLITTERS)
         and all(_is_one_of(step, _BYTE_MAPPERS) for step in later)
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any(map(_spans_words, settings["added_tokens"]))
     )
     return spaced_words if wordwise else uncut
 
 
+def _spans_words(added_token: dict) -> bool:
+    looks_around = added_token["single_word"] or added_token["lstrip"] or added_token["rstrip"]
+    return looks_around or not set(added_token["content"]).isdisjoint(CUT_CHARACTERS)
+
+
 def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,12 +13,15 @@ from xxhash import xxh3_64_intdigest
 
 from quillcast.llm.tasks import binary_column, offsets_of, places_within, raw_bytes
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 680_000
 MEMO_KEY_LENGTH = 48
 LONGEST_PLAIN_WORD = 60
+CUT_CHARACTERS = " \n.,;:!?"
 
 _WHITE_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), _WHITE_SPACE_ENDINGS)
+_CUT_BETWEEN = np.zeros((256, 256), bool)
+_CUT_BETWEEN[np.ix_(np.setdiff1d(range(256), _WHITE_SPACE_ENDINGS), list(b" \n"))] = True
+_CUT_BETWEEN[np.ix_(list(string.ascii_letters.encode()), list(CUT_CHARACTERS.encode()))] = True
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
@@ -49,11 +53,14 @@ class Words(NamedTuple):
 
 
 def spaced_words(texts: pa.Array) -> Words:
-    """Cut before each space that follows a visible character. Nothing is lost: the parts add up to the text."""
+    """Cut before white space that follows a visible character, and before sentence punctuation that follows a letter.
+
+    Nothing is lost: the parts add up to the text.
+    """
     data, offsets = raw_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data == ord(" "))
-    cuts[spaces] = ~_MAY_END_WHITE_SPACE[data[spaces - 1]]
+    places = np.flatnonzero(data <= max(CUT_CHARACTERS.encode()))
+    cuts[places] = _CUT_BETWEEN[data[places - 1], data[places]]
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)
     return _encoded(binary_column(data, starts), np.searchsorted(starts, offsets))
