@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quillcast.llm.tasks import binary_as_matrix, matrix_as_binary, offsets_of, owners, places_within, text_slices
 from quillcast.llm.words import plain_words

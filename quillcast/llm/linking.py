@@ -71,11 +71,12 @@ def band_keys(bands: np.ndarray) -> np.ndarray:
 
 
 def duplicate_classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """One row per document: ``doc_id``, the ``size`` of its content, and the smallest id linked to it directly or not."""
+    """One row per document: ``doc_id``, the ``size`` of its content, and the smallest id reachable over links."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         made = likeness.sketch(texts)
-        columns = [made.sizes, pa.array(made.digests, pa.binary()), matrix_as_binary(made.sketches), to_lists(made.bands)]
+        digests = pa.array(made.digests, pa.binary())
+        columns = [made.sizes, digests, matrix_as_binary(made.sketches), to_lists(made.bands)]
         return pa.StructArray.from_arrays(columns, ["size", "digest", "sketch", "bands"])
 
     sketched = text_function_by_length(sketch, _SKETCH)("text").alias("made")
@@ -179,7 +180,8 @@ def _links(tiles: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataF
 
 
 def _by_tile(tiles: DataFrame, details: DataFrame) -> DataFrame:
-    return tiles.join(details.hint("merge"), "doc_id").repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
+    rows = tiles.join(details.hint("merge"), "doc_id")
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:

@@ -61,7 +61,8 @@ def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, thres
     if not repeated.count():
         return regular
     copies = filter_by_key(documents, F.col("doc_id"), repeated, "semi")
-    return regular.union(copies.groupBy(document_id()).agg(F.max_by(F.struct("*"), whole_text()).alias("row")).select("row.*"))
+    one_each = copies.groupBy(document_id()).agg(F.max_by(F.struct("*"), whole_text()).alias("row"))
+    return regular.union(one_each.select("row.*"))
 
 
 class HyperMinHash:
@@ -147,7 +148,9 @@ class HyperMinHash:
         return dense
 
 
-def estimate_jaccard(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_jaccard(
+    one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The share of equal registers less those expected by accident, and the number of buckets that it rests on."""
     used = np.maximum(np.count_nonzero(others | one, axis=1), 1)
     equal = np.count_nonzero((others == one) & (one > 0), axis=1)

@@ -12,6 +12,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Callable
+from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
@@ -152,14 +153,14 @@ def _has_digits(fewest: int, most: int) -> Callable[[str], bool]:
 
 _HOUSE_AND_NAMES = re.compile(r"(?<![\w.-])[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][\w'.-]*|[0-9]+(?:st|nd|rd|th))){1,3}\Z")
 _LABEL = r"(?i:[ _](?:number|no\.?|nr\.?|id))?[ :=#\"']{1,4}(?:is )?"
-_PAIRS_OF_DIGITS = [first + gap + second for first in string.digits for gap in ("", " ", "-") for second in string.digits]
+_PAIRS_OF_DIGITS = tuple(map("".join, product(string.digits, ("", " ", "-"), string.digits)))
 _STREET_WORDS = (" street", " avenue", " road", " boulevard", " lane", " drive", " court", " square")
 
 # For each kind, its anchors in lower case and its parser.
 _RULES: dict[str, tuple[tuple[str, ...], Parser]] = {
     "email": (("@",), _mailbox_at(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")),
     "ip": (tuple(f"{digit}." for digit in string.digits), _value_at(r"\d++(?:\.\d++){3}", _is_ipv4, _DIGITS)),
-    "card": (tuple(_PAIRS_OF_DIGITS), _value_at(r"\d(?:[ -]?\d)++", _is_card)),
+    "card": (_PAIRS_OF_DIGITS, _value_at(r"\d(?:[ -]?\d)++", _is_card)),
     "phone": (("+",), _value_at(r"\+\d[ ().\d-]+\d", _has_digits(9, 15))),
     "spelt_email": (
         ("[at]", "(at)", " [at] ", " (at) "),

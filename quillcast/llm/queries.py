@@ -97,7 +97,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of each document, where sharing 80% of their word pairs links two, and whether it is the one to keep."""
+    """Each document's group, where sharing 80% of their word pairs links two, and whether it is the one to keep."""
     return near_duplicate_classes(read_documents(spark, data_dir), words=2)
 
 

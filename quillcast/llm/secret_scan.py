@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.llm.spans import mask_spans
@@ -89,7 +89,8 @@ def value_spread(candidates: DataFrame) -> DataFrame:
     """``n_owners`` and ``n_repositories`` per ``digest``. Each step thins out the rows of a popular value first."""
     holders = candidates.select("digest", "owner", "repository").distinct()
     by_owner = holders.groupBy("digest", "owner").agg(F.count("*").alias("n_repositories"))
-    return by_owner.groupBy("digest").agg(F.count("*").alias("n_owners"), F.sum("n_repositories").alias("n_repositories"))
+    totals = F.count("*").alias("n_owners"), F.sum("n_repositories").alias("n_repositories")
+    return by_owner.groupBy("digest").agg(*totals)
 
 
 def _judge(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataFrame]:
