@@ -12,16 +12,20 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from quillcast import plans, streaming
+from quillcast.functions.text import TextLimits
+from quillcast.network.shape import NetworkShape
 from quillcast.operators.columns import MissingColumnsError
 from quillcast.operators.embeddings import WordVectors
-from quillcast.operators.training import TrainingPlan
+from quillcast.operators.training import SettingsChangedError, TrainingPlan
 from quillcast.operators.weekly import PREDICTORS
 from quillcast.plans import batches, count_models, predictions, training
 from quillcast.schemas import WEEK_KEY
 from quillcast.session import build_session
+from quillcast.settings import ModelSettings
 from quillcast.sources import word_vectors
 from quillcast.sources.checkpoints import NoCheckpointError, read_store
-from quillcast.sources.csv_files import write_csv
+from quillcast.sources.csv_files import MixedHeadersError, write_csv
+from quillcast.sources.deliveries import load_csv_folder
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -73,16 +77,29 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the question network, or with --encoder only its dense layers, and then report on the holdout."""
     folders, vectors = training.RunFolders(args.checkpoints, args.history, args.holdout), _vectors(spark, args)
-    given = {field.name: getattr(args, field.name) for field in fields(TrainingPlan) if field.name in args}
+    given = _given(args, TrainingPlan)
     if args.encoder:
         plan = replace(training.CLASSIFIER_PLAN, **given)
         training.train_classifier(args.questions, vectors, read_store(spark, args.encoder), folders, plan)
     else:
         questions = batches.read_question_file(spark, args.questions)
-        training.train_network(questions, vectors, None, folders, replace(training.NETWORK_PLAN, **given))
+        shape, limits = NetworkShape(**_given(args, NetworkShape)), TextLimits(**_given(args, TextLimits))
+        settings = ModelSettings(shape, limits, args.logit_threshold)
+        training.train_network(questions, vectors, None, folders, replace(training.NETWORK_PLAN, **given), settings)
     _show_classes(training.report_on_holdout(spark, vectors, folders, args.report))
 
 
+def _given(args: argparse.Namespace, group: type) -> dict:
+    """The options that were given for the fields of a dataclass."""
+    values = {field.name: getattr(args, field.name) for field in fields(group) if field.name in args}
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of question, weather and case-count CSV files into typed tables, accounting for every record."""
+    load_csv_folder(spark, args.folder, args.output).groupBy("kind", "status").count().orderBy("kind", "status").show()
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify an unlabelled question file with the latest checkpoint."""
     inputs = args.questions, _vectors(spark, args), read_store(spark, args.checkpoints)
@@ -125,17 +142,20 @@ def _parser() -> argparse.ArgumentParser:
     fit_city.add_argument("--predictors", nargs="+", default=PREDICTORS)
     fit_city.add_argument("--forecast", help="a CSV folder for the expected cases of the test rows")
 
+    command("load", _load, "folder", "output")
     command("forecast", _forecast, "coefficients", "features", "output")
     command("build-embeddings", _build_embeddings, "vectors", "output")
     split = command("split", _split, "questions", "holdout")
     split.add_argument("--unlabelled", help="a CSV folder for rows without a valid target")
 
     train = command("train", _train, "questions", "embeddings", "checkpoints", "history", "holdout", "report")
-    train.add_argument("--encoder", help="saved weights whose encoder stays fixed")
-    for field in fields(TrainingPlan):
-        kind = type(field.default)
-        parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-        train.add_argument(f"--{field.name.replace('_', '-')}", **parsing, default=argparse.SUPPRESS)
+    train.add_argument("--encoder", help="saved weights whose encoder and settings stay fixed")
+    train.add_argument("--logit-threshold", type=float, default=ModelSettings.logit_threshold)
+    special = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"type": int, "nargs": "+"}}
+    for field in (*fields(TrainingPlan), *fields(TextLimits), *fields(NetworkShape)):
+        if field.name != "vector_width":
+            parsing = special.get(type(field.default), {"type": type(field.default)})
+            train.add_argument(f"--{field.name.replace('_', '-')}", **parsing, default=argparse.SUPPRESS)
 
     command("predict", _predict, "questions", "embeddings", "checkpoints", "output")
     command("report", _report, "questions", "embeddings", "checkpoints", "output")
@@ -151,5 +171,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         args.run(build_session(args.master), args)
-    except (MissingColumnsError, NoCheckpointError, FileExistsError) as error:
+    except (MissingColumnsError, MixedHeadersError, NoCheckpointError, SettingsChangedError, FileExistsError) as error:
         raise SystemExit(f"quillcast {args.command}: {error}") from error

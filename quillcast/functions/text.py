@@ -31,6 +31,11 @@ def split_sentences(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK), "")
 
 
+def has_sentences(text: Column) -> Column:
+    """Whether the network has anything to read, under any limits."""
+    return F.size(split_sentences(text)) > 0
+
+
 def kept_sentences(text: Column, limits: TextLimits = DEFAULT_LIMITS) -> Column:
     """The sentences that the network reads, not yet cleaned."""
     return F.slice(split_sentences(text), 1, limits.sentences)

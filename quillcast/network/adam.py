@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from quillcast.network.shape import Weights
+from quillcast.settings import DEFAULT_SETTINGS, ModelSettings
 
 FIRST_DECAY = 0.9
 SECOND_DECAY = 0.999
@@ -21,6 +22,7 @@ class Checkpoint:
     weights: Weights
     moments: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
     updates: int = 0
+    settings: ModelSettings = DEFAULT_SETTINGS
 
     def after(self, gradients: Weights, learning_rate: float) -> Checkpoint:
         """One bias-corrected step. Tensors without a gradient stay as they are."""
@@ -32,4 +34,4 @@ class Checkpoint:
             spread = np.sqrt(second / (1 - SECOND_DECAY**updates)) + EPSILON
             weights[name] = weights[name] - learning_rate / (1 - FIRST_DECAY**updates) * first / spread
             moments[name] = first, second
-        return Checkpoint(self.step + 1, weights, moments, updates)
+        return Checkpoint(self.step + 1, weights, moments, updates, self.settings)

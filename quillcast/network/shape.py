@@ -24,7 +24,7 @@ class NetworkShape:
     filters: int = 100
     recurrent_units: int = 50
     attention_units: int = 50
-    dense_units: int = 256
+    dense_units: tuple[int, int] = (256, 256)
 
     @property
     def ngram_features(self) -> int:
@@ -49,8 +49,8 @@ class NetworkShape:
 
     def dense_dims(self, features: int) -> Dims:
         """The tensors of a classifier over ``features`` inputs."""
-        units = self.dense_units
-        return dict(zip(DENSE_TENSORS, [(features, units), (units,), (units, units), (units,), (units, 1), (1,)]))
+        first, second = self.dense_units
+        return dict(zip(DENSE_TENSORS, [(features, first), (first,), (first, second), (second,), (second, 1), (1,)]))
 
 
 DEFAULT_SHAPE = NetworkShape()

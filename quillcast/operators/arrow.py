@@ -37,19 +37,6 @@ def to_lists(values: np.ndarray, *groupings: np.ndarray) -> pa.Array:
     return column
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Keep one of the identical rows in each Arrow batch, without a shuffle or any state.
-
-    Unlike ``distinct``, a stream's ``dropDuplicates`` has no such first step, and sends all copies to one task.
-    """
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(run, rows.schema)
-
-
 def map_chunks(
     rows: DataFrame,
     inputs: Sequence[str],

@@ -1,6 +1,6 @@
 """Correlations, variance inflation factors and pruning of collinear predictors, per group.
 
-Each block of rows is reduced to a small matrix of cross products, and those are summed per group. Everything
+Each task reduces its rows to a small matrix of cross products per group, and those are summed. Everything
 after that works on one predictors-by-predictors matrix per group, still on the executors.
 """
 
@@ -80,7 +80,8 @@ def drop_collinear(design: Design, limit: float = VIF_LIMIT) -> Design:
 
 def _covariances(design: Design) -> DataFrame:
     """The profile with the row-major population ``covariance`` of the scaled, filled predictors."""
-    return design.sum_over_blocks(lambda z, _, group: (z.T @ z).ravel() / group["n_rows"], "covariance")
+    covariance = F.transform("covariance", lambda total: total / F.col("n_rows"))
+    return design.cross_products("covariance").withColumn("covariance", covariance)
 
 
 def _square(column: pa.ListArray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from quillcast.functions.arrays import elementwise_sum
+from quillcast.operators.arrow import to_lists
 from quillcast.operators.columns import as_measurements, sql_for_each
 from quillcast.operators.joins import lookup_join, with_salt
 from quillcast.session import materialize
@@ -93,6 +94,32 @@ class Design:
             return partial
         return partial.groupBy(self.profile.columns).agg(elementwise_sum(F.col(name)).alias(name))
 
+    def cross_products(self, name: str) -> DataFrame:
+        """The profile with the row-major matrix ``name``: the sums of products of the centred and scaled predictors.
+
+        Each task sums over its own rows of a group, so only those sums are shuffled.
+        """
+        by = list(self.by)
+        means = sql_for_each(self.predictors, "means[{i}] AS _mean_{i}")
+        scales = sql_for_each(self.predictors, "scales[{i}] AS _scale_{i}")
+        units = self.profile.selectExpr(*sql_for_each(by, "{x}"), *means, *scales)
+        rows = lookup_join(self.blocks.drop("block"), units, by, "inner")
+        centred = sql_for_each(self.predictors, "coalesce(({x} - _mean_{i}) / _scale_{i}, 0) AS _z_{i}")
+        scaled = rows.selectExpr(*sql_for_each(by, "{x}"), *centred)
+
+        def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                z = np.column_stack([column.to_numpy() for column in batch.drop_columns(by).columns])
+                keys = pa.table(batch.select(by)).append_column("_row", pa.array(np.arange(len(z))))
+                for groups in keys.group_by(by, use_threads=False).aggregate([("_row", "list")]).to_batches():
+                    parts = (z[own.values.to_numpy()] for own in groups["_row_list"])
+                    sums = to_lists(np.array([(part.T @ part).ravel() for part in parts]))
+                    yield groups.select(by).append_column(name, sums)
+
+        schema = StructType([*scaled.select(by).schema, StructField(name, ArrayType(DoubleType()))])
+        sums = scaled.mapInArrow(multiply, schema).groupBy(by).agg(elementwise_sum(F.col(name)).alias(name))
+        return self.profile.join(sums.hint("merge"), by)
+
 
 def _centred_and_scaled(block: pa.Table, predictors: Sequence[str], group: dict) -> np.ndarray:
     values = np.column_stack([block[name].to_numpy() for name in predictors])

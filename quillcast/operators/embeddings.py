@@ -1,8 +1,9 @@
 """Bringing word vectors to the questions that use them.
 
 Joining a 1.2 kB vector to every token would shuffle some two hundred times the text, most of it under a few hot
-words. So vectors are broadcast, up to a checked size. If the vocabulary is larger, the corpus's most used words
-are broadcast and only the remaining, rare ones are joined. Both routes give every word its exact vector.
+words. So vectors are broadcast, up to a checked size. Of a larger vocabulary the first lines are broadcast, since
+word-vector files list frequent words first, and only the later words that a table uses are joined, with hot ones
+salted. Both routes give every word its exact vector.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from quillcast.functions.text import DEFAULT_LIMITS, TextLimits, tokenize
 from quillcast.network.layers import Sequences
 from quillcast.network.model import Text
 from quillcast.operators.arrow import CHUNK_ROWS, map_chunks, to_lists, to_matrix
+from quillcast.operators.joins import lookup_join
+from quillcast.operators.ordering import running_totals
 from quillcast.schemas import VECTOR_WIDTH
 from quillcast.session import materialize
 
@@ -87,44 +90,31 @@ class EmbeddedText:
 
 
 class WordVectors:
-    """A table of distinct ``token`` and ``vector``, prepared once for any number of question tables."""
+    """A vocabulary of distinct ``token``, with ``token_id`` and ``vector``, prepared once for any number of tables."""
 
     def __init__(self, vocabulary: DataFrame, width: int = VECTOR_WIDTH):
         self.width = width
-        self._table = materialize(vocabulary.select("token", "vector"))
-        size = self._table.agg(F.sum(self._word_bytes())).first()[0] or 0
-        self._all_words = self._broadcast(self._table) if size <= VECTOR_BROADCAST_BYTES else None
+        table = materialize(vocabulary.select("token", "token_id", "vector", self._word_bytes().alias("bytes")))
+        common, self._rare = table, None
+        if (table.agg(F.sum("bytes")).first()[0] or 0) > VECTOR_BROADCAST_BYTES:
+            sizes = running_totals(table.select("token_id", "bytes"), ["bytes"], ["token_id"])
+            (first_rare,) = sizes.where(F.col("bytes_running") > VECTOR_BROADCAST_BYTES).agg(F.min("token_id")).first()
+            common, rare = table.where(F.col("token_id") < first_rare), table.where(F.col("token_id") >= first_rare)
+            self._rare = rare.select("token", "vector")
+        self._common = self._broadcast(common.select("token", "vector"))
 
     def embed(self, questions: DataFrame, limits: TextLimits = DEFAULT_LIMITS) -> EmbeddedText:
         """Tokenise ``question_text``. The other columns, a unique ``qid`` among them, are carried along."""
         rows = questions.withColumn("_tokens", tokenize(F.col("question_text"), limits)).drop("question_text")
         rows = rows.withColumn("_tokens", F.when(F.size("_tokens") > 0, F.col("_tokens")))
-        if self._all_words is not None:
-            return EmbeddedText(rows, TextReader(self._all_words, limits))
-
-        # The text is tokenised once per use below, which costs less than storing the tokens and reading them back.
-        uses = rows.select("qid", F.explode(F.array_distinct(F.flatten("_tokens"))).alias("token"))
-        common = F.broadcast(self._most_used(uses))
-        rare = (
-            uses.join(common, "token", "anti")
-            .join(self._table, "token")
-            .groupBy("qid")
-            .agg(F.collect_list(F.struct("token", "vector")).alias("_rare_words"))
-        )
-        common_words = self._broadcast(self._table.join(common, "token", "semi"))
-        return EmbeddedText(rows.join(rare, "qid", "left"), TextReader(common_words, limits))
-
-    def _most_used(self, uses: DataFrame) -> DataFrame:
-        """As many of the most used tokens as fit the broadcast. Unknown ones count too, or they could be hot keys."""
-        counts = materialize(uses.groupBy("token").agg(F.floor(4 * F.log2(F.count("*"))).alias("band")))
-        # Counts are 64-bit, so there are at most 256 bands.
-        bands = counts.groupBy("band").agg(F.sum(self._word_bytes())).collect()
-        room = VECTOR_BROADCAST_BYTES
-        for band, size in sorted(bands, reverse=True):
-            room -= size
-            if room < 0:
-                return counts.where(F.col("band") > band).select("token")
-        return counts.select("token")
+        if self._rare is not None:
+            # The text is tokenised once per use below, which costs less than storing the tokens and reading them back.
+            uses = rows.select("qid", F.explode(F.array_distinct(F.flatten("_tokens"))).alias("token"))
+            needed = lookup_join(self._rare, uses.select("token").distinct(), ["token"], "inner")
+            rare = lookup_join(uses, needed, ["token"], "inner").groupBy("qid")
+            rare = rare.agg(F.collect_list(F.struct("token", "vector")).alias("_rare_words"))
+            rows = rows.join(rare.hint("merge"), "qid", "left")
+        return EmbeddedText(rows, TextReader(self._common, limits))
 
     def _word_bytes(self) -> Column:
         return F.octet_length("token") + 4 * self.width

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.network.model import log_loss, no_dropout, random_dropout
@@ -18,26 +19,47 @@ from quillcast.operators.arrow import chunks
 from quillcast.operators.scoring import Examples
 
 FAN_IN = 64
-_SUM_COLUMNS = "n long, loss double, gradient binary, scores binary"
+EXACT_SCORES = 131_072
+_SUM_COLUMNS = "tallies binary, vector binary, scores binary"
 
 
 class MeanGradient(NamedTuple):
-    """Means over ``n`` rows. ``scores`` has their targets and logits as two columns, if they were asked for."""
+    """Means over ``n`` rows, and if asked for, their ``confusion`` counts and ``scores`` as in ``TaskSum``."""
 
     n: int
     loss: float
     gradients: Weights
+    confusion: dict[str, int]
     scores: np.ndarray
 
 
-class _Sum(NamedTuple):
-    n: int
-    loss: float
-    gradient: np.ndarray
-    scores: bytes
+class TaskSum(NamedTuple):
+    """A few ``tallies`` and a model-sized ``vector`` to add up, and ``scores``: rows of target, logit and count."""
+
+    tallies: np.ndarray
+    vector: np.ndarray
+    scores: np.ndarray = np.zeros((0, 3))
+
+    def plus(self, other: TaskSum) -> TaskSum:
+        """Beyond ``EXACT_SCORES`` rows, logits are merged at half precision. That bounds their number for any batch."""
+        scores = np.concatenate([self.scores, other.scores])
+        if len(scores) > EXACT_SCORES:
+            pairs, pair = np.unique(scores[:, :2].astype(np.float16).view(np.uint32).ravel(), return_inverse=True)
+            scores = np.column_stack([pairs.view(np.float16).reshape(-1, 2), np.bincount(pair, scores[:, 2])])
+        return TaskSum(self.tallies + other.tallies, self.vector + other.vector, scores)
 
-    def plus(self, other: _Sum) -> _Sum:
-        return _Sum(*(mine + theirs for mine, theirs in zip(self, other)))
+
+def sum_over_tasks(
+    rows: DataFrame, partitions: int, compute: Callable[[Iterable[pa.RecordBatch]], Iterator[TaskSum]], dtype: np.dtype
+) -> TaskSum | None:
+    """The total of what ``compute`` yields for each partition, merged in a tree of at most ``FAN_IN`` branches."""
+    sums = rows.mapInArrow(lambda batches: _pack(compute(batches)), _SUM_COLUMNS)
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        sums = sums.repartitionById(partitions, F.spark_partition_id())
+        sums = sums.mapInArrow(lambda batches: _pack(_unpack(batches, dtype)), _SUM_COLUMNS)
+    last_sums = sums.toArrow()
+    return reduce(TaskSum.plus, _unpack(last_sums.to_batches(), dtype)) if last_sums.num_rows else None
 
 
 def mean_gradient(
@@ -47,54 +69,60 @@ def mean_gradient(
     positive_weight: float,
     dropout: float = 0.0,
     seed: Sequence[int] = (),
-    keep_scores: bool = False,
+    threshold: float | None = None,
 ) -> MeanGradient:
     """Differentiate the mean class-weighted log loss of labelled ``examples`` that lie in ``partitions`` parts.
 
-    Weights are broadcast and each task returns one sum. Sums are merged in a tree, so that no process receives
-    more than ``FAN_IN`` of them. Ask to ``keep_scores`` only for a batch of bounded size.
+    Weights are broadcast and each task returns one sum. With a logit ``threshold`` the rows are also measured.
     """
     weights, forward = examples.needed(weights), examples.forward
     names, dtype = list(weights), weights["out_b"].dtype
     shared = examples.rows.sparkSession.sparkContext.broadcast(weights)
 
-    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[_Sum]:
+    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[TaskSum]:
         drop = random_dropout(dropout, [*seed, TaskContext.get().partitionId()]) if dropout else no_dropout
         for chunk in chunks(batches):
             targets, gradients = chunk["target"].to_numpy(), {}
             logits, back = forward(chunk, shared.value, drop)
             loss, slopes = log_loss(logits, targets, positive_weight)
             back(slopes, gradients)
-            scores = np.column_stack([targets, logits]).astype(np.float64).tobytes() if keep_scores else b""
-            flat = np.concatenate([gradients[name].ravel() for name in names], dtype=dtype)
-            yield _Sum(len(chunk), loss, flat, scores)
+            vector = flatten([{name: gradients[name] for name in names}]).astype(dtype, copy=False)
+            if threshold is None:
+                yield TaskSum(np.array([len(chunk), loss]), vector)
+            else:
+                cells = np.bincount(2 * (logits < threshold) + (targets == 0), minlength=4)
+                scores = np.column_stack([targets, logits, np.ones(len(chunk))])
+                yield TaskSum(np.array([len(chunk), loss, *cells]), vector, scores)
 
-    sums = examples.rows.mapInArrow(lambda batches: _pack(differentiate(batches)), _SUM_COLUMNS)
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        sums = sums.repartitionById(partitions, F.spark_partition_id())
-        sums = sums.mapInArrow(lambda batches: _pack(_unpack(batches, dtype)), _SUM_COLUMNS)
     try:
-        last_sums = sums.toArrow()
+        total = sum_over_tasks(examples.rows, partitions, differentiate, dtype)
     finally:
         shared.destroy()
-    if not last_sums.num_rows:
+    if total is None:
         raise ValueError("there are no labelled questions with sentences to train on")
+    n, loss, *cells = total.tallies.tolist()
+    confusion = dict(zip(("tp", "fp", "fn", "tn"), map(int, cells)))
+    return MeanGradient(int(n), loss / n, unflatten(total.vector / n, weights), confusion, total.scores)
+
+
+def flatten(tensors: Sequence[Weights]) -> np.ndarray:
+    return np.concatenate([values.ravel() for weights in tensors for values in weights.values()])
+
 
-    total = reduce(_Sum.plus, _unpack(last_sums.to_batches(), dtype))
-    parts = np.split(total.gradient / total.n, np.cumsum([values.size for values in weights.values()]))
-    gradients = {name: part.reshape(weights[name].shape) for name, part in zip(names, parts)}
-    return MeanGradient(total.n, total.loss / total.n, gradients, np.frombuffer(total.scores).reshape(-1, 2))
+def unflatten(vector: np.ndarray, like: Weights) -> Weights:
+    parts = np.split(vector, np.cumsum([values.size for values in like.values()]))
+    return {name: part.reshape(values.shape) for (name, values), part in zip(like.items(), parts)}
 
 
-def _pack(sums: Iterator[_Sum]) -> Iterator[pa.RecordBatch]:
+def _pack(sums: Iterator[TaskSum]) -> Iterator[pa.RecordBatch]:
     """One row with the total, or none."""
     if first := next(sums, None):
-        total = reduce(_Sum.plus, sums, first)
-        yield pa.RecordBatch.from_pylist([total._replace(gradient=total.gradient.tobytes())._asdict()])
+        total = reduce(TaskSum.plus, sums, first)
+        yield pa.record_batch({name: [values.tobytes()] for name, values in total._asdict().items()})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[_Sum]:
+def _unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[TaskSum]:
     for batch in chunks(batches, 1):
         (row,) = batch.to_pylist()
-        yield _Sum(**row)._replace(gradient=np.frombuffer(row["gradient"], dtype))
+        scores = np.frombuffer(row["scores"]).reshape(-1, 3)
+        yield TaskSum(np.frombuffer(row["tallies"]), np.frombuffer(row["vector"], dtype), scores)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -98,4 +99,6 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     salts = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)), F.lit(MAX_SALTS)).cast("int").alias("_salts")
     hot = rows.select(keys).sample(fraction, seed=0).dropna().groupBy(keys).agg(salts).where("_salts > 1")
     heaviest = hot.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
+    if heaviest.num_rows == MAX_SALTED_KEYS or MAX_SALTS in heaviest["_salts"].to_pylist():
+        warnings.warn(f"a join on {keys} is more skewed than salting covers; adaptive execution must split the rest")
     return rows.sparkSession.createDataFrame(heaviest, hot.schema) if heaviest.num_rows else None

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillcast.operators.joins import lookup_join
 from quillcast.session import materialize
 
 SCORING_BATCH_ROWS = 10_000
@@ -54,9 +55,19 @@ def running_totals(
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Add a gap-free number from 0 to the rows of each group."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), ["_one"], order, by)
-    return counted.select(*rows.columns, (F.col("_one_running") - 1).alias(name))
+    """Add a gap-free number from 0 to the rows of each group, with one shuffle. The result is cheap to read again.
+
+    Once the rows are sorted and stored, a row's number is its place in its range plus the rows of earlier ranges.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialize(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order).withColumns(places))
+    # As a struct, the key also matches where a group's value is null.
+    group = F.struct(*by, "_range").alias("_group")
+    stretches = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    earlier = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_rows")
+    shifts = stretches.select(group, (earlier - F.col("_first")).alias("_shift"))
+    shifted = lookup_join(ranged.select("*", group), shifts, ["_group"])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def assign_batches(rows: DataFrame, number: str, size: int = SCORING_BATCH_ROWS) -> DataFrame:

@@ -11,6 +11,8 @@ coefficients whose fitted counts are as close to the limit as the tolerance allo
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -35,22 +37,23 @@ _TOLERANCE = 1e-12
 _MAX_LOG_RATE = 100.0
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit ran out of iterations before it reached the maximum of its likelihood."""
+
+
 @dataclass(frozen=True)
 class PoissonModels:
     """Fitted models as a table with one row per group.
 
     Beside the ``by`` columns it has ``intercept`` and the arrays ``slopes`` and ``means``, on the original scale
-    and in the order of ``predictors``. The slope of a predictor that the group does not use is null.
+    and in the order of ``predictors``. The slope of a predictor that the group does not use is null. A fresh fit
+    also says whether it ``converged``, and warns of each group that did not.
     """
 
     table: DataFrame
     predictors: tuple[str, ...]
     by: tuple[str, ...]
 
-    def materialized(self) -> PoissonModels:
-        """The table is lazy like any other; store it before using the models more than once."""
-        return replace(self, table=materialize(self.table))
-
     def predict(self, rows: DataFrame, name: str = "fitted", how: str = "left") -> DataFrame:
         """Add each row's expected count. Gaps count as the training mean.
 
@@ -98,35 +101,94 @@ def fit_poisson(rows: DataFrame, predictors: Sequence[str], count: str) -> Poiss
     used = [index for index, scale in enumerate(scales) if scale is not None]
     centred = [F.coalesce((F.col(predictors[index]) - means[index]) / scales[index], F.lit(0.0)) for index in used]
     features = array_to_vector(F.array(*centred).cast("array<double>"))
-    beta = np.zeros(1 + len(predictors))
+    beta, converged = np.zeros(1 + len(predictors)), True
     if n_rows:
         with cached(rows.select(features.alias("features"), count)) as examples:
             model = GeneralizedLinearRegression(family="poisson", labelCol=count, maxIter=MAX_ITERATIONS).fit(examples)
         beta[0], beta[1:][used] = model.intercept, model.coefficients.toArray()
-    return _on_original_scale(profile.where("n_rows > 0").withColumn("beta", F.lit(beta.tolist())), predictors, ())
+        converged = model.summary.numIterations < MAX_ITERATIONS
+    fits = profile.where("n_rows > 0").withColumns({"beta": F.lit(beta.tolist()), "converged": F.lit(converged)})
+    _warn_unless_converged(fits, ())
+    return _on_original_scale(fits, predictors, ())
 
 
 def fit_poisson_by_group(design: Design, count: str) -> PoissonModels:
     """Fit the column ``count`` in every group of the design."""
+    return _on_original_scale(_fit_groups(design, count), design.predictors, design.by)
+
+
+def summarize_poisson_by_group(design: Design, count: str) -> DataFrame:
+    """Fit every group, and give each used ``term`` its ``std_error``, ``z`` and two-sided ``p_value``.
+
+    The group's ``log_likelihood``, its Pearson ``dispersion`` and whether it ``converged`` are repeated in its rows.
+    A dispersion well above 1 means that the counts vary more than the model allows and the errors are too small.
+    """
+
+    def measure(z: np.ndarray, block: pa.Table, group: dict) -> np.ndarray:
+        x, y, beta = _with_intercept(z), block[count].to_numpy(), np.array(group["beta"])
+        rate = np.exp(np.clip(x @ beta, -_MAX_LOG_RATE, _MAX_LOG_RATE))
+        log_factorials = sum(n * math.lgamma(value + 1.0) for value, n in zip(*np.unique(y, return_counts=True)))
+        likelihood = y @ np.log(rate) - rate.sum() - log_factorials
+        return np.concatenate([[likelihood, ((y - rate) ** 2 / rate).sum()], ((x.T * rate) @ x).ravel()])
+
+    def test_terms(groups: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([_term_tests(group, names) for group in groups.to_pylist()], _TERM_TESTS)]
+
+    names = (INTERCEPT_TERM, *design.predictors)
+    measured = replace(design, profile=_fit_groups(design, count)).sum_over_blocks(measure, "sums", [count])
+    totals = measured.withColumns({"log_likelihood": F.col("sums")[0], "pearson": F.col("sums")[1]})
+    tests = "tests array<struct<term: string, std_error: double, z: double, p_value: double>>"
+    tested = map_chunks(totals, ["sums", "beta", "means", "scales"], test_terms, tests)
+    dispersion = F.try_divide("pearson", F.col("n_rows") - F.size("tests")).alias("dispersion")
+    return tested.select(*design.by, F.inline("tests"), "log_likelihood", dispersion, "converged")
+
+
+def _term_tests(group: dict, names: Sequence[str]) -> list[tuple]:
+    """The information matrix is inverted on the centred scale, where it is well conditioned, and then mapped back."""
+    scales, means = np.array([1, *group["scales"]], float), np.array([0, *group["means"]], float)
+    used = np.flatnonzero(np.isfinite(scales))
+    information = np.reshape(group["sums"][2:], (len(names), -1))[np.ix_(used, used)]
+    to_original = np.diag(1 / scales[used])
+    to_original[0] -= means[used] / scales[used]
+    errors = np.sqrt(np.abs(np.diag(to_original @ _inverse(information) @ to_original.T)))
+    z = to_original @ np.array(group["beta"])[used] / np.where(errors > 0, errors, np.nan)
+    return list(zip([names[index] for index in used], errors, z, [math.erfc(abs(x) / math.sqrt(2)) for x in z]))
+
+
+def _inverse(information: np.ndarray) -> np.ndarray:
+    """The pseudo-inverse lets unused and linearly dependent predictors through without a special case."""
+    units = np.sqrt(np.diag(information))
+    units = np.outer(*[np.where(units > 0, units, 1)] * 2)
+    return np.linalg.pinv(information / units, _TOLERANCE / 10, hermitian=True) / units
+
+
+def _warn_unless_converged(fits: DataFrame, by: Sequence[str]) -> None:
+    unfinished = fits.where("NOT converged").select(*by)
+    for group in () if unfinished.isEmpty() else unfinished.toLocalIterator():
+        warnings.warn(f"the Poisson fit for {group.asDict() or 'all rows'} did not converge", ConvergenceWarning)
+
+
+def _fit_groups(design: Design, count: str) -> DataFrame:
+    """The stored profile with ``beta`` and ``converged``."""
 
     def fit_block(z: np.ndarray, block: pa.Table, group: dict) -> np.ndarray:
-        """The block's share of the group's average coefficients, followed by its total count."""
+        """The block's share of the group's average coefficients, its total count, and 1 if it converged."""
         x, y = _with_intercept(z), block[count].to_numpy()
         search = _Search.start(len(y), y.sum(), x.shape[1])
         for _ in range(MAX_ITERATIONS):
             search = search.advance(_derivatives(x, y, search.beta))
             if search.done:
                 break
-        return np.append(search.accepted * len(y) / group["n_rows"], y.sum())
+        return np.append(search.accepted * len(y) / group["n_rows"], [y.sum(), search.done])
 
     sums = design.sum_over_blocks(fit_block, "sums", [count])
-    unpacked = {"beta": F.slice("sums", 1, 1 + len(design.predictors)), "total": F.element_at("sums", -1)}
-    fits = sums.withColumns(unpacked).drop("sums")
+    unpacked = {"beta": F.slice("sums", 1, 1 + len(design.predictors)), "total": F.element_at("sums", -2)}
+    fits = materialize(sums.withColumns(unpacked | {"converged": F.element_at("sums", -1) > 0}).drop("sums"))
     if design.is_split:
-        fits = materialize(fits)
         finished = _finish_split_groups(replace(design, profile=fits.where("n_blocks > 1")), count)
         fits = fits.where("n_blocks = 1").unionByName(finished)
-    return _on_original_scale(fits, design.predictors, design.by)
+    _warn_unless_converged(fits, design.by)
+    return fits
 
 
 def _on_original_scale(fits: DataFrame, predictors: Sequence[str], by: Sequence[str]) -> PoissonModels:
@@ -134,7 +196,7 @@ def _on_original_scale(fits: DataFrame, predictors: Sequence[str], by: Sequence[
     slopes = F.zip_with(F.slice("beta", 2, len(predictors)), "scales", F.try_divide)
     shifts = F.array_compact(F.zip_with("slopes", "means", lambda slope, mean: slope * mean))
     intercept = F.aggregate(shifts, F.col("beta")[0], lambda total, shift: total - shift)
-    table = fits.withColumn("slopes", slopes).select(*by, intercept.alias("intercept"), "slopes", "means")
+    table = fits.withColumn("slopes", slopes).select(*by, intercept.alias("intercept"), "slopes", "means", "converged")
     return PoissonModels(table, tuple(predictors), tuple(by))
 
 
@@ -171,7 +233,7 @@ def _finish_split_groups(design: Design, count: str) -> DataFrame:
             if searches.isEmpty():
                 break
     results = reduce(DataFrame.unionByName, finished, searches)
-    return results.withColumn("beta", F.col("accepted")).select(design.profile.columns)
+    return results.withColumns({"beta": F.col("accepted"), "converged": F.col("done")}).select(design.profile.columns)
 
 
 def _with_intercept(z: np.ndarray) -> np.ndarray:
@@ -208,11 +270,7 @@ class _Search(NamedTuple):
         (likelihood,), gradient, information = np.split(derivatives, [1, 1 + width])
         if likelihood < self.likelihood - 1e-9 * (1 + abs(self.likelihood)):
             return _Search((self.beta + self.accepted) / 2, self.accepted, float(self.likelihood), False)
-        units = np.sqrt(information[:: width + 1])
-        units[units == 0] = 1
-        balanced = information.reshape(width, width) / np.outer(units, units)
-        # The pseudo-inverse lets unused and linearly dependent predictors through without a special case.
-        step = np.linalg.pinv(balanced, _TOLERANCE / 10, hermitian=True) @ (gradient / units) / units
+        step = _inverse(information.reshape(width, width)) @ gradient
         done = bool(gradient @ step <= _TOLERANCE * (1 + information[0]))
         return _Search(self.beta + step, self.beta + step if done else self.beta, float(likelihood), done)
 

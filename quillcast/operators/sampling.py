@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from quillcast.functions.scores import is_labelled
 from quillcast.operators.joins import salted_join
 from quillcast.operators.ordering import number_rows, running_totals
-from quillcast.session import materialize
 
 SEED = 42
 HOLDOUT_SHARE = 0.01
@@ -122,7 +121,7 @@ class BatchSampler:
 
     def __init__(self, questions: DataFrame, seed: int = SEED):
         self._seed = seed
-        self._pool = materialize(number_rows(labelled(questions).select("qid", "target"), "_pick", ["qid"], ["target"]))
+        self._pool = number_rows(labelled(questions).select("qid", "target"), "_pick", ["qid"], ["target"])
         self.sizes = dict.fromkeys(CLASSES, 0) | dict(self._pool.groupBy("target").count().collect())
 
     def steps_per_pass(self, negatives: int = BATCH_NEGATIVES) -> int:
@@ -155,3 +154,32 @@ class BatchSampler:
             drawn = salted_join(draws, self._pool, ["target", "_pick"])
         batch = Window.partitionBy("step").orderBy(F.xxhash64(F.lit(self._seed), "step", "qid"), "qid")
         return drawn.select("step", "qid", "target", (F.row_number().over(batch) - 1).alias("batch_pos"))
+
+
+class BatchQueue:
+    """Class-balanced batches of any size: each class is shuffled once, and the steps take its rows in turn.
+
+    A class that runs out starts again, so a batch never holds a row twice. Each row works out its own steps, which
+    needs no join. Rows that ``steps`` steps would not reach are neither shuffled nor stored.
+    """
+
+    def __init__(self, questions: DataFrame, sizes: Mapping[int, int], draws: Sequence[int], steps: int, seed: int):
+        self._sizes, self._draws = sizes, dict(zip(CLASSES, draws))
+        # The lowest lots come first. Ten standard deviations to spare make sure that enough rows have one.
+        wanted = {label: (math.sqrt(steps * n) + 5) ** 2 / max(1, sizes[label]) for label, n in self._draws.items()}
+        lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "qid"), 11) / 2**53
+        self._rows = number_rows(labelled(questions).where(lot < _per_class(wanted)), "_turn", [lot, "qid"], ["target"])
+
+    def rows(self, steps: range) -> DataFrame:
+        """The rows that some of ``steps``, counted from 0, draw. ``draws`` lists each ``step`` and ``batch_pos``."""
+        size, per_step = (_per_class(numbers).cast("long") for numbers in (self._sizes, self._draws))
+        begin, end = per_step * steps.start, per_step * steps.stop
+        first = begin + F.pmod(F.col("_turn") - begin, size)
+        offset = F.col("target") * self._draws[0]
+
+        def draw(turn: Column) -> Column:
+            step = F.call_function("div", turn, per_step)
+            return F.struct(step.alias("step"), (turn % per_step + offset).alias("batch_pos"))
+
+        draws = F.transform(F.sequence(first, end - 1, size), draw)
+        return self._rows.where(first < end).withColumn("draws", draws).drop("_turn")

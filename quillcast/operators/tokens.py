@@ -61,16 +61,17 @@ def count_tokens(questions: DataFrame, by: Sequence[str] = (), limits: TextLimit
     return token_rows(questions, limits).groupBy(*by, "token").agg(F.count("*").alias("n_uses"))
 
 
+def _id_rows(tokens: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
+    known = lookup_join(tokens, vocabulary.select("token", "token_id"), ["token"])
+    return known.withColumn("token_id", F.coalesce("token_id", F.lit(unknown_id)))
+
+
 def sentence_ids(
-    questions: DataFrame,
-    vocabulary: DataFrame,
-    unknown_id: int,
-    limits: TextLimits = DEFAULT_LIMITS,
-    keep_empty: bool = False,
+    questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """One row per sentence with ``n_tokens`` and its ``token_ids``, padded with the id after ``unknown_id``."""
-    tokens = lookup_join(token_rows(questions, limits, keep_empty), vocabulary.select("token", "token_id"), ["token"])
-    ids = collect_in_order(F.col("token_pos"), F.coalesce("token_id", F.lit(unknown_id)))
+    tokens = _id_rows(token_rows(questions, limits), vocabulary, unknown_id)
+    ids = collect_in_order(F.col("token_pos"), F.col("token_id"))
     return tokens.groupBy(*_carried(questions), "sent_pos").agg(
         F.size(ids).alias("n_tokens"), pad_to(ids, limits.tokens, F.lit(unknown_id + 1)).alias("token_ids")
     )
@@ -79,17 +80,17 @@ def sentence_ids(
 def question_ids(
     questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """One fixed-shape record per question: ``n_sentences``, their ``lengths`` and a padded ``token_ids`` grid."""
-    position = F.col("sent_pos")
-    blank_sentence = F.array_repeat(F.lit(unknown_id + 1).cast("long"), limits.tokens)
-    return (
-        sentence_ids(questions, vocabulary, unknown_id, limits, keep_empty=True)
-        .groupBy(_carried(questions))
-        .agg(
-            F.count(position).cast("int").alias("n_sentences"),
-            pad_to(collect_in_order(position, F.col("n_tokens")), limits.sentences, F.lit(0)).alias("lengths"),
-            pad_to(collect_in_order(position, F.col("token_ids")), limits.sentences, blank_sentence).alias("token_ids"),
-        )
+    """One fixed-shape record per question: ``n_sentences``, their ``lengths`` and a padded ``token_ids`` grid.
+
+    Each sentence slot has its own aggregate, so the tokens are grouped only once.
+    """
+    tokens = _id_rows(token_rows(questions, limits, keep_empty=True), vocabulary, unknown_id)
+    places = [F.when(F.col("sent_pos") == slot, F.col("token_pos")) for slot in range(limits.sentences)]
+    slots = [collect_in_order(place, F.col("token_id")) for place in places]
+    return tokens.groupBy(_carried(questions)).agg(
+        F.zeroifnull(F.max("sent_pos") + 1).alias("n_sentences"),
+        F.array(*map(F.size, slots)).alias("lengths"),
+        F.array(*[pad_to(ids, limits.tokens, F.lit(unknown_id + 1)) for ids in slots]).alias("token_ids"),
     )
 
 

@@ -14,12 +14,12 @@ from quillcast.operators.design import Design
 from quillcast.operators.imputation import impute_means
 from quillcast.operators.joins import lookup_join
 from quillcast.operators.metrics import mean_absolute_error
-from quillcast.operators.poisson import PoissonModels, fit_poisson, fit_poisson_by_group
+from quillcast.operators.poisson import PoissonModels, fit_poisson, fit_poisson_by_group, summarize_poisson_by_group
 from quillcast.operators.weekly import CANDIDATES, PREDICTORS, clean_weather, training_rows
 from quillcast.plans import query
 from quillcast.plans.weather import read_panel
 from quillcast.schemas import WEEK_KEY, WEEKLY_FEATURES, WEEKLY_LABELS
-from quillcast.session import materialize, scratch_path
+from quillcast.session import in_parallel, materialize, scratch_path
 from quillcast.sources.csv_files import read_csv
 from quillcast.sources.tables import read_table, write_table
 
@@ -46,7 +46,7 @@ def fit_city(
     labels, features, test_features = (rows.where(F.col("city") == city) for rows in (labels, features, test_features))
     # The join looks for hot weeks before it runs, which would parse a text input twice.
     rows = _prepare(labels, materialize(features), predictors)
-    model = fit_poisson_by_group(Design.of(rows, predictors, ["city"]), "total_cases").materialized()
+    model = fit_poisson_by_group(Design.of(rows, predictors, ["city"]), "total_cases")
     summary = model.predict(rows).groupBy("city").agg(_n_rows(), _mae())
     test_rows = _filled_weather(test_features, predictors)
     return CityFit(model, summary, model.predict(test_rows, "expected_cases"))
@@ -59,20 +59,11 @@ def fit_city_from_csv(
     test_features_csv: str,
     city: str,
     predictors: Sequence[str] = PREDICTORS,
-    multiline: bool = True,
 ) -> CityFit:
-    """``fit_city`` on headed CSV files. The weather files need only the week, its date and the predictors.
-
-    If no field holds a line break, switch ``multiline`` off so that many tasks can share one large file.
-    """
+    """``fit_city`` on headed CSV files. The weather files need only the week, its date and the predictors."""
     weather = _weather_schema(predictors)
-    return fit_city(
-        read_csv(spark, labels_csv, WEEKLY_LABELS, multiline),
-        read_csv(spark, features_csv, weather, multiline),
-        read_csv(spark, test_features_csv, weather, multiline),
-        city,
-        predictors,
-    )
+    files = [(labels_csv, WEEKLY_LABELS), (features_csv, weather), (test_features_csv, weather)]
+    return fit_city(*in_parallel(spark, lambda file: read_csv(spark, *file), files), city, predictors)
 
 
 def forecast_from_csv(spark: SparkSession, coefficients: str, features_csv: str) -> DataFrame:
@@ -89,8 +80,16 @@ def _weather_schema(predictors: Sequence[str]) -> StructType:
 
 def city_design(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Design:
     """The design of every city that has enough rows with cases."""
-    positive = F.count_if(F.col("total_cases") > 0).alias("n_positive")
-    return Design.of(rows, predictors, ["city"], [positive]).having(F.col("n_positive") >= MIN_POSITIVE_ROWS)
+    return _qualifying(_all_cities(rows, predictors))
+
+
+def _all_cities(rows: DataFrame, predictors: Sequence[str]) -> Design:
+    extras = [F.count_if(F.col("total_cases") > 0).alias("n_positive"), F.avg("total_cases").alias("mean_cases")]
+    return Design.of(rows, predictors, ["city"], extras)
+
+
+def _qualifying(design: Design) -> Design:
+    return design.having(F.col("n_positive") >= MIN_POSITIVE_ROWS)
 
 
 def fit_cities(rows: DataFrame) -> PoissonModels:
@@ -165,8 +164,9 @@ def pruned_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_count_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's model error beside that of always predicting its mean. Cities without a model have a null."""
     rows = read_training_rows(spark, data_dir)
-    means = rows.groupBy("city").agg(F.avg("total_cases").alias("mean_cases"))
-    compared = lookup_join(fit_cities(rows).predict(rows), means, ["city"])
+    design = _all_cities(rows, PREDICTORS)
+    fitted = fit_poisson_by_group(_qualifying(design), "total_cases").predict(rows)
+    compared = lookup_join(fitted, design.profile.select("city", "mean_cases"), ["city"])
     return compared.groupBy("city").agg(_n_rows(), _mae(F.col("mean_cases")).alias("baseline_mae"), _mae())
 
 
@@ -177,6 +177,12 @@ def city_count_coefficients(spark: SparkSession, data_dir: str, output: str | No
     return write_table(terms, output or scratch_path(spark, "coefficients"))
 
 
+@query
+def count_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which predictors matter in each city's model, and whether the fit can be trusted."""
+    return summarize_poisson_by_group(city_design(read_training_rows(spark, data_dir)), "total_cases")
+
+
 @query
 def pooled_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a single model over the weeks of all cities."""

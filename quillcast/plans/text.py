@@ -13,7 +13,7 @@ from quillcast.operators.tokens import (
     without_stop_words,
 )
 from quillcast.plans import query
-from quillcast.sources.tables import read_questions, read_table
+from quillcast.sources.tables import read_questions, read_table, read_vector_lines
 from quillcast.sources.word_vectors import unknown_token_id, vocabulary
 
 SOURCES = ("questions", "test_questions")
@@ -44,7 +44,7 @@ def question_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def padded_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence as exactly 40 vocabulary ids, with its true length and its question's label."""
-    lines = read_table(spark, data_dir, "vector_lines")
+    lines = read_vector_lines(spark, data_dir)
     sentences = sentence_ids(read_questions(spark, data_dir), vocabulary(lines), unknown_token_id(lines))
     return sentences.select("qid", "sent_pos", "n_tokens", "token_ids", "target")
 
@@ -52,7 +52,7 @@ def padded_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def regroup_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question as one record of 3 by 40 ids with a single label."""
-    lines = read_table(spark, data_dir, "vector_lines")
+    lines = read_vector_lines(spark, data_dir)
     return question_ids(read_questions(spark, data_dir), vocabulary(lines), unknown_token_id(lines))
 
 

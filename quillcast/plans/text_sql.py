@@ -11,7 +11,7 @@ VALID_VECTOR_LINES = r"""
     FROM (SELECT line_no, string_split(line_text, ' ') AS f FROM vector_lines)
     WHERE len(f) = 301 AND list_bool_and(list_transform(f[2:], lambda x:
         regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-        AND isfinite(TRY_CAST(x AS FLOAT)) IS TRUE))
+        AND isfinite(TRY_CAST(x AS DOUBLE)) IS TRUE))
 """
 
 UNKNOWN_ID = "(SELECT coalesce(max(line_no) + 1, 0) FROM vector_lines)"

@@ -14,17 +14,13 @@ from quillcast.operators.tokens import count_tokens, token_rows
 from quillcast.plans import query
 from quillcast.plans.text import SOURCES, read_corpus
 from quillcast.session import scratch_path
-from quillcast.sources.tables import read_table, write_table
+from quillcast.sources.tables import read_vector_lines, write_table
 from quillcast.sources.word_vectors import vocabulary, write_embedding_table
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def _vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vector_lines")
-
-
 def _known_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary_index(spark, data_dir).select("token")
 
@@ -37,25 +33,25 @@ def _with_every_source(counts: DataFrame, sources: Sequence[str]) -> DataFrame:
 
 def read_word_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
     """Each token's last valid vector, prepared for lookups."""
-    return WordVectors(vocabulary(_vector_lines(spark, data_dir)))
+    return WordVectors(vocabulary(read_vector_lines(spark, data_dir)))
 
 
 @query
 def vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that holds each token's vector. Of a repeated token's valid lines, the last one wins."""
-    return vocabulary(_vector_lines(spark, data_dir)).select("token", "token_id", "n_lines")
+    return vocabulary(read_vector_lines(spark, data_dir)).select("token", "token_id", "n_lines")
 
 
 @query
 def build_embedding_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the word-vector lines into a stored table, with rows for unknown words and for padding."""
-    return write_embedding_table(_vector_lines(spark, data_dir), output or scratch_path(spark, "embeddings"))
+    return write_embedding_table(read_vector_lines(spark, data_dir), output or scratch_path(spark, "embeddings"))
 
 
 @query
 def corpus_embedding_subset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the vectors of just the words that the training and test questions use."""
-    used = vocabulary(_vector_lines(spark, data_dir)).join(count_tokens(read_corpus(spark, data_dir)), "token")
+    used = vocabulary(read_vector_lines(spark, data_dir)).join(count_tokens(read_corpus(spark, data_dir)), "token")
     subset = used.select("token", "token_id", "n_uses", "vector")
     return write_table(subset, f"{output or scratch_path(spark, 'embeddings')}/rows")
 

@@ -20,6 +20,9 @@ def _schema(**types: DataType) -> StructType:
 
 WEEK_KEY = ("city", "year", "weekofyear")
 
+# Text columns that are never null, so that an empty field in a file is the empty text.
+KEY_TEXTS = ("city", "qid")
+
 MEASURES = (
     "ndvi_ne",
     "ndvi_nw",

@@ -7,18 +7,26 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from quillcast.network.adam import Checkpoint
 from quillcast.network.shape import ALL_TENSORS
 from quillcast.schemas import MODEL_WEIGHTS
+from quillcast.settings import DEFAULT_SETTINGS, ModelSettings
 from quillcast.sources.tables import read_stored
 
 # ``optimizer`` is a trained tensor's unrounded values and two moments, stacked in NumPy's .npy format.
-STORE_SCHEMA = StructType([*MODEL_WEIGHTS, StructField("updates", LongType()), StructField("optimizer", BinaryType())])
+STORE_SCHEMA = StructType(
+    [
+        *MODEL_WEIGHTS,
+        StructField("updates", LongType()),
+        StructField("optimizer", BinaryType()),
+        StructField("settings", StringType()),
+    ]
+)
 
 
 class NoCheckpointError(RuntimeError):
@@ -28,38 +36,52 @@ class NoCheckpointError(RuntimeError):
         super().__init__("there is no complete checkpoint")
 
 
-def complete_steps(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) -> DataFrame:
-    """The steps that have every named tensor, newest first. No weights are read."""
-    found = tensors.where(F.col("tensor").isin(*names)).groupBy("step").agg(F.collect_set("tensor").alias("found"))
-    return found.where(F.size("found") == len(names)).select("step").orderBy(F.desc("step"))
+def _needed(tensors: DataFrame, names: Sequence[str] | None) -> Column:
+    """The tensors that make a row's step complete: the given ones, or else all that its settings call for."""
+    if names or "settings" not in tensors.columns:
+        return F.lit(list(names or ALL_TENSORS))
+    widths = F.from_json("settings", "shape struct<filter_widths: array<int>>")["shape"]["filter_widths"]
+    filters = F.transform(widths, lambda width: F.array(*[F.format_string(f"conv%d_{part}", width) for part in "wb"]))
+    others = F.lit([name for name in ALL_TENSORS if not name.startswith("conv")])
+    return F.coalesce(F.concat(F.flatten(filters), others), F.lit(list(ALL_TENSORS)))
+
+
+def complete_steps(tensors: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The steps that have a whole network, or else every named tensor, newest first. No weights are read."""
+    steps = tensors.groupBy("step", _needed(tensors, names).alias("needed"))
+    complete = steps.agg(F.collect_set("tensor").alias("found")).where(F.size(F.array_except("needed", "found")) == 0)
+    return complete.select("step").orderBy(F.desc("step"))
 
 
-def newest_steps(tensors: DataFrame, count: int, names: Sequence[str] = ALL_TENSORS) -> list[int]:
+def newest_steps(tensors: DataFrame, count: int, names: Sequence[str] | None = None) -> list[int]:
     """Up to ``count`` complete steps, newest first."""
     return [row.step for row in complete_steps(tensors, names).take(count)]
 
 
-def load_checkpoint(tensors: DataFrame, step: int, names: Sequence[str] = ALL_TENSORS) -> Checkpoint:
+def load_checkpoint(tensors: DataFrame, step: int, names: Sequence[str] | None = None) -> Checkpoint:
     """Fetch one step. Its size is fixed by the network's shape: under 3 MB of weights by default."""
-    rows = tensors.where((F.col("step") == step) & F.col("tensor").isin(*names)).toArrow()
-    weights, moments, updates = {}, {}, 0
+    rows = tensors.where((F.col("step") == step) & F.array_contains(_needed(tensors, names), F.col("tensor"))).toArrow()
+    weights, moments, updates, settings = {}, {}, 0, DEFAULT_SETTINGS
     for row, values in zip(rows.drop_columns("weights").to_pylist(), rows["weights"]):
         name = row["tensor"]
+        if row.get("settings"):
+            settings = ModelSettings.from_json(row["settings"])
         if row.get("optimizer"):
             weights[name], *pair = np.load(io.BytesIO(row["optimizer"]))
             moments[name], updates = tuple(pair), row["updates"]
         else:
             weights[name] = values.values.to_numpy().reshape(row["dims"])
-    return Checkpoint(step, {name: weights[name] for name in names}, moments, updates)
+    in_order = {name: weights[name] for name in names or settings.shape.dims()}
+    return Checkpoint(step, in_order, moments, updates, settings)
 
 
-def find_checkpoint(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) -> Checkpoint | None:
+def find_checkpoint(tensors: DataFrame, names: Sequence[str] | None = None) -> Checkpoint | None:
     """The highest complete step, passing over saves that were cut short, or None."""
     steps = newest_steps(tensors, 1, names)
     return load_checkpoint(tensors, steps[0], names) if steps else None
 
 
-def latest_checkpoint(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) -> Checkpoint:
+def latest_checkpoint(tensors: DataFrame, names: Sequence[str] | None = None) -> Checkpoint:
     """As ``find_checkpoint``, but raises ``NoCheckpointError`` rather than return None."""
     checkpoint = find_checkpoint(tensors, names)
     if checkpoint is None:
@@ -67,7 +89,7 @@ def latest_checkpoint(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) ->
     return checkpoint
 
 
-def all_checkpoints(tensors: DataFrame, names: Sequence[str] = ALL_TENSORS) -> Iterator[Checkpoint]:
+def all_checkpoints(tensors: DataFrame, names: Sequence[str] | None = None) -> Iterator[Checkpoint]:
     """Every complete checkpoint, fetched one at a time."""
     for row in complete_steps(tensors, names).toLocalIterator():
         yield load_checkpoint(tensors, row.step, names)
@@ -84,7 +106,7 @@ def save_tensors(tensors: DataFrame, path: str) -> None:
 
 
 def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> None:
-    """Save weights for scoring, with all that a run needs to continue exactly where it was."""
+    """Save weights and settings for scoring, with all that a run needs to continue exactly where it was."""
 
     def optimizer_state(name: str) -> bytes | None:
         if name not in checkpoint.moments:
@@ -101,6 +123,7 @@ def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> N
             "weights": values.astype(np.float32).ravel(),
             "updates": checkpoint.updates,
             "optimizer": optimizer_state(name),
+            "settings": checkpoint.settings.to_json(),
         }
         for name, values in checkpoint.weights.items()
     ]

@@ -1,4 +1,4 @@
-"""Delivered CSV files that arrive as table rows, one whole file per ``body``.
+"""Delivered CSV files, which arrive in a folder or as table rows with one whole file per ``body``.
 
 Bodies are cut into records and fields by possessive regular expressions, which run in the JVM in linear time.
 ``from_csv`` would not do: it reads one record only, and accepts short records and loosely written numbers.
@@ -8,18 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quillcast import schemas
 from quillcast.functions.numeric import parse_decimal, parse_integer
-from quillcast.session import cached
-from quillcast.sources.tables import write_table
-
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+from quillcast.operators.joins import lookup_join
+from quillcast.session import cached, in_parallel, materialize
+from quillcast.sources.csv_records import leaves_quote_open, read_records, split_fields, split_records
+from quillcast.sources.tables import spread, write_table
 
 
 @dataclass(frozen=True)
@@ -37,45 +37,34 @@ QUESTION_FILES = FileKind(
 )
 FEATURE_FILES = FileKind("features", schemas.WEEKLY_FEATURES, optional=("week_start_date",))
 LABEL_FILES = FileKind("labels", schemas.WEEKLY_LABELS, rules={"total_cases": lambda text: text.try_cast("int") >= 0})
-
-
-def split_records(body: Column) -> Column:
-    """The records after the header. Blank lines are skipped, and quoted line breaks stay in their record."""
-    records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
-    return F.filter(records, lambda _, position: position > 0)
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, without their quoting."""
-
-    def unquote(text: Column) -> Column:
-        inner = F.substring(text, 2, F.length(text) - 2)
-        return F.when(text.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
-
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+FILE_KINDS = (QUESTION_FILES, FEATURE_FILES, LABEL_FILES)
 
 
 def parse_deliveries(files: DataFrame, kind: FileKind) -> DataFrame:
-    """One row per record of the files of one kind: ``file_id``, ``sent_at`` and the typed fields.
+    """One row per record, after the header, of the files of one kind: ``file_id``, ``sent_at`` and the typed fields.
 
     ``problem`` is null for a good record. A bad one also keeps its raw ``record``, and ``record_no`` locates it.
     """
     origin = ["file_id", "sent_at"]
+    after_header = F.filter(split_records(F.col("body")), lambda _, position: position > 0)
     records = (
-        files.where(F.col("kind") == kind.name)
-        .select(*origin, F.posexplode(split_records(F.col("body"))).alias("record_no", "record"))
+        spread(files.where(F.col("kind") == kind.name), "file_id")
+        .select(*origin, F.posexplode(after_header).alias("record_no", "record"))
         .withColumn("fields", split_fields(F.col("record")))
     )
+    raw = F.when(F.isnotnull("problem"), F.col("record")).alias("record")
+    return _judge(records, kind).select(*origin, *kind.schema.names, "problem", "record_no", raw)
+
+
+def _judge(records: DataFrame, kind: FileKind) -> DataFrame:
+    """Add the typed columns that ``fields`` stand for, and a ``problem`` unless they make a good record."""
     texts = {name: F.get("fields", position) for position, name in enumerate(kind.schema.names)}
     typed = records.withColumns({column.name: _parse(texts[column.name], column) for column in kind.schema})
-
     problem = F.when(F.size("fields") != len(texts), f"not {len(texts)} fields")
     for column in kind.schema:
         if column.name not in kind.optional:
             problem = problem.when(_is_invalid(texts[column.name], column, kind), f"invalid {column.name}")
-    raw = F.when(F.isnotnull("problem"), F.col("record")).alias("record")
-    return typed.withColumn("problem", problem).select(*origin, *texts, "problem", "record_no", raw)
+    return typed.withColumn("problem", problem)
 
 
 def _parse(text: Column, column: StructField) -> Column:
@@ -108,3 +97,38 @@ def ingest_deliveries(files: DataFrame, kind: FileKind, output: str) -> DataFram
     with cached(parse_deliveries(files, kind).drop("sent_at")) as parsed:
         write_table(bad_records(parsed), f"{output}/rejected")
         return write_table(good_records(parsed), f"{output}/rows")
+
+
+def load_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load the files below ``folder`` into one table per kind in ``output``, in place of an earlier load.
+
+    A file's kind is the last of 'questions', 'features' and 'labels' that its path mentions. Bad records go to
+    ``<output>/rejected``. Returns every record with its ``kind``, ``file``, ``record_no``, ``fields``, ``problem`` and
+    ``status``: 'header', 'too_few', 'too_many', 'good' or 'bad_value', or 'unknown_kind'.
+    """
+    kind_of_file = F.regexp_extract("file", f".*({'|'.join(kind.name for kind in FILE_KINDS)})", 1)
+    fields, unclosed = split_fields(F.col("record")), leaves_quote_open(F.col("record"))
+    added = {"kind": kind_of_file, "fields": fields, "unclosed": unclosed}
+    records = materialize(read_records(spark, folder).rows.withColumns(added).drop("record"))
+    records = lookup_join(records, records.where("record_no = 0").selectExpr("file", "fields AS header"), ["file"])
+    account = ["kind", "file", "record_no", "fields", "problem", "status"]
+
+    def load(kind: FileKind) -> DataFrame:
+        status = (
+            F.when(F.col("fields") == F.col("header"), "header")
+            .when(F.size("fields") < len(kind.schema), "too_few")
+            .when(F.size("fields") > len(kind.schema), "too_many")
+            .when(F.isnull("problem"), "good")
+            .otherwise("bad_value")
+        )
+        judged = _judge(records.where(F.col("kind") == kind.name), kind)
+        judged = judged.withColumn("problem", F.when(F.col("unclosed"), "unclosed quote").otherwise(F.col("problem")))
+        judged = materialize(judged.withColumn("status", status).drop("header"))
+        write_table(judged.where("status = 'good'").select(kind.schema.names), f"{output}/{kind.name}")
+        return judged.withColumn("problem", F.when(F.col("status") != "header", F.col("problem"))).select(account)
+
+    verdict = {"problem": F.lit("the path names no kind of file"), "status": F.lit("unknown_kind")}
+    strays = records.where("kind = ''").withColumns(verdict).select(account)
+    accounted = reduce(DataFrame.union, in_parallel(spark, load, FILE_KINDS), strays)
+    write_table(accounted.where(F.isnotnull("problem")), f"{output}/rejected")
+    return accounted

@@ -1,25 +1,32 @@
-"""Upserts into a plain Parquet table."""
+"""Atomic upserts into a Parquet table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quillcast.sources import storage
-from quillcast.sources.tables import in_partitions_of, read_stored
+from quillcast.sources.tables import read_stored
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, for a single writer. Any Parquet reader can read ``<path>/rows``.
+    """A table with one row per key, for a single writer.
 
     ``partition`` names a column that the keys determine and that is never null. An upsert then reads and rewrites
     only the partitions that its rows fall into.
+
+    Each partition has two slots, and a small *version* note says which are live. An upsert writes into the idle
+    slots and then publishes the next version. So rows are written once, and whenever a crash comes, ``read`` gives
+    either the whole old table or the whole new one. A DataFrame from ``read`` stays valid through one more upsert.
     """
 
     spark: SparkSession
@@ -29,42 +36,49 @@ class KeyedTable:
     partition: str | None = None
 
     def read(self) -> DataFrame:
-        return self._read("rows")
+        return self._read(self._version()["slots"])
 
     def upsert(self, rows: DataFrame, merge: Merge | None = None) -> None:
         """Insert ``rows``, whose keys are unique, in place of stored rows with the same keys.
 
-        ``merge(stored, rows)`` may decide otherwise which rows remain. The outcome is written beside the table and
-        only then copied over it. If a crash interrupts that copy, the next upsert completes it first.
+        ``merge(stored, rows)`` may decide otherwise what each of their keys gets.
         """
-        if self._status() == "publishing":
-            self._publish(self._read("pending"))
-        stored = self.read()
-        if not storage.exists(self.spark, f"{self.path}/rows"):
-            self._publish(merge(stored, rows) if merge else rows)
-            return
-
-        if self.partition:
-            stored = in_partitions_of(stored, rows, self.partition)
-        merged = merge(stored, rows) if merge else stored.join(rows, list(self.keys), "anti").unionByName(rows)
-        merged.select(self.schema.names).write.parquet(f"{self.path}/pending", mode="overwrite")
-        self._set_status("publishing")
-        self._publish(self._read("pending"))
-
-    def _publish(self, rows: DataFrame) -> None:
-        rows = rows.select(self.schema.names)
-        writer = rows.write
-        if self.partition:
-            # Rebalancing gives few files per partition, yet splits a large partition over several tasks.
-            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        version = self._version()
+        touched = [name for (name,) in rows.select(self._folder()).distinct().collect()] if self.partition else [""]
+        live = {name: version["slots"][name] for name in touched if name in version["slots"]}
+        idle = {name: 1 - live.get(name, 1) for name in touched}
+        if merge:
+            rows = merge(self._read(live), rows)
+        elif live:
+            rows = self._read(live).join(rows, list(self.keys), "anti").unionByName(rows)
+        self._write(rows.select(self.schema.names), idle)
+        self._publish({"number": version["number"] + 1, "slots": version["slots"] | idle})
+
+    def _folder(self) -> Column:
+        return F.col(self.partition).cast("string") if self.partition else F.lit("")
+
+    def _slot(self, slots: Mapping[str, int]) -> Column:
+        first, second = ([name for name in slots if slots[name] == slot] for slot in (0, 1))
+        return F.when(self._folder().isin(first), 0).when(self._folder().isin(second), 1)
+
+    def _read(self, slots: Mapping[str, int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("table_slot", IntegerType())])
+        stored = read_stored(self.spark, f"{self.path}/rows", schema)
+        return stored.where(F.col("table_slot") == self._slot(slots)).select(self.schema.names)
+
+    def _write(self, rows: DataFrame, slots: Mapping[str, int]) -> None:
+        # Rebalancing gives few files per partition, yet splits a large partition over several tasks.
+        rows, folders = (rows.hint("rebalance", self.partition), [self.partition]) if self.partition else (rows, [])
+        writer = rows.withColumn("table_slot", self._slot(slots)).write.partitionBy(*folders, "table_slot")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows", mode="overwrite")
-        self._set_status("published")
-
-    def _read(self, folder: str) -> DataFrame:
-        return read_stored(self.spark, f"{self.path}/{folder}", self.schema).select(self.schema.names)
 
-    def _status(self) -> str | None:
-        return storage.read_note(self.spark, f"{self.path}/status")
+    def _version(self) -> dict:
+        """The newer of the two notes, passing over one that a crash cut short."""
+        versions = [{"number": 0, "slots": {}}]
+        for note in (0, 1):
+            with suppress(json.JSONDecodeError):
+                versions.append(json.loads(storage.read_note(self.spark, f"{self.path}/version-{note}") or ""))
+        return max(versions, key=lambda version: version["number"])
 
-    def _set_status(self, status: str) -> None:
-        storage.write_note(self.spark, f"{self.path}/status", status)
+    def _publish(self, version: dict) -> None:
+        storage.write_note(self.spark, f"{self.path}/version-{version['number'] % 2}", json.dumps(version))

@@ -34,12 +34,6 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
-def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
-    """Prune a table to the folders that ``rows`` fall into. Only one value per folder is fetched."""
-    touched = [row[0] for row in rows.select(partition).distinct().collect()]
-    return stored.where(stored[partition].isin(touched))
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of any earlier one, and return its stored rows."""
     storage.require_replaceable(rows.sparkSession, path)
@@ -57,6 +51,11 @@ def read_questions(spark: SparkSession, data_dir: str, name: str = "questions")
     return spread(read_table(spark, data_dir, name), "qid")
 
 
+def read_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the word-vector file, spread for parsing."""
+    return spread(read_table(spark, data_dir, "vector_lines"), "line_no")
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of rows that are costly to process, unless the scan already does.
 

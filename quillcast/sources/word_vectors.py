@@ -12,7 +12,7 @@ from quillcast.schemas import VECTOR_WIDTH
 from quillcast.session import materialize
 from quillcast.sources.tables import write_table
 
-# Numbers that cannot overflow a 32-bit float: few digits before the point and no positive exponent.
+# Numbers that are plainly finite: few digits before the point and no positive exponent.
 _MODEST_DECIMAL = r"-?+[0-9]{1,30}+(?:\.[0-9]*+)?+(?:[eE]-[0-9]++)?+"
 
 
@@ -36,8 +36,8 @@ def read_vector_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _numbers(line: Column, width: int) -> Column:
-    return F.slice(F.split(line, " "), 2, width).try_cast("array<float>")
+def _numbers(line: Column, width: int, number_type: str = "float") -> Column:
+    return F.slice(F.split(line, " "), 2, width).try_cast(f"array<{number_type}>")
 
 
 def _is_valid(line: Column, width: int) -> Column:
@@ -46,13 +46,19 @@ def _is_valid(line: Column, width: int) -> Column:
     def consists_of(number: str) -> Column:
         return line.rlike(rf"\A[^ ]*+(?: {number}){{{width}}}+\z")
 
-    return consists_of(_MODEST_DECIMAL) | (consists_of(DECIMAL_PATTERN) & F.forall(_numbers(line, width), is_finite))
+    finite = F.forall(_numbers(line, width, "double"), is_finite)
+    return consists_of(_MODEST_DECIMAL) | (consists_of(DECIMAL_PATTERN) & finite)
 
 
 def parse_vectors(lines: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """``token_id`` (the line number), ``token`` and ``vector`` of every valid line."""
+    """``token_id`` (the line number), ``token`` and ``vector`` of every valid line.
+
+    Vectors hold 32-bit floats, so a finite number beyond their range, such as 1e39, is stored as infinite.
+    """
     line = F.col("line_text")
-    return lines.where(_is_valid(line, width)).select(
+    # Spark would move a plain filter ahead of the shuffle that spreads the lines, back into a single task.
+    valid = lines.select("line_no", F.explode(F.when(_is_valid(line, width), F.array(line))).alias("line_text"))
+    return valid.select(
         F.col("line_no").alias("token_id"),
         F.substring_index(line, " ", 1).alias("token"),
         _numbers(line, width).alias("vector"),

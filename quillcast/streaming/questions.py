@@ -4,55 +4,75 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quillcast.functions.dates import utc_date, utc_hour
-from quillcast.operators.arrow import thin_out_copies
+from quillcast.operators.joins import lookup_join
 from quillcast.operators.metrics import threshold_metrics, usable_scores
 from quillcast.plans import query
-from quillcast.plans.evaluation import RUN_SPLIT, RUN_SPLIT_STEP
-from quillcast.plans.features import read_latest_weights
+from quillcast.plans.evaluation import RUN_SPLIT
 from quillcast.plans.predictions import predict
 from quillcast.plans.vocabulary import read_word_vectors
-from quillcast.session import scratch_path
+from quillcast.session import materialize, scratch_path
+from quillcast.sources.checkpoints import latest_checkpoint
 from quillcast.sources.keyed_table import KeyedTable
-from quillcast.sources.tables import spread, stream_table
-from quillcast.streaming.sinks import append_batches, read_batches, upsert_into
+from quillcast.sources.tables import read_table, spread, stream_table
+from quillcast.streaming.archive import archive_batch
+from quillcast.streaming.sinks import append_batches, for_each_batch, read_batches
 
 _HOURLY_KEY = (*RUN_SPLIT, "hour_start")
 
 
-def hourly_metrics(log: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Loss, accuracy and F1 per run, split and UTC hour of a stream of scores, counting resent rows once.
+def hourly_metrics(scores: DataFrame) -> DataFrame:
+    """Loss, accuracy and F1 per run, split and ``hour_start``, counting resent rows once, with the UTC ``day``."""
+    hours = threshold_metrics(scores.distinct(), _HOURLY_KEY)
+    return hours.select(*_HOURLY_KEY, "n", "loss", "accuracy", "f1", utc_date(F.col("hour_start")).alias("day"))
 
-    By default a row counts however late it is, so every row's key stays in the state. With a ``max_lateness``
-    such as '7 days', older keys are forgotten and later rows ignored.
+
+def hourly_table(spark: SparkSession, output: str) -> KeyedTable:
+    columns = "run_id long, split_name string, hour_start timestamp, n long, loss double, accuracy double, f1 double"
+    return KeyedTable(spark, output, StructType.fromDDL(f"{columns}, day date"), _HOURLY_KEY, "day")
+
+
+def start_monitoring(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the ``hourly_table`` in ``output`` up to date with a stream of scores.
+
+    A row counts however late it is, and only once however often it is sent. Stream state would need every key for
+    ever, so the scores are archived by day instead, and a batch measures again just the hours that it adds to.
     """
-    scores = thin_out_copies(usable_scores(log))
-    if max_lateness:
-        scores = scores.withWatermark("logged_at", max_lateness)
-    once = scores.dropDuplicates([*RUN_SPLIT_STEP, "qid", "logged_at"])
-    hours = threshold_metrics(once.withColumn("hour_start", utc_hour(F.col("logged_at"))), _HOURLY_KEY)
-    return hours.select(*_HOURLY_KEY, "n", "loss", "accuracy", "f1")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        day = F.unix_date(utc_date(F.col("hour_start")))
+        scores, earlier = archive_batch(batch, batch_id, day, "hour_start", f"{output}/arrived")
+        if batch_id:
+            hours = materialize(scores.select(*_HOURLY_KEY).distinct())
+            ends = hours.agg(*[F.unix_micros(end("hour_start")) for end in (F.min, F.max)]).first()
+            nearby = earlier.where(F.col("hour_start").between(*[F.timestamp_micros(F.lit(end or 0)) for end in ends]))
+            scores = scores.unionByName(lookup_join(nearby, hours, _HOURLY_KEY, "inner"))
+        hourly_table(batch.sparkSession, output).upsert(materialize(hourly_metrics(scores)))
+
+    timed = usable_scores(log).withColumn("hour_start", utc_hour(F.col("logged_at"))).drop("logged_at")
+    return for_each_batch(timed, update, output, interval)
 
 
 @query
 def stream_training_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a stored table of hourly training metrics up to date with the scores logged so far."""
-    hours = hourly_metrics(stream_table(spark, data_dir, "step_scores"))
-    hours = hours.withColumn("day", utc_date(F.col("hour_start")))
-    table = KeyedTable(spark, output or scratch_path(spark, "hourly-metrics"), hours.schema, _HOURLY_KEY, "day")
-    upsert_into(hours, table).awaitTermination()
-    return table.read().drop("day")
+    output = output or scratch_path(spark, "hourly-metrics")
+    start_monitoring(stream_table(spark, data_dir, "step_scores"), output).awaitTermination()
+    return hourly_table(spark, output).read().drop("day")
 
 
 @query
 def stream_question_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the questions that have arrived with the latest checkpoint, appending each prediction once."""
     output = output or scratch_path(spark, "arriving-predictions")
-    weights, vectors = read_latest_weights(spark, data_dir), read_word_vectors(spark, data_dir)
+    checkpoint = latest_checkpoint(read_table(spark, data_dir, "model_weights"))
+    vectors = read_word_vectors(spark, data_dir)
 
     def classify(batch: DataFrame, _: int) -> DataFrame:
-        return predict(spread(batch, "qid"), vectors, weights)
+        return predict(spread(batch, "qid"), vectors, checkpoint)
 
     append_batches(stream_table(spark, data_dir, "test_questions"), classify, output).awaitTermination()
     return read_batches(spark, output, "qid string, probability double, prediction int")

@@ -44,6 +44,13 @@ def append_batches(
     def write(batch: DataFrame, batch_id: int) -> None:
         transform(batch, batch_id).write.parquet(f"{output}/rows/batch_id={batch_id}", mode="overwrite")
 
+    return for_each_batch(stream, write, output, interval)
+
+
+def for_each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Call ``write(batch, batch_id)``, which must leave the same outcome if a batch is replayed."""
     return _start(stream.sparkSession, stream.writeStream.foreachBatch(write), output, interval)
 
 

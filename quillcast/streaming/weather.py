@@ -7,17 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from quillcast.operators.joins import fits_broadcast, salted_join
+from quillcast.operators.poisson import PoissonModels
 from quillcast.operators.statistics import measure_means
-from quillcast.operators.weekly import clean_weather
+from quillcast.operators.weekly import PREDICTORS, clean_weather
 from quillcast.plans import query
 from quillcast.plans.count_models import fit_cities, read_training_rows, weekly_forecasts
 from quillcast.schemas import MEASURES, WEEK_KEY
 from quillcast.session import scratch_path
+from quillcast.sources import storage
 from quillcast.sources.keyed_table import KeyedTable
-from quillcast.sources.tables import in_partitions_of, read_stored, stream_table
+from quillcast.sources.tables import stream_table, write_table
+from quillcast.streaming.archive import archive_batch
 from quillcast.streaming.sinks import append_batches, read_batches, upsert_into
 
 
@@ -26,13 +28,12 @@ def start_pairing(labels: DataFrame, features: DataFrame, output: str, interval:
 
     Either side may be any amount late, so every row must be kept for good. A stream-stream join would keep them
     in the state store, which is several times slower and cannot split a hot week. They are kept as Parquet
-    in ``<output>/arrived`` instead, and a batch reads back only the years that it touches.
+    in ``<output>/arrived`` instead, and a batch reads back only its own range of weeks in the quarters it touches.
     """
-    spark, weather = labels.sparkSession, clean_weather(features)
+    weather = clean_weather(features)
     arrivals = labels.withColumn("side", F.lit("counts")).unionByName(
         weather.withColumn("side", F.lit("weather")), allowMissingColumns=True
     )
-    archive_schema = StructType([*arrivals.schema, StructField("batch_id", LongType())])
 
     def pairs(counts_from: DataFrame, weather_from: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
         counts = counts_from.where("side = 'counts'").select(labels.columns)
@@ -40,13 +41,12 @@ def start_pairing(labels: DataFrame, features: DataFrame, output: str, interval:
         return join(readings, counts, list(WEEK_KEY)).select(arrivals.drop("side").columns)
 
     def new_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
-        folder = f"{output}/arrived/batch_id={batch_id}"
-        batch.hint("rebalance", "side", "year").write.partitionBy("side", "year").parquet(folder, mode="overwrite")
-        new = read_stored(spark, folder, arrivals.schema)
+        quarter = F.col("year").cast("long") * 4 + F.floor(F.pmod("weekofyear", F.lit(56)) / 14)
+        new, earlier = archive_batch(batch, batch_id, quarter, "weekofyear", f"{output}/arrived")
         if batch_id == 0:
             return pairs(new, new, salted_join)
-        so_far = in_partitions_of(read_stored(spark, f"{output}/arrived", archive_schema), new, "year")
-        earlier = so_far.where(F.col("batch_id") < batch_id)
+        earlier = earlier.where(F.col("weekofyear").between(*new.agg(F.min("weekofyear"), F.max("weekofyear")).first()))
+        so_far = earlier.union(new)
         new, join = (F.broadcast(new), DataFrame.join) if fits_broadcast(new) else (new, salted_join)
         return pairs(so_far, new, join).unionByName(pairs(new, earlier, join))
 
@@ -73,9 +73,15 @@ def stream_feature_means(spark: SparkSession, data_dir: str, output: str | None
 
 @query
 def stream_case_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the stored weekly forecasts up to date with new readings. Cities without a model get null."""
-    models = fit_cities(read_training_rows(spark, data_dir))
+    """Bring the stored weekly forecasts up to date with new readings. Cities without a model get null.
+
+    The models are fitted at the first start and kept in ``output``, so no week ever averages two different models.
+    """
+    output = output or scratch_path(spark, "forecasts")
+    if not storage.exists(spark, f"{output}/progress"):
+        write_table(fit_cities(read_training_rows(spark, data_dir)).table, f"{output}/models")
+    models = PoissonModels(spark.read.parquet(f"{output}/models"), PREDICTORS, ("city",))
     forecasts = weekly_forecasts(models, clean_weather(stream_table(spark, data_dir, "weekly_test_features")))
-    table = KeyedTable(spark, output or scratch_path(spark, "forecasts"), forecasts.schema, WEEK_KEY, partition="year")
+    table = KeyedTable(spark, output, forecasts.schema, WEEK_KEY, partition="year")
     upsert_into(forecasts, table).awaitTermination()
     return table.read()

@@ -16,7 +16,10 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    # On tables this small, the JVM's optimising compiler costs more time than it saves.
+    options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": options}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **java})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -9,11 +9,11 @@ import numpy as np
 from tests.support import records
 
 
-def tokenize(text: str | None) -> list[list[str]]:
-    pieces = [piece for piece in re.split(r"\. |\? ", text or "") if piece][:3]
+def tokenize(text: str | None, sentences: int = 3, tokens: int = 40) -> list[list[str]]:
+    pieces = [piece for piece in re.split(r"\. |\? ", text or "") if piece][:sentences]
     spaced = [" ".join(re.split("[ /]+", piece)) for piece in pieces]
     cleaned = ["".join(c for c in piece if c in "' " or (c.isascii() and c.isalnum())) for piece in spaced]
-    return [sentence.split(" ")[:40] for sentence in cleaned]
+    return [sentence.split(" ")[:tokens] for sentence in cleaned]
 
 
 def scorable_questions(data_dir: str) -> list[dict]:
@@ -62,8 +62,8 @@ def f1(targets, predictions) -> float:
 
 
 class Network:
-    def __init__(self, vectors: dict[str, np.ndarray], tensors: list[dict]):
-        self.vectors = vectors
+    def __init__(self, vectors: dict[str, np.ndarray], tensors: list[dict], sentences=3, tokens=40, threshold=0.7):
+        self.vectors, self.sentences, self.tokens, self.threshold = vectors, sentences, tokens, threshold
         self.w = {row["tensor"]: np.reshape(row["weights"], row["dims"]) for row in tensors}
 
     def words(self, tokens: list[str]) -> np.ndarray:
@@ -79,11 +79,11 @@ class Network:
         return np.maximum(windows @ w.reshape(-1, len(b)) + b, 0).max(0)
 
     def ngrams(self, tokens: list[str]) -> np.ndarray:
-        x = self.pad(self.words(tokens), 40)
-        return np.concatenate([self.convolve(x, self.w[f"conv{k}_w"], self.w[f"conv{k}_b"]) for k in (3, 4, 5)])
+        x, widths = self.pad(self.words(tokens), self.tokens), [k for k in range(9) if f"conv{k}_w" in self.w]
+        return np.concatenate([self.convolve(x, self.w[f"conv{k}_w"], self.w[f"conv{k}_b"]) for k in widths])
 
     def states(self, inputs, cell: str) -> list[np.ndarray]:
-        h, states = np.zeros(50), []
+        h, states = np.zeros(len(self.w[f"{cell}_cand_b"])), []
         for x in inputs:
             r, u = np.split(sigmoid(np.append(x, h) @ self.w[f"{cell}_gate_w"] + self.w[f"{cell}_gate_b"]), 2)
             c = np.tanh(np.append(x, r * h) @ self.w[f"{cell}_cand_w"] + self.w[f"{cell}_cand_b"])
@@ -95,7 +95,7 @@ class Network:
         return np.hstack([self.states(inputs, f"{level}_fw"), self.states(inputs[::-1], f"{level}_bw")[::-1]])
 
     def attention(self, inputs, level: str) -> np.ndarray:
-        h = self.pad(self.contexts(inputs, level), 40 if level == "word" else 3)
+        h = self.pad(self.contexts(inputs, level), self.tokens if level == "word" else self.sentences)
         scores = np.tanh(h @ self.w[f"{level}_att_w"] + self.w[f"{level}_att_b"]) @ self.w[f"{level}_att_u"]
         shares = np.where(scores == 0, 0, np.exp(scores))
         return (shares / (shares.sum() or 1))[: len(inputs)]
@@ -104,12 +104,12 @@ class Network:
         return self.attention(inputs, level) @ self.contexts(inputs, level)
 
     def sentence_vectors(self, text: str | None) -> list[np.ndarray]:
-        return [self.summary(self.words(tokens), "word") for tokens in tokenize(text)]
+        return [self.summary(self.words(tokens), "word") for tokens in tokenize(text, self.sentences, self.tokens)]
 
     def features(self, text: str | None) -> np.ndarray | None:
         if not tokenize(text):
             return None
-        strongest = np.max([self.ngrams(tokens) for tokens in tokenize(text)], axis=0)
+        strongest = np.max([self.ngrams(tokens) for tokens in tokenize(text, self.sentences, self.tokens)], axis=0)
         return np.append(strongest, self.summary(self.sentence_vectors(text), "sent"))
 
     def logit(self, text: str | None) -> float | None:
@@ -122,4 +122,4 @@ class Network:
     def outcome(self, text: str | None) -> tuple[float | None, int | None]:
         """The probability and the class."""
         logit = self.logit(text)
-        return (None, None) if logit is None else (float(sigmoid(logit)), int(logit >= 0.7))
+        return (None, None) if logit is None else (float(sigmoid(logit)), int(logit >= self.threshold))

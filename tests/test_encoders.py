@@ -140,7 +140,7 @@ def test_default_shape_is_that_of_the_supplied_checkpoints(small_dir):
 @pytest.mark.parametrize("dropout", [0.0, 0.5])
 def test_gradients_match_finite_differences(dropout):
     random = np.random.default_rng(3)
-    dims = NetworkShape(5, (2, 3), filters=4, recurrent_units=3, attention_units=2, dense_units=8).dims()
+    dims = NetworkShape(5, (2, 3), filters=4, recurrent_units=3, attention_units=2, dense_units=(8, 6)).dims()
     weights = {name: w + random.normal(0, 0.2, w.shape) for name, w in random_weights(dims, 0).items()}
     lengths, targets = np.array([1, 6, 3, 3, 5, 2, 4]), np.array([1, 0, 1, 0])
     ids = random.integers(0, 9, lengths.sum())

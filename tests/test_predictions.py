@@ -103,3 +103,9 @@ def test_saving_a_step_again_replaces_only_that_step(spark, tmp_path):
     assert sorted(rows_of(stored.groupBy("step").agg(F.count("*")))) == [(9, 2), (10, 2), (100, 1)]
     restored = checkpoints.latest_checkpoint(stored, names)
     np.testing.assert_equal(vars(restored), vars(second))
+
+
+def test_every_complete_checkpoint_is_compared_even_without_questions_to_score(spark, tmp_path):
+    data_dir = odd_tables.write(tmp_path, odd_tables.build() | {"questions": [("a", "", 1), ("b", "Why", None)]})
+    expected = [(step, 0, None, None, None, 0.0) for step in (9, 10)]
+    assert_rows(predictions.compare_checkpoints(spark, data_dir), expected)

@@ -110,3 +110,14 @@ def test_small_classes_are_drawn_whole(spark):
     assert_rows(counts, [(0, 0, 64), (0, 1, 3), (1, 0, 64), (1, 1, 3)])
     empty = sampling.BatchSampler(made_up_questions(spark, 0, 3))
     assert empty.draw(range(empty.steps_per_pass())).isEmpty()
+
+
+def test_a_queue_deals_out_each_class_in_turn(spark):
+    queue = sampling.BatchQueue(made_up_questions(spark, 5000, 7), {0: 5000, 1: 7}, (20, 5), steps=7, seed=1)
+    rows, later = (queue.rows(range(first, 7)).select("qid", "target", F.inline("draws")) for first in (0, 4))
+    drawn = rows.toPandas()
+    for _, batch in drawn.groupby("step"):
+        assert batch.qid.nunique() == 25 and batch.target.sum() == 5 and sorted(batch.batch_pos) == list(range(25))
+    assert drawn.groupby("target").qid.agg(lambda ids: set(ids.value_counts())).to_dict() == {0: {1}, 1: {5}}
+    assert_rows(later, rows.where("step >= 4"))
+    assert queue._rows.count() < 400

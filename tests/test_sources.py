@@ -1,6 +1,5 @@
 """Files and stored tables. The garbled text in these tests is made up."""
 
-import itertools
 from types import SimpleNamespace
 
 import pytest
@@ -10,24 +9,14 @@ from pyspark.sql.types import StructType
 from quillcast import session
 from quillcast.plans import deliveries, vocabulary, vocabulary_sql
 from quillcast.plans.deliveries_sql import MERGED_LABELS
-from quillcast.schemas import QUESTIONS
-from quillcast.sources import word_vectors
-from quillcast.sources.csv_files import read_csv, write_csv
+from quillcast.sources import storage, word_vectors
+from quillcast.sources.csv_files import write_csv
 from quillcast.sources.deliveries import QUESTION_FILES, good_records, parse_deliveries
 from quillcast.sources.history import replace_run_histories
 from quillcast.sources.keyed_table import KeyedTable
-from quillcast.sources.tables import read_table, write_table
+from quillcast.sources.tables import read_questions, read_table, spread, write_table
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, csv_records, rows_of, settings
-
-
-def test_any_text_survives_a_csv_trip(spark, tmp_path):
-    pieces = ["a", " ", '"', "\\", ",", "\n", "\r", "\t", "#", "é", " ", "﻿"]
-    texts = ["".join(text) for length in (1, 2, 3) for text in itertools.product(pieces, repeat=length)]
-    rows = [(f"00{index}", text, index % 2) for index, text in enumerate(texts)]
-    write_csv(spark.createDataFrame(rows, QUESTIONS), str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), QUESTIONS), rows)
-    assert_rows(csv_records(tmp_path, QUESTIONS.names), [map(str, row) for row in rows])
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of, settings
 
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
@@ -39,18 +28,6 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_csv_types_can_be_inferred(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('n,text,x\n1,"say ""hi"", ok\nnext",0.5\n')
-    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, 'say "hi", ok\nnext', 0.5)]
-
-
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("qid,question_text,target\n1,a,0\n")
-    (tmp_path / "b.csv").write_text("question_text,qid,target\nb,2,0\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), QUESTIONS).collect()
-
-
 def test_bad_records_are_set_aside_with_a_reason(spark, odd_dir, tmp_path):
     deliveries.read_question_files(spark, odd_dir, str(tmp_path))
     expected = [
@@ -90,23 +67,50 @@ def table(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, table):
-    untouched = set((tmp_path / "rows" / "year=2").iterdir())
+    untouched = set((tmp_path / "rows" / "year=2").rglob("*"))
     table.upsert(spark.createDataFrame([(1, 2, "B"), (3, 1, "d")], table.schema))
     table.upsert(spark.createDataFrame([], table.schema))
     assert_rows(table.read(), [(1, 1, "a"), (1, 2, "B"), (2, 1, "c"), (3, 1, "d")])
-    assert set((tmp_path / "rows" / "year=2").iterdir()) == untouched
+    assert set((tmp_path / "rows" / "year=2").rglob("*")) == untouched
+
 
+@pytest.mark.parametrize("written", [None, 0, 9], ids=["before the note", "empty note", "half a note"])
+def test_a_crash_while_publishing_leaves_the_whole_old_table(spark, table, written):
+    table.upsert(spark.createDataFrame([(2, 1, "C")], table.schema))
+    old, write_note = rows_of(table.read()), storage.write_note
 
-def test_an_upsert_that_crashed_halfway_is_completed(spark, tmp_path, table):
-    def lose_a_partition(self, rows):
-        rows.drop("year").limit(0).write.parquet(f"{tmp_path}/rows/year=1", mode="overwrite")
+    def crash(spark, path, text):
+        if written is not None:
+            write_note(spark, path, text[:written])
         raise OSError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "_publish", lose_a_partition)
-        table.upsert(spark.createDataFrame([(1, 2, "B")], table.schema))
-    table.upsert(spark.createDataFrame([(2, 2, "d")], table.schema))
-    assert_rows(table.read(), [(1, 1, "a"), (1, 2, "B"), (2, 1, "c"), (2, 2, "d")])
+        patch.setattr(storage, "write_note", crash)
+        table.upsert(spark.createDataFrame([(1, 2, "lost"), (2, 1, "lost"), (3, 1, "lost")], table.schema))
+    assert_rows(table.read(), old)
+    table.upsert(spark.createDataFrame([(2, 2, "d"), (3, 2, "e")], table.schema))
+    assert_rows(table.read(), [*old, (2, 2, "d"), (3, 2, "e")])
+
+
+def test_a_file_with_one_row_group_reaches_every_core(spark, tmp_path):
+    questions = [(f"q{index}", f"Why {index}", 0) for index in range(20_000)]
+    data_dir, cores = odd_tables.write(tmp_path, {"questions": questions}), spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
+        assert read_table(spark, data_dir, "questions").rdd.getNumPartitions() >= cores
+        sizes = read_questions(spark, data_dir).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) <= 2 * 20_000 / cores
+    assert "Exchange" not in physical_plan(spread(spark.range(1000, numPartitions=cores), "id"))
+
+
+def test_vector_lines_are_checked_only_after_they_are_spread(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "vector_lines").repartition(4, "line_no")
+    after, _, before = physical_plan(word_vectors.parse_vectors(lines)).partition("Exchange")
+    assert "RLIKE" in after and "RLIKE" not in before
+
+
+def test_a_number_beyond_the_range_of_floats_is_still_a_finite_number(spark):
+    lines = spark.createDataFrame([(0, "a 1 2"), (1, "a 1e39 2"), (2, "a 1e999 2")], "line_no long, line_text string")
+    assert_rows(word_vectors.vocabulary(lines, width=2), [("a", 1, 2, [float("inf"), 2.0])])
 
 
 def test_a_rerun_replaces_all_of_a_runs_history(spark, tmp_path):

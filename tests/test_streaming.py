@@ -2,15 +2,17 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from quillcast.operators.statistics import measure_means
+from quillcast.plans.vocabulary import read_word_vectors
 from quillcast.schemas import MEASURES
 from quillcast.sources.keyed_table import KeyedTable
-from quillcast.sources.tables import stream_table
+from quillcast.sources.tables import read_table, stream_table
 from quillcast.streaming import questions, weather
 from quillcast.streaming.sinks import upsert_into
 from quillcast.streaming.weather_sql import CITY_MEANS, MATCHED_PAIRS
@@ -90,13 +92,55 @@ def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path):
     assert_matches_sql(table.read(), odd_dir, CITY_MEANS)
 
 
-def test_a_lateness_limit_bounds_the_keys_that_are_kept(spark, tmp_path):
-    def score(qid, days):
-        return 1, "train", 0, qid, 1, 2.0, odd_tables.START + timedelta(days=days)
+@contextmanager
+def unreadable(files):
+    """Overwrite files with made-up junk for a while, so that whatever reads them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    for path, content in contents.items():
+        path.write_bytes(b"x" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
 
-    for part, rows in enumerate([[score("a", 0), score("b", 9)], [score("too late", 0), score("b", 9), score("c", 9)]]):
+
+def test_monitoring_rereads_no_untouched_day_yet_counts_late_rows_once(spark, tmp_path):
+    def take_in(part, *scores):
+        rows = [(1, "train", day, qid, 1, 2.0, odd_tables.START + timedelta(days=day)) for qid, day in scores]
         deliver(tmp_path, "step_scores", part, rows)
-        hours = questions.hourly_metrics(stream_table(spark, str(tmp_path), "step_scores", 10**6), "2 days")
-        table = KeyedTable(spark, f"{tmp_path}/output", hours.schema, ("run_id", "split_name", "hour_start"))
-        upsert_into(hours, table).awaitTermination()
-    assert rows_of(table.read().orderBy("hour_start").select("n")) == [(1,), (2,)]
+        return questions.stream_training_metrics(spark, str(tmp_path), f"{tmp_path}/output")
+
+    for day in range(4):
+        with unreadable((tmp_path / "output").rglob("*.parquet")):
+            take_in(day, ("a", day), ("b", day))
+    hours = take_in(4, ("late", 0), ("a", 0), ("b", 3))
+    assert rows_of(hours.orderBy("hour_start").select("n")) == [(3,), (2,), (2,), (2,)]
+
+
+def test_pairing_rereads_no_untouched_quarter_yet_pairs_late_rows(spark, tmp_path):
+    def take_in(part, week, counts):
+        deliver(tmp_path, "weekly_features", part, [("sj", 2001, week, None, part, *[1.0] * 16)])
+        deliver(tmp_path, "weekly_labels", part, [("sj", 2001, week, count) for count in counts])
+        return weather.stream_label_feature_join(spark, str(tmp_path), f"{tmp_path}/output")
+
+    for part, week in enumerate([1, 15, 30, 45]):
+        with unreadable((tmp_path / "output").rglob("*.parquet")):
+            take_in(part, week, [week])
+    pairs = take_in(4, 1, [99]).where("weekofyear = 1").select("station_id", "total_cases")
+    assert_rows(pairs, [(0, 1), (0, 99), (4, 1), (4, 99)])
+
+
+def test_forecasts_keep_their_models_when_counts_are_corrected(spark, result_of, odd_dir, tmp_path):
+    tables = odd_tables.build()
+    readings = tables.pop("weekly_test_features")
+    for part in range(2):
+        odd_tables.write(tmp_path, tables)
+        deliver(tmp_path, "weekly_test_features", part, readings[part::2])
+        forecasts = weather.stream_case_forecasts(spark, str(tmp_path), f"{tmp_path}/output")
+        tables["weekly_labels"] = [(*week, 1000) for *week, _ in tables["weekly_labels"]]
+    assert_rows(forecasts, result_of(weather.stream_case_forecasts, odd_dir))
+
+
+def test_a_large_vocabulary_is_broadcast_once_for_all_batches(spark, odd_dir, as_if_huge):
+    vectors = read_word_vectors(spark, odd_dir)
+    first, second = (vectors.embed(read_table(spark, odd_dir, name)) for name in ("questions", "test_questions"))
+    assert first.read.common_words is second.read.common_words and "_rare_words" in second.rows.columns

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.text import tokenize
 from quillcast.operators import joins, metrics, ordering, statistics
-from quillcast.operators.arrow import thin_out_copies
 from quillcast.operators.columns import MissingColumnsError, drop_columns
+from quillcast.operators.design import Design
 from quillcast.operators.imputation import impute_means
-from quillcast.operators.tokens import english_stop_words, without_stop_words
+from quillcast.operators.tokens import english_stop_words, question_ids, sentence_ids, without_stop_words
 from quillcast.plans import evaluation, evaluation_sql, text_sql, vocabulary, weather, weather_sql
 from quillcast.session import materialize
 from tests.support import assert_rows, physical_plan, rows_of, run_sql
@@ -61,10 +61,35 @@ def test_running_totals_equal_a_window_but_split_large_groups(skewed, as_if_huge
     assert largest_partition(totals.where("key = 0 AND value_running >= 0")) < 1000
 
 
-def test_thinning_leaves_one_copy_per_batch(skewed):
-    thinned = thin_out_copies(skewed.select("key"))
-    assert thinned.where("key = 0").count() == 6
-    assert_rows(thinned.distinct(), skewed.select("key").distinct())
+def test_running_totals_keep_one_range_in_each_task(spark, as_if_huge):
+    totals = ordering.running_totals(spark.range(8000).withColumn("one", F.lit(1)), ["one"], ["id"])
+    sizes = totals.groupBy(F.spark_partition_id()).agg(F.count("one_running")).collect()
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 1500
+
+
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_row_numbers_equal_a_window(skewed, as_if_huge, by):
+    expected = skewed.select("id", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("id"))) - 1)
+    assert_rows(ordering.number_rows(skewed, "number", [F.desc("id")], by).select("id", "number"), expected)
+
+
+@pytest.mark.parametrize("group", [sentence_ids, question_ids])
+def test_tokens_are_exchanged_only_once(spark, group):
+    questions = spark.range(50).selectExpr("string(id) AS qid", "'a b. c' AS question_text")
+    vocabulary = spark.createDataFrame([("a", 0)], "token string, token_id long")
+    assert physical_plan(group(questions, vocabulary, 1)).count("Exchange hashpartitioning") == 1
+
+
+def test_only_partial_sums_of_cross_products_are_shuffled(skewed):
+    plan = physical_plan(Design.of(skewed, ["id", "value"], ["key"]).cross_products("sums"))
+    above, _, below = plan.partition("MapInArrow")
+    assert "partial_aggregate_metrics" in above and "Exchange hashpartitioning" not in below
+
+
+def test_a_join_warns_when_its_skew_is_beyond_salting(spark, skewed, as_if_huge, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SALTS", 3)
+    with pytest.warns(UserWarning, match="more skewed"):
+        assert_rows(joins.salted_join(skewed, spark.range(1).toDF("key"), ["key"]), skewed.where("key = 0"))
 
 
 def test_offsets_restart_in_every_batch(spark, as_if_huge):
