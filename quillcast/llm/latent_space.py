@@ -88,7 +88,8 @@ def inverse_frequencies(texts: DataFrame, terms: Terms) -> tuple[np.ndarray, int
         counts[0] = n_passages
         yield pa.record_batch({"term": np.flatnonzero(counts), "passages": counts[counts > 0]})
 
-    totals = texts.mapInArrow(count, "term long, passages long").groupBy("term").sum("passages").toArrow()
+    per_task = texts.select("text").mapInArrow(count, "term long, passages long")
+    totals = per_task.groupBy("term").sum("passages").toArrow()
     counts = np.zeros(terms.size)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     weights = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
@@ -103,7 +104,7 @@ def passage_rows(texts: DataFrame, terms: Terms) -> DataFrame:
         for part in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
             yield pa.record_batch({"terms": matrix_as_binary(terms.passages(part).terms())})
 
-    return texts.mapInArrow(cut, "terms binary")
+    return texts.select("text").mapInArrow(cut, "terms binary")
 
 
 def right_singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 0) -> np.ndarray:

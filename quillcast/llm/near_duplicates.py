@@ -154,18 +154,21 @@ def estimate_jaccard(
     """The share of equal registers less those expected by accident, and the number of buckets that it rests on."""
     used = np.maximum(np.count_nonzero(others | one, axis=1), 1)
     equal = np.count_nonzero((others == one) & (one > 0), axis=1)
-    accidental = expected_collisions(size, sizes, len(one))
-    return (equal - accidental) / (used - accidental), used
+    estimates = equal / used
+    for _ in range(2):
+        estimates = (equal - expected_collisions(size, sizes, np.maximum(estimates, 0), len(one))) / used
+    return estimates, used
 
 
-def expected_collisions(size: int, sizes: np.ndarray, buckets: int) -> np.ndarray:
-    """How many registers of disjoint sets are equal because different hashes were compressed alike.
+def expected_collisions(size: int, sizes: np.ndarray, jaccard: np.ndarray, buckets: int) -> np.ndarray:
+    """How many registers are equal only because different hashes were compressed alike.
 
-    A bucket's smallest hash is about exponentially distributed. Hashes with z leading zeros lie in one octave, which
-    the mantissa cuts into equal cells, and the sum runs over the chance that both minima fall into the same cell.
+    The smallest hash of a bucket of the union is about exponentially distributed. Hashes with the same leading zeros
+    lie in one octave, which the mantissa cuts into equal cells. A collision needs that hash to be in one set alone,
+    and the other set to have a hash in the rest of its cell.
     """
-    rate, rates = max(size, 1) / buckets, sizes[:, None] / buckets
-    floors = 2.0 ** -np.arange(1, 9 + math.log2(1 + rate))
-    both = np.exp(-(rate + rates) * floors)
-    per_octave = floors / 2**_MANTISSA_BITS * rate * rates / (rate + rates) * (both - both**2)
-    return buckets * per_octave.sum(axis=1)
+    union = np.maximum(size + sizes, 1) / (1 + jaccard)
+    rivalries = np.maximum(union - sizes, 0) * sizes + np.maximum(union - size, 0) * size
+    floors = 2.0 ** -np.arange(1, 9 + math.log2(1 + size / buckets))
+    survival = np.exp(-np.outer(union / buckets, floors))
+    return rivalries / union * ((survival - survival**2) @ floors) / 2 ** (_MANTISSA_BITS + 1)

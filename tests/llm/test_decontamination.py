@@ -65,7 +65,7 @@ def test_retrieval_finds_what_comparing_every_document_with_its_item_would(spark
 def test_answers_quotes_odd_rows_and_several_blocks(spark):
     question, answer = ITEMS[40], "zork 42"
     words = question.split()
-    loose = " ".join(word if place % 6 < 3 else "other" for place, word in enumerate(words))
+    loose = " ".join(word if place % 6 < 3 else f"other{place}" for place, word in enumerate(words))
     leaks = [
         (20, hidden(f"{loose}. Answer: Zork, 42", 1)),
         (21, hidden(" ".join(words[5:25]), 2)),
