@@ -35,6 +35,7 @@ INTERCEPT_TERM = "intercept"
 MAX_ITERATIONS = 100
 _TOLERANCE = 1e-12
 _MAX_LOG_RATE = 100.0
+_TERM_TESTS = pa.list_(pa.struct({"term": pa.string()} | dict.fromkeys(["std_error", "z", "p_value"], pa.float64())))
 
 
 class ConvergenceWarning(UserWarning):

@@ -76,7 +76,7 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     columns = "file string, split long, first_line string, lines long, records array<long>, ends_inside array<boolean>"
     summaries = sorted(lines.mapInArrow(_summarize, columns).collect(), key=itemgetter("file", "split"))
     starts = dict(_chain(summaries))
-    shared = spark.sparkContext.broadcast(starts)
+    shared = spark.sparkContext.broadcast({split: tuple(start) for split, start in starts.items()})
     rows = lines.mapInArrow(
         lambda batches: _assemble(batches, shared.value), "file string, record_no long, record string, part_of long"
     )
@@ -134,10 +134,10 @@ def _chain(summaries: list[Row]) -> Iterator[tuple[tuple[str, int], _Start]]:
         yield from (by_line if inside else by_record).items()
 
 
-def _assemble(batches: Iterable[pa.RecordBatch], starts: dict[tuple[str, int], _Start]) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterable[pa.RecordBatch], starts: dict[tuple[str, int], tuple]) -> Iterator[pa.RecordBatch]:
     """Records. One that crosses a split's border comes in parts, each marked as ``part_of`` its split."""
     for (file, split), pieces in _by_split(batches):
-        start, unfinished = starts[file, split], []
+        start, unfinished = _Start(*starts[file, split]), []
         for piece in pieces:
             lines = pa.concat_batches([*unfinished, piece])
             states, begins = _scan(lines, start.inside, start.by_line)

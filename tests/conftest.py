@@ -1,7 +1,7 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
+from contextlib import chdir, contextmanager, nullcontext
 from functools import cache
 
 import pyarrow as pa
@@ -15,11 +15,13 @@ from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # On tables this small, the JVM's optimising compiler costs more time than it saves.
     options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     java = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": options}
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **java})
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **java})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
