@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -44,6 +45,7 @@ from quillcast.llm.tasks import (
 from quillcast.llm.vocabularies import read_definition, safe_cut, whole_text_tokenizer
 from quillcast.llm.words import Memo, spaced_words
 from quillcast.operators.joins import lookup_join
+from quillcast.sources import storage
 
 KEYS_PER_INDEX = 100_000
 ENTRY = np.dtype([("fingerprint", "<u8"), ("start", "<i8"), ("offset", "<i8"), ("n_tokens", "<i4"), ("shard", "<i4")])
@@ -70,6 +72,7 @@ def write_token_store(
     the index leads to the first. Rows without a key come last and are not indexed. An empty table gives an empty
     store. Other columns are ignored, whatever their names.
     """
+    path = storage.qualified(documents.sparkSession, path)
     file_system, folder = _locate(path)
     if file_system.get_file_info(folder).type != FileType.NotFound:
         raise FileExistsError(f"{path} exists; a token store is written once")
@@ -283,7 +286,9 @@ def _read(file: pa.NativeFile, item_type: np.dtype, position: int, count: int) -
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path) if urlparse(path).scheme else (LocalFileSystem(), os.path.abspath(path))
+    if not urlparse(path).scheme:
+        return LocalFileSystem(), os.path.abspath(path)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
 def _open(path: str, name: str) -> pa.NativeFile:

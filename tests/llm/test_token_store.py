@@ -50,7 +50,8 @@ def test_odd_rows_are_stored_in_order_and_found_by_key(spark, tmp_path, ids_of,
     rows = odd_rows() + [(key, prose(key, 20)) for key in (2**63 - 1, -(2**63), *range(900, 100, -13))]
     path = (tmp_path / "store").as_uri()
     store = write_token_store(documents(spark, rows), path, BYTE_BPE, end_id=2, keys_per_index=20)
-    assert store == open_token_store(path) and (store.n_documents, store.index_parts) == (len(rows), 4)
+    assert store._replace(path=path) == open_token_store(path)
+    assert (store.n_documents, store.index_parts) == (len(rows), 4)
 
     in_order = [(key, ids_of(text)) for key, text in sorted(rows, key=lambda row: (row[0] is None, row[0]))]
     shards = [np.fromfile(file, "<u2") for file in sorted((tmp_path / "store").glob("*.ids"))]
