@@ -115,6 +115,9 @@ class EditLikeness(NamedTuple):
     def confirms(self, one: str, other: str) -> bool:
         return self.distance(one, other) is not None
 
+    def loners(self, documents: DataFrame) -> DataFrame:
+        return documents.select("doc_id").limit(0)
+
     def distance(self, one: str, other: str) -> int | None:
         return edit_distance(one, other, math.ceil(self.reach * math.sqrt(max(len(one), len(other)))))
 

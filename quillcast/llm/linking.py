@@ -9,7 +9,8 @@
    two, compares all its candidates from different classes within a task and gives only links that join classes. Tiles
    within a neighbourhood's largest class are skipped, since they could add nothing.
 
-No bucket is capped. What stays quadratic is comparing the sketches of documents that share a band without being alike.
+No bucket is capped. A shared template can crowd a neighbourhood with documents that are not alike, so a crowded one
+first loses the members that provably resemble no other. Only among the rest is comparing sketches quadratic.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from quillcast.session import materialize
 
 # A block holds about this much weight: one for each document, plus one for each _SIZE_PER_WEIGHT of its size.
 BLOCK_WEIGHT = 512
+CROWDED_BLOCKS = 8
 MAX_BANDS = 63
 _SIZE_PER_WEIGHT = 400
 _TILE = ("pivot", "left", "right")
@@ -61,6 +63,9 @@ class Likeness(Protocol):
 
     def confirms(self, one, other) -> bool: ...
 
+    def loners(self, documents: DataFrame) -> DataFrame:
+        """The ``doc_id`` of documents that can be shown, in linear time, to be similar to none of the others."""
+
 
 def band_keys(bands: np.ndarray) -> np.ndarray:
     """One key for each text and band of an array [text, band, value]. Its lowest bits are the band's number."""
@@ -93,7 +98,8 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = stored(needed.select("*", sketched).select("doc_id", "text", "made.*").drop("digest"), "candidates")
 
     classes = connected_components(_links(_pivot_tiles(members), candidates, likeness))
-    further = _links(_screened(_open_tiles(members, classes), candidates, likeness), candidates, likeness)
+    tiles = _open_tiles(_without_loners(_with_classes(members, classes), candidates, likeness))
+    further = _links(_screened(tiles, candidates, likeness), candidates, likeness)
     classes = connected_components(classes.union(further))
 
     own_or_smaller = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -127,12 +133,15 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return tiles.withColumns({"left": F.lit(-1), "class": F.col("doc_id"), "mask": F.lit(_ALL_BANDS).cast("long")})
 
 
-def _open_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Tiles that cover all pairs of each neighbourhood but those within its largest class, the *core*."""
+def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     known = members.join(classes.hint("merge"), "doc_id", "left")
-    known = materialize(known.select(*members.columns, F.coalesce("component_id", "doc_id").alias("class")))
-    shares = known.groupBy("pivot", "class").agg(F.sum("weight").alias("weight"))
-    layouts = (
+    return materialize(known.select(*members.columns, F.coalesce("component_id", "doc_id").alias("class")))
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """For each neighbourhood of several classes: the largest, its *core*, and the blocks in and outside of that."""
+    shares = members.groupBy("pivot", "class").agg(F.sum("weight").alias("weight"))
+    return (
         shares.groupBy("pivot")
         .agg(F.max(F.struct("weight", "class")).alias("core"), F.sum("weight").alias("total"))
         .where("total > core.weight")
@@ -143,10 +152,24 @@ def _open_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
             _blocks(F.col("total") - F.col("core.weight")).alias("outer"),
         )
     )
+
+
+def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Thin out the neighbourhoods with so many blocks that their tiles would cost more than this does."""
+    crowded = _layouts(members).where(F.col("outer") > CROWDED_BLOCKS).select("pivot")
+    if not crowded.count():
+        return members
+    crowd, others = (filter_by_key(members, F.col("pivot"), crowded, how) for how in ("semi", "anti"))
+    loners = likeness.loners(filter_by_key(candidates, F.col("doc_id"), crowd.select("doc_id"), "semi"))
+    return materialize(others.union(filter_by_key(crowd, F.col("doc_id"), loners, "anti")))
+
+
+def _open_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that cover all pairs of each neighbourhood but those within its core."""
     in_core, lot, outer = F.col("class") == F.col("core_class"), F.xxhash64("doc_id"), F.col("outer")
     block = F.when(in_core, outer + F.pmod(lot, "inner")).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + F.col("inner")) - 1)
-    placed = salted_join(known, layouts, ["pivot"]).select(
+    placed = salted_join(members, _layouts(members), ["pivot"]).select(
         "pivot", "doc_id", "class", "mask", block.alias("block"), F.explode(partners).alias("partner")
     )
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}

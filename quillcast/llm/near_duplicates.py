@@ -8,6 +8,7 @@ Jaccard similarity screens them, and the full sets decide.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -20,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from quillcast.llm.linking import Sketches, band_keys, duplicate_classes
 from quillcast.llm.tables import document_id, filter_by_key, whole_text
-from quillcast.llm.tasks import offsets_of, owners, places_within, scramble
+from quillcast.llm.tasks import offsets_of, owners, places_within, scramble, text_slices
 from quillcast.llm.words import blank_separated_words
 from quillcast.session import materialize
 
@@ -105,6 +106,21 @@ class HyperMinHash:
         shared = len(one & other)
         return shared > 0 and self._reaches(shared, len(one) + len(other) - shared)
 
+    def loners(self, documents: DataFrame) -> DataFrame:
+        """Those with so many shingles of their own that sharing all the rest would not reach the threshold."""
+
+        def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+                hashes, offsets = self._shingle_sets(rows["text"])
+                yield pa.record_batch({"doc_id": rows["doc_id"].take(owners(offsets)), "shingle": hashes.view("i8")})
+
+        texts = documents.select("doc_id", "text")
+        shingles = texts.mapInArrow(list_shingles, "doc_id long, shingle long").groupBy("shingle")
+        own = shingles.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+        sizes = documents.groupBy("doc_id").agg(F.count("*").alias("texts"), F.max("size").alias("size"))
+        judged = sizes.where("texts = 1").join(own.groupBy("doc_id").count().hint("merge"), "doc_id")
+        return judged.where(~self._reaches(F.col("size") - F.col("count"), F.col("size"))).select("doc_id")
+
     def _reaches(self, shared, united):
         return shared * self._out_of >= united * self._least_shared
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quillcast.llm import linking, near_duplicates, queries
 from quillcast.llm.components import connected_components
@@ -76,6 +77,7 @@ def test_components_of_chains_stars_and_tangles(spark, as_if_huge):
 
 def test_classes_equal_those_of_all_pairs_when_buckets_span_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_WEIGHT", 24)
+    monkeypatch.setattr(linking, "CROWDED_BLOCKS", 1)
     family = [reworded(prose("family", 100), copy, copy % 13 / 100) for copy in range(200)]
     same_passage = [f"{prose('passage', 40)} {prose(copy, 2 + copy % 14)}" for copy in range(100)]
     drifting = [numbered_words("w", range(start, start + 100)) for start in range(0, 100, 10)]
@@ -86,6 +88,12 @@ def test_classes_equal_those_of_all_pairs_when_buckets_span_many_blocks(spark, m
     assert_rows(near_duplicate_classes(documents(spark, rows), words=2), plain_classes(rows, 2))
 
 
+def test_pages_of_one_template_are_ruled_out_without_comparing_them(spark):
+    pages = [(key, f"{numbered_words('template', range(80))} {numbered_words(key, range(key))}") for key in range(40)]
+    rows = documents(spark, [*pages, (40, pages[39][1] + " more")]).withColumn("size", F.size(F.split("text", " ")))
+    assert_rows(HyperMinHash(1, 0.8).loners(rows), [(key,) for key in range(21, 39)])
+
+
 def test_the_query_and_an_empty_table(spark, small_dir):
     empty = documents(spark, [])
     jobs = [lambda: queries.near_duplicate_groups(spark, small_dir), lambda: near_duplicate_classes(empty)]
