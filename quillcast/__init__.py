@@ -1,4 +1,4 @@
-"""PySpark jobs that model weekly case counts and classify short questions."""
+"""PySpark jobs that model weekly case counts, classify short questions and prepare training corpora."""
 
 import sys
 
