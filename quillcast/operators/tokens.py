@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,11 @@ from quillcast.functions.text import (
     kept_sentences,
     kept_tokens,
     split_tokens,
+    tokenize,
 )
-from quillcast.operators.joins import lookup_join
+from quillcast.operators.arrow import map_chunks, to_lists
+from quillcast.operators.joins import fits_broadcast, lookup_join, salted_join
+from quillcast.session import materialize
 
 MAX_INLINE_STOP_WORDS = 2_000
 
@@ -61,36 +66,52 @@ def count_tokens(questions: DataFrame, by: Sequence[str] = (), limits: TextLimit
     return token_rows(questions, limits).groupBy(*by, "token").agg(F.count("*").alias("n_uses"))
 
 
-def _id_rows(tokens: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
-    known = lookup_join(tokens, vocabulary.select("token", "token_id"), ["token"])
-    return known.withColumn("token_id", F.coalesce("token_id", F.lit(unknown_id)))
+def _with_ids(questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits) -> DataFrame:
+    """Replace the text by ``_ids``, one list per sentence.
+
+    A vocabulary that measures small enough is broadcast and nothing is shuffled. A larger one is joined to the tokens,
+    which are then grouped once.
+    """
+    table = materialize(vocabulary.select("token", "token_id"))
+    if not fits_broadcast(table):
+        tokens = salted_join(token_rows(questions, limits, keep_empty=True), table, ["token"], "left")
+        places = [F.when(F.col("sent_pos") == slot, F.col("token_pos")) for slot in range(limits.sentences)]
+        slots = F.array(*[collect_in_order(place, F.coalesce("token_id", F.lit(unknown_id))) for place in places])
+        return tokens.groupBy(_carried(questions)).agg(F.filter(slots, lambda ids: F.size(ids) > 0).alias("_ids"))
+
+    known = questions.sparkSession.sparkContext.broadcast(dict(zip(*table.toArrow().to_pydict().values())))
+
+    def look_up(chunk: pa.RecordBatch) -> list[pa.Array]:
+        sentences = chunk["_tokens"].flatten()
+        words = sentences.flatten().dictionary_encode()
+        ids = np.array([known.value.get(word, unknown_id) for word in words.dictionary.to_pylist()], np.int64)
+        lengths = (lists.value_lengths().to_numpy() for lists in (sentences, chunk["_tokens"]))
+        return [to_lists(ids[words.indices.to_numpy()], *lengths)]
+
+    rows = questions.select(*_carried(questions), tokenize(F.col("question_text"), limits).alias("_tokens"))
+    return map_chunks(rows, ["_tokens"], look_up, "_ids array<array<long>>")
 
 
 def sentence_ids(
     questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """One row per sentence with ``n_tokens`` and its ``token_ids``, padded with the id after ``unknown_id``."""
-    tokens = _id_rows(token_rows(questions, limits), vocabulary, unknown_id)
-    ids = collect_in_order(F.col("token_pos"), F.col("token_id"))
-    return tokens.groupBy(*_carried(questions), "sent_pos").agg(
-        F.size(ids).alias("n_tokens"), pad_to(ids, limits.tokens, F.lit(unknown_id + 1)).alias("token_ids")
-    )
+    each = F.posexplode("_ids").alias("sent_pos", "_ids")
+    sentences = _with_ids(questions, vocabulary, unknown_id, limits).select(*_carried(questions), each)
+    padded = pad_to(F.col("_ids"), limits.tokens, F.lit(unknown_id + 1))
+    return sentences.withColumns({"n_tokens": F.size("_ids"), "token_ids": padded}).drop("_ids")
 
 
 def question_ids(
     questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """One fixed-shape record per question: ``n_sentences``, their ``lengths`` and a padded ``token_ids`` grid.
-
-    Each sentence slot has its own aggregate, so the tokens are grouped only once.
-    """
-    tokens = _id_rows(token_rows(questions, limits, keep_empty=True), vocabulary, unknown_id)
-    places = [F.when(F.col("sent_pos") == slot, F.col("token_pos")) for slot in range(limits.sentences)]
-    slots = [collect_in_order(place, F.col("token_id")) for place in places]
-    return tokens.groupBy(_carried(questions)).agg(
-        F.zeroifnull(F.max("sent_pos") + 1).alias("n_sentences"),
-        F.array(*map(F.size, slots)).alias("lengths"),
-        F.array(*[pad_to(ids, limits.tokens, F.lit(unknown_id + 1)) for ids in slots]).alias("token_ids"),
+    """One fixed-shape record per question: ``n_sentences``, their ``lengths`` and a padded ``token_ids`` grid."""
+    slots = pad_to(F.col("_ids"), limits.sentences, F.array().cast("array<long>"))
+    return _with_ids(questions, vocabulary, unknown_id, limits).select(
+        *_carried(questions),
+        F.size("_ids").alias("n_sentences"),
+        F.transform(slots, lambda ids: F.size(ids)).alias("lengths"),
+        F.transform(slots, lambda ids: pad_to(ids, limits.tokens, F.lit(unknown_id + 1))).alias("token_ids"),
     )
 
 

@@ -74,10 +74,12 @@ def test_row_numbers_equal_a_window(skewed, as_if_huge, by):
 
 
 @pytest.mark.parametrize("group", [sentence_ids, question_ids])
-def test_tokens_are_exchanged_only_once(spark, group):
+def test_ids_need_no_shuffle_or_with_a_large_vocabulary_one_regrouping(spark, group, monkeypatch):
     questions = spark.range(50).selectExpr("string(id) AS qid", "'a b. c' AS question_text")
     vocabulary = spark.createDataFrame([("a", 0)], "token string, token_id long")
-    assert physical_plan(group(questions, vocabulary, 1)).count("Exchange hashpartitioning") == 1
+    assert "Exchange" not in physical_plan(group(questions, vocabulary, 1))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert physical_plan(group(questions, vocabulary, 1)).count("Exchange hashpartitioning(qid") == 1
 
 
 def test_only_partial_sums_of_cross_products_are_shuffled(skewed):
