@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _edges(links, *map(F.col, links.columns))
     while not _are_stars(edges):
-        parents = edges.groupBy("high").agg(F.min("low"))
+        # Were the join to share a stage with this aggregate, adaptive execution could not split a large star.
+        parents = materialize(edges.groupBy("high").agg(F.min("low")))
         moved = salted_join(edges, parents.toDF("low", "low_parent"), ["low"], "left")
         moved = moved.join(parents.toDF("high", "high_parent").hint("merge"), "high")
         start = F.when(F.col("low") == F.col("high_parent"), F.col("high")).otherwise(F.col("high_parent"))

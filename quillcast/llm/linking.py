@@ -98,7 +98,7 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = stored(needed.select("*", sketched).select("doc_id", "text", "made.*").drop("digest"), "candidates")
 
     classes = connected_components(_links(_pivot_tiles(members), candidates, likeness))
-    tiles = _open_tiles(_without_loners(_with_classes(members, classes), candidates, likeness))
+    tiles = _open_tiles(*_without_loners(_with_classes(members, classes), candidates, likeness))
     further = _links(_screened(tiles, candidates, likeness), candidates, likeness)
     classes = connected_components(classes.union(further))
 
@@ -125,7 +125,7 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     """Tiles that set a pivot, as block -1, against the documents that share more bands with it than with any other."""
     closest = F.min_by("pivot", F.struct(-F.bit_count("mask"), "pivot")).alias("pivot")
     followers = materialize(members.where("doc_id != pivot").groupBy("doc_id", "weight").agg(closest))
-    pivots = followers.groupBy("pivot").agg(_blocks(F.sum("weight")).alias("blocks"))
+    pivots = materialize(followers.groupBy("pivot").agg(_blocks(F.sum("weight")).alias("blocks")))
     block = F.pmod(F.xxhash64("doc_id"), "blocks")
     placed = salted_join(followers, pivots, ["pivot"]).select("pivot", block, block, "doc_id")
     leading = pivots.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.lit(-1), "pivot")
@@ -141,7 +141,7 @@ def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _layouts(members: DataFrame) -> DataFrame:
     """For each neighbourhood of several classes: the largest, its *core*, and the blocks in and outside of that."""
     shares = members.groupBy("pivot", "class").agg(F.sum("weight").alias("weight"))
-    return (
+    return materialize(
         shares.groupBy("pivot")
         .agg(F.max(F.struct("weight", "class")).alias("core"), F.sum("weight").alias("total"))
         .where("total > core.weight")
@@ -154,22 +154,24 @@ def _layouts(members: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Thin out the neighbourhoods with so many blocks that their tiles would cost more than this does."""
-    crowded = _layouts(members).where(F.col("outer") > CROWDED_BLOCKS).select("pivot")
+def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The members and layouts, once the neighbourhoods whose tiles would cost more than this does are thinned out."""
+    layouts = _layouts(members)
+    crowded = layouts.where(F.col("outer") > CROWDED_BLOCKS).select("pivot")
     if not crowded.count():
-        return members
+        return members, layouts
     crowd, others = (filter_by_key(members, F.col("pivot"), crowded, how) for how in ("semi", "anti"))
     loners = likeness.loners(filter_by_key(candidates, F.col("doc_id"), crowd.select("doc_id"), "semi"))
-    return materialize(others.union(filter_by_key(crowd, F.col("doc_id"), loners, "anti")))
+    members = materialize(others.union(filter_by_key(crowd, F.col("doc_id"), loners, "anti")))
+    return members, _layouts(members)
 
 
-def _open_tiles(members: DataFrame) -> DataFrame:
+def _open_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
     """Tiles that cover all pairs of each neighbourhood but those within its core."""
     in_core, lot, outer = F.col("class") == F.col("core_class"), F.xxhash64("doc_id"), F.col("outer")
     block = F.when(in_core, outer + F.pmod(lot, "inner")).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + F.col("inner")) - 1)
-    placed = salted_join(members, _layouts(members), ["pivot"]).select(
+    placed = salted_join(members, layouts, ["pivot"]).select(
         "pivot", "doc_id", "class", "mask", block.alias("block"), F.explode(partners).alias("partner")
     )
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
