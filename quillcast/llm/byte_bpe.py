@@ -33,7 +33,7 @@ from quillcast.llm.token_counts import count_merges
 from quillcast.llm.vocabularies import BYTE_LEVEL_PATTERN, read_ranks
 from quillcast.llm.words import Memo, spaced_words
 
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_PAIRS = 170_000
 _NONE = -1
 
 
@@ -127,7 +127,7 @@ class Encoder:
         self._trees = trees
         # Unlike Python's, this regular-expression engine knows the same letters and digits as tiktoken's.
         self._split = Split(Regex(BYTE_LEVEL_PATTERN), "isolated").pre_tokenize_str
-        self._words = Memo(self._encode_word)
+        self._words = Memo()
         self._pairs: dict[int, bool] = {}
         self._length = [0] * (max(trees.ids.values()) + 1)
         self._shorter = [_NONE] * len(self._length)
@@ -143,13 +143,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = spaced_words(texts)
-        data, offsets = words.joined([self._words[word] for word in words.spellings()])
+        data, offsets = words.joined(self._words.results(words.spellings(), self._encode_word))
         return list_column(data.view(np.int32), offsets // 4)
 
     def _encode_word(self, word: bytes) -> bytes:
         pieces = self._split(word.decode())
         if len(pieces) > 1:
-            return b"".join([self._words[piece.encode()] for piece, _ in pieces])
+            return b"".join(self._words.results([piece.encode() for piece, _ in pieces], self._encode_word))
         return array("i", self.encode_piece(word.decode("latin-1"))).tobytes()
 
     def encode_piece(self, piece: str) -> list[int]:

@@ -95,21 +95,17 @@ def value_spread(candidates: DataFrame) -> DataFrame:
 
 def _judge(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataFrame]:
     """The rows without candidates, and the others as a ``document`` struct with its ``secrets``."""
-    any_kind = "|".join(_PATTERNS.values())
-    suspect = text_function(lambda texts: pc.match_substring_regex(texts, any_kind), "boolean")(whole_text())
-    scan = text_function(
-        lambda texts: pa.array(map(candidates_in, texts.to_pylist()), _CANDIDATES), f"array<struct<{_CANDIDATE}>>"
-    )
+    # Spark would repeat a deterministic scan ahead of the filter below, in a second Python worker for every task.
+    scan = text_function(_scan, f"array<struct<{_CANDIDATE}>>").asNondeterministic()
     # Once stored, the row numbers tell rows apart even where ids are missing or repeated.
-    suspects = materialize(
-        documents.where(suspect).select(
-            F.monotonically_increasing_id().alias("row"),
-            F.struct("*").alias("document"),
-            F.col(ownership.owner).alias("owner"),
-            F.col(ownership.repository).alias("repository"),
-            scan(whole_text()).alias("candidates"),
-        )
+    scanned = documents.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.struct("*").alias("document"),
+        F.col(ownership.owner).alias("owner"),
+        F.col(ownership.repository).alias("repository"),
+        scan(whole_text()).alias("candidates"),
     )
+    suspects = materialize(scanned.where(F.isnotnull("candidates")))
     candidates = suspects.select("row", "owner", "repository", F.inline("candidates"))
 
     many_owners = F.col("n_owners") >= ownership.example_owners
@@ -124,7 +120,18 @@ def _judge(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataF
         .agg(in_order["secret"].alias("secrets"))
     )
     judged = suspects.join(listed.hint("merge"), "row", "left")
-    return documents.where(~suspect), judged.select("document", F.coalesce("secrets", F.array()).alias("secrets"))
+    clean = documents.where(~text_function(_suspect, "boolean")(whole_text()))
+    return clean, judged.select("document", F.coalesce("secrets", F.array()).alias("secrets"))
+
+
+def _suspect(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, "|".join(_PATTERNS.values()))
+
+
+def _scan(texts: pa.Array) -> pa.Array:
+    """The candidates of each suspect text, and null for the others."""
+    suspects = pc.if_else(_suspect(texts), texts, None).to_pylist()
+    return pa.array([None if text is None else candidates_in(text) for text in suspects], _CANDIDATES)
 
 
 def candidates_in(text: str) -> list[tuple]:

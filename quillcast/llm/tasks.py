@@ -38,6 +38,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
         for texts in columns:
             for part in text_slices(texts):
                 yield compute(texts[part])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)
 

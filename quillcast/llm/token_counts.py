@@ -87,18 +87,15 @@ class TokenCounter:
         self._split = rules.pre_tokenizer.pre_tokenize_str if rules.pre_tokenizer else lambda text: [(text, None)]
         special = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._between_special = re.compile("|".join(map(re.escape, special)) or "(?!)").split
-        self._words, self._pieces = Memo(self._count_word), Memo(self._count_piece)
+        self._words, self._pieces = Memo(), Memo()
 
     def count(self, words: Words) -> np.ndarray:
-        return words.totals(np.array([self._words[word] for word in words.spellings()], np.int64))
+        return words.totals(np.array(self._words.results(words.spellings(), self._count_word), np.int64))
 
     def _count_word(self, word: bytes) -> int:
         stretches = self._between_special(word.decode())
-        count = len(stretches) - 1
-        for stretch in stretches:
-            for piece, _ in self._split(self._normalize(stretch)):
-                count += self._pieces[piece]
-        return count
+        pieces = [piece for stretch in stretches for piece, _ in self._split(self._normalize(stretch))]
+        return len(stretches) - 1 + sum(self._pieces.results(pieces, self._count_piece))
 
     def _count_piece(self, piece: str) -> int:
         symbols = [*piece[:-1], piece[-1:] + self._word_end]

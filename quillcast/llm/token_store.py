@@ -53,6 +53,7 @@ ENTRY = np.dtype([("fingerprint", "<u8"), ("start", "<i8"), ("offset", "<i8"), (
 _KEY_COUNT = np.dtype("<i8")
 _LOCATION = "doc_id long, start long, offset long, n_tokens int, shard int"
 _PART_SEED, _FINGERPRINT_SEED = 21, 22
+_REMEMBERED_WORDS = 680_000
 _WORDS_PER_CALL = 256
 # No word holds a space after a visible character, so as an extra token this keeps the words of one call apart.
 _WORD_SEPARATOR = "~ "
@@ -189,8 +190,8 @@ class _Encoder:
     """One worker's tokenizer. Where its rules allow, it is asked only about words that the worker does not remember."""
 
     def __init__(self, definition: str, id_type: str, by_word: bool) -> None:
-        self._tokenizer, self._id_type, self._known = whole_text_tokenizer(definition), np.dtype(id_type), Memo()
-        self._by_word = by_word
+        self._tokenizer, self._id_type = whole_text_tokenizer(definition), np.dtype(id_type)
+        self._by_word, self._known = by_word, Memo(_REMEMBERED_WORDS)
         # A task has one core, so the library's pool of threads would only get in the way.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if by_word:

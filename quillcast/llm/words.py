@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 from quillcast.llm.tasks import binary_column, offsets_of, places_within, raw_bytes
 
-MEMO_ENTRIES = 680_000
+MEMO_ENTRIES = 260_000
 MEMO_KEY_LENGTH = 48
 LONGEST_PLAIN_WORD = 60
 CUT_CHARACTERS = " \n.,;:!?"
@@ -94,21 +94,23 @@ def _encoded(words: pa.Array, offsets: np.ndarray) -> Words:
 
 
 class Memo(dict):
-    """Results of ``compute`` for a bounded number of short words.
+    """Results for a bounded number of short words.
 
-    A full memo forgets its newest quarter, since frequent words tend to be among the first that it met.
+    A full memo forgets its newest quarter, since frequent words tend to be among the first that it met. It keeps no
+    link to its owner, so both are freed as soon as a worker turns to other work.
     """
 
-    def __init__(self, compute: Callable | None = None) -> None:
-        self._compute = compute
+    def __init__(self, entries: int = MEMO_ENTRIES) -> None:
+        self._entries = entries
 
-    def __missing__(self, word: bytes | str):
-        return self.remember(word, self._compute(word))
+    def results(self, words: Sequence[bytes | str], compute: Callable) -> list:
+        known = zip(words, map(self.get, words))
+        return [self.remember(word, compute(word)) if result is None else result for word, result in known]
 
     def remember(self, word: bytes | str, result):
         if len(word) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                for _ in range(MEMO_ENTRIES // 4):
+            if len(self) >= self._entries:
+                for _ in range(self._entries // 4):
                     self.popitem()
             self[word] = result
         return result

@@ -142,7 +142,6 @@ def test_unfamiliar_tokenizers_get_whole_texts_or_are_refused(spark, tmp_path):
         count_tokens(documents(spark, []), f"{tmp_path}/other.json")
 
 
-def test_a_full_memo_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(words, "MEMO_ENTRIES", 8)
-    memo = words.Memo(len)
-    assert [memo["x" * length] for length in range(100)] == list(range(100)) and len(memo) <= 8
+def test_a_full_memo_stays_bounded_and_right():
+    memo = words.Memo(8)
+    assert memo.results(["x" * length for length in range(100)], len) == list(range(100)) and len(memo) <= 8
