@@ -11,8 +11,18 @@ from quillcast.operators.joins import fits_broadcast
 from quillcast.session import materialize, scratch_path
 from quillcast.sources.tables import spread, write_table
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus. Unless the session has its own limit, this also limits the Arrow batches that go to Python.
+
+    Spark's default suits short rows. A task holds several copies of a batch outside the JVM's heap, and with whole
+    documents those add up to hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
