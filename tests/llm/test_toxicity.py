@@ -63,7 +63,7 @@ def test_the_models_are_kneser_ney_and_sum_to_one(spark, max_ngrams):
         expected = [plain_log_likelihood(TEXTS, word) for word in PROBES]
         assert shared.log_likelihoods(pa.array(PROBES)) == pytest.approx(expected)
 
-    typical = table.uses[:, 0] * np.where(table.grams % 256 == ord("k"), 50, 1)
+    typical = table.uses[:, 0] * np.where(table.grams == int.from_bytes(b" ka "), 50, 1)
     models = kneser_ney.class_models(table, typical, table.uses[:, 1])
     assert (models[0] - models[1]).log_likelihoods(pa.array(["ka"])) > 1
     for model in (shared, *models):
