@@ -130,8 +130,8 @@ def _suspect(texts: pa.Array) -> pa.Array:
 
 def _scan(texts: pa.Array) -> pa.Array:
     """The candidates of each suspect text, and null for the others."""
-    suspects = pc.if_else(_suspect(texts), texts, None).to_pylist()
-    return pa.array([None if text is None else candidates_in(text) for text in suspects], _CANDIDATES)
+    rows = zip(texts, _suspect(texts).to_pylist())
+    return pa.array([candidates_in(text.as_py()) if suspect else None for text, suspect in rows], _CANDIDATES)
 
 
 def candidates_in(text: str) -> list[tuple]:
