@@ -6,11 +6,14 @@ forms of a word in any language. An n-gram is its bytes packed into one integer,
 Kneser-Ney counts are taken once, over both classes. An n-gram whose use clearly differs between the classes has its
 count apportioned to them by that use. All others, and so all rare ones, keep the shared count in both models. The
 smaller class thus has as good a model of ordinary words as the larger, and these words cancel out of a comparison.
+
+No n-gram is dropped for being rare. All are counted into a table on the cluster, and only those that cancel exactly
+stay behind when the models are fetched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.llm.tables import stored
+from quillcast.llm.tables import filter_by_key, stored
 from quillcast.llm.tasks import owners, places_within, raw_bytes, text_slices
 from quillcast.llm.words import plain_words
 from quillcast.operators.arrow import chunks
+from quillcast.session import materialize
 
 ORDER = 8
 DISCOUNT = 0.75
@@ -35,24 +39,33 @@ _MASKS = np.array([2 ** (8 * order) - 1 for order in range(ORDER + 1)], np.uint6
 _WORDS_PER_CHUNK = 10_000
 
 
+class Classes(NamedTuple):
+    """The groups of examples that make up each of two classes."""
+
+    first: Sequence[int]
+    second: Sequence[int]
+
+    def totals(self, by_group: np.ndarray) -> np.ndarray:
+        """Sums [class, ...] of an array [..., group]."""
+        return np.array([by_group[..., groups].sum(axis=-1) for groups in self])
+
+
 class NgramCounts(NamedTuple):
-    """N-grams in ascending order, beginning with the empty one.
+    """N-grams in ascending order, beginning with the empty one. Each comes with its endings and its context's others.
 
     ``counts`` are Kneser-Ney counts: occurrences for the longest n-grams, and for the others the number of different
-    bytes seen before them. ``totals`` sum the counts of all that continue an n-gram, ``uses`` are occurrences by group.
+    bytes seen before them. ``uses`` are occurrences by group.
     """
 
     grams: np.ndarray
     counts: np.ndarray
-    totals: np.ndarray
     uses: np.ndarray
 
 
-def count_ngrams(examples: DataFrame, groups: int, max_ngrams: int) -> NgramCounts:
-    """Count over all rows of ``text`` and ``group``, and fetch the at most ``max_ngrams`` most frequent n-grams.
+def count_ngrams(examples: DataFrame, groups: int) -> DataFrame:
+    """Every ``gram`` in rows of ``text`` and ``group``, with the next ``shorter`` one and its uses in each group.
 
-    A word counts once per text, so that no single text can make it look typical. The n-grams left behind are still
-    part of the totals, and their probability goes to the shorter contexts.
+    A word counts once per text, so that no single text can make it look typical.
     """
     names = [f"uses_{group}" for group in range(groups)]
     columns, sums = ", ".join(f"{name} long" for name in names), [F.sum(name).alias(name) for name in names]
@@ -78,43 +91,72 @@ def count_ngrams(examples: DataFrame, groups: int, max_ngrams: int) -> NgramCoun
 
     words = examples.mapInArrow(count_words, f"word binary, {columns}").groupBy("word").agg(*sums)
     grams = words.sortWithinPartitions("word").mapInArrow(count_grams, f"gram long, shorter long, {columns}")
-    grams = stored(grams.groupBy("gram", "shorter").agg(*sums), "ngrams").withColumn("uses", sum(map(F.col, names)))
-
-    kept = grams.where(F.col("uses") > _highest_dropped_count(grams, max_ngrams)).select("gram", *names)
-    tallies = _tallies(grams).join(F.broadcast(kept.select("gram")), "gram", "semi")
-    table = kept.unionByName(tallies, allowMissingColumns=True).groupBy("gram").sum("count", "total", *names).toArrow()
-    gram, *values = (np.append(0, column.to_numpy()) for column in table.columns)
-    order = np.argsort(gram.view(np.uint64))
-    counts, totals, *uses = (column[order] for column in values)
-    gram = gram.view(np.uint64)[order]
-    totals[0] = counts[gram <= _MASKS[1]].sum()
-    return NgramCounts(gram, counts, totals, np.column_stack(uses))
-
-
-def _highest_dropped_count(grams: DataFrame, max_ngrams: int) -> int:
-    """Cutting by frequency keeps every part of a kept n-gram. The histogram is logarithmic, and so stays small."""
-    levels = grams.groupBy(F.floor(F.log2("uses") * 16)).agg(F.max("uses"), F.count("*")).collect()
-    kept = 0
-    for _, uses, count in sorted(levels, reverse=True):
-        kept += count
-        if kept > max_ngrams:
-            return uses
-    return 0
-
-
-def _tallies(grams: DataFrame) -> DataFrame:
-    """What each n-gram adds to the ``count`` of an n-gram and to the ``total`` of that one's context."""
-
-    def credit(rows: DataFrame, gram: str, amount: Column) -> DataFrame:
-        zero = F.lit(0).cast("long")
-        parts = F.stack(F.lit(2), gram, amount, zero, F.shiftrightunsigned(gram, 8), zero, amount)
-        return rows.select(parts.alias("gram", "count", "total"))
+    return stored(grams.groupBy("gram", "shorter").agg(*sums), "ngrams")
+
+
+def deciding_ngrams(ngrams: DataFrame, comparisons: Sequence[Classes]) -> DataFrame:
+    """The Kneser-Ney counts that give the same difference between two classes as all counts would.
+
+    Two models can disagree only after a context that ends in one whose counts are apportioned. Computing them there
+    takes the n-grams that continue such a context or any of its endings.
+    """
+    endings = ngrams.select(_context().alias("context")).select("context", _endings("context").alias("ending"))
+    disputed = filter_by_key(endings, F.col("ending"), _apportioned_contexts(ngrams, comparisons), "semi")
+    needed = disputed.select(_endings("context")).union(ngrams.where("shorter = 0").select("shorter"))
+    return kneser_ney_counts(ngrams, needed)
+
+
+def kneser_ney_counts(ngrams: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
+    """The ``count`` and the uses of each ``gram``, or of each that continues one of a column of ``contexts``."""
+    names = _use_columns(ngrams)
+    longest = _begins_word() | (F.shiftrightunsigned("gram", 8 * (ORDER - 1)) > 0)
+    own = ngrams.select("gram", F.when(longest, sum(map(F.col, names))).otherwise(0).alias("count"), *names)
+    preceded = ngrams.where("shorter != 0").select(F.col("shorter").alias("gram"), F.lit(1).alias("count"))
+    tallies = own.unionByName(preceded, allowMissingColumns=True)
+    if contexts is not None:
+        tallies = filter_by_key(tallies, _context(), contexts, "semi")
+    return materialize(tallies.groupBy("gram").agg(*[F.sum(name).alias(name) for name in ("count", *names)]))
+
+
+def fetch_counts(counted: DataFrame) -> NgramCounts:
+    """A table of Kneser-Ney counts as arrays. The caller has checked its size."""
+    grams, counts, *uses = (np.append(0, column.to_numpy()) for column in counted.toArrow().columns)
+    order = np.argsort(grams.view(np.uint64))
+    return NgramCounts(grams.view(np.uint64)[order], counts[order], np.column_stack(uses)[order])
+
 
+def _apportioned_contexts(ngrams: DataFrame, comparisons: Sequence[Classes]) -> DataFrame:
+    """The contexts of the n-grams that belong to a class, and all that lead up to one from the start of a word."""
+    names = _use_columns(ngrams)
+    sizes = np.array(ngrams.where("shorter = 0").agg(*[F.zeroifnull(F.sum(name)) for name in names]).first())
+
+    def keep_marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, uses = batch["gram"].to_numpy().view(np.uint64), np.column_stack([batch[name] for name in names])
+            marks = [_marked(grams, classes.totals(uses), classes.totals(sizes)) for classes in comparisons]
+            yield batch.select(["gram", "shorter"]).filter(np.any(marks, axis=0))
+
+    beginnings = F.array(*[F.shiftrightunsigned("gram", 8 * dropped) for dropped in range(1, ORDER)])
+    contexts = F.when(_begins_word(), F.array_remove(beginnings, 0)).otherwise(F.array(_context()))
+    return ngrams.mapInArrow(keep_marked, "gram long, shorter long").select(F.explode(contexts))
+
+
+def _use_columns(ngrams: DataFrame) -> list[str]:
+    return ngrams.drop("gram", "shorter").columns
+
+
+def _context() -> Column:
+    return F.shiftrightunsigned("gram", 8)
+
+
+def _endings(context: str) -> Column:
+    """A row for each non-empty ending of a context, itself included."""
+    return F.explode(F.array_distinct(F.array(*[F.col(context).bitwiseAND(mask) for mask in _MASKS[1:ORDER].tolist()])))
+
+
+def _begins_word() -> Column:
     first_byte = F.col("gram").bitwiseXOR(F.col("shorter"))
-    begins_word = first_byte.isin([ord(" ") << 8 * place for place in range(1, ORDER)])
-    longest = begins_word | (F.shiftrightunsigned("gram", 8 * (ORDER - 1)) > 0)
-    continuations = credit(grams.where("shorter != 0"), "shorter", F.lit(1).cast("long"))
-    return continuations.union(credit(grams.where(longest), "gram", F.col("uses")))
+    return first_byte.isin([ord(" ") << 8 * place for place in range(1, ORDER)])
 
 
 def _longest_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,15 +170,16 @@ def _longest_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class SpellingModel(NamedTuple):
-    """Log-probabilities of the known n-grams, and the log-weights with which each as a context backs off."""
+    """Log-probabilities of the known n-grams, and the log-weights with which the known contexts back off."""
 
     grams: np.ndarray
+    contexts: np.ndarray
     log_probabilities: np.ndarray
     log_backoffs: np.ndarray
 
     def __sub__(self, other: SpellingModel) -> SpellingModel:
         """The model whose log-likelihoods are the differences of two that have the same n-grams."""
-        return SpellingModel(self.grams, *((mine - its).astype(np.float32) for mine, its in zip(self[1:], other[1:])))
+        return SpellingModel(*self[:2], *((mine - its).astype(np.float32) for mine, its in zip(self[2:], other[2:])))
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         grams, orders, word = _longest_grams(words)
@@ -144,30 +187,37 @@ class SpellingModel(NamedTuple):
         grams, orders, word = grams[by_gram], orders[by_gram], word[by_gram]
         totals = np.zeros(len(words))
         while len(grams):
-            place, known = self._find(grams)
+            place, known = _find(self.grams, grams)
             totals += np.bincount(word[known], self.log_probabilities[place[known]], len(words))
             grams, orders, word = grams[~known], orders[~known] - 1, word[~known]
-            place, known = self._find(grams >> np.uint64(8))
+            place, known = _find(self.contexts, grams >> np.uint64(8))
             totals += np.bincount(word[known], self.log_backoffs[place[known]], len(words))
             grams &= _MASKS[orders]
         return totals
 
-    def _find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = np.searchsorted(self.grams, grams, "right") - 1
-        return place, self.grams[place] == grams
+
+def _find(ascending: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    place = np.searchsorted(ascending, grams, "right") - 1
+    return place, ascending[place] == grams
+
+
+def class_models(table: NgramCounts, classes: Classes) -> tuple[SpellingModel, SpellingModel]:
+    """The models of two classes. They are equal if one class is absent."""
+    uses = classes.totals(table.uses)
+    sizes = uses[:, table.grams <= _MASKS[1]].sum(axis=1)
+    if not sizes.all():
+        return (smooth(table.grams, table.counts),) * 2
+    marked, both = _marked(table.grams, uses, sizes), uses.sum(axis=0)
+    lifts = ((own + prior) / (both + 1) / prior for own, prior in zip(uses, sizes / sizes.sum()))
+    return tuple(smooth(table.grams, _apportioned(table, marked, lift)) for lift in lifts)
 
 
-def class_models(table: NgramCounts, first: np.ndarray, second: np.ndarray) -> tuple[SpellingModel, SpellingModel]:
-    """The models of two classes, given how often each uses each n-gram. They are equal if one class is absent."""
-    single = table.grams <= _MASKS[1]
-    sizes = np.array([first[single].sum(), second[single].sum()])
+def _marked(grams: np.ndarray, uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which n-grams belong to one of two classes, given their ``uses`` in each and the ``sizes`` of the classes."""
     if not sizes.all():
-        return (smooth(table, table.counts),) * 2
-    priors, uses = sizes / sizes.sum(), first + second
-    marked = _is_typical(first, uses, priors[0]) | _is_typical(second, uses, priors[1])
-    marked &= table.grams > _MASKS[SHARED_ORDERS]
-    lifts = ((own + prior) / (uses + 1) / prior for own, prior in zip((first, second), priors))
-    return tuple(smooth(table, _apportioned(table, marked, lift)) for lift in lifts)
+        return np.zeros(len(grams), bool)
+    typical = [_is_typical(own, uses.sum(axis=0), prior) for own, prior in zip(uses, sizes / sizes.sum())]
+    return np.any(typical, axis=0) & (grams > _MASKS[SHARED_ORDERS])
 
 
 def _apportioned(table: NgramCounts, marked: np.ndarray, lift: np.ndarray) -> np.ndarray:
@@ -187,16 +237,14 @@ def _is_typical(own: np.ndarray, uses: np.ndarray, prior: float) -> np.ndarray:
     return (own > share * uses) & (statistic >= LEAST_G_STATISTIC)
 
 
-def smooth(table: NgramCounts, counts: np.ndarray) -> SpellingModel:
+def smooth(grams: np.ndarray, counts: np.ndarray) -> SpellingModel:
     """Discount ``counts``, and share out what each context saves by the probabilities of the next shorter one."""
-    grams = table.grams
-    orders, contexts = np.searchsorted(_MASKS, grams), np.searchsorted(grams, grams >> np.uint64(8))
-    totals = table.totals + np.bincount(contexts, counts - table.counts, len(grams))
-    probabilities = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, DISCOUNT)[contexts]
-    backoffs = 1 - np.bincount(contexts, probabilities, len(grams))
+    contexts, context = np.unique(grams >> np.uint64(8), return_inverse=True)
+    probabilities = np.maximum(counts - DISCOUNT, 0) / np.maximum(np.bincount(context, counts), DISCOUNT)[context]
+    backoffs, orders = 1 - np.bincount(context, probabilities), np.searchsorted(_MASKS, grams)
     probabilities[0] = 1 / 256
     for order in range(1, ORDER + 1):
         level = orders == order
         shorter = np.searchsorted(grams, grams[level] & _MASKS[order - 1])
-        probabilities[level] += backoffs[contexts[level]] * probabilities[shorter]
-    return SpellingModel(grams, np.log(probabilities), np.log(backoffs))
+        probabilities[level] += backoffs[context[level]] * probabilities[shorter]
+    return SpellingModel(grams, contexts, np.log(probabilities), np.log(backoffs))

@@ -6,6 +6,7 @@ gaps that each labelled text gets from models trained without its fold, so it re
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.llm.kneser_ney import NgramCounts, SpellingModel, class_models, count_ngrams
+from quillcast.llm.kneser_ney import Classes, SpellingModel, class_models, count_ngrams, deciding_ngrams, fetch_counts
 from quillcast.llm.tables import document_id, whole_text
 from quillcast.llm.tasks import PerWorker, text_function, text_slices
 from quillcast.llm.words import plain_words
@@ -22,7 +23,7 @@ from quillcast.session import materialize
 
 REJECTION_SCORE = 0.3
 MAX_EXAMPLES = 200_000
-MAX_NGRAMS = 300_000
+MAX_NGRAMS = 2_000_000
 FOLDS = 4
 # Added to every length, so that one odd word does not decide about a very short text.
 PRIOR_WORDS = 50
@@ -44,33 +45,35 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    A class with more than ``max_examples`` labels is sampled down to about that many by a hash of the id, which
-    bounds what is broadcast. The model keeps at most ``max_ngrams`` n-grams.
+    A class with more than ``max_examples`` labels is sampled down to about that many by a hash of the id. The models
+    are exact for their examples and grow with them. So that they can be broadcast, the sample is halved, with a
+    warning, for as long as more than ``max_ngrams`` n-grams are needed to tell the classes apart.
 
     Null ids, other labels and labels without a document are ignored; of conflicting labels, toxic wins. A repeated
     document counts each time. If a class has no example, every text gets the same score: near 0 without toxic
     examples, as with empty tables, and near 1 with only toxic ones. Other columns are ignored, whatever their names.
     """
-    texts = documents.select(document_id(), whole_text().alias("text"))
-    # Copies of a text share a fold, as one would otherwise give the other's label away.
-    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
-    labelled = texts.join(F.broadcast(_sampled_labels(labels, max_examples)), "doc_id")
-    examples = labelled.select("text", (2 * fold + F.col("toxic")).alias("group"))
+    comparisons = [_classes_without(fold) for fold in (None, *range(FOLDS))]
+    for examples in _shrinking_samples(documents, labels, max_examples):
+        counted = deciding_ngrams(count_ngrams(examples, 2 * FOLDS), comparisons)
+        if (size := counted.count()) <= max_ngrams:
+            break
+        warnings.warn(f"the toxicity models need {size} n-grams, over {max_ngrams}, so half the examples are left out")
 
-    table, folds = count_ngrams(examples, 2 * FOLDS, max_ngrams), np.arange(FOLDS)
-    without_fold = PerWorker(documents.sparkSession, list, [_contrast(table, folds != left_out) for left_out in folds])
+    contrast, *fold_contrasts = _contrasts(counted, comparisons)
+    without_fold = PerWorker(documents.sparkSession, list, fold_contrasts)
 
     def unseen_gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left_out, contrast in enumerate(without_fold.get()):
+            for left_out, unaware in enumerate(without_fold.get()):
                 rows = batch.filter(batch["group"].to_numpy() // 2 == left_out)
                 for part in text_slices(rows["text"]):
-                    gaps = likelihood_gaps(contrast, rows["text"][part]).round(3)
+                    gaps = likelihood_gaps(unaware, rows["text"][part]).round(3)
                     yield pa.record_batch({"gap": gaps, "toxic": rows["group"][part].to_numpy() % 2})
 
     histogram = examples.mapInArrow(unseen_gaps, "gap double, toxic long").groupBy("gap", "toxic").count().toArrow()
     columns = histogram.sort_by([("gap", "ascending"), ("toxic", "ascending")]).columns
-    return ToxicityModel(_contrast(table, folds), *_calibrate(*(column.to_numpy() for column in columns)))
+    return ToxicityModel(contrast, *_calibrate(*(column.to_numpy() for column in columns)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,18 +101,29 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return text_function(lambda texts: pa.array(shared.get().scores(texts)), "double")(whole_text())
 
 
-def _sampled_labels(labels: DataFrame, max_examples: int) -> DataFrame:
+def _shrinking_samples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Iterator[DataFrame]:
+    """Rows of ``text`` and ``group``, which is twice the fold plus the label: ``max_examples`` a class, then half."""
     known = labels.select(document_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     sizes = dict(known.groupBy("toxic").count().collect())
-    class_size = F.when(F.col("toxic") == 1, sizes.get(1, 1)).otherwise(sizes.get(0, 1))
-    return known.where(F.pmod(F.xxhash64("doc_id"), class_size) < max_examples)
+    lot = F.pmod(F.xxhash64("doc_id"), F.when(F.col("toxic") == 1, sizes.get(1, 1)).otherwise(sizes.get(0, 1)))
+    texts = documents.select(document_id(), whole_text().alias("text"))
+    # Copies of a text share a fold, as one would otherwise give the other's label away.
+    group = 2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("toxic")
+    most = min(max_examples, max(sizes.values(), default=0))
+    for halvings in range(most.bit_length() + 1):
+        sampled = known.where(lot < most >> halvings)
+        yield texts.join(F.broadcast(sampled), "doc_id").select("text", group.alias("group"))
+
+
+def _classes_without(left_out: int | None) -> Classes:
+    ordinary = [2 * fold for fold in range(FOLDS) if fold != left_out]
+    return Classes([group + 1 for group in ordinary], ordinary)
 
 
-def _contrast(table: NgramCounts, folds: np.ndarray) -> SpellingModel:
-    ordinary_uses, toxic_uses = table.uses.reshape(-1, FOLDS, 2)[:, folds].sum(axis=1).T
-    toxic, ordinary = class_models(table, toxic_uses, ordinary_uses)
-    return toxic - ordinary
+def _contrasts(counted: DataFrame, comparisons: list[Classes]) -> list[SpellingModel]:
+    table = fetch_counts(counted)
+    return [toxic - ordinary for toxic, ordinary in (class_models(table, classes) for classes in comparisons)]
 
 
 def _calibrate(gaps: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -53,18 +53,15 @@ def labels_for(spark, keys):
     return spark.createDataFrame([(key, int(key % 7 == 0)) for key in keys], "doc_id long, toxic int")
 
 
-@pytest.mark.parametrize("max_ngrams", [10**6, 500], ids=["whole", "pruned"])
-def test_the_models_are_kneser_ney_and_sum_to_one(spark, max_ngrams):
+def test_the_models_are_kneser_ney_and_sum_to_one(spark):
     examples = spark.createDataFrame([(text, index % 2) for index, text in enumerate(TEXTS)], "text string, group long")
-    table = kneser_ney.count_ngrams(examples, 2, max_ngrams)
-    shared = kneser_ney.smooth(table, table.counts)
-    assert len(table.grams) <= max_ngrams + 1
-    if max_ngrams > 500:
-        expected = [plain_log_likelihood(TEXTS, word) for word in PROBES]
-        assert shared.log_likelihoods(pa.array(PROBES)) == pytest.approx(expected)
-
-    typical = table.uses[:, 0] * np.where(table.grams == int.from_bytes(b" ka "), 50, 1)
-    models = kneser_ney.class_models(table, typical, table.uses[:, 1])
+    table = kneser_ney.fetch_counts(kneser_ney.kneser_ney_counts(kneser_ney.count_ngrams(examples, 2)))
+    shared = kneser_ney.smooth(table.grams, table.counts)
+    expected = [plain_log_likelihood(TEXTS, word) for word in PROBES]
+    assert shared.log_likelihoods(pa.array(PROBES)) == pytest.approx(expected)
+
+    table.uses[table.grams == int.from_bytes(b" ka "), 0] *= 50
+    models = kneser_ney.class_models(table, kneser_ney.Classes([0], [1]))
     assert (models[0] - models[1]).log_likelihoods(pa.array(["ka"])) > 1
     for model in (shared, *models):
         single = (model.grams > 0) & (model.grams < 256)
@@ -72,6 +69,34 @@ def test_the_models_are_kneser_ney_and_sum_to_one(spark, max_ngrams):
         assert np.exp(model.log_probabilities[single]).sum() + unseen == pytest.approx(1)
 
 
+@pytest.mark.parametrize("huge", [False, True], ids=["broadcast", "shuffled"])
+def test_the_ngrams_left_behind_change_no_comparison(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    rows = [(text, 2 * (key % 2) + (key % 7 == 0)) for key, text in labelled_corpus(400)]
+    ngrams = kneser_ney.count_ngrams(spark.createDataFrame(rows, "text string, group long"), 4)
+    comparisons = [kneser_ney.Classes([1, 3], [0, 2]), kneser_ney.Classes([1], [0])]
+    whole = kneser_ney.fetch_counts(kneser_ney.kneser_ney_counts(ngrams))
+    deciding = kneser_ney.fetch_counts(kneser_ney.deciding_ngrams(ngrams, comparisons))
+    assert len(deciding.grams) < len(whole.grams) / 2
+
+    seen_or_not = {word.strip("!") for _, text in labelled_corpus(600) for word in text.lower().split()}
+    words = pa.array([*seen_or_not, *PROBES, "kagrumbl", "umblka", "snarsnarx"])
+    for classes in comparisons:
+        models = (kneser_ney.class_models(table, classes) for table in (whole, deciding))
+        expected, actual = ((toxic - ordinary).log_likelihoods(words) for toxic, ordinary in models)
+        assert expected.max() > 1 and actual == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_model_grows_with_its_examples_and_takes_fewer_if_it_cannot_be_broadcast(spark):
+    corpus, labels = documents(spark, labelled_corpus(700)), labels_for(spark, range(100, 800))
+    half, whole = (toxicity.fit_toxicity(corpus, labels, count).contrast for count in (50, 100))
+    assert len(half.grams) < len(whole.grams)
+    with pytest.warns(UserWarning, match="half the examples"):
+        fitted = toxicity.fit_toxicity(corpus, labels, 100, max_ngrams=len(half.grams)).contrast
+    assert all(map(np.array_equal, fitted, half))
+
+
 def test_unseen_texts_and_odd_rows_are_scored_by_their_text_alone(spark):
     rows = [*labelled_corpus(700), *odd_rows()]
     odd = [(0, 0), (1, None), (None, 1), (4, 7), (105, 0), (9999, 1)]
