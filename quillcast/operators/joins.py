@@ -21,7 +21,7 @@ _SAMPLED_ROWS_PER_SALT = 100
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach a smaller ``table`` to ``rows``, with a left or inner join.
+    """Attach a smaller ``table`` to ``rows``, with a left, inner or right join.
 
     The table is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and the rows never move;
     beyond that the join is salted. Without keys the table must be one row, which every row then receives.
@@ -29,9 +29,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     table = materialize(table)
     if not keys:
         return rows.withColumn("_only", table.select(F.struct("*")).scalar()).select(*rows.columns, "_only.*")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    if not fits_broadcast(table):
+        return salted_join(rows, table, keys, how)
+    keys = list(keys)
+    if how != "right":
+        return rows.join(F.broadcast(table), keys, how)
+    # Spark cannot broadcast the side that a join preserves, so a scan of the keys alone finds its unmatched rows.
+    matched_keys = rows.select(keys).join(F.broadcast(table), keys, "semi").distinct()
+    unmatched = table.join(F.broadcast(matched_keys), keys, "anti")
+    return rows.join(F.broadcast(table), keys).unionByName(unmatched, allowMissingColumns=True)
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

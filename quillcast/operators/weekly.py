@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.dates import month_of
 from quillcast.operators.columns import as_measurements, drop_columns, require_columns
-from quillcast.operators.joins import salted_join
+from quillcast.operators.joins import lookup_join
 from quillcast.schemas import MEASURES, WEEK_KEY
 
 CANDIDATES = ("year", "weekofyear", "month", *MEASURES)
@@ -45,7 +45,7 @@ def attach_weather(labels: DataFrame, features: DataFrame) -> DataFrame:
     """One row per count and weather row of the same week. A count without weather stays, with nulls."""
     require_columns(labels.columns, [*WEEK_KEY, "total_cases"], "the case counts")
     weather = clean_weather(features)
-    return salted_join(weather, labels, WEEK_KEY, "right").select(*dict.fromkeys(labels.columns + weather.columns))
+    return lookup_join(weather, labels, WEEK_KEY, "right").select(*dict.fromkeys(labels.columns + weather.columns))
 
 
 def training_rows(labels: DataFrame, features: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def fit_city(
 ) -> CityFit:
     """Fit one city, however little data it has. Training and test rows are each filled with their own means."""
     labels, features, test_features = (rows.where(F.col("city") == city) for rows in (labels, features, test_features))
-    # The join looks for hot weeks before it runs, which would parse a text input twice.
+    # The join also scans the weeks alone, which would parse a text input twice.
     rows = _prepare(labels, materialize(features), predictors)
     model = fit_poisson_by_group(Design.of(rows, predictors, ["city"]), "total_cases")
     summary = model.predict(rows).groupBy("city").agg(_n_rows(), _mae())

@@ -52,6 +52,13 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, as_if
         assert join in next(line for line in plan.splitlines() if "Join" in line)
 
 
+def test_a_right_lookup_keeps_unmatched_rows_without_a_shuffle_join(spark, skewed):
+    table = spark.createDataFrame([(0, "a"), (0, "b"), (999, "c"), (999, "c"), (None, "d")], "key long, name string")
+    joined = joins.lookup_join(skewed, table, ["key"], "right")
+    assert "SortMergeJoin" not in physical_plan(joined)
+    assert_rows(joined, skewed.join(table, "key", "right"))
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_totals_equal_a_window_but_split_large_groups(skewed, as_if_huge, by):
     totals = ordering.running_totals(skewed, ["value"], [F.desc("id")], by)
