@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.operators.joins import fits_broadcast
+from quillcast.operators.joins import fits_broadcast, salted_join
 from quillcast.session import materialize, scratch_path
 from quillcast.sources.tables import spread, write_table
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "4m"
+HEAVY_KEYS_PER_TASK = 16
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,10 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column as tasks read it: never null, and with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -58,3 +64,18 @@ def filter_by_key(documents: DataFrame, key: Column, listed: DataFrame, how: str
     listed = materialize(listed.toDF(name).distinct())
     side = F.broadcast(listed) if fits_broadcast(listed) else listed.hint("merge")
     return documents.join(side, key == F.col(name), how)
+
+
+def join_heavy_apart(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a stored ``table`` whose ``load`` column says how many rows each key will meet.
+
+    Keys with a noticeable share of a task's load are broadcast, so their rows stay where they are. There can be at
+    most ``HEAVY_KEYS_PER_TASK`` of them for each shuffle partition, and they are measured too. The rest are shuffled.
+    """
+    keys, most = list(keys), HEAVY_KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_heavy = F.col(load) > (table.agg(F.sum(load)).first()[0] or 0) / most
+    heavy = materialize(table.where(is_heavy))
+    if not fits_broadcast(heavy):
+        return salted_join(rows, table, keys, how)
+    others = rows.join(F.broadcast(heavy), keys, "anti").join(table.where(~is_heavy).hint("merge"), keys, how)
+    return rows.join(F.broadcast(heavy), keys).unionByName(others)
