@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole ``documents`` table of a data folder, with a flat row per document."""
+"""Each corpus operator applied to a whole table of a data folder, with flat rows as its result."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quillcast.llm import personal_data, secret_scan
 from quillcast.llm.byte_bpe import decode_ids, encode_texts
+from quillcast.llm.collocations import mine_collocations
 from quillcast.llm.decontamination import find_leaks
 from quillcast.llm.edit_fingerprints import edit_classes
 from quillcast.llm.near_duplicates import near_duplicate_classes
+from quillcast.llm.quality import KEEPING_SCORE, fit_quality, score_quality
 from quillcast.llm.sharding import assign_shards
 from quillcast.llm.spans import span_report
 from quillcast.llm.tables import read_benchmark, read_documents, read_labels, whole_text
@@ -128,3 +130,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(by_document.hint("merge"), "doc_id", "left")
         .select("doc_id", F.isnotnull("best").alias("contaminated"), F.zeroifnull("n_items").alias("n_items"), "best.*")
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best, among those used ten times."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model that has not seen the labels of the fifth marked ``held_out``.
+
+    The only metadata is the length, measured anew, so a score depends on nothing but the text.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_documents(spark, data_dir).withColumn("n_chars", F.length(whole_text()))
+    model = fit_quality(documents, read_labels(spark, data_dir).where(~held_out), metadata=["n_chars"])
+    predicted = (F.col("score") >= KEEPING_SCORE).cast("int")
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
