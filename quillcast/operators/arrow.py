@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,13 +20,31 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_ROWS) -> Iterato
             yield batch.slice(start, size)
 
 
+def local_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few rows as a table with the given ``columns``. Unlike a list of tuples, it needs no Python worker to be read."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(columns))))
+
+
 def to_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix."""
+    """A non-empty column of equally long lists, or of what ``to_packed`` gives, as a matrix."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
+    if lists.type in (pa.binary(), pa.large_binary()):
+        return np.frombuffer(b"".join(lists.to_numpy(zero_copy_only=False)), "<f4").reshape(len(lists), -1)
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def to_float32(values: np.ndarray) -> np.ndarray:
+    """The nearest finite 32-bit numbers, with zero for NaN."""
+    with np.errstate(over="ignore"):
+        return np.nan_to_num(values.astype(np.float32), copy=False)
+
+
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its 32-bit numbers, which Spark stores, shuffles and caches with a single copy."""
+    return pa.array(map(bytes, to_float32(matrix).astype("<f4", order="C", copy=False)), pa.binary())
+
+
 def to_lists(values: np.ndarray, *groupings: np.ndarray) -> pa.Array:
     """A column with one nested list per row of ``values``, further grouped by each array of lengths in turn."""
     column = pa.array(values.ravel())

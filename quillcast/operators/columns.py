@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 class MissingColumnsError(ValueError):
@@ -24,6 +25,14 @@ def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.drop(*columns)
 
 
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``DataFrame.where``, for a condition on columns that are costly to compute.
+
+    Spark moves a plain filter ahead of the projections, and so computes those columns again wherever it names them.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def sql_for_each(columns: Iterable[str], template: str) -> list[str]:
     """One SQL expression per column, with its quoted name for ``{x}`` and its position for ``{i}``.
 

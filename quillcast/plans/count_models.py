@@ -44,8 +44,7 @@ def fit_city(
 ) -> CityFit:
     """Fit one city, however little data it has. Training and test rows are each filled with their own means."""
     labels, features, test_features = (rows.where(F.col("city") == city) for rows in (labels, features, test_features))
-    # The join also scans the weeks alone, which would parse a text input twice.
-    rows = _prepare(labels, materialize(features), predictors)
+    rows = _prepare(labels, features, predictors)
     model = fit_poisson_by_group(Design.of(rows, predictors, ["city"]), "total_cases")
     summary = model.predict(rows).groupBy("city").agg(_n_rows(), _mae())
     test_rows = _filled_weather(test_features, predictors)
@@ -60,10 +59,13 @@ def fit_city_from_csv(
     city: str,
     predictors: Sequence[str] = PREDICTORS,
 ) -> CityFit:
-    """``fit_city`` on headed CSV files. The weather files need only the week, its date and the predictors."""
-    weather = _weather_schema(predictors)
+    """``fit_city`` on headed CSV files. The weather files need only the week, its date and the predictors.
+
+    Other cities are dropped while the files are parsed, so what is stored is this city's rows and the bad records.
+    """
+    weather, in_city = _weather_schema(predictors), F.col("city") == city
     files = [(labels_csv, WEEKLY_LABELS), (features_csv, weather), (test_features_csv, weather)]
-    return fit_city(*in_parallel(spark, lambda file: read_csv(spark, *file), files), city, predictors)
+    return fit_city(*in_parallel(spark, lambda file: read_csv(spark, *file, where=in_city), files), city, predictors)
 
 
 def forecast_from_csv(spark: SparkSession, coefficients: str, features_csv: str) -> DataFrame:

@@ -1,17 +1,25 @@
-"""Cutting CSV into records and fields, whatever its line ends and however large its files.
+"""Cutting CSV into numbered records and fields, whatever its line ends and however large its files.
 
-A quote opens a quoted field only at the start of a field. Outside quotes both LF and CRLF end a record; inside they
-are text. A task that starts in the middle of a file cannot know whether it is inside quotes, so a first pass works
-out what each split does in either case. Chaining those outcomes tells every split its state and its first record's
-number, and a second pass then cuts all splits at once.
+Outside quotes both LF and CRLF end a record; inside they are text. A record runs over several lines only if all of it
+obeys RFC 4180: each quote opens a field, is doubled, or closes a field right before a comma or the record's end. A line
+that opens a quote and is not continued in that way is a broken record of its own, and reading resumes at the next line.
+So a stray quote or a cut-off record costs that one line, however far away the next quote is.
+
+Under this rule most lines can be ignored when looking for records. A *mark* is a line that an open quote cannot run
+through, and a record of several lines is a mark that *opens* a quote, followed by a mark that *closes* it.
+
+A task that starts in the middle of a file cannot know whether it is inside quotes, so a first pass works out what each
+split holds in either case. Chaining those outcomes tells every split its state and its first record's number. A second
+pass then cuts all splits at once, and stays in the JVM if the records are simply consecutive lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -19,158 +27,261 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quillcast.operators.arrow import chunks, local_table
 from quillcast.session import materialize
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_LEFT_OPEN = rf'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+_REST_OF_FIELD = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_ANY_FIELD = rf'(?:"{_IN_QUOTES}")?+{_REST_OF_FIELD}'
+_STRICT_FIELD = rf'(?:"{_IN_QUOTES}"|(?:[^",\r\n]++|\r(?!\n))*+)'
+_STRICT_RECORD = rf"(?:{_STRICT_FIELD},)*+{_STRICT_FIELD}"
+_STRICT_OPENING = rf'(?:{_STRICT_FIELD},)*+"{_IN_QUOTES}'
+# Within one line, a field that does not begin with a quote may hold some, as in: 5" nails
+_SOUND_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"){_REST_OF_FIELD})'
+
+_OPENS, _CLOSES, _BLANK = 1, 2, 4
+_KIND_BITS = 3
+_RECORDS_PER_BATCH = 10_000
+_SPLIT = ("file", "split", "split_bytes", "task")
+_STARTS = """
+    file string, split long, split_bytes long, task int,
+    first_serial long, inside boolean, runs_on boolean, records_before long, file_position long
+"""
+
+
+class MixedHeadersError(ValueError):
+    """The files of one table do not have the same columns in the same order."""
 
 
 def split_records(body: Column) -> Column:
-    """The records of a whole file's text. Blank lines are skipped, and quoted line breaks stay in their record."""
-    return F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
+    """The records of a whole file's text, as ``read_records`` would cut them. Blank lines are skipped."""
+    record_or_line = rf"({_STRICT_RECORD}|(?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)"
+    return F.array_remove(F.regexp_extract_all(body, F.lit(record_or_line), 1), "")
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, without their quoting."""
 
-    def unquote(text: Column) -> Column:
+    def without_quoting(text: Column) -> Column:
         inner = F.substring(text, 2, F.length(text) - 2)
         return F.when(text.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(fields, without_quoting)).otherwise(F.split(record, ","))
 
 
-def leaves_quote_open(text: Column) -> Column:
-    return text.contains('"') & text.rlike(rf"\A{_LEFT_OPEN}")
+def quoting_problem(record: Column) -> Column:
+    """What is wrong with a record's quotes, or null."""
+    return (
+        F.when(~record.contains('"') | _matches(record, rf"(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}"), None)
+        .when(_matches(record, rf'(?:{_SOUND_FIELD},)*+"{_IN_QUOTES}'), "unclosed quote")
+        .otherwise("text after a closing quote")
+    )
 
 
-class CsvRecords(NamedTuple):
-    """``rows`` has each ``record`` with its ``file`` and its ``record_no`` from 0; ``first_lines`` are by file."""
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
-    rows: DataFrame
-    first_lines: dict[str, str]
 
+class CsvRecords(NamedTuple):
+    """``rows`` has each ``record`` with its ``file``, its ``record_no`` there, and its ``position``.
 
-class _Start(NamedTuple):
-    """How a split begins. A file that never closes a quote is read ``by_line``, lest the quote swallow the rest."""
+    Both numbers count from 0, and the position runs on through all files in the order of their paths.
+    ``unlike_files`` holds the first file for each distinct header.
+    """
 
-    inside: bool
-    records_before: int
-    by_line: bool
+    rows: DataFrame
+    lines: DataFrame
+    unlike_files: list[str]
+
+    def header(self) -> list[str]:
+        """The fields that every file begins with; none if all files are empty."""
+        if len(self.unlike_files) > 1:
+            raise MixedHeadersError(f"{' and '.join(self.unlike_files[:2])} have different headers")
+        filled = self.lines.where(F.col("file").isin(self.unlike_files) & (F.col("text") != ""))
+        first = filled.select(split_fields(F.col("text"))).first()
+        return first[0] if first else []
 
 
 def read_records(spark: SparkSession, path: str) -> CsvRecords:
-    """The records of a file or of all files below a folder. Only one summary per split is fetched."""
-    line = F.col("value")
+    """The records of a file or of all files below a folder. Blank lines outside quotes are not records.
+
+    What is fetched and broadcast is a path and a few numbers for each split, no more than Spark holds to plan the scan.
+    """
+    lines = _read_lines(spark, path)
+    numbered = lines.withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    splits = sorted(_summarize(numbered).collect(), key=lambda split: (unquote(split.file), split.split))
+    starts = _chain(splits)
+    placed = numbered.join(F.broadcast(local_table(spark, starts, _STARTS)), list(_SPLIT), "left")
+    changed = F.raise_error(f"{path} was split differently in two passes; set spark.sql.files.minPartitionNum")
+    placed = placed.withColumn("records_before", F.coalesce("records_before", changed))
+
+    if any(start["inside"] for start in starts):
+        rows = _join_parts(materialize(_assembled(placed)))
+    elif any(split.has_gaps or split.if_outside.records < split.filled for split in splits):
+        rows = _assembled(placed).drop("part_of")
+    else:
+        number = F.col("records_before") + F.col("serial") - F.col("first_serial")
+        columns = {"record_no": number, "position": F.col("file_position") + number, "record": F.col("text")}
+        rows = placed.withColumns(columns).where("text != ''").select("file", *columns)
+
+    headers = {split.file: split.first_line_hash for split in reversed(splits) if split.filled}
+    return CsvRecords(rows, lines, sorted({header: file for file, header in headers.items()}.values()))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line``, its ``text`` without a final CR, and its ``kind`` if it is a mark or blank."""
+    line, text = F.col("value"), F.col("text")
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_length").alias("split_bytes"),
         line.alias("line"),
-        line.isin("", "\r").alias("blank"),
-        leaves_quote_open(line).alias("opens"),
-        (~line.contains('"') | leaves_quote_open(F.concat(F.lit('"'), line))).alias("stays_open"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
     )
-    columns = "file string, split long, first_line string, lines long, records array<long>, ends_inside array<boolean>"
-    summaries = sorted(lines.mapInArrow(_summarize, columns).collect(), key=itemgetter("file", "split"))
-    starts = dict(_chain(summaries))
-    shared = spark.sparkContext.broadcast({split: tuple(start) for split, start in starts.items()})
-    rows = lines.mapInArrow(
-        lambda batches: _assemble(batches, shared.value), "file string, record_no long, record string, part_of long"
+    is_mark = text.contains('"') & ~_matches(text, rf'{_IN_QUOTES}(?:",{_STRICT_OPENING})?')
+    opens, closes = _matches(text, _STRICT_OPENING), _matches(text, rf'{_IN_QUOTES}"(?:,{_STRICT_RECORD})?')
+    mark = _OPENS * opens.cast("int") + _CLOSES * closes.cast("int")
+    return lines.withColumn("kind", F.when(text == "", _BLANK).when(is_mark, mark))
+
+
+def _summarize(lines: DataFrame) -> DataFrame:
+    """One row per split, with the outcomes ``if_outside`` and ``if_inside`` quotes at its beginning.
+
+    An outcome has the number of ``records`` that begin in the split. If it ends with an open quote, the last
+    ``n_trailing`` of those are records only if that quote turns out to be broken.
+    """
+
+    def outcome(open_at: str) -> str:
+        serial = f"shiftright(line, {_KIND_BITS})"
+        # A blank line moves the open quote on by one, so that distances count only the lines that are not blank.
+        return f"""aggregate(notable, struct(CAST({open_at} AS long) AS open_at, filled AS records),
+            (state, line) -> CASE
+                WHEN line & {_BLANK} > 0 THEN struct(state.open_at + 1 AS open_at, state.records AS records)
+                WHEN line & {_CLOSES} > 0 AND state.open_at IS NOT NULL THEN struct(
+                    CAST(NULL AS long) AS open_at, state.records - {serial} + state.open_at AS records)
+                ELSE struct(if(line & {_OPENS} > 0, {serial}, NULL) AS open_at, state.records AS records)
+            END,
+            state -> struct(state.records AS records, last_serial - state.open_at AS n_trailing))"""
+
+    filled = F.when(F.col("text") != "", F.col("serial"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.min("serial").alias("first_serial"),
+        F.max("serial").alias("last_serial"),
+        F.count(filled).alias("filled"),
+        F.max(filled).alias("last_filled"),
+        F.min_by("text", filled).alias("first_line"),
+        F.sort_array(F.collect_list(F.shiftleft("serial", _KIND_BITS) + F.col("kind"))).alias("notable"),
     )
-    if any(start.inside for start in starts.values()):
-        rows = _join_parts(materialize(rows))
-    first_lines = {split.file: split.first_line for split in reversed(summaries) if split.first_line is not None}
-    return CsvRecords(rows.drop("part_of"), first_lines)
+    return splits.withColumn("first_line_hash", F.xxhash64(split_fields(F.col("first_line")))).selectExpr(
+        *_SPLIT,
+        "first_serial",
+        "filled",
+        "first_line_hash",
+        "last_filled - first_serial >= filled AS has_gaps",
+        f"get(filter(notable, line -> line & {_BLANK} = 0), 0) & {_CLOSES} > 0 AS first_mark_closes",
+        f"{outcome('NULL')} AS if_outside",
+        f"{outcome('first_serial - 1')} AS if_inside",
+    )
+
+
+def _chain(splits: Sequence[Row]) -> list[dict]:
+    """For each split, whether it begins ``inside`` a record, whether its last one ``runs_on``, and its numbering."""
+    starts, file_position = [], 0
+    for _, of_file in groupby(splits, key=attrgetter("file")):
+        of_file, closes, closed_later = list(of_file), False, []
+        for split in reversed(of_file):
+            closed_later.append(closes)
+            closes = closes if split.first_mark_closes is None else split.first_mark_closes
+        inside, records_before = False, 0
+        for split, closes in zip(of_file, reversed(closed_later)):
+            records, trailing = split.if_inside if inside else split.if_outside
+            runs_on = closes and trailing is not None
+            state = {"inside": inside, "runs_on": runs_on, "records_before": records_before}
+            starts.append(split.asDict() | state | {"file_position": file_position})
+            inside, records_before = runs_on, records_before + records - (trailing if runs_on else 0)
+        file_position += records_before
+    return starts
+
+
+def _assembled(lines: DataFrame) -> DataFrame:
+    """Records. One that crosses a split's border comes in parts, each marked as ``part_of`` its split."""
+    needed = lines.select("file", "split", "inside", "runs_on", "records_before", "file_position", "line", "kind")
+    return needed.mapInArrow(_assemble, "file string, record_no long, position long, record string, part_of long")
 
 
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.RecordBatch]]]:
+def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pieces() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             ends = [pc.run_end_encode(batch[name]).run_ends.to_numpy() for name in ("file", "split")]
             yield from (batch[start:end] for start, end in pairwise([0, *np.union1d(*ends).tolist()]))
 
-    return groupby(pieces(), key=lambda piece: (piece["file"][0].as_py(), piece["split"][0].as_py()))
-
-
-def _scan(lines: pa.RecordBatch, inside: bool, by_line: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each line, and then the next to come, begins inside quotes; and which lines begin a record."""
-    blank, opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("blank", "opens", "stays_open"))
-    if by_line:
-        return np.zeros(len(lines) + 1, bool), ~blank
-    # A line either forces a state or keeps or flips it, so a state is the last forced one plus the flips since.
-    forced = np.append(True, opens == stays)
-    last_forced = np.maximum.accumulate(np.where(forced, np.arange(len(forced)), 0))
-    flips = np.cumsum(np.append(False, opens & ~stays))
-    states = np.append(inside, opens)[last_forced] ^ ((flips - flips[last_forced]) % 2 == 1)
-    return states, ~states[:-1] & ~blank
-
-
-def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file, split), pieces in _by_split(batches):
-        first_line, n_lines, records, inside = None, 0, [0, 0], [False, True]
-        for piece in pieces:
-            filled = pc.indices_nonzero(pc.invert(piece["blank"]))
-            if len(filled) and not n_lines:
-                first_line = piece["line"][filled[0].as_py()].as_buffer().to_pybytes().decode(errors="replace")
-            n_lines += len(filled)
-            for case in (0, 1):
-                states, begins = _scan(piece, inside[case])
-                records[case], inside[case] = records[case] + int(begins.sum()), bool(states[-1])
-        first_lines = pa.array([first_line and first_line.removesuffix("\r")], pa.string())
-        summary = {"first_line": first_lines, "lines": [n_lines], "records": [records], "ends_inside": [inside]}
-        yield pa.record_batch({"file": [file], "split": [split], **summary})
-
-
-def _chain(summaries: list[Row]) -> Iterator[tuple[tuple[str, int], _Start]]:
-    for file, splits in groupby(summaries, key=itemgetter("file")):
-        inside, records, lines, by_record, by_line = False, 0, 0, {}, {}
-        for split in splits:
-            by_record[file, split.split] = _Start(inside, records, False)
-            by_line[file, split.split] = _Start(False, lines, True)
-            inside, records, lines = split.ends_inside[inside], records + split.records[inside], lines + split.lines
-        yield from (by_line if inside else by_record).items()
-
-
-def _assemble(batches: Iterable[pa.RecordBatch], starts: dict[tuple[str, int], tuple]) -> Iterator[pa.RecordBatch]:
-    """Records. One that crosses a split's border comes in parts, each marked as ``part_of`` its split."""
-    for (file, split), pieces in _by_split(batches):
-        start, unfinished = _Start(*starts[file, split]), []
-        for piece in pieces:
-            lines = pa.concat_batches([*unfinished, piece])
-            states, begins = _scan(lines, start.inside, start.by_line)
-            finished = np.flatnonzero(~states).max(initial=0)
-            if finished:
-                yield _records(lines[:finished], start)
-                start = _Start(False, start.records_before + begins[:finished].sum(), start.by_line)
-            unfinished = [lines[finished:]]
-        if len(unfinished[0]):
-            yield _records(unfinished[0], start)
-
-
-def _records(lines: pa.RecordBatch, start: _Start) -> pa.RecordBatch:
-    states, begins = _scan(lines, start.inside, start.by_line)
-    used = begins | states[:-1]
+    for start, of_split in groupby(pieces(), key=lambda piece: piece[:1].drop_columns(["line", "kind"]).to_pylist()[0]):
+        number = start["records_before"] - start["inside"]
+        for lines, within in _settled(of_split, start["inside"], start["runs_on"]):
+            for records in chunks([_records(lines, within)], _RECORDS_PER_BATCH):
+                numbers = np.arange(number, number := number + len(records))
+                yield pa.record_batch(
+                    {
+                        "file": pa.repeat(start["file"], len(records)),
+                        "record_no": numbers,
+                        "position": start["file_position"] + numbers,
+                        "record": records["record"],
+                        "part_of": pc.if_else(records["partial"], start["split"], None),
+                    }
+                )
+
+
+def _settled(
+    pieces: Iterable[pa.RecordBatch], inside: bool, runs_on: bool
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Stretches of a split's lines, with whether each line, and then the next to come, begins within a record.
+
+    Lines after an open quote are held back until the next mark shows what they are, so at most a split is held.
+    """
+    held = []
+    for piece in pieces:
+        held.append(piece.select(["line", "kind"]))
+        if len(held) == 1 or pc.any(pc.less(piece["kind"], _BLANK)).as_py():
+            lines = pa.concat_batches(held)
+            within, open_from = _pair_marks(lines["kind"].fill_null(_BLANK).to_numpy(), inside)
+            if open_from:
+                yield lines[:open_from], within[: open_from + 1]
+            held, inside = [lines[open_from:]] if open_from < len(lines) else [], inside and not open_from
+    if held:
+        lines = pa.concat_batches(held)
+        yield lines, np.append(inside, np.full(len(lines), runs_on))
+
+
+def _pair_marks(kinds: np.ndarray, inside: bool) -> tuple[np.ndarray, int]:
+    """Which lines begin within a record that these lines complete, and from which line on a quote is left open."""
+    places = np.append(-1, np.flatnonzero(kinds < _BLANK))
+    marks = np.append(_OPENS * inside, kinds[places[1:]])
+    fits = (marks[:-1] & _OPENS > 0) & (marks[1:] & _CLOSES > 0)
+    # A mark that can both open and close does only one of them, so in a run of fitting pairs every second one counts.
+    order = np.arange(len(fits))
+    paired = fits & ((order - np.maximum.accumulate(np.where(fits, -1, order))) % 2 == 1)
+    changes = np.zeros(len(kinds) + 1, np.int8)
+    changes[places[:-1][paired] + 1], changes[places[1:][paired] + 1] = 1, -1
+    left_open = marks[-1] & _OPENS and not paired[-1:].any()
+    return changes.cumsum() > 0, max(0, int(places[-1])) if left_open else len(kinds)
+
+
+def _records(lines: pa.RecordBatch, within: np.ndarray) -> pa.RecordBatch:
+    """Join lines into each ``record``, which is ``partial`` if it begins before them or ends after them."""
+    begins = ~within[:-1] & (lines["kind"].fill_null(0).to_numpy() != _BLANK)
+    used = begins | within[:-1]
     edges = np.union1d(np.flatnonzero(begins[used]), [0, used.sum()]).astype(np.int32)
     texts = lines["line"].cast(pa.binary())
-    ends_in_crlf = pc.and_(pc.ends_with(texts, "\r"), pa.array(~states[1:]))
+    ends_in_crlf = pc.and_(pc.ends_with(texts, "\r"), pa.array(~within[1:]))
     texts = pc.if_else(ends_in_crlf, pc.binary_slice(texts, 0, -1), texts).filter(used)
     records = pc.binary_join(pa.ListArray.from_arrays(edges, texts), b"\n").view(pa.string())
     place = np.arange(len(records))
-    partial = (place == 0) & states[0] | (place == len(records) - 1) & states[-1]
-    return pa.record_batch(
-        {
-            "file": lines["file"][: len(records)],
-            "record_no": start.records_before - start.inside + place,
-            "record": records,
-            "part_of": pa.array(lines["split"][: len(records)].to_numpy(), mask=~partial),
-        }
-    )
+    partial = (place == 0) & within[0] | (place == len(records) - 1) & within[-1]
+    return pa.record_batch({"record": records, "partial": partial})
 
 
 def _join_parts(rows: DataFrame) -> DataFrame:
     text = F.array_join(F.sort_array(F.collect_list(F.struct("part_of", "record")))["record"], "\n")
-    joined = rows.where("part_of IS NOT NULL").groupBy("file", "record_no").agg(text.alias("record"))
+    joined = rows.where("part_of IS NOT NULL").groupBy("file", "record_no", "position").agg(text.alias("record"))
     return rows.where("part_of IS NULL").drop("part_of").unionByName(joined)

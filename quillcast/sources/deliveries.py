@@ -18,7 +18,8 @@ from quillcast import schemas
 from quillcast.functions.numeric import parse_decimal, parse_integer
 from quillcast.operators.joins import lookup_join
 from quillcast.session import cached, in_parallel, materialize
-from quillcast.sources.csv_records import leaves_quote_open, read_records, split_fields, split_records
+from quillcast.sources.csv_files import INPUT_ORDER
+from quillcast.sources.csv_records import quoting_problem, read_records, split_fields, split_records
 from quillcast.sources.tables import spread, write_table
 
 
@@ -39,6 +40,8 @@ FEATURE_FILES = FileKind("features", schemas.WEEKLY_FEATURES, optional=("week_st
 LABEL_FILES = FileKind("labels", schemas.WEEKLY_LABELS, rules={"total_cases": lambda text: text.try_cast("int") >= 0})
 FILE_KINDS = (QUESTION_FILES, FEATURE_FILES, LABEL_FILES)
 
+_ACCOUNT = ("file", "record_no", "fields", "problem", "status")
+
 
 def parse_deliveries(files: DataFrame, kind: FileKind) -> DataFrame:
     """One row per record, after the header, of the files of one kind: ``file_id``, ``sent_at`` and the typed fields.
@@ -50,12 +53,16 @@ def parse_deliveries(files: DataFrame, kind: FileKind) -> DataFrame:
     records = (
         spread(files.where(F.col("kind") == kind.name), "file_id")
         .select(*origin, F.posexplode(after_header).alias("record_no", "record"))
-        .withColumn("fields", split_fields(F.col("record")))
+        .transform(_with_fields)
     )
     raw = F.when(F.isnotnull("problem"), F.col("record")).alias("record")
     return _judge(records, kind).select(*origin, *kind.schema.names, "problem", "record_no", raw)
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumns({"fields": split_fields(F.col("record")), "problem": quoting_problem(F.col("record"))})
+
+
 def _judge(records: DataFrame, kind: FileKind) -> DataFrame:
     """Add the typed columns that ``fields`` stand for, and a ``problem`` unless they make a good record."""
     texts = {name: F.get("fields", position) for position, name in enumerate(kind.schema.names)}
@@ -64,7 +71,7 @@ def _judge(records: DataFrame, kind: FileKind) -> DataFrame:
     for column in kind.schema:
         if column.name not in kind.optional:
             problem = problem.when(_is_invalid(texts[column.name], column, kind), f"invalid {column.name}")
-    return typed.withColumn("problem", problem)
+    return typed.withColumn("problem", F.coalesce("problem", problem))
 
 
 def _parse(text: Column, column: StructField) -> Column:
@@ -107,28 +114,44 @@ def load_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     ``status``: 'header', 'too_few', 'too_many', 'good' or 'bad_value', or 'unknown_kind'.
     """
     kind_of_file = F.regexp_extract("file", f".*({'|'.join(kind.name for kind in FILE_KINDS)})", 1)
-    fields, unclosed = split_fields(F.col("record")), leaves_quote_open(F.col("record"))
-    added = {"kind": kind_of_file, "fields": fields, "unclosed": unclosed}
-    records = materialize(read_records(spark, folder).rows.withColumns(added).drop("record"))
-    records = lookup_join(records, records.where("record_no = 0").selectExpr("file", "fields AS header"), ["file"])
-    account = ["kind", "file", "record_no", "fields", "problem", "status"]
+    records = _read_with_headers(spark, folder).withColumn("kind", kind_of_file)
 
     def load(kind: FileKind) -> DataFrame:
-        status = (
-            F.when(F.col("fields") == F.col("header"), "header")
-            .when(F.size("fields") < len(kind.schema), "too_few")
-            .when(F.size("fields") > len(kind.schema), "too_many")
-            .when(F.isnull("problem"), "good")
-            .otherwise("bad_value")
-        )
-        judged = _judge(records.where(F.col("kind") == kind.name), kind)
-        judged = judged.withColumn("problem", F.when(F.col("unclosed"), "unclosed quote").otherwise(F.col("problem")))
-        judged = materialize(judged.withColumn("status", status).drop("header"))
+        judged = _with_status(records.where(F.col("kind") == kind.name), kind)
         write_table(judged.where("status = 'good'").select(kind.schema.names), f"{output}/{kind.name}")
-        return judged.withColumn("problem", F.when(F.col("status") != "header", F.col("problem"))).select(account)
+        return judged.select("kind", *_ACCOUNT)
 
     verdict = {"problem": F.lit("the path names no kind of file"), "status": F.lit("unknown_kind")}
-    strays = records.where("kind = ''").withColumns(verdict).select(account)
+    strays = records.where("kind = ''").withColumns(verdict).select("kind", *_ACCOUNT)
     accounted = reduce(DataFrame.union, in_parallel(spark, load, FILE_KINDS), strays)
     write_table(accounted.where(F.isnotnull("problem")), f"{output}/rejected")
     return accounted
+
+
+def read_good_records(spark: SparkSession, folder: str, kind: FileKind, rejected: str) -> DataFrame:
+    """The typed good records of a folder of files of one ``kind``, repeats included, with their ``INPUT_ORDER``.
+
+    Records are judged as in ``load_csv_folder``, and the bad ones replace the table at ``rejected``.
+    """
+    judged = _with_status(_read_with_headers(spark, folder), kind)
+    write_table(judged.where(F.isnotnull("problem")).select(*_ACCOUNT), rejected)
+    return judged.where("status = 'good'").select(*kind.schema.names, F.col("position").alias(INPUT_ORDER))
+
+
+def _read_with_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``fields`` of every record, beside those of its file's ``header``."""
+    records = materialize(_with_fields(read_records(spark, folder).rows).drop("record"))
+    return lookup_join(records, records.where("record_no = 0").selectExpr("file", "fields AS header"), ["file"])
+
+
+def _with_status(records: DataFrame, kind: FileKind) -> DataFrame:
+    is_header = F.col("fields") == F.col("header")
+    status = (
+        F.when(is_header, "header")
+        .when(F.size("fields") < len(kind.schema), "too_few")
+        .when(F.size("fields") > len(kind.schema), "too_many")
+        .when(F.isnull("problem"), "good")
+        .otherwise("bad_value")
+    )
+    judged = _judge(records, kind).withColumns({"status": status, "problem": F.when(~is_header, F.col("problem"))})
+    return materialize(judged.drop("header"))

@@ -31,9 +31,9 @@ def table_as_csv(data_dir: str, table: str, folder: Path) -> str:
 
 
 def csv_records(folder: Path | str, header: list[str]) -> list[list[str]]:
-    """The records of a folder of CSV files that each begin with ``header``, read without Spark's help."""
+    """The records of a folder of CSV files that each begin with ``header``, read in name order without Spark's help."""
     rows = []
-    for path in Path(folder).glob("*.csv"):
+    for path in sorted(Path(folder).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             first, *rest = csv.reader(file)
         assert first == header
@@ -74,6 +74,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def small_splits(size: int) -> dict[str, str]:
+    return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
