@@ -1,5 +1,7 @@
 """Scoring jobs and the checkpoint store."""
 
+import csv
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def test_predicting_a_file(spark, data_dir, tmp_path):
 
     assert_rows(scored, expected)
     written = [(qid, "" if prediction is None else str(prediction)) for qid, _, prediction in expected]
-    assert_rows(csv_records(output, ["qid", "prediction"]), written)
+    assert rows_of(csv_records(output, ["qid", "prediction"])) == written
     assert_rows(stream_question_predictions(spark, data_dir), expected)
 
 
@@ -41,7 +43,41 @@ def test_reporting_on_a_file(spark, odd_dir, tmp_path):
     inputs = read_word_vectors(spark, odd_dir), read_table(spark, odd_dir, "model_weights")
     report = predictions.report_on_file(table_as_csv(odd_dir, "questions", tmp_path), *inputs, f"{tmp_path}/report")
     assert_rows(report, expected)
-    assert len(csv_records(tmp_path / "report", ["prediction", "qid", "question_text", "target"])) == len(expected)
+    written = csv_records(tmp_path / "report", predictions.REPORT.names)
+    assert [row[1] for row in written] == [row[1] for row in expected]
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_scoring_a_folder_keeps_the_order_and_every_repeat(spark, odd_dir, tmp_path, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    network, folder, output = [*read_networks(odd_dir).values()][-1], tmp_path / "in", tmp_path / "out"
+    good = [(str(9 - place % 7), text or None, place % 2) for place, text in enumerate(odd_tables.ODD_TEXTS * 2)]
+    folder.mkdir()
+    for name, rows in {"2.csv": good[20:], "1.csv": [*good[:9], ("bad", "target", 7), ("short",), *good[9:20]]}.items():
+        with (folder / name).open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([("qid", "question_text", "target"), *rows])
+    (output / "report").mkdir(parents=True)
+    (output / "report" / "part-earlier.csv").write_text("stale")
+    inputs = read_word_vectors(spark, odd_dir), read_table(spark, odd_dir, "model_weights")
+
+    report = predictions.score_folder(str(folder), *inputs, str(output))
+
+    expected = [(network.outcome(row[1])[1], *row) for row in good]
+    assert_rows(report, [(place, *row) for place, row in enumerate(expected)])
+    as_text = [["" if value is None else str(value) for value in row] for row in expected]
+    assert csv_records(output / "report", predictions.REPORT.names) == as_text
+    assert csv_records(output / "predictions", ["qid", "prediction"]) == [[qid, guess] for guess, qid, *_ in as_text]
+    rejected = spark.read.parquet(f"{output}/rejected").select(F.substring_index("file", "/", -1), "record_no", "status")
+    assert_rows(rejected, [("1.csv", 10, "bad_value"), ("1.csv", 11, "too_few")])
+    with pytest.raises(checkpoints.NoCheckpointError):
+        predictions.score_folder(str(folder), inputs[0], inputs[1].where("step = 11"), str(output))
+
+
+def test_scoring_a_folder_without_records_gives_an_empty_report(spark, odd_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    inputs = read_word_vectors(spark, odd_dir), read_table(spark, odd_dir, "model_weights")
+    assert_rows(predictions.score_folder(f"{tmp_path}/in", *inputs, f"{tmp_path}/out"), [])
 
 
 def test_refreshing_predictions_is_repeatable(spark, data_dir, tmp_path):
