@@ -2,8 +2,8 @@
 
 Joining a 1.2 kB vector to every token would shuffle some two hundred times the text, most of it under a few hot
 words. So vectors are broadcast, up to a checked size. Of a larger vocabulary the first lines are broadcast, since
-word-vector files list frequent words first, and only the later words that a table uses are joined, with hot ones
-salted. Both routes give every word its exact vector.
+word-vector files list frequent words first, and each later word is sent once to every partition that uses it. Both
+routes give every word its exact vector, except that a number beyond the 32-bit range counts as the largest within it.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from quillcast.functions.text import DEFAULT_LIMITS, TextLimits, tokenize
 from quillcast.network.layers import Sequences
 from quillcast.network.model import Text
-from quillcast.operators.arrow import CHUNK_ROWS, map_chunks, to_lists, to_matrix
-from quillcast.operators.joins import lookup_join
+from quillcast.operators.arrow import CHUNK_ROWS, map_chunks, to_float32, to_lists, to_matrix, to_packed
 from quillcast.operators.ordering import running_totals
+from quillcast.operators.rare_words import with_rare_words
 from quillcast.schemas import VECTOR_WIDTH
 from quillcast.session import materialize
 
@@ -46,7 +46,7 @@ class TextReader:
         if "_rare_words" in chunk.column_names and len(rare := chunk["_rare_words"].flatten()):
             places = {token: place for place, token in enumerate(distinct, 1)}
             found = np.array([places.get(token, 0) for token in rare.field("token").to_pylist()])
-            table[found[found > 0]] = to_matrix(rare.field("vector"))[found > 0]
+            table[found[found > 0]] = to_float32(to_matrix(rare.field("vector"))[found > 0])
         return Text(
             table,
             tokens.indices.to_numpy().astype(np.intp) + 1,
@@ -104,16 +104,11 @@ class WordVectors:
         self._common = self._broadcast(common.select("token", "vector"))
 
     def embed(self, questions: DataFrame, limits: TextLimits = DEFAULT_LIMITS) -> EmbeddedText:
-        """Tokenise ``question_text``. The other columns, a unique ``qid`` among them, are carried along."""
+        """Tokenise ``question_text``. The other columns are carried along, and rows stay in their partitions."""
         rows = questions.withColumn("_tokens", tokenize(F.col("question_text"), limits)).drop("question_text")
         rows = rows.withColumn("_tokens", F.when(F.size("_tokens") > 0, F.col("_tokens")))
         if self._rare is not None:
-            # The text is tokenised once per use below, which costs less than storing the tokens and reading them back.
-            uses = rows.select("qid", F.explode(F.array_distinct(F.flatten("_tokens"))).alias("token"))
-            needed = lookup_join(self._rare, uses.select("token").distinct(), ["token"], "inner")
-            rare = lookup_join(uses, needed, ["token"], "inner").groupBy("qid")
-            rare = rare.agg(F.collect_list(F.struct("token", "vector")).alias("_rare_words"))
-            rows = rows.join(rare.hint("merge"), "qid", "left")
+            rows = with_rare_words(rows, self._rare, limits.sentences * limits.tokens)
         return EmbeddedText(rows, TextReader(self._common, limits))
 
     def _word_bytes(self) -> Column:
@@ -124,7 +119,7 @@ class WordVectors:
         fetched = words.toArrow()
         vectors = np.zeros((len(fetched) + 1, self.width), np.float32)
         if len(fetched):
-            vectors[1:] = to_matrix(fetched["vector"])
+            vectors[1:] = to_float32(to_matrix(fetched["vector"]))
         rows = {token: row for row, token in enumerate(fetched["token"].to_pylist(), 1)}
         return words.sparkSession.sparkContext.broadcast((rows, vectors))
 
@@ -160,11 +155,15 @@ def sentence_matrices(text: EmbeddedText) -> DataFrame:
     return per_sentence(text.map(compute, nested, chunk_rows=64), *outputs)
 
 
-def max_pooled_vectors(text: EmbeddedText) -> DataFrame:
-    """Per question, ``features``: the element-wise maximum of its word vectors, with unknown words as zeros."""
+def max_pooled_vectors(text: EmbeddedText, packed: bool = False) -> DataFrame:
+    """Per question, ``features``: the element-wise maximum of its word vectors, with unknown words as zeros.
+
+    They are an array or, for a table that only the dense layers will read, ``packed`` as bytes.
+    """
+    as_column, data_type = (to_packed, "binary") if packed else (to_lists, "array<float>")
 
     def compute(chunk: Text) -> list[pa.Array]:
         sentences = chunk.words.pool(np.maximum, chunk.table.astype(np.float32)[chunk.ids])
-        return [to_lists(chunk.sentences.pool(np.maximum, sentences))]
+        return [as_column(chunk.sentences.pool(np.maximum, sentences))]
 
-    return text.map(compute, "features array<float>")
+    return text.map(compute, f"features {data_type}")

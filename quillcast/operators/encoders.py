@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillcast.network import layers, model
 from quillcast.network.model import Text
 from quillcast.network.shape import Weights
-from quillcast.operators.arrow import to_lists
+from quillcast.operators.arrow import to_lists, to_packed
 from quillcast.operators.embeddings import EmbeddedText, per_sentence, unnest
 
 
@@ -105,10 +105,14 @@ def sentence_slots(text: EmbeddedText, weights: Weights) -> DataFrame:
     return per_sentence(text.map(compute, "score array<double>, context array<array<double>>"), "score", "context")
 
 
-def encode(text: EmbeddedText, weights: Weights) -> DataFrame:
-    """Per question, the ``features`` that the classifier reads: n-gram features, then attention features."""
+def encode(text: EmbeddedText, weights: Weights, packed: bool = False) -> DataFrame:
+    """Per question, the ``features`` that the classifier reads: n-gram features, then attention features.
+
+    They are an array or, for a table that only the dense layers will read, ``packed`` into half the room.
+    """
+    as_column, data_type = (to_packed, "binary") if packed else (to_lists, "array<double>")
 
     def stage(chunk: Text, tensors: Weights) -> pa.Array:
-        return to_lists(model.question_features(chunk, tensors)[0])
+        return as_column(model.question_features(chunk, tensors)[0])
 
-    return _apply(text, weights, stage, "features array<double>")
+    return _apply(text, weights, stage, f"features {data_type}")

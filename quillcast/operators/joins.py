@@ -78,12 +78,18 @@ def with_salt(rows: DataFrame, name: str, salts: Column) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's values take at most ``BROADCAST_BYTES``, counted on the executors.
+    """Whether a table's values take at most ``BROADCAST_BYTES``."""
+    return broadcast_size(table) is not None
+
+
+def broadcast_size(table: DataFrame) -> int | None:
+    """The bytes that a table's values take, counted on the executors, or None beyond ``BROADCAST_BYTES``.
 
     Spark's own estimate will not do: it ignores compression and the rows that an explode adds.
     """
     sizes = map(_bytes_sql, sql_for_each(table.columns, "{x}"), (field.dataType for field in table.schema))
-    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES
+    size = table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return size if size <= BROADCAST_BYTES else None
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:

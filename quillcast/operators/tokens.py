@@ -5,12 +5,11 @@ Each operator takes rows with a unique ``qid`` and a ``question_text``, and carr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.functions.arrays import collect_in_order, pad_to
@@ -24,8 +23,8 @@ from quillcast.functions.text import (
     split_tokens,
     tokenize,
 )
-from quillcast.operators.arrow import map_chunks, to_lists
-from quillcast.operators.joins import fits_broadcast, lookup_join, salted_join
+from quillcast.operators.joins import lookup_join, salted_join
+from quillcast.operators.lookups import Find, HashedLookup
 from quillcast.session import materialize
 
 MAX_INLINE_STOP_WORDS = 2_000
@@ -66,38 +65,57 @@ def count_tokens(questions: DataFrame, by: Sequence[str] = (), limits: TextLimit
     return token_rows(questions, limits).groupBy(*by, "token").agg(F.count("*").alias("n_uses"))
 
 
-def _with_ids(questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits) -> DataFrame:
-    """Replace the text by ``_ids``, one list per sentence.
+class TokenValues(NamedTuple):
+    """One of the ``rows`` for each question, whose column ``name`` has a list of values for each of its sentences."""
 
-    A vocabulary that measures small enough is broadcast and nothing is shuffled. A larger one is joined to the tokens,
-    which are then grouped once.
+    rows: DataFrame
+    name: str
+
+    def per_sentence(self) -> DataFrame:
+        """One row for each sentence, with its ``sent_pos``."""
+        # An inner explode would make Spark look every token up a second time, in a filter for non-empty arrays.
+        each = F.posexplode_outer(self.name).alias("sent_pos", self.name)
+        return self.rows.select(*self.rows.drop(self.name).columns, each).where(F.isnotnull("sent_pos"))
+
+
+def look_up_tokens(
+    questions: DataFrame,
+    table: DataFrame,
+    convert: Callable[[Column, Column], Column],
+    name: str,
+    limits: TextLimits = DEFAULT_LIMITS,
+) -> TokenValues:
+    """Replace each token by ``convert(token, value)``, where ``table`` has distinct tokens and their values.
+
+    The value is null for a token that the table lacks. If the table measures small enough to broadcast, as the ids of
+    two million words do, tokens are looked up within their row: nothing is shuffled and nothing leaves the JVM. A
+    larger one is joined to the tokens, with hot ones salted, and they are then grouped once.
     """
-    table = materialize(vocabulary.select("token", "token_id"))
-    if not fits_broadcast(table):
-        tokens = salted_join(token_rows(questions, limits, keep_empty=True), table, ["token"], "left")
-        places = [F.when(F.col("sent_pos") == slot, F.col("token_pos")) for slot in range(limits.sentences)]
-        slots = F.array(*[collect_in_order(place, F.coalesce("token_id", F.lit(unknown_id))) for place in places])
-        return tokens.groupBy(_carried(questions)).agg(F.filter(slots, lambda ids: F.size(ids) > 0).alias("_ids"))
+    table = materialize(table.toDF("token", "_value"))
+
+    def in_row(find: Find) -> Column:
+        sentences = tokenize(F.col("question_text"), limits)
+        return F.transform(sentences, lambda tokens: F.transform(tokens, lambda token: convert(token, find(token))))
 
-    known = questions.sparkSession.sparkContext.broadcast(dict(zip(*table.toArrow().to_pydict().values())))
+    if lookup := HashedLookup.of(table):
+        return TokenValues(lookup.with_column(questions, name, in_row).drop("question_text"), name)
+    tokens = salted_join(token_rows(questions, limits, keep_empty=True), table, ["token"], "left")
+    places = [F.when(F.col("sent_pos") == slot, F.col("token_pos")) for slot in range(limits.sentences)]
+    slots = F.array(*[collect_in_order(place, convert(F.col("token"), F.col("_value"))) for place in places])
+    filled = F.filter(slots, lambda values: F.size(values) > 0)
+    return TokenValues(tokens.groupBy(_carried(questions)).agg(filled.alias(name)), name)
 
-    def look_up(chunk: pa.RecordBatch) -> list[pa.Array]:
-        sentences = chunk["_tokens"].flatten()
-        words = sentences.flatten().dictionary_encode()
-        ids = np.array([known.value.get(word, unknown_id) for word in words.dictionary.to_pylist()], np.int64)
-        lengths = (lists.value_lengths().to_numpy() for lists in (sentences, chunk["_tokens"]))
-        return [to_lists(ids[words.indices.to_numpy()], *lengths)]
 
-    rows = questions.select(*_carried(questions), tokenize(F.col("question_text"), limits).alias("_tokens"))
-    return map_chunks(rows, ["_tokens"], look_up, "_ids array<array<long>>")
+def _with_ids(questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits) -> TokenValues:
+    ids = vocabulary.select("token", "token_id")
+    return look_up_tokens(questions, ids, lambda _, found: F.coalesce(found, F.lit(unknown_id)), "_ids", limits)
 
 
 def sentence_ids(
     questions: DataFrame, vocabulary: DataFrame, unknown_id: int, limits: TextLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """One row per sentence with ``n_tokens`` and its ``token_ids``, padded with the id after ``unknown_id``."""
-    each = F.posexplode("_ids").alias("sent_pos", "_ids")
-    sentences = _with_ids(questions, vocabulary, unknown_id, limits).select(*_carried(questions), each)
+    sentences = _with_ids(questions, vocabulary, unknown_id, limits).per_sentence()
     padded = pad_to(F.col("_ids"), limits.tokens, F.lit(unknown_id + 1))
     return sentences.withColumns({"n_tokens": F.size("_ids"), "token_ids": padded}).drop("_ids")
 
@@ -107,7 +125,7 @@ def question_ids(
 ) -> DataFrame:
     """One fixed-shape record per question: ``n_sentences``, their ``lengths`` and a padded ``token_ids`` grid."""
     slots = pad_to(F.col("_ids"), limits.sentences, F.array().cast("array<long>"))
-    return _with_ids(questions, vocabulary, unknown_id, limits).select(
+    return _with_ids(questions, vocabulary, unknown_id, limits).rows.select(
         *_carried(questions),
         F.size("_ids").alias("n_sentences"),
         F.transform(slots, lambda ids: F.size(ids)).alias("lengths"),

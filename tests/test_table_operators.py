@@ -1,6 +1,7 @@
 """Joins, running totals, imputation, summaries and metrics on rows that the tests build."""
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -84,7 +85,9 @@ def test_row_numbers_equal_a_window(skewed, as_if_huge, by):
 def test_ids_need_no_shuffle_or_with_a_large_vocabulary_one_regrouping(spark, group, monkeypatch):
     questions = spark.range(50).selectExpr("string(id) AS qid", "'a b. c' AS question_text")
     vocabulary = spark.createDataFrame([("a", 0)], "token string, token_id long")
-    assert "Exchange" not in physical_plan(group(questions, vocabulary, 1))
+    plan = physical_plan(group(questions, vocabulary, 1))
+    # The lines that begin with a colon are those of the subquery, which hashes the vocabulary.
+    assert "Arrow" not in plan and "Exchange" not in re.sub(r"(?m)^ *:.*", "", plan)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert physical_plan(group(questions, vocabulary, 1)).count("Exchange hashpartitioning(qid") == 1
 
