@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quillcast.functions.text import tokenize
 from quillcast.operators.embeddings import WordVectors
 from quillcast.operators.joins import lookup_join
+from quillcast.operators.spelling import check_spelling, corrected_sentences
 from quillcast.operators.tokens import count_tokens, token_rows
 from quillcast.plans import query
 from quillcast.plans.text import SOURCES, read_corpus
@@ -115,3 +116,15 @@ def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").alias("n_tokens"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_tokens")
     )
     return _with_every_source(sizes.fillna({"source": "both"}), [*SOURCES, "both"])
+
+
+@query
+def correct_spelling(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The sentences of all questions, with misspelt words replaced by the closest words that have a vector.
+
+    Each replaced word and its replacement are stored in ``output``, for ``with_corrections`` to pass on to other jobs.
+    """
+    corpus = read_corpus(spark, data_dir)
+    spelling = check_spelling(corpus, _known_tokens(spark, data_dir))
+    stored = write_table(spelling.corrections, output or scratch_path(spark, "corrections"))
+    return corrected_sentences(corpus, spelling._replace(corrections=stored))

@@ -40,3 +40,20 @@ MOST_USED_UNKNOWN_TOKENS = f"""
     GROUP BY token
     QUALIFY place <= 100
 """
+
+CORRECTED_SENTENCES = f"""
+    WITH used AS MATERIALIZED ({tokens_of(CORPUS)}),
+    tokens AS MATERIALIZED (
+        SELECT token, coalesce(n_uses, 0) AS n_uses, token_id IS NOT NULL AS known
+        FROM (SELECT token, count(*) AS n_uses FROM used GROUP BY token) FULL JOIN ({VOCABULARY}) USING (token)),
+    words AS (SELECT * FROM tokens WHERE regexp_full_match(token, '[A-Za-z'']+')),
+    corrections AS (
+        SELECT w.token,
+               first(k.token ORDER BY levenshtein(lower(w.token), lower(k.token)), k.n_uses DESC, k.token) AS replacement
+        FROM words w JOIN words k ON NOT w.known AND k.known AND levenshtein(lower(w.token), lower(k.token)) <= 1
+        GROUP BY w.token)
+    SELECT source, qid, sent_pos, list(coalesce(replacement, token) ORDER BY token_pos) AS tokens,
+           count(replacement)::INT AS n_corrected, count_if(NOT known AND replacement IS NULL)::INT AS n_unknown
+    FROM used JOIN tokens USING (token) LEFT JOIN corrections USING (token)
+    GROUP BY source, qid, sent_pos
+"""

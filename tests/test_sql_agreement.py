@@ -50,6 +50,7 @@ QUERIES = {
     vocabulary.vocabulary_index: vocabulary_sql.VOCABULARY,
     vocabulary.build_embedding_table: vocabulary_sql.EMBEDDING_TABLE,
     vocabulary.corpus_embedding_subset: vocabulary_sql.USED_VECTORS,
+    vocabulary.correct_spelling: vocabulary_sql.CORRECTED_SENTENCES,
     vocabulary.vocabulary_coverage: vocabulary_sql.COVERAGE,
     vocabulary.top_unknown_tokens: vocabulary_sql.MOST_USED_UNKNOWN_TOKENS,
     batches.class_counts: batches_sql.CLASS_COUNTS,
