@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -25,7 +25,10 @@ class Checkpoint:
     settings: ModelSettings = DEFAULT_SETTINGS
 
     def after(self, gradients: Weights, learning_rate: float) -> Checkpoint:
-        """One bias-corrected step. Tensors without a gradient stay as they are."""
+        """One bias-corrected step. Tensors without a gradient stay as they are.
+
+        A step that would leave any weight or moment infinite or NaN changes nothing, and is not counted as an update.
+        """
         weights, moments, updates = dict(self.weights), {}, self.updates + 1
         for name, gradient in gradients.items():
             first, second = self.moments.get(name, (0, 0))
@@ -34,4 +37,6 @@ class Checkpoint:
             spread = np.sqrt(second / (1 - SECOND_DECAY**updates)) + EPSILON
             weights[name] = weights[name] - learning_rate / (1 - FIRST_DECAY**updates) * first / spread
             moments[name] = first, second
+            if not (np.isfinite(weights[name]).all() and np.isfinite(second).all()):
+                return replace(self, step=self.step + 1)
         return Checkpoint(self.step + 1, weights, moments, updates, self.settings)

@@ -1,9 +1,14 @@
-"""Network weights as a table with one row per step and tensor."""
+"""Network weights as a table with one row per step and tensor, and stores that hold one folder per saved step.
+
+A store has a small *index* of its newest saves, which names a save only once all of it is written. So finding the
+latest checkpoint reads two notes and one folder, whether the store holds five saves or twenty thousand.
+"""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +21,7 @@ from quillcast.network.adam import Checkpoint
 from quillcast.network.shape import ALL_TENSORS
 from quillcast.schemas import MODEL_WEIGHTS
 from quillcast.settings import DEFAULT_SETTINGS, ModelSettings
+from quillcast.sources import storage
 from quillcast.sources.tables import read_stored
 
 # ``optimizer`` is a trained tensor's unrounded values and two moments, stacked in NumPy's .npy format.
@@ -27,6 +33,27 @@ STORE_SCHEMA = StructType(
         StructField("settings", StringType()),
     ]
 )
+INDEXED_SAVES = 5
+
+
+class Save(NamedTuple):
+    """An entry of a store's index. In a store that keeps only some saves, each lies in one of as many ``slot``s."""
+
+    step: int
+    slot: int | None
+    tensors: list[str]
+    settings: str
+
+    def has(self, names: Sequence[str] | None) -> bool:
+        """Whether it holds the named tensors, or else a whole network."""
+        return set(names or ModelSettings.from_json(self.settings).shape.dims()) <= set(self.tensors)
+
+    def parent(self, path: str) -> str:
+        return path if self.slot is None else f"{path}/slot={self.slot}"
+
+
+class SettingsChangedError(ValueError):
+    """A store holds checkpoints that were trained or kept under other settings."""
 
 
 class NoCheckpointError(RuntimeError):
@@ -96,18 +123,95 @@ def all_checkpoints(tensors: DataFrame, names: Sequence[str] | None = None) -> I
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The tensors saved at ``path``; none if nothing was saved yet."""
-    return read_stored(spark, path, STORE_SCHEMA)
+    """All tensors saved at ``path``; none if nothing was saved yet. This lists every save."""
+    return read_stored(spark, path, STORE_SCHEMA).select(STORE_SCHEMA.names)
+
+
+def read_latest(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The tensors of the newest save that has a whole network, or else every named tensor. No other save is opened.
+
+    If the index knows no such save, as in a store that was copied together by hand, this is the whole store.
+    """
+    for save in indexed_saves(spark, path):
+        if save.has(names):
+            reader = spark.read.schema(STORE_SCHEMA).option("basePath", save.parent(path))
+            return reader.parquet(f"{save.parent(path)}/step={save.step}").select(STORE_SCHEMA.names)
+    return read_store(spark, path)
+
+
+def indexed_saves(spark: SparkSession, path: str) -> list[Save]:
+    """The newest few saves that were written to their end, newest first."""
+    return [Save(*entry) for entry in _read_index(spark, path)["saves"]]
+
+
+def resume(spark: SparkSession, start: Checkpoint, path: str) -> Checkpoint:
+    """The newest complete save of the run that began with ``start``, or ``start`` itself if there is none."""
+    if not storage.exists(spark, path):
+        return start
+    names = list(start.weights)
+    tensors = read_latest(spark, path, names)
+    if not tensors.where(F.col("settings") != start.settings.to_json()).isEmpty():
+        raise SettingsChangedError(f"{path} holds a run with other settings")
+    return find_checkpoint(tensors, names) or start
+
+
+def _read_index(spark: SparkSession, path: str) -> dict:
+    return storage.read_version(spark, f"{path}/_index", saves=[], keep=None)
 
 
 def save_tensors(tensors: DataFrame, path: str) -> None:
-    """Write one folder per step. Saving a step again replaces that step only."""
+    """Write one folder per step. Saving a step again replaces that step only.
+
+    Nothing says that these steps are complete, so the index is emptied and readers examine the store itself.
+    """
+    spark = tensors.sparkSession
+    index = _index_for_writing(spark, path, keep=0)
+    if index["saves"]:
+        storage.publish_version(spark, f"{path}/_index", index, saves=[])
     tensors.write.partitionBy("step").option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
-def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> None:
-    """Save weights and settings for scoring, with all that a run needs to continue exactly where it was."""
-
+def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str, keep: int = 0) -> None:
+    """Save weights and settings for scoring, with all that a run needs to continue exactly where it was.
+
+    With ``keep``, the store has only that many slots, and once they are full each save is written over the oldest. The
+    others are untouched meanwhile, so at least two are needed. Weights that are not finite are refused.
+    """
+    if keep < 0 or keep == 1:
+        raise ValueError(f"a store must keep at least two saves, or all of them with 0, not {keep}")
+    if not all(np.isfinite(values).all() for values in checkpoint.weights.values()):
+        raise ValueError(f"the weights of step {checkpoint.step} are not finite")
+    index = _index_for_writing(spark, path, keep)
+    saves = [Save(*entry) for entry in index["saves"]]
+    others = [save for save in saves if save.step != checkpoint.step][: keep - 1 if keep else None]
+    if others != saves:
+        index = storage.publish_version(spark, f"{path}/_index", index, saves=others)
+
+    slot = min(set(range(keep)) - {save.slot for save in others}) if keep else None
+    save, tensors = Save(checkpoint.step, slot, list(checkpoint.weights), checkpoint.settings.to_json()), _rows(checkpoint)
+    if keep:
+        storage.require_replaceable(spark, save.parent(path), "step=*")
+        writer = spark.createDataFrame(tensors).write.partitionBy("step").option("partitionOverwriteMode", "static")
+        writer.parquet(save.parent(path), mode="overwrite")
+    else:
+        spark.createDataFrame(tensors.drop_columns("step")).write.parquet(f"{path}/step={save.step}", mode="overwrite")
+    newest = sorted([save, *others], key=lambda one: -one.step)[: keep or INDEXED_SAVES]
+    storage.publish_version(spark, f"{path}/_index", index, saves=newest, keep=keep)
+
+
+def _index_for_writing(spark: SparkSession, path: str, keep: int) -> dict:
+    """A store keeps the layout that it began with, since Spark cannot read two layouts as one table."""
+    index = _read_index(spark, path)
+    if index["keep"] is None:
+        fits = not storage.count_matches(spark, path, "step=*" if keep else "slot=*")
+    else:
+        fits = index["keep"] == keep
+    if not fits:
+        raise SettingsChangedError(f"{path} was begun with another number of saves to keep")
+    return index
+
+
+def _rows(checkpoint: Checkpoint) -> pa.Table:
     def optimizer_state(name: str) -> bytes | None:
         if name not in checkpoint.moments:
             return None
@@ -127,4 +231,4 @@ def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> N
         }
         for name, values in checkpoint.weights.items()
     ]
-    save_tensors(spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(STORE_SCHEMA))), path)
+    return pa.Table.from_pylist(rows, to_arrow_schema(STORE_SCHEMA))

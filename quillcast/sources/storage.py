@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import json
+from contextlib import closing, suppress
 
 from pyspark.sql import SparkSession
 
@@ -23,13 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to let a write replace anything but the part files of an earlier write, should a path be mistyped."""
+def count_matches(spark: SparkSession, path: str, pattern: str) -> int:
+    """How many entries of a folder have a name that fits ``pattern``."""
+    file_system, location = _locate(spark, path)
+    return len(file_system.globStatus(location.suffix(f"/{pattern}")) or ())
+
+
+def require_replaceable(spark: SparkSession, path: str, own: str = "part-*") -> None:
+    """Refuse to let a write replace anything but the ``own`` entries of an earlier write, should a path be mistyped."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    visible, parts = (file_system.globStatus(location.suffix(pattern)) for pattern in ("/[^._]*", "/part-*"))
-    if not file_system.getFileStatus(location).isDirectory() or len(visible) > len(parts):
+    visible, parts = (count_matches(spark, path, pattern) for pattern in ("[^._]*", own))
+    if not file_system.getFileStatus(location).isDirectory() or visible > parts:
         raise FileExistsError(f"{path} holds something other than earlier output, so it is not replaced")
 
 
@@ -47,3 +54,19 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return None
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def publish_version(spark: SparkSession, path: str, before: dict, **changes) -> dict:
+    """Store and return the version that follows ``before``. Two notes take turns, so a crash never harms the newest."""
+    version = before | changes | {"number": before["number"] + 1}
+    write_note(spark, f"{path}-{version['number'] % 2}", json.dumps(version))
+    return version
+
+
+def read_version(spark: SparkSession, path: str, **initial) -> dict:
+    """The last version that was published whole, or version 0 with the ``initial`` values."""
+    versions = [initial | {"number": 0}]
+    for note in (0, 1):
+        with suppress(json.JSONDecodeError):
+            versions.append(json.loads(read_note(spark, f"{path}-{note}") or ""))
+    return max(versions, key=lambda version: version["number"])
