@@ -18,8 +18,8 @@ def is_labelled(target: Column) -> Column:
 
 
 def predicted_class(logit: Column, threshold: float = LOGIT_THRESHOLD) -> Column:
-    """1 from the threshold on, 0 below it, and null without a logit."""
-    return (logit >= threshold).cast("int")
+    """1 from the threshold on, else 0, and null without a logit. NaN, which Spark ranks above all numbers, gives 0."""
+    return ((logit >= threshold) & ~F.isnan(logit)).cast("int")
 
 
 def log_loss(target: Column, logit: Column, positive_weight: float = POSITIVE_WEIGHT) -> Column:

@@ -1,8 +1,9 @@
-"""The loss and its gradient over a table, as one Spark job."""
+"""The loss and its gradient over a table, as one Spark job that can also give every row's score."""
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -12,54 +13,94 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quillcast.network.model import log_loss, no_dropout, random_dropout
+from quillcast.network.model import Dropout, log_loss, no_dropout, random_dropout
 from quillcast.network.shape import Weights
 from quillcast.operators.arrow import chunks
-from quillcast.operators.scoring import Examples
+from quillcast.operators.scoring import Examples, Forward
+from quillcast.session import materialize
 
 FAN_IN = 64
-EXACT_SCORES = 131_072
-_SUM_COLUMNS = "tallies binary, vector binary, scores binary"
+FETCHED_SCORES = 32_768
+# Sound inputs give derivatives near 1. One far beyond would swamp Adam's second moment and stall the run for good.
+MAX_SLOPE = 1e6
+
+_SUMS = pa.schema({"tallies": pa.binary(), "vector": pa.binary()})
+_SCORES = pa.schema({"qid": pa.string(), "target": pa.int32(), "logit": pa.float64()})
+_OUTPUT = pa.unify_schemas([_SUMS, _SCORES])
+
+
+class OverflowWarning(UserWarning):
+    """Some questions have inputs so large that nothing can be learned from them."""
 
 
 class MeanGradient(NamedTuple):
-    """Means over ``n`` rows, and if asked for, their ``confusion`` counts and ``scores`` as in ``TaskSum``."""
+    """Means over ``n`` rows and, if asked for, their ``confusion`` counts and each one's ``qid``, ``target`` and ``logit``.
+
+    Those ``scores`` are a local table for a small batch, and a stored one for a large batch.
+    """
 
     n: int
     loss: float
     gradients: Weights
     confusion: dict[str, int]
-    scores: np.ndarray
+    scores: pa.Table | DataFrame | None
+
+
+class Measuring(NamedTuple):
+    """Asks for the scores of a batch of ``rows`` rows, and for its confusion counts at a logit ``threshold``."""
+
+    rows: int
+    threshold: float
 
 
 class TaskSum(NamedTuple):
-    """A few ``tallies`` and a model-sized ``vector`` to add up, and ``scores``: rows of target, logit and count."""
+    """A few ``tallies`` and a model-sized ``vector`` to add up."""
 
     tallies: np.ndarray
     vector: np.ndarray
-    scores: np.ndarray = np.zeros((0, 3))
 
     def plus(self, other: TaskSum) -> TaskSum:
-        """Beyond ``EXACT_SCORES`` rows, logits are merged at half precision. That bounds their number for any batch."""
-        scores = np.concatenate([self.scores, other.scores])
-        if len(scores) > EXACT_SCORES:
-            pairs, pair = np.unique(scores[:, :2].astype(np.float16).view(np.uint32).ravel(), return_inverse=True)
-            scores = np.column_stack([pairs.view(np.float16).reshape(-1, 2), np.bincount(pair, scores[:, 2])])
-        return TaskSum(self.tallies + other.tallies, self.vector + other.vector, scores)
+        return TaskSum(self.tallies + other.tallies, self.vector + other.vector)
+
+
+class Slopes(NamedTuple):
+    """The ``logits`` of some rows, their summed gradient as one ``vector``, and how many rows it has ``left_out``."""
+
+    logits: np.ndarray
+    vector: np.ndarray
+    left_out: int = 0
 
 
 def sum_over_tasks(
     rows: DataFrame, partitions: int, compute: Callable[[Iterable[pa.RecordBatch]], Iterator[TaskSum]], dtype: np.dtype
 ) -> TaskSum | None:
     """The total of what ``compute`` yields for each partition, merged in a tree of at most ``FAN_IN`` branches."""
-    sums = rows.mapInArrow(lambda batches: _pack(compute(batches)), _SUM_COLUMNS)
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        sums = sums.repartitionById(partitions, F.spark_partition_id())
-        sums = sums.mapInArrow(lambda batches: _pack(_unpack(batches, dtype)), _SUM_COLUMNS)
-    last_sums = sums.toArrow()
-    return reduce(TaskSum.plus, _unpack(last_sums.to_batches(), dtype)) if last_sums.num_rows else None
+    return _merge(rows.mapInArrow(lambda batches: _pack(compute(batches)), from_arrow_schema(_SUMS)), partitions, dtype)
+
+
+def finite_slopes(
+    forward: Forward, rows: pa.RecordBatch, weights: Weights, positive_weight: float, dropout: Dropout
+) -> Slopes:
+    """Differentiate the summed loss of labelled rows inside a task, leaving out those whose gradient overflows.
+
+    Such rows are found by halving, so they cost nothing unless they occur, and their neighbours still count. Their
+    logits are computed in double precision, in which no 32-bit input overflows.
+    """
+    gradients = {}
+    with np.errstate(all="ignore"):
+        logits, back = forward(rows, weights, dropout)
+        back(log_loss(logits, rows["target"].to_numpy(), positive_weight)[1], gradients)
+        vector = flatten([{name: gradients[name] for name in weights}]).astype(weights["out_b"].dtype, copy=False)
+        if np.isfinite(logits).all() and np.abs(vector).max() <= MAX_SLOPE:
+            return Slopes(logits, vector)
+        if len(rows) == 1:
+            precise = {name: values.astype(np.float64) for name, values in weights.items()}
+            return Slopes(forward(rows, precise, dropout)[0], np.zeros_like(vector), 1)
+    halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    one, other = (finite_slopes(forward, half, weights, positive_weight, dropout) for half in halves)
+    return Slopes(np.append(one.logits, other.logits), one.vector + other.vector, one.left_out + other.left_out)
 
 
 def mean_gradient(
@@ -69,40 +110,51 @@ def mean_gradient(
     positive_weight: float,
     dropout: float = 0.0,
     seed: Sequence[int] = (),
-    threshold: float | None = None,
+    measuring: Measuring | None = None,
 ) -> MeanGradient:
     """Differentiate the mean class-weighted log loss of labelled ``examples`` that lie in ``partitions`` parts.
 
-    Weights are broadcast and each task returns one sum. With a logit ``threshold`` the rows are also measured.
+    Weights are broadcast and each task returns one sum, which is always finite: see ``finite_slopes``. When
+    ``measuring``, the same pass has the rows' scores as a side output. Up to ``FETCHED_SCORES`` of them come back with
+    the sums. More are stored in the shared folder instead, to be ranked on the cluster.
     """
-    weights, forward = examples.needed(weights), examples.forward
-    names, dtype = list(weights), weights["out_b"].dtype
+    weights, forward, dtype = examples.needed(weights), examples.forward, weights["out_b"].dtype
     shared = examples.rows.sparkSession.sparkContext.broadcast(weights)
 
-    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[TaskSum]:
+    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drop = random_dropout(dropout, [*seed, TaskContext.get().partitionId()]) if dropout else no_dropout
+        sums = []
         for chunk in chunks(batches):
-            targets, gradients = chunk["target"].to_numpy(), {}
-            logits, back = forward(chunk, shared.value, drop)
-            loss, slopes = log_loss(logits, targets, positive_weight)
-            back(slopes, gradients)
-            vector = flatten([{name: gradients[name] for name in names}]).astype(dtype, copy=False)
-            if threshold is None:
-                yield TaskSum(np.array([len(chunk), loss]), vector)
-            else:
-                cells = np.bincount(2 * (logits < threshold) + (targets == 0), minlength=4)
-                scores = np.column_stack([targets, logits, np.ones(len(chunk))])
-                yield TaskSum(np.array([len(chunk), loss, *cells]), vector, scores)
+            targets, slopes = chunk["target"].to_numpy(), finite_slopes(forward, chunk, shared.value, positive_weight, drop)
+            logits = slopes.logits.astype(np.float64)
+            tallies = [len(chunk), log_loss(logits, targets, positive_weight)[0], slopes.left_out]
+            if measuring:
+                tallies += np.bincount(2 * ~(logits >= measuring.threshold) + (targets == 0), minlength=4).tolist()
+                yield _widened(pa.record_batch([chunk["qid"], targets, logits], schema=_SCORES))
+            sums = [reduce(TaskSum.plus, sums, TaskSum(np.array(tallies), slopes.vector))]
+        yield from map(_widened, _pack(iter(sums)))
 
     try:
-        total = sum_over_tasks(examples.rows, partitions, differentiate, dtype)
+        output, scores = examples.rows.mapInArrow(differentiate, from_arrow_schema(_OUTPUT)), None
+        if not measuring:
+            total = _merge(output.select(_SUMS.names), partitions, dtype)
+        elif measuring.rows <= FETCHED_SCORES and partitions <= FAN_IN:
+            fetched = output.toArrow()
+            total = _total(fetched.select(_SUMS.names).drop_null(), dtype)
+            scores = fetched.select(_SCORES.names).filter(fetched["tallies"].is_null())
+        else:
+            stored = materialize(output)
+            total = _merge(stored.where("tallies IS NOT NULL").select(_SUMS.names), partitions, dtype)
+            scores = stored.where("tallies IS NULL").select(_SCORES.names)
     finally:
         shared.destroy()
     if total is None:
         raise ValueError("there are no labelled questions with sentences to train on")
-    n, loss, *cells = total.tallies.tolist()
+    n, loss, left_out, *cells = total.tallies.tolist()
+    if left_out:
+        warnings.warn("questions whose gradient overflows are left out of it; check the word vectors", OverflowWarning)
     confusion = dict(zip(("tp", "fp", "fn", "tn"), map(int, cells)))
-    return MeanGradient(int(n), loss / n, unflatten(total.vector / n, weights), confusion, total.scores)
+    return MeanGradient(int(n), loss / n, unflatten(total.vector / n, weights), confusion, scores)
 
 
 def flatten(tensors: Sequence[Weights]) -> np.ndarray:
@@ -114,6 +166,24 @@ def unflatten(vector: np.ndarray, like: Weights) -> Weights:
     return {name: part.reshape(values.shape) for (name, values), part in zip(like.items(), parts)}
 
 
+def _merge(sums: DataFrame, partitions: int, dtype: np.dtype) -> TaskSum | None:
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        sums = sums.repartitionById(partitions, F.spark_partition_id())
+        sums = sums.mapInArrow(lambda batches: _pack(_unpack(batches, dtype)), from_arrow_schema(_SUMS))
+    return _total(sums.toArrow(), dtype)
+
+
+def _total(sums: pa.Table, dtype: np.dtype) -> TaskSum | None:
+    return reduce(TaskSum.plus, _unpack(sums.to_batches(), dtype)) if sums.num_rows else None
+
+
+def _widened(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Sums and scores share one output, each with nulls in the other's columns."""
+    nulls = {field.name: pa.nulls(len(batch), field.type) for field in _OUTPUT}
+    return pa.record_batch(nulls | dict(zip(batch.column_names, batch.columns)))
+
+
 def _pack(sums: Iterator[TaskSum]) -> Iterator[pa.RecordBatch]:
     """One row with the total, or none."""
     if first := next(sums, None):
@@ -124,5 +194,4 @@ def _pack(sums: Iterator[TaskSum]) -> Iterator[pa.RecordBatch]:
 def _unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[TaskSum]:
     for batch in chunks(batches, 1):
         (row,) = batch.to_pylist()
-        scores = np.frombuffer(row["scores"]).reshape(-1, 3)
-        yield TaskSum(np.frombuffer(row["tallies"]), np.frombuffer(row["vector"], dtype), scores)
+        yield TaskSum(np.frombuffer(row["tallies"]), np.frombuffer(row["vector"], dtype))

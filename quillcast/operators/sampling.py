@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillcast.functions.scores import is_labelled
-from quillcast.operators.joins import salted_join
+from quillcast.operators.joins import lookup_join, salted_join
 from quillcast.operators.ordering import number_rows, running_totals
 
 SEED = 42
@@ -24,6 +24,7 @@ CLASSES = (0, 1)
 MAX_BROADCAST_DRAWS = 500_000
 _LOT_DIGITS = 32
 _DIGITS_PER_PASS = 3
+_SHUFFLE_ROUNDS = 48
 
 
 def labelled(questions: DataFrame) -> DataFrame:
@@ -183,3 +184,40 @@ class BatchQueue:
 
         draws = F.transform(F.sequence(first, end - 1, size), draw)
         return self._rows.where(first < end).withColumn("draws", draws).drop("_turn")
+
+
+class IndependentBatches:
+    """Class-balanced batches of any size, each drawn uniformly without replacement and independently of all others.
+
+    Each class is numbered once. Every step has a permutation of those numbers of its own and takes its first few. A
+    draw is worked out by itself, so a batch may span any number of tasks and a run may begin at any step.
+    """
+
+    def __init__(self, questions: DataFrame, sizes: Mapping[int, int], draws: Sequence[int], seed: int):
+        self._sizes, self._draws, self._seed = sizes, draws, seed
+        self._rows = number_rows(labelled(questions), "_pick", ["qid"], ["target"])
+
+    def rows(self, steps: range) -> DataFrame:
+        """As ``BatchQueue.rows``, but a row comes once for each time that it is drawn."""
+        batch_rows, negatives, place = sum(self._draws), self._draws[0], F.col("batch_pos")
+        slots = self._rows.sparkSession.range(steps.start * batch_rows, steps.stop * batch_rows)
+        slots = slots.selectExpr(f"id DIV {batch_rows} AS step", f"id % {batch_rows} AS batch_pos")
+        slots = slots.withColumn("target", (place >= negatives).cast("int"))
+        key, size = F.xxhash64(F.lit(self._seed), "step", "target"), _per_class(self._sizes).cast("long")
+        pick = permuted(place - F.col("target") * negatives, size, key)
+        picks = slots.select("target", pick.alias("_pick"), F.array(F.struct("step", "batch_pos")).alias("draws"))
+        return lookup_join(self._rows, picks, ["target", "_pick"], "inner").drop("_pick")
+
+
+def permuted(number: Column, size: Column, key: Column) -> Column:
+    """Where a random permutation of the numbers below ``size``, chosen by ``key``, sends ``number``.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012). Each round pairs off all numbers by a random
+    sum, and a coin for each pair says whether its two swap places.
+    """
+
+    def swap_or_not(own: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - own, size)
+        return F.when(F.xxhash64(key, turn, F.greatest(own, partner)) < 0, partner).otherwise(own)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), number.cast("long"), swap_or_not)

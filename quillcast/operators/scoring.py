@@ -22,6 +22,8 @@ from quillcast.operators.encoders import broadcast_weights
 # Matrix products differ in their last bits with a row's place in the batch. Rounding keeps equal texts tied.
 _LOGIT_DECIMALS = 10
 
+Forward = Callable[[pa.RecordBatch, Weights, Dropout], Result]
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -29,7 +31,7 @@ class Examples:
 
     rows: DataFrame
     inputs: tuple[str, ...]
-    forward: Callable[[pa.RecordBatch, Weights, Dropout], Result]
+    forward: Forward
     tensors: tuple[str, ...] | None = None
 
     @classmethod

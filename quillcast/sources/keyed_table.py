@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Mapping
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from quillcast.operators.joins import lookup_join
 from quillcast.sources import storage
 from quillcast.sources.tables import read_stored
 
@@ -21,8 +20,9 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 class KeyedTable:
     """A table with one row per key, for a single writer.
 
-    ``partition`` names a column that the keys determine and that is never null. An upsert then reads and rewrites
-    only the partitions that its rows fall into.
+    ``partition`` names a column, or several, that the keys determine and that are never null. An upsert then reads
+    and rewrites only the partitions that its rows fall into. Every write fetches their names, so they should be
+    coarse, like years or hash buckets.
 
     Each partition has two slots, and a small *version* note says which are live. An upsert writes into the idle
     slots and then publishes the next version. So rows are written once, and whenever a crash comes, ``read`` gives
@@ -45,17 +45,39 @@ class KeyedTable:
         """
         version = self._version()
         touched = [name for (name,) in rows.select(self._folder()).distinct().collect()] if self.partition else [""]
-        live = {name: version["slots"][name] for name in touched if name in version["slots"]}
-        idle = {name: 1 - live.get(name, 1) for name in touched}
+        live = self._live(version, touched)
         if merge:
             rows = merge(self._read(live), rows)
         elif live:
             rows = self._read(live).join(rows, list(self.keys), "anti").unionByName(rows)
-        self._write(rows.select(self.schema.names), idle)
-        self._publish({"number": version["number"] + 1, "slots": version["slots"] | idle})
+        self._commit(version, rows, touched)
+
+    def replace_groups(self, rows: DataFrame, by: Sequence[str]) -> None:
+        """Insert materialised ``rows`` in place of all stored rows with the same ``by`` columns, which are never null.
+
+        A group may span partitions. One that is left without rows just drops out of the version.
+        """
+        version, name = self._version(), self._folder().alias("name")
+        fates = rows.select(name, F.lit(True).alias("changed"), F.lit(True).alias("filled"))
+        if version["slots"]:
+            groups = rows.select(*by, F.lit(True).alias("_replaced")).distinct()
+            stored = lookup_join(self._read(version["slots"]), groups, by)
+            fates = fates.union(stored.select(name, F.isnotnull("_replaced"), F.isnull("_replaced")))
+        fates = fates.groupBy("name").agg(F.bool_or("filled").alias("filled"), F.bool_or("changed").alias("changed"))
+        filled = dict(fates.where("changed").drop("changed").collect())
+        if live := self._live(version, filled):
+            kept = stored.where(self._folder().isin(*live) & F.isnull("_replaced"))
+            rows = kept.drop("_replaced").unionByName(rows)
+        emptied = {name for name in filled if not filled[name]}
+        self._commit(version, rows, filled.keys() - emptied, emptied)
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.partition] if isinstance(self.partition, str) else list(self.partition or ())
 
     def _folder(self) -> Column:
-        return F.col(self.partition).cast("string") if self.partition else F.lit("")
+        # Spark reads an empty partition value back as null.
+        return F.concat_ws("/", *[F.ifnull(F.col(name).cast("string"), F.lit("")) for name in self._partition_columns])
 
     def _slot(self, slots: Mapping[str, int]) -> Column:
         first, second = ([name for name in slots if slots[name] == slot] for slot in (0, 1))
@@ -63,22 +85,22 @@ class KeyedTable:
 
     def _read(self, slots: Mapping[str, int]) -> DataFrame:
         schema = StructType([*self.schema, StructField("table_slot", IntegerType())])
-        stored = read_stored(self.spark, f"{self.path}/rows", schema)
-        return stored.where(F.col("table_slot") == self._slot(slots)).select(self.schema.names)
+        stored = read_stored(self.spark, f"{self.path}/rows", schema).where(F.col("table_slot") == self._slot(slots))
+        return stored.select(self.schema.names).fillna("", self._partition_columns)
 
-    def _write(self, rows: DataFrame, slots: Mapping[str, int]) -> None:
+    def _commit(self, version: dict, rows: DataFrame, written: Iterable[str], emptied: Iterable[str] = ()) -> None:
+        idle, folders = {name: 1 - version["slots"].get(name, 1) for name in written}, self._partition_columns
+        rows = rows.select(self.schema.names)
         # Rebalancing gives few files per partition, yet splits a large partition over several tasks.
-        rows, folders = (rows.hint("rebalance", self.partition), [self.partition]) if self.partition else (rows, [])
-        writer = rows.withColumn("table_slot", self._slot(slots)).write.partitionBy(*folders, "table_slot")
+        rows = rows.hint("rebalance", *folders) if folders else rows
+        writer = rows.withColumn("table_slot", self._slot(idle)).write.partitionBy(*folders, "table_slot")
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows", mode="overwrite")
+        kept = self._live(version, version["slots"].keys() - emptied)
+        storage.publish_version(self.spark, f"{self.path}/version", version, slots=kept | idle)
 
     def _version(self) -> dict:
-        """The newer of the two notes, passing over one that a crash cut short."""
-        versions = [{"number": 0, "slots": {}}]
-        for note in (0, 1):
-            with suppress(json.JSONDecodeError):
-                versions.append(json.loads(storage.read_note(self.spark, f"{self.path}/version-{note}") or ""))
-        return max(versions, key=lambda version: version["number"])
-
-    def _publish(self, version: dict) -> None:
-        storage.write_note(self.spark, f"{self.path}/version-{version['number'] % 2}", json.dumps(version))
+        return storage.read_version(self.spark, f"{self.path}/version", slots={})
+
+    @staticmethod
+    def _live(version: dict, names: Iterable[str]) -> dict[str, int]:
+        return {name: version["slots"][name] for name in names if name in version["slots"]}

@@ -1,6 +1,7 @@
 """Files and stored tables. The garbled text in these tests is made up."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,10 +43,10 @@ def test_bad_records_are_set_aside_with_a_reason(spark, odd_dir, tmp_path):
 
 
 def test_a_stray_quote_does_not_swallow_later_records(spark):
-    body = 'qid,question_text,target\n1,5" nails,0\n2,fine,1\n3,"never closed\n4,last,0'
+    body = 'qid,question_text,target\n1,5" nails,0\n2,fine,1\n3,"never closed,0\n4,last,0\n5,"a, b",1'
     files = spark.createDataFrame(odd_tables.to_table("csv_files", [(1, "questions", odd_tables.START, body)]))
     good = good_records(parse_deliveries(files, QUESTION_FILES))
-    assert_rows(good.select("qid", "question_text"), [("1", '5" nails'), ("2", "fine"), ("4", "last")])
+    assert_rows(good.select("qid", "question_text"), [("1", '5" nails'), ("2", "fine"), ("4", "last"), ("5", "a, b")])
 
 
 def test_label_files_can_be_applied_in_any_order_and_again(spark, odd_dir, tmp_path):
@@ -120,6 +121,12 @@ def test_a_rerun_replaces_all_of_a_runs_history(spark, tmp_path):
 
     store((1, "train", 1), (1, "train", 2), (1, "valid", 2), (1, "a/b: c", 2), (2, "valid", 5))
     assert_rows(store((1, "train", 7)), [(1, "train", 7), (2, "valid", 5)])
+    many = [(run, split, 1) for run in range(3, 100) for split in ("train", "")]
+    assert_rows(store(*many), [(1, "train", 7), (2, "valid", 5), *many])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "write_note", Mock(side_effect=OSError))
+        store((1, "lost", 8), (2, "train", 8), (3, "train", 8))
+    assert_rows(store((1, "a/b: c", 9)), [(1, "a/b: c", 9), (2, "valid", 5), *many])
 
 
 def test_vector_lines_are_numbered_across_splits_and_files(spark, tmp_path):
