@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +17,19 @@ from quillcast.functions.text import TextLimits
 from quillcast.network.shape import NetworkShape
 from quillcast.operators.columns import MissingColumnsError
 from quillcast.operators.embeddings import WordVectors
-from quillcast.operators.training import SettingsChangedError, TrainingPlan
+from quillcast.operators.spelling import check_spelling, with_corrections
+from quillcast.operators.training import RunFolders, TrainingPlan
 from quillcast.operators.weekly import PREDICTORS
 from quillcast.plans import batches, count_models, predictions, training
-from quillcast.schemas import WEEK_KEY
+from quillcast.schemas import TEST_QUESTIONS, WEEK_KEY
 from quillcast.session import build_session
 from quillcast.settings import ModelSettings
 from quillcast.sources import word_vectors
-from quillcast.sources.checkpoints import NoCheckpointError, read_store
-from quillcast.sources.csv_files import MixedHeadersError, write_csv
+from quillcast.sources.checkpoints import NoCheckpointError, SettingsChangedError, read_latest
+from quillcast.sources.csv_files import INPUT_ORDER, read_csv, write_csv
+from quillcast.sources.csv_records import MixedHeadersError
 from quillcast.sources.deliveries import load_csv_folder
+from quillcast.sources.tables import write_table
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -76,11 +80,11 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the question network, or with --encoder only its dense layers, and then report on the holdout."""
-    folders, vectors = training.RunFolders(args.checkpoints, args.history, args.holdout), _vectors(spark, args)
+    folders, vectors = RunFolders(args.checkpoints, args.history, args.holdout, args.scores), _vectors(spark, args)
     given = _given(args, TrainingPlan)
     if args.encoder:
         plan = replace(training.CLASSIFIER_PLAN, **given)
-        training.train_classifier(args.questions, vectors, read_store(spark, args.encoder), folders, plan)
+        training.train_classifier(args.questions, vectors, read_latest(spark, args.encoder), folders, plan)
     else:
         questions = batches.read_question_file(spark, args.questions)
         shape, limits = NetworkShape(**_given(args, NetworkShape)), TextLimits(**_given(args, TextLimits))
@@ -102,18 +106,40 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify an unlabelled question file with the latest checkpoint."""
-    inputs = args.questions, _vectors(spark, args), read_store(spark, args.checkpoints)
+    inputs = args.questions, _vectors(spark, args), read_latest(spark, args.checkpoints)
     _show_classes(predictions.predict_file(*inputs, args.output))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the latest checkpoint's prediction beside each row of a labelled question file."""
-    inputs = args.questions, _vectors(spark, args), read_store(spark, args.checkpoints)
+    inputs = args.questions, _vectors(spark, args), read_latest(spark, args.checkpoints)
     _show_classes(predictions.report_on_file(*inputs, args.output))
 
 
+def _score_folder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a folder of delivered question files, and write a report and the predictions in the order of the input."""
+    inputs = args.folder, _vectors(spark, args), read_latest(spark, args.checkpoints)
+    _show_classes(predictions.score_folder(*inputs, args.output))
+
+
+def _head(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first good records of a CSV file or folder, in the order of the input."""
+    rows = read_csv(spark, args.file, keep_order=True)
+    rows.orderBy(INPUT_ORDER).drop(INPUT_ORDER).show(args.rows)
+
+
+def _spell(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a replacement with a vector for each misspelt word of some question files, and show the most used."""
+    questions = reduce(DataFrame.union, [read_csv(spark, path, TEST_QUESTIONS) for path in args.questions])
+    spelling = check_spelling(questions, word_vectors.read_embedding_table(spark, args.embeddings))
+    write_table(spelling.corrections, args.output).orderBy(["n_uses", "word"], ascending=[False, True]).show()
+
+
 def _vectors(spark: SparkSession, args: argparse.Namespace) -> WordVectors:
-    return WordVectors(word_vectors.read_embedding_table(spark, args.embeddings))
+    vocabulary = word_vectors.read_embedding_table(spark, args.embeddings)
+    if args.corrections:
+        vocabulary = with_corrections(vocabulary, spark.read.parquet(args.corrections))
+    return WordVectors(vocabulary)
 
 
 def _show_classes(scored: DataFrame) -> None:
@@ -142,14 +168,17 @@ def _parser() -> argparse.ArgumentParser:
     fit_city.add_argument("--predictors", nargs="+", default=PREDICTORS)
     fit_city.add_argument("--forecast", help="a CSV folder for the expected cases of the test rows")
 
+    command("head", _head, "file").add_argument("--rows", type=int, default=10)
     command("load", _load, "folder", "output")
     command("forecast", _forecast, "coefficients", "features", "output")
     command("build-embeddings", _build_embeddings, "vectors", "output")
+    command("spell", _spell, "embeddings", "output").add_argument("--questions", nargs="+", required=True)
     split = command("split", _split, "questions", "holdout")
     split.add_argument("--unlabelled", help="a CSV folder for rows without a valid target")
 
     train = command("train", _train, "questions", "embeddings", "checkpoints", "history", "holdout", "report")
     train.add_argument("--encoder", help="saved weights whose encoder and settings stay fixed")
+    train.add_argument("--scores", help="a folder for the score of every drawn and validated question")
     train.add_argument("--logit-threshold", type=float, default=ModelSettings.logit_threshold)
     special = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"type": int, "nargs": "+"}}
     for field in (*fields(TrainingPlan), *fields(TextLimits), *fields(NetworkShape)):
@@ -157,8 +186,11 @@ def _parser() -> argparse.ArgumentParser:
             parsing = special.get(type(field.default), {"type": type(field.default)})
             train.add_argument(f"--{field.name.replace('_', '-')}", **parsing, default=argparse.SUPPRESS)
 
-    command("predict", _predict, "questions", "embeddings", "checkpoints", "output")
-    command("report", _report, "questions", "embeddings", "checkpoints", "output")
+    predict = command("predict", _predict, "questions", "embeddings", "checkpoints", "output")
+    report = command("report", _report, "questions", "embeddings", "checkpoints", "output")
+    score_folder = command("score-folder", _score_folder, "folder", "embeddings", "checkpoints", "output")
+    for reads_vectors in (train, predict, report, score_folder):
+        reads_vectors.add_argument("--corrections", help="a table of spelling corrections, as the spell command stores")
     return parser
 
 
