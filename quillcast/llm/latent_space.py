@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quillcast.llm.tasks import binary_as_matrix, matrix_as_binary, offsets_of, owners, places_within, text_slices
-from quillcast.llm.words import plain_words
+from quillcast.llm.words import search_words
 from quillcast.operators.arrow import chunks
 
 STRIDE = 16
@@ -62,7 +62,7 @@ class Terms(NamedTuple):
         return 1 + HASHED_TERMS + len(self.listed)
 
     def passages(self, texts: pa.Array) -> Passages:
-        words = plain_words(texts)
+        words = search_words(texts)
         own = pc.index_in(words.distinct, self.listed).fill_null(-1).to_numpy()
         hashed = (words.distinct_hashes() % np.uint64(HASHED_TERMS)).astype(np.int32)
         terms = 1 + np.where(own >= 0, HASHED_TERMS + own, hashed)

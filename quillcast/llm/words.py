@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from quillcast.llm.tasks import binary_column, offsets_of, places_within, raw_bytes
+from quillcast.llm.tasks import binary_column, offsets_of, places_within, raw_bytes, scramble
 
 MEMO_ENTRIES = 260_000
 MEMO_KEY_LENGTH = 48
@@ -24,6 +24,13 @@ _CUT_BETWEEN[np.ix_(np.setdiff1d(range(256), _WHITE_SPACE_ENDINGS), list(b" \n")
 _CUT_BETWEEN[np.ix_(list(string.ascii_letters.encode()), list(CUT_CHARACTERS.encode()))] = True
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
+# The Unicode blocks of scripts that are written without spaces, and about how many characters make a word in each:
+# Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED_BLOCKS = {(0x0E00, 0x0F00): 5, (0x1000, 0x10A0): 5, (0x1780, 0x1800): 5, (0x3040, 0x3100): 3, (0x3400, 0xA000): 2}
+_UNIT_CHARACTERS = np.select(
+    [np.isin(np.arange(0x10000), range(*block)) for block in _UNSPACED_BLOCKS], list(_UNSPACED_BLOCKS.values())
+).astype(np.uint8)
+
 
 class Words(NamedTuple):
     """The words of several texts: ``distinct[codes[offsets[i]:offsets[i + 1]]]`` are those of text ``i``, as UTF-8."""
@@ -82,10 +89,33 @@ def blank_separated_words(texts: pa.Array, longest: int | None = None) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case."""
+    """The runs of letters, marks and digits of any script, in lower case and in parts of ``LONGEST_PLAIN_WORD`` bytes."""
+    return blank_separated_words(_letters_only(texts), LONGEST_PLAIN_WORD)
+
+
+def search_words(texts: pa.Array) -> Words:
+    """The whole runs of letters, marks and digits in lower case, such that a passage has the same words wherever it stands.
+
+    A script without spaces is cut into units as long as its words tend to be. Whether two neighbouring characters
+    are parted depends on a hash of those two alone, so only the units at a passage's ends depend on its surroundings.
+    """
+    cleaned = _letters_only(texts)
+    data, offsets = raw_bytes(cleaned)
+    starts = np.flatnonzero(data >> 4 == 0xE)
+    first, second, third = (data[starts + place].astype(np.int64) for place in range(3))
+    codes = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    starts, codes = (values[_UNIT_CHARACTERS[codes] > 0] for values in (starts, codes))
+    if not len(starts):
+        return blank_separated_words(cleaned)
+    parted = (np.diff(starts) > 3) | (scramble(codes[:-1] << 16 | codes[1:]) % _UNIT_CHARACTERS[codes[1:]] == 0)
+    cuts = np.union1d(starts[np.append(True, parted)], starts[np.append(parted, True)] + 3)
+    spaced = binary_column(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+    return blank_separated_words(spaced.view(pa.string()))
+
+
+def _letters_only(texts: pa.Array) -> pa.Array:
     data, offsets = raw_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")))
-    cleaned = binary_column(data.tobytes().translate(_PUNCTUATION_TO_SPACE), offsets)
-    return blank_separated_words(cleaned.view(pa.string()), LONGEST_PLAIN_WORD)
+    return binary_column(data.tobytes().translate(_PUNCTUATION_TO_SPACE), offsets).view(pa.string())
 
 
 def _encoded(words: pa.Array, offsets: np.ndarray) -> Words:

@@ -1,5 +1,7 @@
 """The latent space, and finding benchmark items through it."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quillcast.llm import latent_space, queries
-from quillcast.llm.decontamination import Item, LeakSearch, drop_contaminated, find_leaks
-from quillcast.llm.words import plain_words
+from quillcast.llm.decontamination import Item, LeakSearch, ShortItemsWarning, drop_contaminated, find_leaks
+from quillcast.llm.words import search_words
 from quillcast.session import in_parallel
 from tests.llm.made_up import ODD_TEXTS, documents, odd_rows, plain_edit_distance, prose, reworded
 from tests.support import assert_rows, records
@@ -33,7 +35,7 @@ def test_the_common_subsequence_equals_that_of_the_full_table(item, stretch):
 
 def test_the_randomised_svd_finds_the_leading_directions_of_the_tf_idf_matrix(spark):
     texts = [reworded(prose(f"topic {number % 5}", 32), number, 0.2) for number in range(300)]
-    terms, rows = latent_space.Terms(plain_words(pa.array(texts)).distinct), documents(spark, enumerate(texts))
+    terms, rows = latent_space.Terms(search_words(pa.array(texts)).distinct), documents(spark, enumerate(texts))
     counts = np.array([np.bincount(row, minlength=terms.size) for row in terms.passages(pa.array(texts)).terms()])
     idf, n_passages = latent_space.inverse_frequencies(rows, terms)
     assert n_passages == 300 and idf[1:] == pytest.approx(np.log(302 / (1 + (counts > 0).sum(axis=0)))[1:], rel=1e-5)
@@ -81,6 +83,30 @@ def test_answers_quotes_odd_rows_and_several_blocks(spark):
     assert_rows(kept, documents(spark, clean))
 
 
+def unspaced(seed, length):
+    """Made-up Chinese for an even seed, and Thai for an odd one."""
+    letters = [chr(code) for code in (range(0x0E01, 0x0E2F) if seed % 2 else range(0x4E00, 0x5600))]
+    return "".join(random.Random(f"{seed} {length}").choices(letters, [1 / (n + 5) for n in range(len(letters))], k=length))
+
+
+def test_cutting_unspaced_text_loses_nothing_and_keeps_texts_apart():
+    texts = [unspaced(0, 41), "", f"{unspaced(1, 60)}x{'Y' * 99}", f"é{unspaced(2, 1)}", unspaced(4, 30)]
+    words = search_words(pa.array(["skipped", *texts])[1:])
+    spelt = [[words.spellings()[code].decode() for code in codes] for codes in np.split(words.codes, words.offsets[1:-1])]
+    assert list(map("".join, spelt)) == [text.lower() for text in texts]
+    assert 12 < len(spelt[0]) < 30 and spelt[2][-1] == "x" + "y" * 99 and len(spelt[3]) == 2
+
+
+def test_items_without_spaces_are_found_at_any_offset(spark):
+    items = [(number, unspaced(number, 100), None) for number in range(100)]
+    leaks = [(key, unspaced(key + 200, 3 * key + 1) + text + unspaced(key + 400, 150)) for key, text, _ in items]
+    clean = [(key, unspaced(key, 500)) for key in range(1000, 1200)]
+    with pytest.warns(ShortItemsWarning, match=r"\[777\]"):
+        found = find_leaks(documents(spark, [*leaks, *clean, (5000, "we are")]), benchmark(spark, [*items, (777, "are", None)]))
+    found = {(row.doc_id, row.item_id) for row in found.collect()}
+    assert found <= {(key, key) for key in range(100)} and len(found) >= 98
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, ITEMS[0], None)])).collect() == []
     assert drop_contaminated(documents(spark, [(1, ITEMS[0])]), benchmark(spark, [])).count() == 1
