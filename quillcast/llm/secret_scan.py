@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.llm.spans import mask_spans
@@ -40,9 +40,14 @@ _PATTERNS = {
 _SHORTEST_ASSIGNED_VALUE = 12
 _PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|x{5}|\$\{|\{\{")
 _LEAST_BITS_PER_CHARACTER = 2.2
-
-_CANDIDATE = "start int, place int, kind string, end int, value_start int, value_end int, digest binary, random boolean"
-_CANDIDATE_TYPES = {"int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
+# What must stand shortly before hexadecimal digits, on their line, for them to be a credential and not a checksum.
+_CREDENTIAL_CUE = re.compile(r"(?i)(?:key|secret|token|pass(?:word|wd)|auth(?:orization)?|credential|bearer)s?(?![a-z]).*\Z")
+_CUE_REACH = 32
+# Names in code: words joined by dots or underscores, or in camel case.
+_IDENTIFIER = re.compile(r"(?:_*(?:[A-Z]?[a-z]{2,}|[A-Z]{2,})(?:[._]+(?:[A-Z]?[a-z]+|[A-Z]+)|[A-Z][a-z]{2,})+)\.?")
+
+_CANDIDATE = "start int, place int, kind string, end int, value_start int, value_end int, digest binary, look string"
+_CANDIDATE_TYPES = {"int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
 _CANDIDATES = pa.list_(pa.struct([(n, _CANDIDATE_TYPES[t]) for n, t in map(str.split, _CANDIDATE.split(", "))]))
 _REPORTED = ("kind", "start", "end", "value_start", "value_end", "verdict", "n_owners", "n_repositories")
 
@@ -60,12 +65,14 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     """Add ``secrets``, the credentials in each whole text, by start and then by kind.
 
     Each has its ``kind``, the ``start`` and ``end`` of the match, those of the value within it, the ``n_owners`` and
-    ``n_repositories`` that hold the same value, and a ``verdict``: ``example`` if it is widely copied, else ``live``
-    if it looks random, else ``placeholder``. The base kinds are always listed, the others only when they are live.
+    ``n_repositories`` that hold the same value, and a ``verdict``: ``example`` if it is widely copied, or else
+    ``placeholder`` if it does not look random, ``ordinary`` if it is a number, a checksum or code, and otherwise
+    ``live``. The base kinds are always listed, the others only when they are live.
 
     Null and empty texts have no secrets. All null owners count as one owner, and an owner's null repositories as
-    one. Repeated rows stay repeated and add nothing to the counts. An empty table stays empty. Other columns pass
-    through, and an earlier ``secrets`` column is replaced. Only rows with candidates are stored and shuffled.
+    one; an absent column is null. Repeated rows stay repeated and add nothing to the counts. An empty table stays
+    empty. Other columns pass through, and an earlier ``secrets`` column is replaced. Only rows with candidates are
+    stored and shuffled.
     """
     clean, judged = _judge(documents, ownership)
     others = [F.col("document")[name].alias(name) for name in clean.drop("secrets").columns]
@@ -101,8 +108,8 @@ def _judge(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataF
     scanned = documents.select(
         F.monotonically_increasing_id().alias("row"),
         F.struct("*").alias("document"),
-        F.col(ownership.owner).alias("owner"),
-        F.col(ownership.repository).alias("repository"),
+        _column_or_null(documents, ownership.owner).alias("owner"),
+        _column_or_null(documents, ownership.repository).alias("repository"),
         scan(whole_text()).alias("candidates"),
     )
     suspects = materialize(scanned.where(F.isnotnull("candidates")))
@@ -110,7 +117,7 @@ def _judge(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataF
 
     many_owners = F.col("n_owners") >= ownership.example_owners
     copied = many_owners & (F.col("n_repositories") >= ownership.example_repositories)
-    verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder")
+    verdict = F.when(copied, "example").otherwise(F.col("look"))
     in_order = F.array_sort(F.collect_list(F.struct("start", "place", F.struct(*_REPORTED).alias("secret"))))
     listed = (
         salted_join(candidates, value_spread(candidates), ["digest"])
@@ -124,6 +131,10 @@ def _judge(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataF
     return clean, judged.select("document", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
+def _column_or_null(documents: DataFrame, name: str) -> Column:
+    return F.col(name) if name in documents.columns else F.lit(None).cast("string")
+
+
 def _suspect(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, "|".join(_PATTERNS.values()))
 
@@ -143,10 +154,21 @@ def candidates_in(text: str) -> list[tuple]:
             value = match[group]
             if kind != "assign" or len(value) >= _SHORTEST_ASSIGNED_VALUE:
                 digest = hashlib.sha256(value.rstrip(".").encode()).digest()[:16]
-                found.append((match.start(), place, kind, match.end(), *match.span(group), digest, looks_random(value)))
+                found.append((match.start(), place, kind, match.end(), *match.span(group), digest, _look(kind, match, value)))
     return found
 
 
+def _look(kind: str, match: re.Match, value: str) -> str:
+    """A candidate's verdict, should few owners have it."""
+    if not looks_random(value):
+        return "placeholder"
+    text, (start, end) = match.string, match.span(match.lastindex or 0)
+    if kind == "hex" and (value.isdigit() or not _CREDENTIAL_CUE.search(text, max(0, start - _CUE_REACH), start)):
+        return "ordinary"
+    is_code = text[start - 1 : start] not in ("'", '"') and (text[end : end + 1] in ("(", "[") or _IDENTIFIER.fullmatch(value))
+    return "ordinary" if kind == "assign" and is_code else "live"
+
+
 def looks_random(value: str) -> bool:
     """Whether a value is varied enough for a generated credential, and does not call itself a stand-in."""
     shares = (count / len(value) for count in Counter(value).values())
