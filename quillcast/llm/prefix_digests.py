@@ -11,12 +11,12 @@ from itertools import chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quillcast.llm.tables import whole_text
-from quillcast.session import materialize
+from quillcast.llm.tables import stored, whole_text
 
 DIGEST_BYTES = 16
 EMPTY_PREFIX = bytes(DIGEST_BYTES)
@@ -34,17 +34,21 @@ _PREFIXES = pa.schema(
         "last": pa.bool_(),
     }
 )
+# Whether a row ``leads`` its range by being of its first conversation. Only a range's last row has the other two.
+_WITHIN_RANGE = pa.schema({"range": pa.int32(), "leads": pa.bool_(), "first_id": pa.int64(), "size": pa.int64()})
 
 
 class Prefixes(NamedTuple):
-    """One of the ``count`` ``rows`` for each turn.
+    """One of the about ``count`` ``rows`` for each turn, and one of depth 0 for each conversation without turns.
 
     It has the ``conv_id``, the ``depth`` from 1, the digests of the ``prefix`` that ends with it and of that one's
     ``parent``, the code points in the texts of both (``chars``, ``parent_chars``), and whether it is the ``last``.
+    They are ``lopsided`` if some conversation is longer than a task's share of them.
     """
 
     rows: DataFrame
     count: int
+    lopsided: bool
 
 
 class _Stretch(NamedTuple):
@@ -62,10 +66,11 @@ class _Stretch(NamedTuple):
         return _Stretch(self.conv_id, self.turns + later.turns, digest, self.chars + later.chars)
 
 
-def prefix_digests(conversations: DataFrame, order: Sequence[str]) -> Prefixes:
+def prefix_digests(conversations: DataFrame, order: Sequence[str], ids: DataFrame | None = None) -> Prefixes:
     """Sort the turns into evenly filled ranges, and carry each conversation over the borders between them.
 
-    What is fetched and broadcast is one short row for each shuffle partition.
+    Each text is read and hashed once, and each range is digested once, as if nothing came before it. Only the rows at
+    its borders are corrected afterwards. What is fetched and broadcast is one short row for each shuffle partition.
     """
     role, text, keys = whole_text("role"), whole_text(), [f"key_{place}" for place in range(len(order))]
     content = F.unhex(F.sha2(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text), 256))
@@ -74,49 +79,61 @@ def prefix_digests(conversations: DataFrame, order: Sequence[str]) -> Prefixes:
         *[F.col(name).alias(key) for name, key in zip(order, keys)],
         F.substring(content, 1, DIGEST_BYTES).alias("content"),
         F.length(text).alias("chars"),
-    ).where("conv_id IS NOT NULL")
-    in_order = turns.repartitionByRange("conv_id", *keys, "content").sortWithinPartitions("conv_id", *keys, "content")
-    ranged = materialize(in_order.select(F.spark_partition_id().alias("range"), "conv_id", "content", "chars"))
-
-    columns = "range long, size long, first_id long, conv_id long, turns long, digest binary, chars long"
-    edges = sorted(ranged.mapInArrow(_edges, columns).collect())
-    borders, carried = {}, _Stretch()
+    )
+    if ids is not None:
+        # Such a row is null in all else, so it sorts ahead of its conversation's turns.
+        turns = turns.unionByName(ids.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
+    turns, place = stored(turns.where("conv_id IS NOT NULL"), "turns"), ["conv_id", *keys, "content"]
+    in_order = turns.repartitionByRange(*place).sortWithinPartitions(*place)
+    ranged = in_order.select(F.spark_partition_id().alias("range"), "conv_id", "content", F.zeroifnull("chars"))
+    local = stored(ranged.mapInArrow(_digest_range, from_arrow_schema(pa.schema([*_PREFIXES, *_WITHIN_RANGE]))), "ranges")
+
+    edges = sorted(local.where("size IS NOT NULL").collect(), key=lambda edge: edge.range)
+    borders, carried, lopsided = {}, _Stretch(), False
     for edge, following in pairwise([*edges, None]):
         borders[edge.range] = tuple(carried), following and following.first_id
-        carried = carried.then(_Stretch(edge.conv_id, edge.turns, int.from_bytes(edge.digest), edge.chars))
+        lopsided |= carried.conv_id == edge.conv_id
+        carried = carried.then(_Stretch(edge.conv_id, edge.depth, int.from_bytes(edge.prefix), edge.chars))
     shared = conversations.sparkSession.sparkContext.broadcast(borders)
-    rows = ranged.mapInArrow(lambda batches: _extend(batches, shared.value), from_arrow_schema(_PREFIXES))
-    return Prefixes(rows, sum(edge.size for edge in edges))
-
+    rows = local.mapInArrow(lambda batches: _carry_over(batches, shared.value), from_arrow_schema(_PREFIXES))
+    return Prefixes(rows.where("depth > 0 OR last"), sum(edge.size for edge in edges), lopsided)
 
-def _edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A range's number, size and first conversation, and the stretch that it ends with."""
-    first, size, stretch = None, 0, _Stretch()
-    for batch in filter(len, batches):
-        ids = batch["conv_id"].to_numpy()
-        first, size = first or batch[:1].to_pylist()[0], size + len(batch)
-        _, stretch = _prefixes(batch[ids.searchsorted(ids[-1]) :], stretch, None)
-    if first:
-        ending = stretch._asdict() | {"digest": stretch.digest.to_bytes(DIGEST_BYTES)}
-        yield pa.RecordBatch.from_pylist([{"range": first["range"], "size": size, "first_id": first["conv_id"]} | ending])
 
-
-def _extend(batches: Iterable[pa.RecordBatch], borders: Mapping[int, tuple]) -> Iterator[pa.RecordBatch]:
-    stretch = None
+def _digest_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_id, size, (conv_id, depth, digest, chars) = None, 0, _Stretch()
     for batch, following in pairwise(chain(filter(len, batches), [None])):
-        carried, next_id = borders[batch["range"][0].as_py()]
-        next_id = next_id if following is None else following["conv_id"][0].as_py()
-        rows, stretch = _prefixes(batch, stretch or _Stretch(*carried), next_id)
-        yield rows
-
-
-def _prefixes(batch: pa.RecordBatch, before: _Stretch, next_id: int | None) -> tuple[pa.RecordBatch, _Stretch]:
-    ids, contents, sizes = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns[1:])
-    (conv_id, depth, digest, chars), rows = before, []
-    for key, content, size, following in zip(ids, contents, sizes, [*ids[1:], next_id]):
-        if key != conv_id:
-            conv_id, depth, digest, chars = key, 0, 0, 0
-        parent = digest.to_bytes(DIGEST_BYTES)
-        depth, digest, chars = depth + 1, (digest * _BASE + int.from_bytes(content)) % _MODULUS, chars + size
-        rows.append((key, depth, digest.to_bytes(DIGEST_BYTES), parent, chars - size, chars, key != following))
-    return pa.record_batch(list(map(list, zip(*rows))), schema=_PREFIXES), _Stretch(conv_id, depth, digest, chars)
+        numbers, ids, contents, lengths = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        next_ids = [*ids[1:], None if following is None else following["conv_id"][0].as_py()]
+        first_id, size, rows = first_id if size else ids[0], size + len(batch), []
+        for number, key, content, length, next_id in zip(numbers, ids, contents, lengths, next_ids):
+            if key != conv_id:
+                conv_id, depth, digest, chars = key, 0, 0, 0
+            parent = digest.to_bytes(DIGEST_BYTES)
+            if content:
+                depth, digest, chars = depth + 1, (digest * _BASE + int.from_bytes(content)) % _MODULUS, chars + length
+            prefix = key, depth, digest.to_bytes(DIGEST_BYTES), parent, chars - length, chars, key != next_id
+            rows.append((*prefix, number, key == first_id, *((first_id, size) if next_id is None else (None, None))))
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=pa.schema([*_PREFIXES, *_WITHIN_RANGE]))
+
+
+def _carry_over(batches: Iterable[pa.RecordBatch], borders: Mapping[int, tuple]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at_border = pc.or_(batch["leads"], batch["size"].is_valid())
+        yield batch.filter(pc.invert(at_border)).select(_PREFIXES.names).cast(_PREFIXES)
+        rows = [_continued(row, *borders[row["range"]]) for row in batch.filter(at_border).to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _PREFIXES)
+
+
+def _continued(row: dict, carried: tuple, next_id: int | None) -> dict:
+    """A row as it is after the stretch ``carried`` over from earlier ranges, and before the next range's first id."""
+    key, before = row["conv_id"], _Stretch(*carried)
+    prefix = before.then(_Stretch(key, row["depth"], int.from_bytes(row["prefix"]), row["chars"]))
+    parent = before.then(_Stretch(key, max(0, row["depth"] - 1), int.from_bytes(row["parent"]), row["parent_chars"]))
+    return row | {
+        "depth": prefix.turns,
+        "prefix": prefix.digest.to_bytes(DIGEST_BYTES),
+        "parent": parent.digest.to_bytes(DIGEST_BYTES),
+        "parent_chars": parent.chars,
+        "chars": prefix.chars,
+        "last": row["last"] and key != next_id,
+    }

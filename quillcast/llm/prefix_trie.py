@@ -15,7 +15,6 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +25,11 @@ from quillcast.llm.prefix_digests import EMPTY_PREFIX, Prefixes, prefix_digests
 from quillcast.llm.tables import join_heavy_apart, stored
 from quillcast.llm.tasks import PerWorker
 from quillcast.operators.joins import salted_join
-from quillcast.session import materialize
 
 _CHUNK_BITS = 10
 
 
-class PrefixTrie(NamedTuple):
+class PrefixTrie:
     """The ``nodes`` of a trie, and for each ``conv_id`` the ``prefix`` at which it ``ends``.
 
     A node has its digest ``prefix``, its ``depth``, its smallest member ``conv_id`` and that of its parent,
@@ -42,8 +40,11 @@ class PrefixTrie(NamedTuple):
     An end is marked ``shared`` unless the sketch has proved that no other conversation reaches it.
     """
 
-    nodes: DataFrame
-    ends: DataFrame
+    def __init__(self, grouped: DataFrame, tails: DataFrame, ends: DataFrame) -> None:
+        self._grouped, self._tails, self.ends = grouped, tails, ends
+
+    def nodes(self) -> DataFrame:
+        return self._with_parents(self._grouped)
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the hash of the ids that end there: ascending, decimal and comma-joined.
@@ -55,9 +56,17 @@ class PrefixTrie(NamedTuple):
         in_order = chunks.repartition("prefix").sortWithinPartitions("prefix", "chunk").drop("chunk")
         digests = in_order.mapInArrow(_hash_lists, "prefix binary, ends_sha256 string")
         alone = F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")), 256)
-        several = (F.col("n_convs") > 1) & (F.col("n_ends") > 1)
-        joined = self.nodes.where(several).join(digests.hint("merge"), "prefix")
-        return self.nodes.where(~several).withColumn("ends_sha256", alone).unionByName(joined)
+        nodes = self._with_parents(self._grouped.join(digests.hint("merge"), "prefix", "left"))
+        return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", alone))
+
+    def _with_parents(self, grouped: DataFrame) -> DataFrame:
+        """All nodes. Only the top of a tail needs to look its parent up; the rest of it is never shuffled."""
+        tops, below = (_singletons(self._tails.where(F.col("parent_shared") == is_top)) for is_top in (True, False))
+        forks = self._grouped.where("n_convs > 1 AND n_children > 0")
+        forks = forks.selectExpr("prefix AS parent", "conv_id AS parent_conv_id", "n_children AS load")
+        linked = join_heavy_apart(grouped.unionByName(tops, allowMissingColumns=True), forks, ["parent"], "load", "left")
+        parent = F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id")
+        return linked.unionByName(below, allowMissingColumns=True).select(*grouped.drop("parent").columns, parent)
 
 
 def build_prefix_trie(
@@ -76,20 +85,11 @@ def build_prefix_trie(
     tie are ordered by their hashes, and a repeated row is a repeated turn. Without conversations there is no node, not
     even a root. Other columns are ignored. ``sketch_bytes`` affects how much is shuffled, never the result.
     """
-    prefixes = _screened(prefix_digests(conversations, order), sketch_bytes)
-    everything = prefixes.unionByName(_roots(prefixes, ids), allowMissingColumns=True)
-    tails = prefixes.where("NOT shared")
-    tops = tails.where("parent_shared")
-    grouped = materialize(_grouped(everything.where("shared"), tops))
-
-    forks = grouped.where("n_convs > 1 AND n_children > 0")
-    forks = forks.selectExpr("prefix AS parent", "conv_id AS parent_conv_id", "n_children AS load")
-    linked = join_heavy_apart(grouped.unionByName(_singletons(tops)), forks, ["parent"], "load", "left")
-    nodes = linked.unionByName(_singletons(tails.where("NOT parent_shared")), allowMissingColumns=True)
-    parent = F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id")
-    totals = ["n_convs", "n_children", "n_leaves", "saved_chars", "n_ends", "first_end"]
-    ends = everything.where("last").select("conv_id", "prefix", "shared")
-    return PrefixTrie(nodes.select("prefix", "conv_id", "depth", parent, *totals), ends)
+    digests = prefix_digests(conversations, order, ids)
+    prefixes = _screened(digests, sketch_bytes)
+    tails, candidates = prefixes.where("NOT shared"), prefixes.where("shared").unionByName(_roots(prefixes))
+    grouped = stored(_grouped(candidates, tails.where("parent_shared"), digests.lopsided), "nodes")
+    return PrefixTrie(grouped, tails, prefixes.where("last").select("conv_id", "prefix", "shared"))
 
 
 def _screened(prefixes: Prefixes, sketch_bytes: int) -> DataFrame:
@@ -103,21 +103,17 @@ def _screened(prefixes: Prefixes, sketch_bytes: int) -> DataFrame:
 
     asked = prefixes.rows.withColumns({"shared": may_repeat("prefix"), "parent_shared": may_repeat("parent")})
     parent_shared = F.col("parent_shared") | (F.col("depth") == 1)
-    return stored(asked.withColumns({"shared": F.col("shared") & parent_shared, "parent_shared": parent_shared}), "trie")
+    shared = F.col("shared") & parent_shared | (F.col("depth") == 0)
+    return stored(asked.withColumns({"shared": shared, "parent_shared": parent_shared}), "trie")
 
 
-def _roots(prefixes: DataFrame, ids: DataFrame | None) -> DataFrame:
-    """The empty prefix of each conversation."""
-    members = prefixes.where("depth = 1").select("conv_id", F.lit(False).alias("last"))
-    if ids is not None:
-        listed = ids.select(F.col("conv_id").cast("long"), F.lit(True).alias("last")).dropna()
-        turnless = members.union(listed).groupBy("conv_id").agg(F.bool_and("last").alias("last")).where("last")
-        members = members.union(materialize(turnless))
-    nothing = dict.fromkeys(("depth", "parent_chars", "chars"), F.lit(0).cast("long"))
-    return members.withColumns(nothing | {"prefix": F.lit(EMPTY_PREFIX), "shared": F.lit(True)})
+def _roots(prefixes: DataFrame) -> DataFrame:
+    """The empty prefix of each conversation that has turns."""
+    nothing = dict.fromkeys(("depth", "chars"), F.lit(0).cast("long")) | {"prefix": F.lit(EMPTY_PREFIX)}
+    return prefixes.where("depth = 1").withColumns(nothing | {"last": F.lit(False), "shared": F.lit(True)})
 
 
-def _grouped(candidates: DataFrame, tops: DataFrame) -> DataFrame:
+def _grouped(candidates: DataFrame, tops: DataFrame, lopsided: bool) -> DataFrame:
     """The nodes of the prefixes that may be shared. ``tops`` are the prefixes at which tails begin."""
     owned = candidates.groupBy("prefix", "depth", "parent_chars")
     owned = owned.agg(F.min("conv_id").alias("conv_id"), F.bool_and("last").alias("childless"))
@@ -130,8 +126,9 @@ def _grouped(candidates: DataFrame, tops: DataFrame) -> DataFrame:
     facts = claims.groupBy("conv_id").agg(
         F.min("depth").alias("owns_from"), F.min("reused").alias("reused"), F.bool_or("has_leaf").alias("has_leaf")
     )
+    join = salted_join if lopsided else DataFrame.join
     return (
-        salted_join(candidates, facts, ["conv_id"])
+        join(candidates, facts.hint("merge"), ["conv_id"])
         .groupBy("prefix", "parent", "depth")
         .agg(
             F.min("conv_id").alias("conv_id"),
