@@ -26,7 +26,6 @@ from xxhash import xxh3_64_intdigest
 
 from quillcast.llm.tables import stored, whole_text
 from quillcast.llm.tasks import PerWorker, binary_column, offsets_of, raw_bytes, runs, scramble, text_slices
-from quillcast.session import materialize
 
 PIECE_BREAKS = ".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
@@ -175,7 +174,7 @@ def phrase_counts(documents: DataFrame, depth: int, min_count: int = 1, group_by
     nodes = stored(_subtree_nodes(texts, partition_prefixes(texts, depth, group_bytes), depth, min_count), "phrases")
     above_cuts = nodes.where("partial").groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
     frequent = above_cuts.where((F.col("count") >= min_count) | (F.col("n_words") == 0))
-    return nodes.where("NOT partial").drop("partial").unionByName(materialize(frequent))
+    return nodes.where("NOT partial").drop("partial").unionByName(stored(frequent, "frequent-prefixes"))
 
 
 def partition_prefixes(texts: DataFrame, depth: int, group_bytes: int) -> Partitioning:
