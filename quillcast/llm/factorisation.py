@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quillcast.llm.tasks import binary_column, bounded_slices, offsets_of, raw_bytes
 from quillcast.operators.gradients import TaskSum, sum_over_tasks
@@ -112,10 +113,11 @@ def fit_machine(examples: DataFrame, expected: int, fitting: Fitting = Fitting()
     """Minimise the penalised log loss of about ``expected`` rows of ``key``, packed ``features`` and ``label``.
 
     The rows are stored once, in shards by ``key``, so neither their order nor a lost executor affects the model. Each
-    pass is a job in which every shard returns one gradient, 2.4 MB by default. Without rows all parameters are zero.
+    pass is a job in which every shard returns one gradient, 2.4 MB by default, so the number of shards follows the rows
+    and nothing else. Without rows all parameters are zero.
     """
     shards = max(1, min(_USUAL_SHARDS, expected // _SHARD_ROWS.start), math.ceil(expected / _SHARD_ROWS.stop))
-    dealt = examples.repartition(shards, "key").sortWithinPartitions("key", "features", "label")
+    dealt = examples.repartitionById(shards, F.hash("key")).sortWithinPartitions("key", "features", "label")
     rows, context = materialize(dealt.drop("key")), examples.sparkSession.sparkContext
     start = np.zeros((1 + fitting.rank, FEATURES), np.float32)
     if rows.isEmpty():

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quillcast.llm.factorisation import FEATURES, FactorisationMachine, Fitting, SparseRows, fit_machine
-from quillcast.llm.tables import document_id, whole_text
+from quillcast.llm.tables import document_id, stored, whole_text
 from quillcast.llm.tasks import PerWorker, owners, raw_bytes, scramble, text_slices
 from quillcast.llm.words import blank_separated_words
 from quillcast.operators.columns import require_columns
 from quillcast.operators.joins import lookup_join
-from quillcast.session import materialize
 
 KEEPING_SCORE = 0.3
 MAX_EXAMPLES = 200_000
@@ -76,7 +75,7 @@ def fit_quality(
     """
     known = labels.select(document_id(), F.col("quality").cast("int").alias("label"))
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
-    known = materialize(known.withColumnRenamed("doc_id", "key"))
+    known = stored(known.withColumnRenamed("doc_id", "key"), "quality-labels")
     n_labels = known.count()
     sample = known.where(F.pmod(F.xxhash64("key"), F.lit(max(1, n_labels))) < max_examples)
 
