@@ -56,7 +56,8 @@ def _scored(counts: DataFrame, max_words: int, nested_percent: int) -> DataFrame
     counted = join_heavy_apart(parts, shorter, ["lang", "part"], "count").drop("part", "n_words")
 
     # A phrase is never rarer than one that holds it, so only those with a single further word need to be asked.
-    holders = parts.where("n_words > 2 AND abs(taken) = n_words - 1").selectExpr("lang", "part AS phrase", "a AS longer")
+    holders = parts.where("n_words > 2 AND abs(taken) = n_words - 1")
+    holders = holders.selectExpr("lang", "part AS phrase", "a AS longer")
     places = range(1, max_words)
     sides = [F.expr(f"max(if(k = {k} AND taken > 0, count, NULL)) AS l{k}") for k in places]
     sides += [F.expr(f"max(if(k = {k} AND taken < 0, count, NULL)) AS r{k}") for k in places]

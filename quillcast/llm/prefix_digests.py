@@ -35,7 +35,8 @@ _PREFIXES = pa.schema(
     }
 )
 # Whether a row ``leads`` its range by being of its first conversation. Only a range's last row has the other two.
-_WITHIN_RANGE = pa.schema({"range": pa.int32(), "leads": pa.bool_(), "first_id": pa.int64(), "size": pa.int64()})
+_PLACE = {"range": pa.int32(), "leads": pa.bool_(), "first_id": pa.int64(), "size": pa.int64()}
+_WITHIN_RANGE = pa.schema([*_PREFIXES, *_PLACE.items()])
 
 
 class Prefixes(NamedTuple):
@@ -86,7 +87,7 @@ def prefix_digests(conversations: DataFrame, order: Sequence[str], ids: DataFram
     turns, place = stored(turns.where("conv_id IS NOT NULL"), "turns"), ["conv_id", *keys, "content"]
     in_order = turns.repartitionByRange(*place).sortWithinPartitions(*place)
     ranged = in_order.select(F.spark_partition_id().alias("range"), "conv_id", "content", F.zeroifnull("chars"))
-    local = stored(ranged.mapInArrow(_digest_range, from_arrow_schema(pa.schema([*_PREFIXES, *_WITHIN_RANGE]))), "ranges")
+    local = stored(ranged.mapInArrow(_digest_range, from_arrow_schema(_WITHIN_RANGE)), "ranges")
 
     edges = sorted(local.where("size IS NOT NULL").collect(), key=lambda edge: edge.range)
     borders, carried, lopsided = {}, _Stretch(), False
@@ -113,7 +114,7 @@ def _digest_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 depth, digest, chars = depth + 1, (digest * _BASE + int.from_bytes(content)) % _MODULUS, chars + length
             prefix = key, depth, digest.to_bytes(DIGEST_BYTES), parent, chars - length, chars, key != next_id
             rows.append((*prefix, number, key == first_id, *((first_id, size) if next_id is None else (None, None))))
-        yield pa.record_batch(list(map(list, zip(*rows))), schema=pa.schema([*_PREFIXES, *_WITHIN_RANGE]))
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_WITHIN_RANGE)
 
 
 def _carry_over(batches: Iterable[pa.RecordBatch], borders: Mapping[int, tuple]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,8 @@ class PrefixTrie:
         A long list is spelt out in chunks by many tasks, and is only ever streamed through its hash.
         """
         ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
-        chunks = self.ends.where("shared").groupBy("prefix", F.shiftright("conv_id", _CHUNK_BITS).alias("chunk")).agg(ids)
+        chunk = F.shiftright("conv_id", _CHUNK_BITS).alias("chunk")
+        chunks = self.ends.where("shared").groupBy("prefix", chunk).agg(ids)
         in_order = chunks.repartition("prefix").sortWithinPartitions("prefix", "chunk").drop("chunk")
         digests = in_order.mapInArrow(_hash_lists, "prefix binary, ends_sha256 string")
         alone = F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")), 256)
@@ -64,7 +65,8 @@ class PrefixTrie:
         tops, below = (_singletons(self._tails.where(F.col("parent_shared") == is_top)) for is_top in (True, False))
         forks = self._grouped.where("n_convs > 1 AND n_children > 0")
         forks = forks.selectExpr("prefix AS parent", "conv_id AS parent_conv_id", "n_children AS load")
-        linked = join_heavy_apart(grouped.unionByName(tops, allowMissingColumns=True), forks, ["parent"], "load", "left")
+        children = grouped.unionByName(tops, allowMissingColumns=True)
+        linked = join_heavy_apart(children, forks, ["parent"], "load", "left")
         parent = F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id")
         return linked.unionByName(below, allowMissingColumns=True).select(*grouped.drop("parent").columns, parent)
 

@@ -41,7 +41,8 @@ _SHORTEST_ASSIGNED_VALUE = 12
 _PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|x{5}|\$\{|\{\{")
 _LEAST_BITS_PER_CHARACTER = 2.2
 # What must stand shortly before hexadecimal digits, on their line, for them to be a credential and not a checksum.
-_CREDENTIAL_CUE = re.compile(r"(?i)(?:key|secret|token|pass(?:word|wd)|auth(?:orization)?|credential|bearer)s?(?![a-z]).*\Z")
+_CUE_WORDS = "key|secret|token|password|passwd|auth|authorization|credential|bearer"
+_CREDENTIAL_CUE = re.compile(rf"(?i)(?:{_CUE_WORDS})s?(?![a-z]).*\Z")
 _CUE_REACH = 32
 # Names in code: words joined by dots or underscores, or in camel case.
 _IDENTIFIER = re.compile(r"(?:_*(?:[A-Z]?[a-z]{2,}|[A-Z]{2,})(?:[._]+(?:[A-Z]?[a-z]+|[A-Z]+)|[A-Z][a-z]{2,})+)\.?")
@@ -154,7 +155,8 @@ def candidates_in(text: str) -> list[tuple]:
             value = match[group]
             if kind != "assign" or len(value) >= _SHORTEST_ASSIGNED_VALUE:
                 digest = hashlib.sha256(value.rstrip(".").encode()).digest()[:16]
-                found.append((match.start(), place, kind, match.end(), *match.span(group), digest, _look(kind, match, value)))
+                look = _look(kind, match, value)
+                found.append((match.start(), place, kind, match.end(), *match.span(group), digest, look))
     return found
 
 
@@ -165,8 +167,9 @@ def _look(kind: str, match: re.Match, value: str) -> str:
     text, (start, end) = match.string, match.span(match.lastindex or 0)
     if kind == "hex" and (value.isdigit() or not _CREDENTIAL_CUE.search(text, max(0, start - _CUE_REACH), start)):
         return "ordinary"
-    is_code = text[start - 1 : start] not in ("'", '"') and (text[end : end + 1] in ("(", "[") or _IDENTIFIER.fullmatch(value))
-    return "ordinary" if kind == "assign" and is_code else "live"
+    is_quoted = text[start - 1 : start] in ("'", '"')
+    is_code = text[end : end + 1] in ("(", "[") or _IDENTIFIER.fullmatch(value)
+    return "ordinary" if kind == "assign" and is_code and not is_quoted else "live"
 
 
 def looks_random(value: str) -> bool:

@@ -66,7 +66,9 @@ def filter_by_key(documents: DataFrame, key: Column, listed: DataFrame, how: str
     return documents.join(side, key == F.col(name), how)
 
 
-def join_heavy_apart(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str, how: str = "inner") -> DataFrame:
+def join_heavy_apart(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join with a stored ``table`` whose ``load`` column says how many rows each key will meet.
 
     Keys with a noticeable share of a task's load are broadcast, so their rows stay where they are. There can be at

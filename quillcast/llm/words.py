@@ -24,9 +24,14 @@ _CUT_BETWEEN[np.ix_(np.setdiff1d(range(256), _WHITE_SPACE_ENDINGS), list(b" \n")
 _CUT_BETWEEN[np.ix_(list(string.ascii_letters.encode()), list(CUT_CHARACTERS.encode()))] = True
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
-# The Unicode blocks of scripts that are written without spaces, and about how many characters make a word in each:
-# Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
-_UNSPACED_BLOCKS = {(0x0E00, 0x0F00): 5, (0x1000, 0x10A0): 5, (0x1780, 0x1800): 5, (0x3040, 0x3100): 3, (0x3400, 0xA000): 2}
+# The Unicode blocks of scripts that are written without spaces, and about how many characters make a word in each.
+_UNSPACED_BLOCKS = {
+    (0x0E00, 0x0F00): 5,  # Thai and Lao
+    (0x1000, 0x10A0): 5,  # Myanmar
+    (0x1780, 0x1800): 5,  # Khmer
+    (0x3040, 0x3100): 3,  # kana
+    (0x3400, 0xA000): 2,  # Han ideographs
+}
 _UNIT_CHARACTERS = np.select(
     [np.isin(np.arange(0x10000), range(*block)) for block in _UNSPACED_BLOCKS], list(_UNSPACED_BLOCKS.values())
 ).astype(np.uint8)
@@ -89,12 +94,12 @@ def blank_separated_words(texts: pa.Array, longest: int | None = None) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case and in parts of ``LONGEST_PLAIN_WORD`` bytes."""
+    """The runs of letters, marks and digits of any script, in lower case, cut at ``LONGEST_PLAIN_WORD`` bytes."""
     return blank_separated_words(_letters_only(texts), LONGEST_PLAIN_WORD)
 
 
 def search_words(texts: pa.Array) -> Words:
-    """The whole runs of letters, marks and digits in lower case, such that a passage has the same words wherever it stands.
+    """The whole runs of letters, marks and digits in lower case, the same wherever a passage stands.
 
     A script without spaces is cut into units as long as its words tend to be. Whether two neighbouring characters
     are parted depends on a hash of those two alone, so only the units at a passage's ends depend on its surroundings.

@@ -86,13 +86,14 @@ def test_answers_quotes_odd_rows_and_several_blocks(spark):
 def unspaced(seed, length):
     """Made-up Chinese for an even seed, and Thai for an odd one."""
     letters = [chr(code) for code in (range(0x0E01, 0x0E2F) if seed % 2 else range(0x4E00, 0x5600))]
-    return "".join(random.Random(f"{seed} {length}").choices(letters, [1 / (n + 5) for n in range(len(letters))], k=length))
+    weights = [1 / (rank + 5) for rank in range(len(letters))]
+    return "".join(random.Random(f"{seed} {length}").choices(letters, weights, k=length))
 
 
 def test_cutting_unspaced_text_loses_nothing_and_keeps_texts_apart():
     texts = [unspaced(0, 41), "", f"{unspaced(1, 60)}x{'Y' * 99}", f"é{unspaced(2, 1)}", unspaced(4, 30)]
     words = search_words(pa.array(["skipped", *texts])[1:])
-    spelt = [[words.spellings()[code].decode() for code in codes] for codes in np.split(words.codes, words.offsets[1:-1])]
+    spelt = [[words.spellings()[code].decode() for code in own] for own in np.split(words.codes, words.offsets[1:-1])]
     assert list(map("".join, spelt)) == [text.lower() for text in texts]
     assert 12 < len(spelt[0]) < 30 and spelt[2][-1] == "x" + "y" * 99 and len(spelt[3]) == 2
 
@@ -101,8 +102,9 @@ def test_items_without_spaces_are_found_at_any_offset(spark):
     items = [(number, unspaced(number, 100), None) for number in range(100)]
     leaks = [(key, unspaced(key + 200, 3 * key + 1) + text + unspaced(key + 400, 150)) for key, text, _ in items]
     clean = [(key, unspaced(key, 500)) for key in range(1000, 1200)]
+    rows = documents(spark, [*leaks, *clean, (5000, "we are")])
     with pytest.warns(ShortItemsWarning, match=r"\[777\]"):
-        found = find_leaks(documents(spark, [*leaks, *clean, (5000, "we are")]), benchmark(spark, [*items, (777, "are", None)]))
+        found = find_leaks(rows, benchmark(spark, [*items, (777, "are", None)]))
     found = {(row.doc_id, row.item_id) for row in found.collect()}
     assert found <= {(key, key) for key in range(100)} and len(found) >= 98
 
