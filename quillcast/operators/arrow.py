@@ -21,7 +21,7 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_ROWS) -> Iterato
 
 
 def local_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    """A few rows as a table with the given ``columns``. Unlike a list of tuples, it needs no Python worker to be read."""
+    """A few rows as a table with the given ``columns``. Reading it needs no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(columns))))
 
 

@@ -36,9 +36,9 @@ class OverflowWarning(UserWarning):
 
 
 class MeanGradient(NamedTuple):
-    """Means over ``n`` rows and, if asked for, their ``confusion`` counts and each one's ``qid``, ``target`` and ``logit``.
+    """Means over ``n`` rows and, if asked for, their ``confusion`` counts and ``scores``.
 
-    Those ``scores`` are a local table for a small batch, and a stored one for a large batch.
+    Those are each row's ``qid``, ``target`` and ``logit``: a local table for a small batch, a stored one otherwise.
     """
 
     n: int
@@ -125,8 +125,8 @@ def mean_gradient(
         drop = random_dropout(dropout, [*seed, TaskContext.get().partitionId()]) if dropout else no_dropout
         sums = []
         for chunk in chunks(batches):
-            targets, slopes = chunk["target"].to_numpy(), finite_slopes(forward, chunk, shared.value, positive_weight, drop)
-            logits = slopes.logits.astype(np.float64)
+            slopes = finite_slopes(forward, chunk, shared.value, positive_weight, drop)
+            targets, logits = chunk["target"].to_numpy(), slopes.logits.astype(np.float64)
             tallies = [len(chunk), log_loss(logits, targets, positive_weight)[0], slopes.left_out]
             if measuring:
                 tallies += np.bincount(2 * ~(logits >= measuring.threshold) + (targets == 0), minlength=4).tolist()

@@ -48,7 +48,8 @@ def check_spelling(questions: DataFrame, vocabulary: DataFrame, limits: TextLimi
     known, unknown = words.where("known"), words.where("NOT known")
 
     merit = F.struct((-F.col("n_uses")).alias("rarity"), F.col("token").alias("replacement"))
-    filed = _spellings(_of_like_length(known, unknown), [(1, _BLANK)]).groupBy("spelling").agg(F.min(merit).alias("best"))
+    filed = _spellings(_of_like_length(known, unknown), [(1, _BLANK)])
+    filed = filed.groupBy("spelling").agg(F.min(merit).alias("best"))
     asked = _spellings(_of_like_length(unknown, known), [(1, ""), (1, _BLANK), (0, _BLANK)])
     nearest = F.min(F.struct("edits", "best.rarity", "best.replacement")).alias("nearest")
     chosen = asked.join(filed, "spelling").groupBy(F.col("token").alias("word"), "n_uses").agg(nearest)
@@ -85,7 +86,7 @@ def _spellings(words: DataFrame, changes: list[tuple[int, str]]) -> DataFrame:
 
 
 def corrected_sentences(questions: DataFrame, spelling: Spelling, limits: TextLimits = DEFAULT_LIMITS) -> DataFrame:
-    """One row per sentence with its corrected ``tokens``, of which ``n_corrected`` changed and ``n_unknown`` stay unknown.
+    """One row per sentence with its ``tokens``, of which ``n_corrected`` changed and ``n_unknown`` stay unknown.
 
     A question without sentences has no row. The other columns are carried along.
     """
@@ -114,6 +115,7 @@ def with_corrections(vocabulary: DataFrame, corrections: DataFrame) -> DataFrame
     vector of its own keeps it, and a replacement that has lost its vector is passed over.
     """
     vocabulary = materialize(vocabulary)
-    still_unknown = corrections.selectExpr("word AS token", "replacement").join(vocabulary.select("token"), "token", "anti")
+    listed = corrections.selectExpr("word AS token", "replacement")
+    still_unknown = listed.join(vocabulary.select("token"), "token", "anti")
     aliases = still_unknown.join(vocabulary.withColumnRenamed("token", "replacement"), "replacement")
     return vocabulary.unionByName(aliases.drop("replacement"))

@@ -49,7 +49,8 @@ CORRECTED_SENTENCES = f"""
     words AS (SELECT * FROM tokens WHERE regexp_full_match(token, '[A-Za-z'']+')),
     corrections AS (
         SELECT w.token,
-               first(k.token ORDER BY levenshtein(lower(w.token), lower(k.token)), k.n_uses DESC, k.token) AS replacement
+               first(k.token ORDER BY levenshtein(lower(w.token), lower(k.token)), k.n_uses DESC, k.token)
+                   AS replacement
         FROM words w JOIN words k ON NOT w.known AND k.known AND levenshtein(lower(w.token), lower(k.token)) <= 1
         GROUP BY w.token)
     SELECT source, qid, sent_pos, list(coalesce(replacement, token) ORDER BY token_pos) AS tokens,

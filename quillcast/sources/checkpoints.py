@@ -188,7 +188,8 @@ def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str, keep
         index = storage.publish_version(spark, f"{path}/_index", index, saves=others)
 
     slot = min(set(range(keep)) - {save.slot for save in others}) if keep else None
-    save, tensors = Save(checkpoint.step, slot, list(checkpoint.weights), checkpoint.settings.to_json()), _rows(checkpoint)
+    save = Save(checkpoint.step, slot, list(checkpoint.weights), checkpoint.settings.to_json())
+    tensors = _rows(checkpoint)
     if keep:
         storage.require_replaceable(spark, save.parent(path), "step=*")
         writer = spark.createDataFrame(tensors).write.partitionBy("step").option("partitionOverwriteMode", "static")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from quillcast.plans import count_models
 from quillcast.schemas import QUESTIONS, WEEKLY_LABELS
 from quillcast.sources import csv_files
-from quillcast.sources.csv_files import INPUT_ORDER, RejectedRecordsWarning, read_csv, read_numbered_csv, write_csv
+from quillcast.sources.csv_files import RejectedRecordsWarning, read_csv, read_numbered_csv, write_csv
 from quillcast.sources.csv_records import read_records, split_records
-from tests.support import assert_rows, csv_records, physical_plan, records, rows_of, settings, small_splits, table_as_csv
+from tests.support import assert_rows, csv_records, physical_plan, records, settings, small_splits, table_as_csv
 
 HEADER = "qid,question_text,target"
 
@@ -47,7 +47,8 @@ def plain_records(text: str) -> list[str]:
 
 def garbled_files(seed: int) -> list[str]:
     draw, pieces = random.Random(seed), ["a", "é", '"', '""', ",", ',"', '",', "\n", "\r\n", "b\nb\nb\n"]
-    return ["".join(draw.choices(pieces, [draw.random() ** 2 for _ in pieces], k=draw.randrange(150))) for _ in range(14)]
+    mixes = ([draw.random() ** 2 for _ in pieces] for _ in range(14))
+    return ["".join(draw.choices(pieces, weights, k=draw.randrange(150))) for weights in mixes]
 
 
 @pytest.mark.parametrize(("split_bytes", "batch_rows"), [(41, 3), (160, 1), (10**6, 5), (10**6, 10_000)])
@@ -74,7 +75,8 @@ def test_each_broken_quote_costs_one_record(spark, tmp_path, split_bytes):
     texts = ["plain"] * 600
     texts[3], texts[400], texts[590] = "one\nx,fake,1\nthree", 'said "so", twice', "last\n\nof many"
     good = [(str(number), text, number % 2) for number, text in enumerate(texts)]
-    lines = [f'{qid},"{text.replace('"', '""')}",{y}' if text != "plain" else f"{qid},plain,{y}" for qid, text, y in good]
+    written = {text: '"' + text.replace('"', '""') + '"' for text in texts} | {"plain": "plain"}
+    lines = [f"{qid},{written[text]},{target}" for qid, text, target in good]
     broken = {10: 'a,"stray,0', 500: 'b,"closed" too soon,1', 580: 'c,"stray too,0', 603: 'd,"cut off'}
     for place, line in broken.items():
         lines.insert(place, line)
@@ -123,7 +125,8 @@ def test_a_filter_stores_only_its_rows_and_the_rejects(spark, tmp_path, stored_r
 def test_the_city_job_stores_no_other_city(spark, small_dir, tmp_path, stored_rows):
     tables = ["weekly_labels", "weekly_features", "weekly_test_features"]
     count_models.fit_city_from_csv(spark, *[table_as_csv(small_dir, name, tmp_path) for name in tables], city="sj")
-    assert sorted(stored_rows) == sorted(sum(row["city"] == "sj" for row in records(small_dir, name)) for name in tables)
+    in_city = [sum(row["city"] == "sj" for row in records(small_dir, name)) for name in tables]
+    assert sorted(stored_rows) == sorted(in_city)
 
 
 def test_a_clean_read_leaves_no_earlier_rejects(spark, tmp_path):
@@ -148,4 +151,4 @@ def test_the_input_order_survives_shuffles_and_many_output_files(spark, tmp_path
         numbered = read_numbered_csv(spark, str(source), QUESTIONS, "number")
     assert len(list((tmp_path / "out").glob("*.csv"))) > 4
     assert csv_records(tmp_path / "out", QUESTIONS.names) == [list(map(str, row)) for row in expected]
-    assert sorted(rows_of(numbered)) == [(number, *row) for number, row in enumerate(expected)]
+    assert_rows(numbered, [(number, *row) for number, row in enumerate(expected)])

@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,10 +15,11 @@ from tests.support import assert_rows, physical_plan, rows_of
 @pytest.mark.parametrize("size", [0, 1, 5000])
 def test_a_hashed_lookup_finds_every_key_and_nothing_else(spark, size):
     table = materialize(spark.range(size).selectExpr("if(id = 7, NULL, concat('w', id))", "id * id"))
-    keys = spark.range(5100).selectExpr("id", "rand() AS noise", "array(concat('w', id), concat('W', id), '', NULL) AS keys")
+    keys = spark.range(5100).selectExpr("id", "rand()", "array(concat('w', id), concat('W', id), '', NULL) AS keys")
     found = HashedLookup.of(table).with_column(keys, "found", lambda find: F.transform("keys", lambda key: find(key)))
     assert "_table" not in physical_plan(found)
-    assert_rows(found.select("id", "found"), [(n, [n * n if n < size and n != 7 else None, None, None, None]) for n in range(5100)])
+    expected = [(n, [n * n if n < size and n != 7 else None, None, None, None]) for n in range(5100)]
+    assert_rows(found.select("id", "found"), expected)
 
 
 def test_a_table_beyond_the_broadcast_limit_gives_no_lookup(spark, as_if_huge):
@@ -47,14 +47,16 @@ def check_pooled_vectors(spark, n_words: int) -> None:
     sentences = [draw.choices(range(n_words + 2), k=6) for _ in range(2000)] + [[9, 9, 0]] * 990 + [[]] * 10
     texts = [("same", number, " ".join(f"w{word}" for word in words) or None) for number, words in enumerate(sentences)]
     questions = spark.createDataFrame(texts, "qid string, number int, question_text string")
-    vocabulary = spark.range(n_words).selectExpr("concat('w', id) token", "id token_id", "array(float(id), float(-id)) vector")
+    columns = "concat('w', id) AS token", "id AS token_id", "array(float(id), float(-id)) AS vector"
+    vocabulary = spark.range(n_words).selectExpr(*columns)
     text = WordVectors(vocabulary, width=2).embed(questions.repartitionById(3, F.col("number") % 3))
 
     def pooled(words: list[int]) -> list[float] | None:
-        return np.max([[word, -word] if word < n_words else [0.0, 0.0] for word in words], axis=0) * 1.0 if words else None
+        numbers = [float(word) if word < n_words else 0.0 for word in words]
+        return [max(numbers), -min(numbers)] if words else None
 
     found = max_pooled_vectors(text).select("number", F.spark_partition_id(), "features")
-    assert sorted(rows_of(found)) == rows_of((number, number % 3, pooled(words)) for number, words in enumerate(sentences))
+    assert sorted(rows_of(found)) == [(number, number % 3, pooled(words)) for number, words in enumerate(sentences)]
 
 
 def test_a_rare_vector_travels_once_per_partition_however_often_it_is_used(spark, vectors_sent):

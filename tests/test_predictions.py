@@ -68,7 +68,8 @@ def test_scoring_a_folder_keeps_the_order_and_every_repeat(spark, odd_dir, tmp_p
     as_text = [["" if value is None else str(value) for value in row] for row in expected]
     assert csv_records(output / "report", predictions.REPORT.names) == as_text
     assert csv_records(output / "predictions", ["qid", "prediction"]) == [[qid, guess] for guess, qid, *_ in as_text]
-    rejected = spark.read.parquet(f"{output}/rejected").select(F.substring_index("file", "/", -1), "record_no", "status")
+    rejected = spark.read.parquet(f"{output}/rejected")
+    rejected = rejected.select(F.substring_index("file", "/", -1), "record_no", "status")
     assert_rows(rejected, [("1.csv", 10, "bad_value"), ("1.csv", 11, "too_few")])
     with pytest.raises(checkpoints.NoCheckpointError):
         predictions.score_folder(str(folder), inputs[0], inputs[1].where("step = 11"), str(output))

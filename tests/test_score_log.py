@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -51,7 +52,8 @@ def test_every_step_is_logged_once_through_the_stop(scores, small_dir, output):
     held_out = {row[0] for row in csv_records(output / "holdout", ["qid", "question_text", "target"])} & targets.keys()
     drawn, valid = (scores[scores.split_name == name] for name in ("train", "valid"))
     assert sorted(zip(valid.step, valid.qid)) == [(step, qid) for step in (0, 50, 100) for qid in sorted(held_out)]
-    assert set(drawn.step) == set(range(101)) and not held_out & set(drawn.qid) and len(drawn) + len(valid) == len(scores)
+    assert set(drawn.step) == set(range(101)) and not held_out & set(drawn.qid)
+    assert len(drawn) + len(valid) == len(scores)
     assert list(scores.target) == list(scores.qid.map(targets)) and np.isfinite(scores.logit).all()
     for label in (0, 1):
         n = sum(target == label for qid, target in targets.items() if qid not in held_out)
@@ -71,8 +73,9 @@ def test_the_metric_jobs_read_the_log_and_agree_with_the_run(spark, scores, outp
 
 def test_stops_change_no_score_that_is_stored_on_the_cluster(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(gradients, "FETCHED_SCORES", 0)
-    plan = replace(training.SCORE_LOG_PLAN, steps=5, passes=0, negatives=20, save_every=2, validate_every=3, keep_saves=2)
-    broken, whole = in_parallel(spark, lambda stops: training.train_and_log_scores(spark, odd_dir, None, stops, plan), [[3], []])
+    plan = TrainingPlan(steps=5, negatives=20, independent_draws=True, save_every=2, validate_every=3, keep_saves=2)
+    run = partial(training.train_and_log_scores, spark, odd_dir, None, plan=plan)
+    broken, whole = in_parallel(spark, run, [[3], []])
     assert whole.where("split_name = 'train'").count() == 5 * 40
     assert_rows(broken, whole, tolerance=0)
 
@@ -87,7 +90,7 @@ def test_each_key_gives_a_permutation(spark, size):
 def test_large_independent_batches_do_not_depend_on_how_steps_are_grouped(spark):
     questions = spark.range(30_000).selectExpr("string(id) AS qid", "int(id % 10 = 0) AS target")
     batches = IndependentBatches(questions, {0: 27_000, 1: 3_000}, (2_500, 2_000), seed=1)
-    drawn, later = (batches.rows(steps).select("qid", "target", F.inline("draws")) for steps in (range(20), range(17, 20)))
+    drawn, later = (batches.rows(range(first, 20)).select("qid", "target", F.inline("draws")) for first in (0, 17))
     assert_rows(later, drawn.where("step >= 17"))
     drawn = drawn.toPandas()
     check_independent(drawn[drawn.target == 0], 27_000, 2_500)
@@ -96,9 +99,10 @@ def test_large_independent_batches_do_not_depend_on_how_steps_are_grouped(spark)
 
 def test_the_roc_area_of_a_huge_batch_with_clustered_logits_is_exact(spark):
     noise = "(xxhash64(id) % 1000 + id % 2 * 400) / 1e7"
-    rows = spark.range(200_000, numPartitions=8).selectExpr("string(id) qid", "int(id % 2) target", f"array(5 + {noise}) features")
+    columns = "string(id) AS qid", "int(id % 2) AS target", f"array(5 + {noise}) AS features"
+    rows, measuring = spark.range(200_000, numPartitions=8).selectExpr(*columns), gradients.Measuring(200_000, 0.7)
     weights = {name: np.ones(dims) for name, dims in NetworkShape(dense_units=(1, 1)).dense_dims(1).items()}
-    batch = gradients.mean_gradient(Examples.from_features(rows), 8, weights, 0.25, measuring=gradients.Measuring(200_000, 0.7))
+    batch = gradients.mean_gradient(Examples.from_features(rows), 8, weights, 0.25, measuring=measuring)
     assert isinstance(batch.scores, DataFrame)
     plain = rows.selectExpr("target", "features[0] AS x").toPandas()
     exact = (plain.x.rank()[plain.target == 1].sum() - 100_000 * 100_001 / 2) / 100_000**2
@@ -117,8 +121,8 @@ def test_overflowing_rows_leave_the_gradient_of_the_others(spark):
 
     def summed(rows: list[int]) -> np.ndarray:
         table = [(label, features[row].tolist()) for row in rows for label in (0, 1)]
-        examples = Examples.from_features(spark.createDataFrame(table, "target int, features array<double>").coalesce(2))
-        batch = gradients.mean_gradient(examples, 2, weights, 0.25)
+        table = spark.createDataFrame(table, "target int, features array<double>").coalesce(2)
+        batch = gradients.mean_gradient(Examples.from_features(table), 2, weights, 0.25)
         assert math.isfinite(batch.loss)
         return gradients.flatten([batch.gradients]) * batch.n
 
@@ -154,5 +158,6 @@ def test_fixed_features_are_computed_once_for_each_question(spark, odd_dir, monk
         return features.mapInArrow(count, features.schema)
 
     monkeypatch.setattr(training, "max_pooled_vectors", counted_features)
-    scored = training.dense_classifier(spark, odd_dir, plan=replace(training.CLASSIFIER_PLAN, steps=4, validate_every=2))
+    plan = replace(training.CLASSIFIER_PLAN, steps=4, validate_every=2)
+    scored = training.dense_classifier(spark, odd_dir, plan=plan)
     assert len(scored.collect()) == seen.value

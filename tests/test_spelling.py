@@ -31,14 +31,16 @@ def plain_sentences(texts: list[str | None], known: set[str]) -> list[tuple]:
     def corrected(token: str) -> str:
         if token in known or not is_word(token):
             return token
-        distance, _, nearest = min((edits(token.lower(), word.lower()), -uses[word], word) for word in filter(is_word, known))
+        words = filter(is_word, known)
+        distance, _, nearest = min((edits(token.lower(), word.lower()), -uses[word], word) for word in words)
         return nearest if distance <= 1 else token
 
     rows = []
     for qid, text in enumerate(texts):
         for place, before in enumerate(tokenize(text)):
             after = list(map(corrected, before))
-            rows.append((str(qid), place, after, sum(map(str.__ne__, before, after)), sum(t not in known for t in after)))
+            counts = sum(map(str.__ne__, before, after)), sum(token not in known for token in after)
+            rows.append((str(qid), place, after, *counts))
     return rows
 
 
@@ -79,7 +81,8 @@ def test_stored_corrections_give_misspelt_words_their_vectors(spark, small_dir,
 
     rows = [("sky", 0, [1.0, 2.0]), ("new", 1, [3.0, 4.0])]
     vocabulary = spark.createDataFrame(rows, "token string, token_id long, vector array<float>")
-    corrections = spark.createDataFrame([("skyy", "sky"), ("new", "sky"), ("gon", "gone")], "word string, replacement string")
+    pairs = [("skyy", "sky"), ("new", "sky"), ("gon", "gone")]
+    corrections = spark.createDataFrame(pairs, "word string, replacement string")
     questions, _ = tables(spark, ["skyy", "new", "gon"], [])
     pooled = max_pooled_vectors(WordVectors(with_corrections(vocabulary, corrections), width=2).embed(questions))
     assert_rows(pooled, [("0", [1.0, 2.0]), ("1", [3.0, 4.0]), ("2", [0.0, 0.0])])
