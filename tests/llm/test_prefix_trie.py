@@ -60,7 +60,8 @@ def test_turns_that_tie_have_one_order_everywhere(spark):
 
 def test_nearly_all_tails_are_proved_and_left_out_of_the_grouping(spark):
     rows = [(key, turn, "user", f"{turn} {key * (turn > 0)}") for key in range(1000) for turn in range(4)]
-    assert build_prefix_trie(conversations(spark, rows)).ends.where("shared").count() <= 3
+    trie = build_prefix_trie(conversations(spark, rows))
+    assert trie.ends.where("shared").count() <= 3 and trie.nodes().count() == 3002
 
 
 @pytest.mark.parametrize(("max_bytes", "least_proved"), [(10**6, 0.98), (4000, 0.6), (1, 0)])
