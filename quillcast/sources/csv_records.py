@@ -15,7 +15,8 @@ pass then cuts all splits at once, and stays in the JVM if the records are simpl
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -24,6 +25,7 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ _SOUND_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"){_REST_OF_FIELD})'
 _OPENS, _CLOSES, _BLANK = 1, 2, 4
 _KIND_BITS = 3
 _RECORDS_PER_BATCH = 10_000
+_ATTEMPTS = 4
+_SPLITS_CHANGED = "the files were split differently in two passes; set spark.sql.files.minPartitionNum"
 _SPLIT = ("file", "split", "split_bytes", "task")
 _STARTS = """
     file string, split long, split_bytes long, task int,
@@ -113,8 +117,7 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     splits = sorted(_summarize(numbered).collect(), key=lambda split: (unquote(split.file), split.split))
     starts = _chain(splits)
     placed = numbered.join(F.broadcast(local_table(spark, starts, _STARTS)), list(_SPLIT), "left")
-    changed = F.raise_error(f"{path} was split differently in two passes; set spark.sql.files.minPartitionNum")
-    placed = placed.withColumn("records_before", F.coalesce("records_before", changed))
+    placed = placed.withColumn("records_before", F.coalesce("records_before", F.raise_error(_SPLITS_CHANGED)))
 
     if any(start["inside"] for start in starts):
         rows = _join_parts(materialize(_assembled(placed)))
@@ -129,6 +132,26 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     return CsvRecords(rows, lines, sorted({header: file for file, header in headers.items()}.values()))
 
 
+def retried_if_splits_change(read: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Guard a function that calls ``read_records`` and stores its rows.
+
+    Spark splits a small input by the number of cores. If an executor comes or goes between the two passes, the second
+    one fails rather than give wrong records, and both are run again.
+    """
+
+    @wraps(read)
+    def guarded(*arguments, **options) -> DataFrame:
+        for _ in range(_ATTEMPTS - 1):
+            try:
+                return read(*arguments, **options)
+            except PySparkException as error:
+                if _SPLITS_CHANGED not in str(error):
+                    raise
+        return read(*arguments, **options)
+
+    return guarded
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line``, its ``text`` without a final CR, and its ``kind`` if it is a mark or blank."""
     line, text = F.col("value"), F.col("text")

@@ -19,7 +19,13 @@ from quillcast.functions.numeric import parse_decimal, parse_integer
 from quillcast.operators.joins import lookup_join
 from quillcast.session import cached, in_parallel, materialize
 from quillcast.sources.csv_files import INPUT_ORDER
-from quillcast.sources.csv_records import quoting_problem, read_records, split_fields, split_records
+from quillcast.sources.csv_records import (
+    quoting_problem,
+    read_records,
+    retried_if_splits_change,
+    split_fields,
+    split_records,
+)
 from quillcast.sources.tables import spread, write_table
 
 
@@ -138,6 +144,7 @@ def read_good_records(spark: SparkSession, folder: str, kind: FileKind, rejected
     return judged.where("status = 'good'").select(*kind.schema.names, F.col("position").alias(INPUT_ORDER))
 
 
+@retried_if_splits_change
 def _read_with_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The ``fields`` of every record, beside those of its file's ``header``."""
     records = materialize(_with_fields(read_records(spark, folder).rows).drop("record"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quillcast.plans import count_models
 from quillcast.schemas import QUESTIONS, WEEKLY_LABELS
 from quillcast.sources import csv_files
+from quillcast.sources import csv_records as cutting
 from quillcast.sources.csv_files import RejectedRecordsWarning, read_csv, read_numbered_csv, write_csv
 from quillcast.sources.csv_records import read_records, split_records
 from tests.support import assert_rows, csv_records, physical_plan, records, settings, small_splits, table_as_csv
@@ -98,6 +99,22 @@ def test_records_of_one_line_never_leave_the_jvm(spark, tmp_path):
         assert_rows(found, enumerate([*lines, HEADER]))
 
 
+@pytest.mark.parametrize("text", ["one line", "two\nlines"])
+def test_a_read_survives_a_change_of_splits_between_its_passes(spark, tmp_path, monkeypatch, text):
+    rows, chain, passes = [(str(number), text, 0) for number in range(200)], cutting._chain, []
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(f'{qid},"{text}",0' for qid, *_ in rows)]))
+
+    def lose_an_executor(splits):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+        passes.append(len(splits))
+        return chain(splits)
+
+    monkeypatch.setattr(cutting, "_chain", lose_an_executor)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert_rows(read_csv(spark, str(tmp_path), QUESTIONS), rows)
+    assert passes == [4, 3]
+
+
 @pytest.fixture
 def stored_rows(monkeypatch):
     """How many rows each read has stored."""
