@@ -43,6 +43,7 @@ class Save(NamedTuple):
     slot: int | None
     tensors: list[str]
     settings: str
+    n_files: int = 0
 
     def has(self, names: Sequence[str] | None) -> bool:
         """Whether it holds the named tensors, or else a whole network."""
@@ -51,6 +52,12 @@ class Save(NamedTuple):
     def parent(self, path: str) -> str:
         return path if self.slot is None else f"{path}/slot={self.slot}"
 
+    def folder(self, path: str) -> str:
+        return f"{self.parent(path)}/step={self.step}"
+
+    def count_files(self, spark: SparkSession, path: str) -> int:
+        return storage.count_matches(spark, self.folder(path), "part-*")
+
 
 class SettingsChangedError(ValueError):
     """A store holds checkpoints that were trained or kept under other settings."""
@@ -130,12 +137,13 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def read_latest(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
     """The tensors of the newest save that has a whole network, or else every named tensor. No other save is opened.
 
-    If the index knows no such save, as in a store that was copied together by hand, this is the whole store.
+    A save that has since lost files is passed over. If the index knows no such save, as in a store that was copied
+    together by hand, this is the whole store.
     """
     for save in indexed_saves(spark, path):
-        if save.has(names):
+        if save.has(names) and save.count_files(spark, path) == save.n_files:
             reader = spark.read.schema(STORE_SCHEMA).option("basePath", save.parent(path))
-            return reader.parquet(f"{save.parent(path)}/step={save.step}").select(STORE_SCHEMA.names)
+            return reader.parquet(save.folder(path)).select(STORE_SCHEMA.names)
     return read_store(spark, path)
 
 
@@ -195,7 +203,8 @@ def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str, keep
         writer = spark.createDataFrame(tensors).write.partitionBy("step").option("partitionOverwriteMode", "static")
         writer.parquet(save.parent(path), mode="overwrite")
     else:
-        spark.createDataFrame(tensors.drop_columns("step")).write.parquet(f"{path}/step={save.step}", mode="overwrite")
+        spark.createDataFrame(tensors.drop_columns("step")).write.parquet(save.folder(path), mode="overwrite")
+    save = save._replace(n_files=save.count_files(spark, path))
     newest = sorted([save, *others], key=lambda one: -one.step)[: keep or INDEXED_SAVES]
     storage.publish_version(spark, f"{path}/_index", index, saves=newest, keep=keep)
 

@@ -60,6 +60,13 @@ def test_a_save_that_dies_before_it_is_indexed_is_passed_over(spark, tmp_path, k
     assert resume(spark, at(0), path).step == 3 and stored_steps(spark, path) == [3, 2, 1][: keep or None]
 
 
+def test_a_save_that_has_lost_a_file_is_passed_over(spark, tmp_path):
+    for step in (1, 2):
+        save_checkpoint(spark, at(step), str(tmp_path))
+    next((tmp_path / "step=2").glob("part-*")).unlink()
+    assert resume(spark, at(0), str(tmp_path)).step == 1
+
+
 def test_a_store_without_an_index_is_searched(spark, tmp_path):
     source, copy = f"{tmp_path}/source", f"{tmp_path}/copy"
     save_checkpoint(spark, at(7), source)
