@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quillcast.llm.tasks import binary_as_matrix, matrix_as_binary, offsets_of, owners, places_within, text_slices
-from quillcast.llm.words import search_words
+from quillcast.llm.words import Words, search_words
 from quillcast.operators.arrow import chunks
 
 STRIDE = 16
@@ -61,13 +62,22 @@ class Terms(NamedTuple):
     def size(self) -> int:
         return 1 + HASHED_TERMS + len(self.listed)
 
-    def passages(self, texts: pa.Array) -> Passages:
-        words = search_words(texts)
+    def columns(self, words: Words) -> np.ndarray:
+        """The column of each distinct word."""
         own = pc.index_in(words.distinct, self.listed).fill_null(-1).to_numpy()
         hashed = (words.distinct_hashes() % np.uint64(HASHED_TERMS)).astype(np.int32)
-        terms = 1 + np.where(own >= 0, HASHED_TERMS + own, hashed)
+        return 1 + np.where(own >= 0, HASHED_TERMS + own, hashed)
 
-        lengths = np.diff(words.offsets)
+    def refined(self, words: Words) -> tuple[Terms, np.ndarray]:
+        """Terms that list ``words`` as well, and for each of their columns the one that stands for it here."""
+        columns = self.columns(words)
+        unlisted = columns <= HASHED_TERMS
+        finer = Terms(pa.concat_arrays([self.listed, words.distinct.filter(unlisted)]))
+        return finer, np.append(np.arange(self.size), columns[unlisted])
+
+    def passages(self, texts: pa.Array) -> Passages:
+        words = search_words(texts)
+        terms, lengths = self.columns(words), np.diff(words.offsets)
         rows = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)
         offsets = offsets_of(rows)
         strides = np.zeros((offsets[-1], STRIDE), np.int32)
@@ -75,6 +85,27 @@ class Terms(NamedTuple):
         return Passages(strides, offsets, lengths, np.flatnonzero(places_within(offsets) < np.repeat(rows - 1, rows)))
 
 
+class LatentSpace(NamedTuple):
+    """The columns of the TF-IDF matrix, their IDF, and the vector that each use of one adds to a passage."""
+
+    terms: Terms
+    idf: np.ndarray
+    term_vectors: np.ndarray
+
+
+def commonest_terms(texts: DataFrame, most: int) -> Terms:
+    """Terms that list the ``most`` words with the most uses. Ties go to the first in byte order."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
+            words = search_words(part)
+            yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
+
+    uses = texts.select("text").mapInArrow(count, "word binary, uses long").groupBy("word").sum("uses")
+    listed = uses.orderBy(F.desc("sum(uses)"), "word").limit(most).collect()
+    return Terms(pa.array([bytes(word) for word, _ in listed], pa.binary()))
+
+
 def inverse_frequencies(texts: DataFrame, terms: Terms) -> tuple[np.ndarray, int]:
     """The IDF of each term over all passages of all texts, and the number of those passages."""
 
@@ -98,13 +129,15 @@ def inverse_frequencies(texts: DataFrame, terms: Terms) -> tuple[np.ndarray, int
 
 
 def passage_rows(texts: DataFrame, terms: Terms) -> DataFrame:
-    """One row per passage, with its ``terms`` as bytes."""
+    """One row per passage, with its ``terms`` as bytes and its ``share``: one over its text's number of passages."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
-            yield pa.record_batch({"terms": matrix_as_binary(terms.passages(part).terms())})
+            passages = terms.passages(part)
+            text, _ = passages.origins()
+            yield pa.record_batch({"terms": matrix_as_binary(passages.terms()), "share": 1 / np.bincount(text)[text]})
 
-    return texts.select("text").mapInArrow(cut, "terms binary")
+    return texts.select("text").mapInArrow(cut, "terms binary, share double")
 
 
 def right_singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 0) -> np.ndarray:

@@ -83,6 +83,39 @@ def test_answers_quotes_odd_rows_and_several_blocks(spark):
     assert_rows(kept, documents(spark, clean))
 
 
+def test_a_large_benchmark_takes_no_more_passes_than_a_small_one(spark):
+    items = [(number, prose(f"many {number}", 20 + number % 80), None) for number in range(14_000)]
+    leaks = [(key, hidden(reworded(text, key, 0.15 * (key % 2)), key)) for key, text, _ in items[::35]]
+    rows = documents(spark, [*leaks, *[(key, prose(key, 150)) for key in range(20_000, 20_400)]])
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = rows.select("doc_id", "text").mapInArrow(counting, "doc_id long, text string")
+    for size in (10, len(items)):
+        read.value = 0
+        found = {(row.doc_id, row.item_id) for row in find_leaks(watched, benchmark(spark, items[:size])).collect()}
+        assert read.value == 3 * 800
+    assert found <= {(key, key) for key, _ in leaks} and len(found) >= 0.98 * len(leaks)
+
+
+def test_words_that_share_a_column_are_told_apart_by_the_checks(spark):
+    items = benchmark(spark, [(number, text, None) for number, text in enumerate(ITEMS)])
+    rows = documents(spark, [(key, hidden(reworded(ITEMS[key], key, 0.1), key)) for key in range(15, 45)])
+    listed, hashed = (find_leaks(rows, items, LeakSearch(listed_words=most)) for most in (10_000, 50))
+    assert_rows(hashed.select("doc_id", "item_id"), [(key, key) for key in range(15, 45)])
+    assert_rows(hashed.select("doc_id", "answer_found"), listed.select("doc_id", "answer_found"))
+
+    words = search_words(pa.array(ITEMS))
+    terms = latent_space.Terms(words.distinct[:50])
+    finer, columns = terms.refined(words)
+    assert len(set(terms.columns(words))) < len(set(finer.columns(words))) == len(words.distinct)
+    assert np.array_equal(columns[finer.columns(words)], terms.columns(words))
+
+
 def unspaced(seed, length):
     """Made-up Chinese for an even seed, and Thai for an odd one."""
     letters = [chr(code) for code in (range(0x0E01, 0x0E2F) if seed % 2 else range(0x4E00, 0x5600))]
