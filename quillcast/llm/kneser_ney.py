@@ -94,15 +94,19 @@ def count_ngrams(examples: DataFrame, groups: int) -> DataFrame:
     return stored(grams.groupBy("gram", "shorter").agg(*sums), "ngrams")
 
 
-def deciding_ngrams(ngrams: DataFrame, comparisons: Sequence[Classes]) -> DataFrame:
+def deciding_ngrams(ngrams: DataFrame, comparisons: Sequence[Classes], words: pa.Array | None = None) -> DataFrame:
     """The Kneser-Ney counts that give the same difference between two classes as all counts would.
 
     Two models can disagree only after a context that ends in one whose counts are apportioned. Computing them there
-    takes the n-grams that continue such a context or any of its endings.
+    takes the n-grams that continue such a context or any of its endings. For ``words``, the likelihoods themselves
+    come out as all counts would give them.
     """
     endings = ngrams.select(_context().alias("context")).select("context", _endings("context").alias("ending"))
     disputed = filter_by_key(endings, F.col("ending"), _apportioned_contexts(ngrams, comparisons), "semi")
     needed = disputed.select(_endings("context")).union(ngrams.where("shorter = 0").select("shorter"))
+    if words:
+        spelt = np.unique((_longest_grams(words)[0] >> np.uint64(8))[:, None] & _MASKS[1:ORDER])
+        needed = needed.union(ngrams.sparkSession.createDataFrame(pa.table({"context": spelt.view(np.int64)})))
     return kneser_ney_counts(ngrams, needed)
 
 
@@ -187,16 +191,17 @@ class SpellingModel(NamedTuple):
         grams, orders, word = grams[by_gram], orders[by_gram], word[by_gram]
         totals = np.zeros(len(words))
         while len(grams):
-            place, known = _find(self.grams, grams)
+            place, known = find_sorted(self.grams, grams)
             totals += np.bincount(word[known], self.log_probabilities[place[known]], len(words))
             grams, orders, word = grams[~known], orders[~known] - 1, word[~known]
-            place, known = _find(self.contexts, grams >> np.uint64(8))
+            place, known = find_sorted(self.contexts, grams >> np.uint64(8))
             totals += np.bincount(word[known], self.log_backoffs[place[known]], len(words))
             grams &= _MASKS[orders]
         return totals
 
 
-def _find(ascending: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find_sorted(ascending: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each n-gram belongs in an array that begins with the empty one, and whether it is there."""
     place = np.searchsorted(ascending, grams, "right") - 1
     return place, ascending[place] == grams
 
@@ -216,7 +221,7 @@ def _marked(grams: np.ndarray, uses: np.ndarray, sizes: np.ndarray) -> np.ndarra
     """Which n-grams belong to one of two classes, given their ``uses`` in each and the ``sizes`` of the classes."""
     if not sizes.all():
         return np.zeros(len(grams), bool)
-    typical = [_is_typical(own, uses.sum(axis=0), prior) for own, prior in zip(uses, sizes / sizes.sum())]
+    typical = [is_typical(own, uses.sum(axis=0), prior) for own, prior in zip(uses, sizes / sizes.sum())]
     return np.any(typical, axis=0) & (grams > _MASKS[SHARED_ORDERS])
 
 
@@ -230,7 +235,8 @@ def _apportioned(table: NgramCounts, marked: np.ndarray, lift: np.ndarray) -> np
     return table.counts + change
 
 
-def _is_typical(own: np.ndarray, uses: np.ndarray, prior: float) -> np.ndarray:
+def is_typical(own: np.ndarray, uses: np.ndarray, prior: float | np.ndarray) -> np.ndarray:
+    """Whether a class's ``own`` part of some ``uses`` is clearly over ``LEAST_RATIO`` times its ``prior`` odds."""
     share = LEAST_RATIO * prior / (LEAST_RATIO * prior + 1 - prior)
     cells = ((own, share), (uses - own, 1 - share))
     statistic = 2 * sum(seen * np.log(np.maximum(seen, 1) / (np.maximum(uses, 1) * due)) for seen, due in cells)

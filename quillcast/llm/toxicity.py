@@ -1,5 +1,6 @@
 """Toxicity as the gap between a text's log-likelihoods under a toxic and an ordinary Kneser-Ney model.
 
+Each model predicts a word from the two before it (``phrase_models``) and backs off to how it is spelt (``kneser_ney``).
 The gap is divided by the text's length, and a logistic curve turns it into a probability. The curve is fitted to
 gaps that each labelled text gets from models trained without its fold, so it reflects how unseen texts behave.
 """
@@ -8,6 +9,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.llm.kneser_ney import Classes, SpellingModel, class_models, count_ngrams, deciding_ngrams, fetch_counts
+from quillcast.llm.phrase_models import PhraseCounts, PhraseModel, count_phrases, phrase_models
 from quillcast.llm.tables import document_id, whole_text
 from quillcast.llm.tasks import PerWorker, text_function, text_slices
 from quillcast.llm.words import plain_words
-from quillcast.session import materialize
+from quillcast.session import in_parallel, materialize
 
 REJECTION_SCORE = 0.3
 MAX_EXAMPLES = 200_000
@@ -30,14 +33,15 @@ PRIOR_WORDS = 50
 
 
 class ToxicityModel(NamedTuple):
-    """The toxic model less the ordinary one, and the logit as a linear function of a text's gap."""
+    """The toxic model less the ordinary one, in spellings and in phrases, and the logit as a line over a text's gap."""
 
     contrast: SpellingModel
+    phrases: PhraseModel
     slope: float
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(self.slope * likelihood_gaps(self.contrast, texts) + self.intercept)
+        return _sigmoid(self.slope * likelihood_gaps(self.contrast, self.phrases, texts) + self.intercept)
 
 
 def fit_toxicity(
@@ -47,20 +51,20 @@ def fit_toxicity(
 
     A class with more than ``max_examples`` labels is sampled down to about that many by a hash of the id. The models
     are exact for their examples and grow with them. So that they can be broadcast, the sample is halved, with a
-    warning, for as long as more than ``max_ngrams`` n-grams are needed to tell the classes apart.
+    warning, for as long as more than ``max_ngrams`` n-grams of bytes or of words are needed to tell the classes apart.
 
     Null ids, other labels and labels without a document are ignored; of conflicting labels, toxic wins. A repeated
-    document counts each time. If a class has no example, every text gets the same score: near 0 without toxic
-    examples, as with empty tables, and near 1 with only toxic ones. Other columns are ignored, whatever their names.
+    text counts each time if it is ordinary, and once if it is toxic, or all of its wording would look toxic. If a class
+    has no example, every text gets the same score: near 0 without toxic examples, as with empty tables, and near 1 with
+    only toxic ones. Other columns are ignored, whatever their names.
     """
     comparisons = [_classes_without(fold) for fold in (None, *range(FOLDS))]
-    for examples in _shrinking_samples(documents, labels, max_examples):
-        counted = deciding_ngrams(count_ngrams(examples, 2 * FOLDS), comparisons)
-        if (size := counted.count()) <= max_ngrams:
+    for toxic, ordinary in _shrinking_samples(documents, labels, max_examples):
+        if counts := _deciding_counts(toxic, ordinary, comparisons, max_ngrams):
             break
-        warnings.warn(f"the toxicity models need {size} n-grams, over {max_ngrams}, so half the examples are left out")
+        warnings.warn(f"the toxicity models need over {max_ngrams} n-grams, so half the examples are left out")
 
-    contrast, *fold_contrasts = _contrasts(counted, comparisons)
+    contrast, *fold_contrasts = _contrasts(*counts, comparisons)
     without_fold = PerWorker(documents.sparkSession, list, fold_contrasts)
 
     def unseen_gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,12 +72,13 @@ def fit_toxicity(
             for left_out, unaware in enumerate(without_fold.get()):
                 rows = batch.filter(batch["group"].to_numpy() // 2 == left_out)
                 for part in text_slices(rows["text"]):
-                    gaps = likelihood_gaps(unaware, rows["text"][part]).round(3)
+                    gaps = likelihood_gaps(*unaware, rows["text"][part]).round(3)
                     yield pa.record_batch({"gap": gaps, "toxic": rows["group"][part].to_numpy() % 2})
 
-    histogram = examples.mapInArrow(unseen_gaps, "gap double, toxic long").groupBy("gap", "toxic").count().toArrow()
+    judged = toxic.union(ordinary).mapInArrow(unseen_gaps, "gap double, toxic long")
+    histogram = judged.groupBy("gap", "toxic").count().toArrow()
     columns = histogram.sort_by([("gap", "ascending"), ("toxic", "ascending")]).columns
-    return ToxicityModel(contrast, *_calibrate(*(column.to_numpy() for column in columns)))
+    return ToxicityModel(*contrast, *_calibrate(*(column.to_numpy() for column in columns)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,9 +96,10 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, rejection_score: floa
     return documents.where(_score(documents, model) < rejection_score)
 
 
-def likelihood_gaps(contrast: SpellingModel, texts: pa.Array) -> np.ndarray:
+def likelihood_gaps(contrast: SpellingModel, phrases: PhraseModel, texts: pa.Array) -> np.ndarray:
     words = plain_words(texts)
-    return words.totals(contrast.log_likelihoods(words.distinct)) / (np.diff(words.offsets) + PRIOR_WORDS)
+    gaps = words.totals(contrast.log_likelihoods(words.distinct)) + phrases.log_gains_of(words)
+    return gaps / (np.diff(words.offsets) + PRIOR_WORDS)
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
@@ -101,19 +107,20 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return text_function(lambda texts: pa.array(shared.get().scores(texts)), "double")(whole_text())
 
 
-def _shrinking_samples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Iterator[DataFrame]:
-    """Rows of ``text`` and ``group``, which is twice the fold plus the label: ``max_examples`` a class, then half."""
+def _shrinking_samples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Iterator[list[DataFrame]]:
+    """Toxic and ordinary ``text``, in a ``group`` of twice the fold plus the label: ``max_examples``, then half."""
     known = labels.select(document_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     sizes = dict(known.groupBy("toxic").count().collect())
     lot = F.pmod(F.xxhash64("doc_id"), F.when(F.col("toxic") == 1, sizes.get(1, 1)).otherwise(sizes.get(0, 1)))
     texts = documents.select(document_id(), whole_text().alias("text"))
     # Copies of a text share a fold, as one would otherwise give the other's label away.
-    group = 2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("toxic")
+    group = (2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("toxic")).alias("group")
     most = min(max_examples, max(sizes.values(), default=0))
     for halvings in range(most.bit_length() + 1):
-        sampled = known.where(lot < most >> halvings)
-        yield texts.join(F.broadcast(sampled), "doc_id").select("text", group.alias("group"))
+        sampled = (known.where((lot < most >> halvings) & (F.col("toxic") == label)) for label in (1, 0))
+        toxic, ordinary = (texts.join(F.broadcast(ids), "doc_id").select("text", group) for ids in sampled)
+        yield [materialize(toxic.distinct()), ordinary]
 
 
 def _classes_without(left_out: int | None) -> Classes:
@@ -121,9 +128,26 @@ def _classes_without(left_out: int | None) -> Classes:
     return Classes([group + 1 for group in ordinary], ordinary)
 
 
-def _contrasts(counted: DataFrame, comparisons: list[Classes]) -> list[SpellingModel]:
+def _deciding_counts(
+    toxic: DataFrame, ordinary: DataFrame, comparisons: list[Classes], most: int
+) -> tuple[DataFrame, PhraseCounts] | None:
+    """The n-grams of bytes and of words that tell the classes apart, unless either kind has over ``most``."""
+    of_bytes = partial(count_ngrams, toxic.union(ordinary), 2 * FOLDS)
+    of_words = partial(count_phrases, toxic, ordinary, comparisons, most)
+    ngrams, phrases = in_parallel(toxic.sparkSession, lambda count: count(), [of_bytes, of_words])
+    if phrases is None:
+        return None
+    counted = deciding_ngrams(ngrams, comparisons, phrases.vocabulary.spellings)
+    return (counted, phrases) if counted.count() <= most else None
+
+
+def _contrasts(
+    counted: DataFrame, phrases: PhraseCounts, comparisons: list[Classes]
+) -> Iterator[tuple[SpellingModel, PhraseModel]]:
     table = fetch_counts(counted)
-    return [toxic - ordinary for toxic, ordinary in (class_models(table, classes) for classes in comparisons)]
+    for classes in comparisons:
+        spellings = class_models(table, classes)
+        yield tuple(toxic - ordinary for toxic, ordinary in (spellings, phrase_models(phrases, classes, spellings)))
 
 
 def _calibrate(gaps: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
