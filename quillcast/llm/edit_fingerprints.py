@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from quillcast.llm.linking import Sketches, band_keys, duplicate_classes
+from quillcast.llm.near_duplicates import shingle_sets
 from quillcast.llm.tables import whole_text
 from quillcast.llm.tasks import (
     binary_as_matrix,
@@ -38,6 +39,8 @@ BAND_SAMPLES = 12
 REACH = 0.33
 
 _CHANCE_AGREEMENT = 1 / 16
+# The worst edit removes a space, and with it two words and three pairs of words.
+_WORDS_PER_EDIT, _PAIRS_PER_EDIT = 2, 3
 _PERIOD = 2**16
 _STRETCH = 256
 _RECORDS, _MOST_STEPS = 64, 2**40
@@ -109,17 +112,32 @@ class EditLikeness(NamedTuple):
         limits = np.ceil(self.reach * np.sqrt(np.maximum(sizes[others], sizes[row])))
         return others[np.abs(sizes[others] - sizes[row]) <= limits]
 
-    def content(self, text: str) -> str:
-        return text
+    def content(self, text: str) -> tuple[str, set[str]]:
+        return text, set(text.split())
 
-    def confirms(self, one: str, other: str) -> bool:
-        return self.distance(one, other) is not None
+    def confirms(self, one: tuple[str, set[str]], other: tuple[str, set[str]]) -> bool:
+        (text, words), (other_text, other_words) = one, other
+        within_reach = len(words - other_words) <= _WORDS_PER_EDIT * self._limit(text, other_text)
+        return within_reach and self.distance(text, other_text) is not None
 
     def loners(self, documents: DataFrame) -> DataFrame:
         return documents.select("doc_id").limit(0)
 
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of words, and one token that all texts have, since short ones can be alike without a pair in common."""
+        pairs, offsets = shingle_sets(texts, 2)
+        return np.insert(pairs, offsets[:-1], 0), offsets + np.arange(len(offsets))
+
+    def spent(self, size: Column, passed: Column, remaining: Column) -> Column:
+        """Each text has half the allowance, for the most edits that a longer one within its reach is granted."""
+        affordable = _PAIRS_PER_EDIT * F.ceil(self.reach * (F.sqrt(size) + self.reach + 1))
+        return F.when(passed <= affordable, passed / (2 * affordable + 1)).otherwise(math.inf)
+
     def distance(self, one: str, other: str) -> int | None:
-        return edit_distance(one, other, math.ceil(self.reach * math.sqrt(max(len(one), len(other)))))
+        return edit_distance(one, other, self._limit(one, other))
+
+    def _limit(self, one: str, other: str) -> int:
+        return math.ceil(self.reach * math.sqrt(max(len(one), len(other))))
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:

@@ -9,8 +9,9 @@
    two, compares all its candidates from different classes within a task and gives only links that join classes. Tiles
    within a neighbourhood's largest class are skipped, since they could add nothing.
 
-No bucket is capped. A shared template can crowd a neighbourhood with documents that are not alike, so a crowded one
-first loses the members that provably resemble no other. Only among the rest is comparing sketches quadratic.
+No bucket is capped. A shared template can crowd a neighbourhood with documents that are not alike, and tiles are
+quadratic in their number. So three exact remedies come first, each only while a crowd is left: members that provably
+resemble no other leave; the rest are regrouped by their rarest tokens; and each is compared with its new pivot.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.llm.components import connected_components
+from quillcast.llm.rare_tokens import TokenBound, rare_token_groups
 from quillcast.llm.tables import document_id, filter_by_key, stored, whole_text
 from quillcast.llm.tasks import binary_as_matrix, matrix_as_binary, runs, scramble, text_function_by_length
 from quillcast.operators.arrow import to_lists, to_matrix
@@ -50,7 +52,7 @@ class Sketches(NamedTuple):
     bands: np.ndarray
 
 
-class Likeness(Protocol):
+class Likeness(TokenBound, Protocol):
     """A notion of similar texts that has a locality-sensitive sketch."""
 
     def sketch(self, texts: pa.Array) -> Sketches: ...
@@ -98,8 +100,8 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = stored(needed.select("*", sketched).select("doc_id", "text", "made.*").drop("digest"), "candidates")
 
     classes = connected_components(_links(_pivot_tiles(members), candidates, likeness))
-    tiles = _open_tiles(*_without_loners(_with_classes(members, classes), candidates, likeness))
-    further = _links(_screened(tiles, candidates, likeness), candidates, likeness)
+    members, layouts, classes = _without_crowds(_with_classes(members, classes), classes, candidates, likeness)
+    further = _links(_screened(_open_tiles(members, layouts), candidates, likeness), candidates, likeness)
     classes = connected_components(classes.union(further))
 
     own_or_smaller = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -154,16 +156,37 @@ def _layouts(members: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
-    """The members and layouts, once the neighbourhoods whose tiles would cost more than this does are thinned out."""
+def _without_crowds(
+    members: DataFrame, classes: DataFrame, candidates: DataFrame, likeness: Likeness
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members, layouts and classes, once the neighbourhoods whose tiles would cost more are thinned out."""
+
+    def texts_of(crowd: DataFrame) -> DataFrame:
+        return filter_by_key(candidates, F.col("doc_id"), crowd.select("doc_id"), "semi")
+
+    def drop_loners(crowd: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        sociable = filter_by_key(crowd, F.col("doc_id"), likeness.loners(texts_of(crowd)), "anti")
+        return materialize(others.union(sociable)), classes
+
+    def regroup(crowd: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        weight, mask = F.max("weight").alias("weight"), F.bit_or("mask").alias("mask")
+        each = crowd.groupBy("doc_id", "class").agg(weight).withColumn("mask", F.lit(_ALL_BANDS).cast("long"))
+        moved = rare_token_groups(texts_of(crowd), likeness).join(each.hint("merge"), "doc_id")
+        merged = others.unionByName(moved).groupBy("pivot", "doc_id", "class").agg(mask, weight)
+        return materialize(merged.select(others.columns)), classes
+
+    def follow_pivots(crowd: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        joined = connected_components(classes.union(_links(_pivot_tiles(crowd), candidates, likeness)))
+        return _with_classes(others.union(crowd).drop("class"), joined), joined
+
     layouts = _layouts(members)
-    crowded = layouts.where(F.col("outer") > CROWDED_BLOCKS).select("pivot")
-    if not crowded.count():
-        return members, layouts
-    crowd, others = (filter_by_key(members, F.col("pivot"), crowded, how) for how in ("semi", "anti"))
-    loners = likeness.loners(filter_by_key(candidates, F.col("doc_id"), crowd.select("doc_id"), "semi"))
-    members = materialize(others.union(filter_by_key(crowd, F.col("doc_id"), loners, "anti")))
-    return members, _layouts(members)
+    for remedy in (drop_loners, regroup, follow_pivots):
+        crowded = layouts.where(F.col("outer") > CROWDED_BLOCKS).select("pivot")
+        if not crowded.count():
+            break
+        members, classes = remedy(*(filter_by_key(members, F.col("pivot"), crowded, how) for how in ("semi", "anti")))
+        layouts = _layouts(members)
+    return members, layouts, classes
 
 
 def _open_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -82,7 +82,7 @@ class HyperMinHash:
         self._lenders = np.argsort(lots, axis=0).astype(np.uint16)
 
     def sketch(self, texts: pa.Array) -> Sketches:
-        hashes, offsets = self._shingle_sets(texts)
+        hashes, offsets = self.tokens(texts)
         sizes, registers = np.diff(offsets), self._registers(hashes, offsets)
         digests = [xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets.tolist())]
         # A set so small that one more shingle takes it below the threshold is like no other, and needs no real bands.
@@ -111,7 +111,7 @@ class HyperMinHash:
 
         def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-                hashes, offsets = self._shingle_sets(rows["text"])
+                hashes, offsets = self.tokens(rows["text"])
                 yield pa.record_batch({"doc_id": rows["doc_id"].take(owners(offsets)), "shingle": hashes.view("i8")})
 
         texts = documents.select("doc_id", "text")
@@ -121,25 +121,16 @@ class HyperMinHash:
         judged = sizes.where("texts = 1").join(own.groupBy("doc_id").count().hint("merge"), "doc_id")
         return judged.where(~self._reaches(F.col("size") - F.col("count"), F.col("size"))).select("doc_id")
 
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return shingle_sets(texts, self.words)
+
+    def spent(self, size: Column, passed: Column, remaining: Column) -> Column:
+        """Two sets share ``remaining`` shingles at most, and may have only so many others for each shared one."""
+        return passed / remaining * (self.threshold / max(1 - self.threshold, 1e-12))
+
     def _reaches(self, shared, united):
         return shared * self._out_of >= united * self._least_shared
 
-    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct 64-bit hashes of each text's shingles, and their offsets."""
-        words = blank_separated_words(pc.ascii_lower(texts))
-        word_hashes, counts = words.distinct_hashes()[words.codes], np.diff(words.offsets)
-        place = places_within(words.offsets)
-        remaining = np.repeat(counts, counts) - place
-        sums = np.zeros(len(place), np.uint64)
-        for skip, factor in enumerate(scramble(np.arange(self.words)) | np.uint64(1)):
-            sums += np.roll(word_hashes, -skip) * factor * (remaining > skip)
-        whole = (remaining >= self.words) | (place == 0)
-        hashes, offsets = scramble(sums[whole]), offsets_of(whole)[words.offsets]
-        for start, end in pairwise(offsets.tolist()):
-            hashes[start:end].sort()
-        new = (hashes != np.roll(hashes, 1)) | (place[whole] == 0)
-        return hashes[new], offsets_of(new)[offsets]
-
     def _registers(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One row per text; 0 marks an empty bucket."""
         scaled = (hashes >> np.uint64(64 - _FRACTION_BITS)) * np.uint64(self.buckets)
@@ -164,6 +155,23 @@ class HyperMinHash:
         return dense
 
 
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct 64-bit hashes of each text's shingles of ``width`` words, and their offsets."""
+    words = blank_separated_words(pc.ascii_lower(texts))
+    word_hashes, counts = words.distinct_hashes()[words.codes], np.diff(words.offsets)
+    place = places_within(words.offsets)
+    remaining = np.repeat(counts, counts) - place
+    sums = np.zeros(len(place), np.uint64)
+    for skip, factor in enumerate(scramble(np.arange(width)) | np.uint64(1)):
+        sums += np.roll(word_hashes, -skip) * factor * (remaining > skip)
+    whole = (remaining >= width) | (place == 0)
+    hashes, offsets = scramble(sums[whole]), offsets_of(whole)[words.offsets]
+    for start, end in pairwise(offsets.tolist()):
+        hashes[start:end].sort()
+    new = (hashes != np.roll(hashes, 1)) | (place[whole] == 0)
+    return hashes[new], offsets_of(new)[offsets]
+
+
 def estimate_jaccard(
     one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
