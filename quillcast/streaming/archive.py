@@ -1,12 +1,24 @@
-"""A stream's past rows on storage, for jobs that must honour a row however late it comes."""
+"""A stream's past rows on storage, for jobs that must honour a row however late it comes.
+
+Rows are filed by period, and a period is a few sorted *segments*, each at least twice as large as the next. A batch
+is written together with the smallest segments that would otherwise break that rule. So a period of n rows has at
+most log2(n) + 1 segments however many batches added to it, and a row is rewritten a logarithmic number of times.
+
+A new segment goes into a slot folder that no live one uses, and a version note then makes all of a batch's segments
+live at once. Nothing is deleted: the slots of merged segments are used again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillcast.sources import storage
+
 
 class Archived(NamedTuple):
     """A batch as stored, and the rows of earlier batches from the periods that it touches."""
@@ -15,19 +27,58 @@ class Archived(NamedTuple):
     earlier: DataFrame
 
 
+class Segment(NamedTuple):
+    slot: int
+    rows: int
+
+
+def with_rows_added(segments: Sequence[Segment], rows: int) -> list[Segment]:
+    """A period's segments after a batch. The last is new, and holds the batch and the segments that are gone."""
+    kept, taken = list(segments), {segment.slot for segment in segments}
+    while kept and kept[-1].rows < 2 * rows:
+        rows += kept.pop().rows
+    return [*kept, Segment(next(slot for slot in count() if slot not in taken), rows)]
+
+
 def archive_batch(batch: DataFrame, batch_id: int, period: Column, order: str, path: str) -> Archived:
-    """File a batch under the ``period`` of each row, an integer. A replayed batch replaces its own files.
+    """File a batch under the ``period`` of each row, an integer that is never null and as coarse as a day or more.
 
-    Only the folders of the batch's own periods are listed or read, so its cost does not grow with the stream's age.
-    Files are sorted by ``order``, which lets a filter on that column skip most of a period.
+    Only the segments of the batch's own periods are listed or read, so its cost does not grow with the stream's age.
+    They are sorted by ``order``, which lets a filter on that column skip most of a period. Replaying the last batch
+    stores nothing twice, wherever a crash came. Batch 0 starts the archive anew; replaying any other is an error.
     """
-    dated = batch.withColumns({"period": period, "batch_id": F.lit(batch_id)})
-    folders = [f"{path}/period={number}" for (number,) in dated.select("period").distinct().collect()]
+    spark, note = batch.sparkSession, f"{path}/_version"
+    version = storage.read_version(spark, note, batch_id=-1, periods={})
+    if batch_id and not 0 <= version["batch_id"] <= batch_id:
+        raise ValueError(f"the archive at {path} does not hold the batches that lead up to batch {batch_id}")
+    periods = version["periods"] if batch_id else {}
+
+    dated = batch.withColumns({"period": period.cast("long"), "batch_id": F.lit(batch_id).cast("long")})
+    sizes = dict(dated.groupBy(F.col("period").cast("string")).count().collect())
+    live = {name: [Segment(*segment) for segment in periods.get(name, ())] for name in sizes}
+    if not batch_id or batch_id > version["batch_id"]:
+        before, live = live, {name: with_rows_added(live[name], sizes[name]) for name in sizes}
+        merged = _read_segments(dated, path, {name: before[name][len(live[name]) - 1 :] for name in sizes})
+        _write_segments(dated.union(merged), path, {name: live[name][-1].slot for name in sizes}, order)
+        storage.publish_version(spark, note, version, batch_id=batch_id, periods=periods | live)
+
+    new = _read_segments(dated, path, {name: live[name][-1:] for name in sizes}).where(F.col("batch_id") == batch_id)
+    earlier = _read_segments(dated, path, live if batch_id else {}).where(F.col("batch_id") < batch_id)
+    return Archived(new.select(batch.columns), earlier.select(batch.columns))
+
+
+def _read_segments(like: DataFrame, path: str, segments: Mapping[str, Sequence[Segment]]) -> DataFrame:
+    folders = [f"{path}/period={name}/slot={segment.slot}" for name in segments for segment in segments[name]]
     if not folders:
-        return Archived(batch.limit(0), batch.limit(0))
-    files = dated.hint("rebalance", "period").sortWithinPartitions("period", "batch_id", order)
-    writer = files.write.partitionBy("period", "batch_id").option("partitionOverwriteMode", "dynamic")
+        return like.limit(0)
+    return like.sparkSession.read.schema(like.schema).option("basePath", path).parquet(*folders).select(like.columns)
+
+
+def _write_segments(rows: DataFrame, path: str, slots: Mapping[str, int], order: str) -> None:
+    if not slots:
+        return
+    users = {slot: [int(name) for name in slots if slots[name] == slot] for slot in set(slots.values())}
+    slot = F.coalesce(*[F.when(F.col("period").isin(users[slot]), slot) for slot in users])
+    files = rows.hint("rebalance", "period").withColumn("slot", slot).sortWithinPartitions("period", "slot", order)
+    writer = files.write.partitionBy("period", "slot").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
-    stored = batch.sparkSession.read.schema(dated.schema).option("basePath", path).parquet(*folders)
-    new, earlier = stored.where(F.col("batch_id") == batch_id), stored.where(F.col("batch_id") < batch_id)
-    return Archived(new.select(batch.columns), earlier.select(batch.columns))
