@@ -11,6 +11,7 @@ class hold it, and then they hold its parts too. So that class alone decides whi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ WORD_ORDER = 3
 LEAST_TEXTS = 8
 
 _ID_BITS = 21
+_PHRASES_PER_TASK = 25_000
 _MASKS = np.array([2 ** (_ID_BITS * order) - 1 for order in range(WORD_ORDER + 1)])
 
 
@@ -66,6 +68,27 @@ class PhraseCounts(NamedTuple):
     texts: np.ndarray
     uses: np.ndarray
 
+    def parts(self) -> np.ndarray:
+        """The places of each phrase's context, which lacks its last word, and of its ending, which lacks its first."""
+        endings = self.phrases & _MASKS[np.searchsorted(_MASKS, self.phrases) - 1]
+        return np.searchsorted(self.phrases, [self.phrases >> _ID_BITS, endings])
+
+    def typical(self, classes: Classes) -> np.ndarray:
+        """Whether the first class has a clearly larger share of each phrase's texts than of its parts' and of all.
+
+        So it takes more than a typical word to make a typical phrase.
+        """
+        texts = classes.totals(self.texts)
+        shares = _first_share(texts)
+        return _typical(self.phrases, texts, shares[self.parts()].max(axis=0, initial=shares[0]))
+
+    def narrowed(self, comparisons: Sequence[Classes]) -> PhraseCounts:
+        """Only the phrases that are typical in some comparison, and their parts."""
+        kept, parts = np.any([self.phrases == 0, *map(self.typical, comparisons)], axis=0), self.parts()
+        for _ in range(WORD_ORDER):
+            kept[parts[:, kept]] = True
+        return PhraseCounts(self.vocabulary.within(self.phrases[kept]), *(column[kept] for column in self[1:]))
+
 
 class PhraseModel(NamedTuple):
     """What each phrase adds to the log-likelihood of its last word, and to that of whichever word follows it."""
@@ -107,20 +130,13 @@ def count_phrases(
     sizes = np.array(counted.where("phrase = 0").first() or [0] * len(counted.columns))
     rows = filter_by_key(counted, F.col("phrase"), _typical_parts(counted, comparisons, sizes), "semi").toArrow()
     table = np.vstack([sizes, np.column_stack(rows.sort_by("phrase").columns)])
-    return PhraseCounts(vocabulary.within(table[:, 0]), table[:, 0], *np.hsplit(table[:, 1:], 2))
+    return PhraseCounts(vocabulary, table[:, 0], *np.hsplit(table[:, 1:], 2)).narrowed(comparisons)
 
 
 def phrase_models(table: PhraseCounts, classes: Classes, spellings: Sequence[SpellingModel]) -> list[PhraseModel]:
-    """The models of two classes, over their models of ``spellings``.
-
-    A phrase is typical if the first class has a clearly larger share of its texts than of all texts, of those with its
-    context, and of those with its ending. So it takes more than a typical word to make a typical phrase.
-    """
-    phrases, texts = table.phrases, classes.totals(table.texts)
+    """The models of two classes, over their models of ``spellings``."""
+    phrases, typical, (context, ending) = table.phrases, table.typical(classes), table.parts()
     orders = np.searchsorted(_MASKS, phrases)
-    context, ending = (np.searchsorted(phrases, part) for part in (phrases >> _ID_BITS, phrases & _MASKS[orders - 1]))
-    shares = _first_share(texts)
-    typical = _typical(phrases, texts, np.maximum(np.maximum(shares[context], shares[ending]), shares[0]))
 
     def smooth(uses: np.ndarray, spelling: SpellingModel) -> PhraseModel:
         kept = typical * np.maximum(uses - DISCOUNT, 0) / np.maximum(uses[context], 1)
@@ -160,8 +176,8 @@ def _count_texts(codes: np.ndarray, texts: np.ndarray, size: int) -> np.ndarray:
 def _frequent(counts: DataFrame, most: int) -> pa.Array | None:
     """The ascending values of ``key`` whose ``texts`` add up to ``LEAST_TEXTS``, unless there are over ``most``."""
     totals = counts.groupBy("key").agg(F.sum("texts").alias("texts"))
-    frequent = materialize(totals.where(F.col("texts") >= LEAST_TEXTS).select("key"))
-    return frequent.toArrow()["key"].combine_chunks().sort() if frequent.count() <= most else None
+    frequent = totals.where(F.col("texts") >= LEAST_TEXTS).select("key").limit(most + 1).toArrow()
+    return frequent["key"].combine_chunks().sort() if len(frequent) <= most else None
 
 
 def _frequent_words(texts: DataFrame, most: int) -> Vocabulary | None:
@@ -209,7 +225,8 @@ def _count_uses(examples: DataFrame, vocabulary: Vocabulary, candidates: np.ndar
         yield pa.record_batch([phrases[seen], *texts[seen].T, *uses[seen].T], names=["phrase", *names])
 
     per_task = examples.mapInArrow(count, ", ".join(["phrase long", *(f"{name} int" for name in names)]))
-    return materialize(per_task.groupBy("phrase").agg(*[F.sum(name).alias(name) for name in names]))
+    totals = per_task.groupBy("phrase").agg(*[F.sum(name).alias(name) for name in names])
+    return materialize(totals.coalesce(math.ceil(len(candidates) / _PHRASES_PER_TASK)))
 
 
 def _typical_parts(counted: DataFrame, comparisons: Sequence[Classes], sizes: np.ndarray) -> DataFrame:

@@ -31,6 +31,8 @@ FOLDS = 4
 # Added to every length, so that one odd word does not decide about a very short text.
 PRIOR_WORDS = 50
 
+_TEXTS_PER_TASK = 1000
+
 
 class ToxicityModel(NamedTuple):
     """The toxic model less the ordinary one, in spellings and in phrases, and the logit as a line over a text's gap."""
@@ -120,7 +122,8 @@ def _shrinking_samples(documents: DataFrame, labels: DataFrame, max_examples: in
     for halvings in range(most.bit_length() + 1):
         sampled = (known.where((lot < most >> halvings) & (F.col("toxic") == label)) for label in (1, 0))
         toxic, ordinary = (texts.join(F.broadcast(ids), "doc_id").select("text", group) for ids in sampled)
-        yield [materialize(toxic.distinct()), ordinary]
+        tasks = min(most >> halvings, sizes.get(1, 0)) // _TEXTS_PER_TASK + 1
+        yield [materialize(toxic.distinct().coalesce(tasks)), ordinary]
 
 
 def _classes_without(left_out: int | None) -> Classes:
