@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quillcast.llm import edit_fingerprints as embedding
-from quillcast.llm.tasks import offsets_of
+from quillcast.llm.tasks import offsets_of, scramble
 from tests.llm.made_up import ODD_TEXTS, documents, odd_rows, plain_edit_distance, prose
 from tests.support import assert_rows
 
@@ -38,6 +38,28 @@ def test_the_walks_are_those_of_a_walker_who_flips_one_coin_at_a_time():
         assert embedding.stays_per_character(characters, offsets)[:, walk].tolist() == np.bincount(visits).tolist()
 
 
+def test_a_fingerprint_holds_the_hashed_characters_that_plain_walks_write_at_the_sampled_steps():
+    text, flips, expected = prose(3, 40) + "😀é", embedding.coin_flips(), []
+    keys = embedding.character_keys(np.array(list(map(ord, text)))).tolist()
+    records = embedding._record_steps().reshape(embedding.WALKS, embedding.SAMPLES, -1).tolist()
+    for start, lanes in zip(embedding.walk_starts().tolist(), records):
+        written, place = [], 0
+        while place < len(text):
+            written.append(ord(text[place]))
+            place += int(flips[(start + len(written) - 1 + keys[place]) % len(flips)])
+        for lane in lanes:
+            step = max(step for step in lane if step - lane[0] < len(written))
+            expected.append(int(scramble(scramble(np.array([step])) + np.uint64(written[step - lane[0]]))[0]) >> 60)
+    assert embedding.fingerprints(pa.array([text])).tobytes().hex() == "".join(f"{bits:x}" for bits in expected)
+
+
+@given(st.text("ab \n", max_size=30), st.text("ab \n", max_size=30), st.floats(0.1, 3))
+def test_the_screen_by_words_rules_out_no_pair_within_reach(one, other, reach):
+    likeness = embedding.EditLikeness(reach)
+    within_reach = plain_edit_distance(one, other) <= math.ceil(reach * math.sqrt(max(len(one), len(other))))
+    assert likeness.confirms(likeness.content(one), likeness.content(other)) == within_reach
+
+
 @given(st.text("abc", max_size=14), st.text("abc", max_size=14), st.integers(0, 14))
 def test_the_bounded_distance_equals_the_full_table(one, other, limit):
     distance = plain_edit_distance(one, other)

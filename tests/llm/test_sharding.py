@@ -21,6 +21,16 @@ def test_the_textbook_case():
     assert difference([3, 3], [0, 9, 3]) in ([0, 0], [0, 2], [2, 0])
 
 
+def test_differencing_equals_a_plain_version_that_sorts_all_partitions_at_every_step():
+    for shards in range(2, 9):
+        sizes = random.Random(shards).sample(range(1, 10**9), 20 * shards)
+        partitions = [[size] + [0] * (shards - 1) for size in sizes]
+        while len(partitions) > 1:
+            *partitions, one, other = sorted(partitions, key=np.ptp)
+            partitions.append(list(map(sum, zip(sorted(one), sorted(other, reverse=True)))))
+        assert sorted(loads_of(sizes, shards)) == sorted(partitions[0])
+
+
 def test_differencing_balances_more_tightly_than_filling_the_emptiest_shard():
     sizes, greedy = random.Random(0).choices(range(10**5, 10**6), k=1000), np.zeros(8)
     for size in sorted(sizes, reverse=True):
