@@ -122,27 +122,42 @@ def kneser_ney_counts(ngrams: DataFrame, contexts: DataFrame | None = None) -> D
     return materialize(tallies.groupBy("gram").agg(*[F.sum(name).alias(name) for name in ("count", *names)]))
 
 
-def fetch_counts(counted: DataFrame) -> NgramCounts:
-    """A table of Kneser-Ney counts as arrays. The caller has checked its size."""
-    grams, counts, *uses = (np.append(0, column.to_numpy()) for column in counted.toArrow().columns)
-    order = np.argsort(grams.view(np.uint64))
-    return NgramCounts(grams.view(np.uint64)[order], counts[order], np.column_stack(uses)[order])
+def fetch_counts(counted: DataFrame, comparisons: Sequence[Classes] = ()) -> NgramCounts:
+    """A table of Kneser-Ney counts as arrays. The caller has checked its size.
 
-
-def _apportioned_contexts(ngrams: DataFrame, comparisons: Sequence[Classes]) -> DataFrame:
-    """The contexts of the n-grams that belong to a class, and all that lead up to one from the start of a word."""
+    Uses are four fifths of the table, yet ``comparisons`` need only those of single bytes and of the n-grams that
+    belong to a class. If any are given, the other uses stay behind and read as zero.
+    """
+    grams, counts = (np.append(0, column.to_numpy()) for column in counted.select("gram", "count").toArrow().columns)
+    grams, order = np.unique(grams.view(np.uint64), return_index=True)
+    needed = counted.drop("count")
+    if comparisons:
+        needed = needed.where(_context() == 0).union(_belonging(needed, comparisons))
+    keys, *by_group = (column.to_numpy() for column in needed.toArrow().columns)
+    uses = np.zeros((len(grams), len(by_group)), np.int64)
+    uses[np.searchsorted(grams, keys.view(np.uint64))] = np.column_stack(by_group)
+    return NgramCounts(grams, counts[order], uses)
+
+
+def _belonging(ngrams: DataFrame, comparisons: Sequence[Classes]) -> DataFrame:
+    """The rows of the n-grams that belong to a class in some comparison."""
     names = _use_columns(ngrams)
-    sizes = np.array(ngrams.where("shorter = 0").agg(*[F.zeroifnull(F.sum(name)) for name in names]).first())
+    sizes = np.array(ngrams.where(_context() == 0).agg(*[F.zeroifnull(F.sum(name)) for name in names]).first())
 
     def keep_marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, uses = batch["gram"].to_numpy().view(np.uint64), np.column_stack([batch[name] for name in names])
             marks = [_marked(grams, classes.totals(uses), classes.totals(sizes)) for classes in comparisons]
-            yield batch.select(["gram", "shorter"]).filter(np.any(marks, axis=0))
+            yield batch.filter(np.any(marks, axis=0))
 
+    return ngrams.mapInArrow(keep_marked, ngrams.schema)
+
+
+def _apportioned_contexts(ngrams: DataFrame, comparisons: Sequence[Classes]) -> DataFrame:
+    """The contexts of the n-grams that belong to a class, and all that lead up to one from the start of a word."""
     beginnings = F.array(*[F.shiftrightunsigned("gram", 8 * dropped) for dropped in range(1, ORDER)])
     contexts = F.when(_begins_word(), F.array_remove(beginnings, 0)).otherwise(F.array(_context()))
-    return ngrams.mapInArrow(keep_marked, "gram long, shorter long").select(F.explode(contexts))
+    return _belonging(ngrams, comparisons).select(F.explode(contexts))
 
 
 def _use_columns(ngrams: DataFrame) -> list[str]:

@@ -82,6 +82,10 @@ class PhraseCounts(NamedTuple):
         shares = _first_share(texts)
         return _typical(self.phrases, texts, shares[self.parts()].max(axis=0, initial=shares[0]))
 
+    def last_words(self) -> pa.Array:
+        """The words whose spelling the longer phrases back off to."""
+        return self.vocabulary.within(self.phrases[self.phrases > _MASKS[1]] & _MASKS[1]).spellings
+
     def narrowed(self, comparisons: Sequence[Classes]) -> PhraseCounts:
         """Only the phrases that are typical in some comparison, and their parts."""
         kept, parts = np.any([self.phrases == 0, *map(self.typical, comparisons)], axis=0), self.parts()

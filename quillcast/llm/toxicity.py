@@ -140,14 +140,14 @@ def _deciding_counts(
     ngrams, phrases = in_parallel(toxic.sparkSession, lambda count: count(), [of_bytes, of_words])
     if phrases is None:
         return None
-    counted = deciding_ngrams(ngrams, comparisons, phrases.vocabulary.spellings)
+    counted = deciding_ngrams(ngrams, comparisons, phrases.last_words())
     return (counted, phrases) if counted.count() <= most else None
 
 
 def _contrasts(
     counted: DataFrame, phrases: PhraseCounts, comparisons: list[Classes]
 ) -> Iterator[tuple[SpellingModel, PhraseModel]]:
-    table = fetch_counts(counted)
+    table = fetch_counts(counted, comparisons)
     for classes in comparisons:
         spellings = class_models(table, classes)
         yield tuple(toxic - ordinary for toxic, ordinary in (spellings, phrase_models(phrases, classes, spellings)))
