@@ -66,37 +66,58 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``pos`` and ``neg`` count the rows at that logit, ``tp`` and ``fp`` those at or above it, and ``pos_total`` and
     ``neg_total`` those of the group. Ties are counted before the shuffle and the ranking spans many tasks.
     """
-    pos, neg = F.count_if(F.col("target") == 1), F.count_if(F.col("target") == 0)
-    ties = usable_scores(scores).groupBy(*by, "logit").agg(pos.alias("pos"), neg.alias("neg"))
-    ranked = running_totals(ties, ["pos", "neg"], [F.desc("logit")], by)
+    ranked = running_totals(_ties(scores, by), ["pos", "neg"], [F.desc("logit")], by)
     return ranked.withColumnsRenamed({"pos_running": "tp", "neg_running": "fp"})
 
 
+def _ties(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    pos, neg = F.count_if(F.col("target") == 1), F.count_if(F.col("target") == 0)
+    return usable_scores(scores).groupBy(*by, "logit").agg(pos.alias("pos"), neg.alias("neg"))
+
+
 def classification_metrics(
     scores: DataFrame,
     by: Sequence[str] = (),
     threshold: float = LOGIT_THRESHOLD,
     positive_weight: float = POSITIVE_WEIGHT,
 ) -> DataFrame:
-    """The columns of ``threshold_metrics`` and the exact ROC area ``auc``, from a single pass over ``scores``."""
+    """The columns of ``threshold_metrics`` and the exact ROC area ``auc``, from a single pass over ``scores``.
+
+    The distinct logits are cut into evenly filled ranges, and each range counts its own pairs in the right order. Those
+    between two ranges follow from the ranges' class sizes alone, so no row needs its overall rank and none is stored.
+    """
     logit, pos, neg = F.col("logit"), F.col("pos"), F.col("neg")
     flagged = logit >= threshold
     cells = {"tp": (flagged, pos), "fp": (flagged, neg), "fn": (~flagged, pos), "tn": (~flagged, neg)}
     losses = pos * log_loss(F.lit(1), logit, positive_weight) + neg * log_loss(F.lit(0), logit)
-    counts = threshold_sweep(scores, by).groupBy(*by)
+    ranged = _ties(scores, by).repartitionByRange(*by, logit.desc()).withColumn("_range", F.spark_partition_id())
+    swept = ranged.withColumn("tp", F.sum(pos).over(Window.partitionBy(*by, "_range").orderBy(logit.desc())))
+    ranges = swept.groupBy(*by, "_range").agg(
+        *[F.sum(F.when(side, n).otherwise(0)).alias(f"_{cell}") for cell, (side, n) in cells.items()],
+        F.sum(losses).alias("_loss"),
+        _ordered_pairs().alias("_pairs"),
+    )
+
+    # This window sees one row per range, so its size is that of the cluster's partitioning, not of the data.
+    positives, negatives = (F.col("_tp") + F.col("_fn")).cast("double"), F.col("_fp") + F.col("_tn")
+    above = F.sum(positives).over(Window.partitionBy(*by).orderBy("_range")) - positives
+    groups = ranges.withColumn("_pairs", F.col("_pairs") + above * negatives).groupBy(*by)
     return with_rates(
-        counts.agg(
-            *[F.coalesce(F.sum(F.when(side, n)), F.lit(0)).alias(cell) for cell, (side, n) in cells.items()],
-            (F.sum(losses) / F.sum(pos + neg)).alias("loss"),
-            _roc_area().alias("auc"),
+        groups.agg(
+            *[F.zeroifnull(F.sum(f"_{cell}")).alias(cell) for cell in cells],
+            (F.sum("_loss") / F.sum(positives + negatives)).alias("loss"),
+            F.try_divide(F.sum("_pairs"), F.sum(positives) * F.sum(negatives)).alias("auc"),
         )
     )
 
 
+def _ordered_pairs() -> Column:
+    """Aggregate over a sweep: the positive-negative pairs in the right order, ties counting half."""
+    return F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
+
+
 def _roc_area() -> Column:
-    """Aggregate over a sweep: the share of positive-negative pairs in the right order, ties counting half."""
-    ordered_pairs = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
-    return F.try_divide(ordered_pairs, F.sum("pos").cast("double") * F.sum("neg"))
+    return F.try_divide(_ordered_pairs(), F.sum("pos").cast("double") * F.sum("neg"))
 
 
 def metric_history(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
