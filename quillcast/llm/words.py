@@ -18,6 +18,7 @@ MEMO_KEY_LENGTH = 48
 LONGEST_PLAIN_WORD = 60
 CUT_CHARACTERS = " \n.,;:!?"
 
+_CUT_CONTEXT, _CUT_SPACING = 3, 24
 _WHITE_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 _CUT_BETWEEN = np.zeros((256, 256), bool)
 _CUT_BETWEEN[np.ix_(np.setdiff1d(range(256), _WHITE_SPACE_ENDINGS), list(b" \n"))] = True
@@ -84,17 +85,37 @@ def uncut(texts: pa.Array) -> Words:
 
 
 def blank_separated_words(texts: pa.Array, longest: int | None = None) -> Words:
-    """The runs of characters between ASCII white space. A run of over ``longest`` bytes makes several words."""
+    """The runs of characters between ASCII white space.
+
+    A run of over ``longest`` bytes makes several words, none of them longer. The cuts follow its content and not its
+    start, so a passage within such a run falls into the same words wherever it stands, apart from its two ends.
+    """
     parts = pc.ascii_split_whitespace(texts)
-    data, edges = raw_bytes(parts.values)
+    (data, edges), offsets = raw_bytes(parts.values), parts.offsets.to_numpy()
+    if longest and len(cuts := _cuts_by_content(data, edges, longest)):
+        offsets = offsets + np.searchsorted(cuts, edges[offsets])
+        edges = np.insert(edges, np.searchsorted(edges, cuts), cuts)
     longest = longest or len(data) + 1
     pieces = offsets_of(-(-np.diff(edges) // longest))
     starts = np.repeat(edges[:-1], np.diff(pieces)) + longest * places_within(pieces)
-    return _encoded(binary_column(data, np.append(starts, len(data))), pieces[parts.offsets.to_numpy()])
+    return _encoded(binary_column(data, np.append(starts, len(data))), pieces[offsets])
+
+
+def _cuts_by_content(data: np.ndarray, edges: np.ndarray, longest: int) -> np.ndarray:
+    """Places between two characters of an overlong run, about ``_CUT_SPACING`` bytes apart, by a hash of both."""
+    overlong = np.flatnonzero(np.diff(edges) > max(longest, 2 * _CUT_CONTEXT))
+    inner = offsets_of(edges[overlong + 1] - edges[overlong] - 2 * _CUT_CONTEXT + 1)
+    places = np.repeat(edges[overlong] + _CUT_CONTEXT, np.diff(inner)) + places_within(inner)
+    places = places[data[places] >> 6 != 0b10]
+    around = np.zeros(len(places), np.int64)
+    for shift in range(-_CUT_CONTEXT, _CUT_CONTEXT):
+        around = around << 8 | data[places + shift]
+    width = np.searchsorted([0, 0xC0, 0xE0, 0xF0], data[places], "right")
+    return places[scramble(around) % _CUT_SPACING < width]
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case, cut at ``LONGEST_PLAIN_WORD`` bytes."""
+    """The runs of letters, marks and digits of any script, in lower case. Overlong ones make several words."""
     return blank_separated_words(_letters_only(texts), LONGEST_PLAIN_WORD)
 
 

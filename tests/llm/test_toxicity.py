@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillcast.llm import kneser_ney, queries, toxicity
+from quillcast.llm.words import LONGEST_PLAIN_WORD, plain_words
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.plain_network import f1, roc_area
 from tests.support import assert_rows, records
@@ -121,3 +122,15 @@ def test_the_query_on_held_out_documents(spark, medium_dir):
     assert len(scores) == 1000 and (scores.predicted == (scores.score >= 0.3)).all()
     unseen = scores[scores.held_out].dropna()
     assert f1(unseen.toxic, unseen.predicted) >= 0.85 and roc_area(unseen.toxic, unseen.score) >= 0.9
+
+
+@pytest.mark.parametrize("alphabet", [range(0x4E00, 0x5200), range(0x0E01, 0x0E2F), range(ord("a"), ord("z"))])
+def test_an_unspaced_passage_falls_into_the_same_words_wherever_it_stands(alphabet):
+    draw = random.Random(0)
+    before, passage, after = ("".join(map(chr, draw.choices(alphabet, k=size))) for size in (60, 1000, 30))
+    texts = ["", *(before[:shift] + passage + after for shift in range(60)), "a" * 200]
+    words = plain_words(pa.array(texts))
+    cut = [words.distinct.take(codes).to_pylist() for codes in np.split(words.codes, words.offsets[1:-1])]
+    assert [b"".join(parts).decode() for parts in cut] == texts
+    assert max(map(len, words.spellings())) <= LONGEST_PLAIN_WORD
+    assert sum(map(len, set.intersection(*map(set, cut[1:-1])))) >= 0.8 * len(passage.encode())
