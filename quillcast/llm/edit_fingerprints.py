@@ -43,6 +43,8 @@ _CHANCE_AGREEMENT = 1 / 16
 _WORDS_PER_EDIT, _PAIRS_PER_EDIT = 2, 3
 _PERIOD = 2**16
 _STRETCH = 256
+# For up to this many texts, a plain loop is quicker than one array operation for each character.
+_FEW_TEXTS = 3
 _RECORDS, _MOST_STEPS = 64, 2**40
 _COIN_SEED, _CHARACTER_SEED, _START_SEED, _RECORD_SEED, _BAND_SEED = range(31, 36)
 
@@ -176,7 +178,10 @@ def walk_starts() -> np.ndarray:
 
 
 def stays_per_character(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many steps each walk spends on each character. All walks over all texts advance a character at a time."""
+    """How many steps each walk spends on each character.
+
+    All walks over all texts advance a character at a time, until only the few longest texts are left to finish alone.
+    """
     heads = np.flatnonzero(coin_flips())
     wait = (np.repeat(heads, np.diff(heads, prepend=-1)) - np.arange(_PERIOD) + 1).astype(np.uint16)
     keys, spare = np.append(character_keys(characters), np.uint16(0)), len(characters)
@@ -185,7 +190,8 @@ def stays_per_character(characters: np.ndarray, offsets: np.ndarray) -> np.ndarr
     longest_first = np.argsort(-np.diff(offsets), kind="stable")
     starts, ends = offsets[:-1][longest_first], offsets[1:][longest_first]
     steps = np.tile(walk_starts(), len(starts))
-    for done in range(0, np.diff(offsets).max(initial=0), _STRETCH):
+    in_step = math.ceil((ends - starts)[_FEW_TEXTS:].max(initial=0) / _STRETCH) * _STRETCH
+    for done in range(0, in_step, _STRETCH):
         active = np.count_nonzero(ends - starts > done)
         places = starts[:active] + np.arange(done, done + _STRETCH)[:, None]
         places[places >= ends[:active]] = spare
@@ -193,7 +199,21 @@ def stays_per_character(characters: np.ndarray, offsets: np.ndarray) -> np.ndarr
         for key, waited in zip(keys[places].repeat(WALKS, axis=1), waits):
             steps += wait.take(steps + key, None, waited, "clip")
         stays[places] = waits.astype(np.uint8).view(stays.dtype)
-    return stays[:spare].view(np.uint8).reshape(-1, WALKS)
+
+    stays, two_laps = stays[:spare].view(np.uint8).reshape(-1, WALKS), wait.astype(np.uint8).tobytes() * 2
+    for start, end, reached in zip(starts[:_FEW_TEXTS] + in_step, ends, steps.reshape(-1, WALKS)):
+        _walk_alone(keys[start:end], reached.tolist(), two_laps, stays[start:end])
+    return stays
+
+
+def _walk_alone(keys: np.ndarray, steps: list[int], wait: bytes, stays: np.ndarray) -> None:
+    """Fill in the ``stays`` of the rest of one text, for walks that have reached ``steps``."""
+    last = _PERIOD - 1
+    for first in range(0, len(keys), _PERIOD):
+        some = keys[first : first + _PERIOD].tolist()
+        for walk, step in enumerate(steps):
+            reached = np.fromiter([step, *[step := step + wait[step + key] & last for key in some]], np.uint16)
+            stays[first : first + _PERIOD, walk], steps[walk] = np.diff(reached), step
 
 
 def _record_steps() -> np.ndarray:

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quillcast.llm import edit_fingerprints as embedding
+from quillcast.llm import queries
 from quillcast.llm.tasks import offsets_of, scramble
-from tests.llm.made_up import ODD_TEXTS, documents, odd_rows, plain_edit_distance, prose
-from tests.support import assert_rows
+from tests.llm.made_up import ODD_TEXTS, documents, odd_rows, plain_components, plain_edit_distance, prose
+from tests.support import assert_rows, records
 
 
 def with_typos(text, seed, count):
@@ -104,3 +105,26 @@ def test_classes_join_texts_with_typos_and_no_others(spark):
         rows += enumerate([text, text, with_typos(text, 1, 1), with_typos(text, 2, 4), text[:-80] + "?" * 80], first)
         expected += [(key, first) for key in range(first, first + 4)] + [(first + 4, first + 4)]
     assert_rows(embedding.edit_classes(documents(spark, rows)).select("doc_id", "component_id"), expected)
+
+
+def test_walks_are_the_same_alone_as_in_step_with_others(monkeypatch):
+    texts = pa.array([prose(words, words) for words in (12_000, 0, 900, 3, 400, 70, 150)])
+    prints = []
+    for few in (0, 3, len(texts)):
+        monkeypatch.setattr(embedding, "_FEW_TEXTS", few)
+        prints.append(embedding.fingerprints(texts).tobytes())
+    assert len(set(prints)) == 1
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert embedding.edit_classes(documents(spark, [])).collect() == []
+
+
+def test_the_query_finds_the_links_of_comparing_all_pairs(spark, small_dir):
+    texts = {row["doc_id"]: row["text"] for row in records(small_dir, "documents") if row["text"]}
+    likeness = embedding.EditLikeness()
+    expected = plain_components(texts, lambda one, other: likeness.distance(one, other) is not None)
+    found = {row.doc_id: row.component_id for row in queries.edit_distance_groups(spark, small_dir).collect()}
+    assert all(expected[key] == expected[found[key]] for key in texts)
+    linked = [key for key in texts if expected[key] != key]
+    assert sum(found[key] == expected[key] for key in linked) >= 0.9 * len(linked) > 0
