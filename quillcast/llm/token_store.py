@@ -289,7 +289,11 @@ def _read(file: pa.NativeFile, item_type: np.dtype, position: int, count: int) -
 def _locate(path: str) -> tuple[FileSystem, str]:
     if not urlparse(path).scheme:
         return LocalFileSystem(), os.path.abspath(path)
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    try:
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        needed = "a shared mount, or a file system that PyArrow can open, such as file:, hdfs:, s3: or gs:"
+        raise ValueError(f"tasks cannot keep a token store at {path}; it needs {needed}") from error
 
 
 def _open(path: str, name: str) -> pa.NativeFile:

@@ -86,3 +86,8 @@ def test_the_query(spark, small_dir, ids_of):
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
     expected = [(key, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (key, ids), start in zip(encoded, starts)]
     assert_rows(queries.stored_token_ids(spark, small_dir), expected)
+
+
+def test_a_file_system_that_tasks_cannot_open_is_named():
+    with pytest.raises(ValueError, match="token store at viewfs://cluster/ids"):
+        open_token_store("viewfs://cluster/ids")
