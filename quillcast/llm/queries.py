@@ -14,7 +14,7 @@ from quillcast.llm.near_duplicates import near_duplicate_classes
 from quillcast.llm.quality import KEEPING_SCORE, fit_quality, score_quality
 from quillcast.llm.sharding import assign_shards
 from quillcast.llm.spans import span_report
-from quillcast.llm.tables import read_benchmark, read_documents, read_labels, whole_text
+from quillcast.llm.tables import corpus_job, read_benchmark, read_documents, read_labels, whole_text
 from quillcast.llm.token_counts import count_tokens
 from quillcast.llm.token_store import open_token_store, write_token_store
 from quillcast.llm.toxicity import REJECTION_SCORE, fit_toxicity, score_toxicity
@@ -29,6 +29,7 @@ END_ID = 2
 SHARDS = 8
 
 
+@corpus_job
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each text encoded and decoded again: its number of tokens, and digests of the ids and of the decoded bytes."""
     ranks = tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)
@@ -40,6 +41,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+@corpus_job
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each text's length in bytes and in tokens, and whether it overflows a model's context."""
     counted = count_tokens(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
@@ -51,6 +53,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     )
 
 
+@corpus_job
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with equal texts together.
 
@@ -68,6 +71,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -78,12 +82,14 @@ def stored_token_ids(
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+@corpus_job
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each text holds personal data, with counts of its email and IP addresses, card and phone numbers."""
     found = personal_data.find_personal_data(read_documents(spark, data_dir))
     return found.select("doc_id", *span_report("spans", personal_data.BASE_KINDS))
 
 
+@corpus_job
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each text holds credentials, and how many look live or are examples that many sources have copied."""
 
@@ -98,16 +104,19 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where sharing 80% of their word pairs links two, and whether it is the one to keep."""
     return near_duplicate_classes(read_documents(spark, data_dir), words=2)
 
 
+@corpus_job
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where being a few character edits apart links two."""
     return edit_classes(read_documents(spark, data_dir))
 
 
+@corpus_job
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has not seen the labels of the quarter marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -119,6 +128,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the evidence for the best match."""
     documents = read_documents(spark, data_dir)
@@ -132,11 +142,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 phrases of two or three words that hold together best, among those used ten times."""
     return mine_collocations(read_documents(spark, data_dir))
 
 
+@corpus_job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a model that has not seen the labels of the fifth marked ``held_out``.
 

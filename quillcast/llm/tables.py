@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,23 @@ BATCH_BYTES = "4m"
 HEAVY_KEYS_PER_TASK = 16
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus. Unless the session has its own limit, this also limits the Arrow batches that go to Python.
+def corpus_job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Start a job by limiting the Arrow batches that go to Python, unless the session has its own limit.
 
     Spark's default suits short rows. A task holds several copies of a batch outside the JVM's heap, and with whole
-    documents those add up to hundreds of megabytes.
+    documents those add up to hundreds of megabytes. The limit stays, since the job's result is computed later.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    @wraps(run)
+    def start(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+        return run(spark, *arguments, **options)
+
+    return start
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
