@@ -291,8 +291,8 @@ def _locate(path: str) -> tuple[FileSystem, str]:
         return LocalFileSystem(), os.path.abspath(path)
     try:
         return FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
-        needed = "a shared mount, or a file system that PyArrow can open, such as file:, hdfs:, s3: or gs:"
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
+        needed = "a shared mount, or a file system that PyArrow can open: s3:, gs:, or hdfs: with libhdfs installed"
         raise ValueError(f"tasks cannot keep a token store at {path}; it needs {needed}") from error
 
 

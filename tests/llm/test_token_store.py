@@ -88,6 +88,7 @@ def test_the_query(spark, small_dir, ids_of):
     assert_rows(queries.stored_token_ids(spark, small_dir), expected)
 
 
-def test_a_file_system_that_tasks_cannot_open_is_named():
-    with pytest.raises(ValueError, match="token store at viewfs://cluster/ids"):
-        open_token_store("viewfs://cluster/ids")
+@pytest.mark.parametrize("path", ["viewfs://cluster/ids", "ofs://cluster/ids"])
+def test_a_file_system_that_tasks_cannot_open_is_named(path):
+    with pytest.raises(ValueError, match=f"token store at {path}"):
+        open_token_store(path)
