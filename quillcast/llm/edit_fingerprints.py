@@ -44,7 +44,7 @@ _WORDS_PER_EDIT, _PAIRS_PER_EDIT = 2, 3
 _PERIOD = 2**16
 _STRETCH = 256
 # For up to this many texts, a plain loop is quicker than one array operation for each character.
-_FEW_TEXTS = 3
+_FEW_TEXTS = 1
 _RECORDS, _MOST_STEPS = 64, 2**40
 _COIN_SEED, _CHARACTER_SEED, _START_SEED, _RECORD_SEED, _BAND_SEED = range(31, 36)
 
@@ -180,7 +180,7 @@ def walk_starts() -> np.ndarray:
 def stays_per_character(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many steps each walk spends on each character.
 
-    All walks over all texts advance a character at a time, until only the few longest texts are left to finish alone.
+    All walks over all texts advance a character at a time, until only the longest text is left to finish alone.
     """
     heads = np.flatnonzero(coin_flips())
     wait = (np.repeat(heads, np.diff(heads, prepend=-1)) - np.arange(_PERIOD) + 1).astype(np.uint16)

@@ -110,7 +110,7 @@ def test_classes_join_texts_with_typos_and_no_others(spark):
 def test_walks_are_the_same_alone_as_in_step_with_others(monkeypatch):
     texts = pa.array([prose(words, words) for words in (12_000, 0, 900, 3, 400, 70, 150)])
     prints = []
-    for few in (0, 3, len(texts)):
+    for few in (0, 1, 3, len(texts)):
         monkeypatch.setattr(embedding, "_FEW_TEXTS", few)
         prints.append(embedding.fingerprints(texts).tobytes())
     assert len(set(prints)) == 1
