@@ -139,7 +139,7 @@ def _vectors(spark: SparkSession, args: argparse.Namespace) -> WordVectors:
     vocabulary = word_vectors.read_embedding_table(spark, args.embeddings)
     if args.corrections:
         vocabulary = with_corrections(vocabulary, spark.read.parquet(args.corrections))
-    return WordVectors(vocabulary)
+    return WordVectors.in_shared_folder(vocabulary)
 
 
 def _show_classes(scored: DataFrame) -> None:

@@ -143,4 +143,5 @@ def test_forecasts_keep_their_models_when_counts_are_corrected(spark, result_of,
 def test_a_large_vocabulary_is_broadcast_once_for_all_batches(spark, odd_dir, as_if_huge):
     vectors = read_word_vectors(spark, odd_dir)
     first, second = (vectors.embed(read_table(spark, odd_dir, name)) for name in ("questions", "test_questions"))
-    assert first.read.common_words is second.read.common_words and "_rare_words" in second.rows.columns
+    assert first.read.common_words is second.read.common_words and "_rare_words" not in second.rows.columns
+    assert first.read.files is second.read.files is not None
