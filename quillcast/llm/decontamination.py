@@ -11,7 +11,6 @@ broadcast grows with the benchmark, and the corpus is never shuffled.
 
 from __future__ import annotations
 
-import math
 import warnings
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
@@ -40,7 +39,6 @@ from quillcast.operators.ordering import running_totals
 from quillcast.session import materialize
 
 _CLOSING_WORDS = 4
-_PASSAGES_PER_TASK = 10_000
 _PREPARED_ITEMS = 2048
 _NAMED_SHORT_ITEMS = 100
 _MATCHES = pa.schema(
@@ -71,7 +69,7 @@ class LeakSearch(NamedTuple):
     or if ``verbatim_words`` of them appear unbroken. Ties with a limit count. An item with fewer than ``shortest_item``
     words is an everyday phrase, which clean texts hold too: it matches nothing, and a warning reports it.
 
-    IDF covers all passages. The SVD is fitted to about ``sample_passages`` of the corpus and as many of the benchmark.
+    IDF covers all passages of the corpus, and the SVD is fitted to all those of the corpus and of the benchmark.
     The benchmark's commonest ``listed_words`` have columns of their own in it, and all others share hashed ones; the
     checks of a candidate always tell all words apart. A pass searches for ``block_bytes`` of the benchmark.
 
@@ -80,7 +78,6 @@ class LeakSearch(NamedTuple):
     """
 
     rank: int = 128
-    sample_passages: int = 50_000
     block_bytes: int = 8 * 1024 * 1024
     least_cosine: float = 0.5
     least_reach: float = 0.25
@@ -120,10 +117,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
         return matches.withColumn("digest", text_digest()).drop("text")
 
     items = _searchable_items(benchmark, search)
-    blocks = dict(items.groupBy("block").sum("words").collect())
+    blocks = [number for (number,) in items.select("block").distinct().collect()]
     if not blocks:
         return without_text(nothing)
-    space = _fit_space(texts, items, sum(blocks.values()), search)
+    space = _fit_space(texts, items, search)
     found = (_search(texts, _block(items, number), space, search) for number in blocks)
     return reduce(DataFrame.union, (materialize(without_text(matches)) for matches in found))
 
@@ -150,19 +147,12 @@ def _block(items: DataFrame, number: int) -> pa.Table:
     return rows.sort_by([(name, "ascending") for name in rows.column_names])
 
 
-def _fit_space(texts: DataFrame, items: DataFrame, item_words: int, search: LeakSearch) -> LatentSpace:
+def _fit_space(texts: DataFrame, items: DataFrame, search: LeakSearch) -> LatentSpace:
     """The corpus and the items weigh the same in all, so the space is sure to tell items apart."""
     terms = commonest_terms(items, search.listed_words)
     idf, n_passages = inverse_frequencies(texts, terms)
-
-    def sampled(rows: DataFrame, passages: int) -> DataFrame:
-        return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(1, passages))) < search.sample_passages)
-
-    sample_size = max(1, min(n_passages, search.sample_passages))
-    own = sampled(items.select("item_id", "text"), 2 * item_words // PASSAGE_WORDS)
-    rows = passage_rows(sampled(texts, n_passages), terms).select("terms", F.lit(1 / sample_size).alias("weight"))
-    rows = rows.union(passage_rows(own, terms).select("terms", F.col("share") / max(1, own.count())))
-    rows = materialize(rows.repartition(math.ceil(sample_size / _PASSAGES_PER_TASK)))
+    rows = passage_rows(texts, terms).select("terms", F.lit(1 / max(1, n_passages)).alias("weight"))
+    rows = rows.union(passage_rows(items, terms).select("terms", F.col("share") / items.count()))
     return LatentSpace(terms, idf, np.ascontiguousarray(right_singular_vectors(rows, idf, search.rank) * idf[:, None]))
 
 

@@ -21,6 +21,10 @@ HASHED_TERMS = 4096
 
 _OVERSAMPLING = 8
 _CHUNK_PASSAGES = 1024
+_FITTED_AT_ONCE = 10_000
+_SUMS_AT_ONCE = 512
+# Directions weaker than this share of the strongest are rounding noise of 32-bit sums.
+_LEAST_STRENGTH = 1e-6
 
 
 class Passages(NamedTuple):
@@ -143,40 +147,77 @@ def passage_rows(texts: DataFrame, terms: Terms) -> DataFrame:
 def right_singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 0) -> np.ndarray:
     """The leading directions [term, rank] of the matrix A whose rows are unit TF-IDF vectors times √``weight``.
 
-    One pass multiplies AᵀA by a random matrix to find a subspace, and another projects AᵀA onto it. Only products
-    of the size of the result leave the executors. Without power steps weaker directions stay mixed into the subspace.
+    One pass multiplies AᵀA by a random matrix to find a subspace, and the Nyström approximation from the same product
+    ranks the directions in it. Only products of the size of the result leave the executors. Each power step is one more
+    pass; without any, weaker directions stay mixed into the subspace.
     """
     basis = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING), np.float32)
     for _ in range(1 + power_steps):
-        basis = np.linalg.qr(_gram_product(rows, idf, basis)).Q
-    _, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, idf, basis))
-    return basis @ rotation[:, ::-1][:, :rank]
+        product = _gram_product(rows, idf, basis)
+        core = basis.T @ product
+        basis, factor = np.linalg.qr(product)
+    _, rotation = np.linalg.eigh(factor @ np.linalg.pinv(core, rtol=_LEAST_STRENGTH, hermitian=True) @ factor.T)
+    return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Of the TF-IDF vector of each row of terms. A term's uses add 1, 3, 5 and so on times its squared IDF."""
+    terms, places = np.sort(terms, axis=1), np.arange(terms.shape[1], dtype=np.int8)
+    first_uses = np.maximum.accumulate(places * (np.diff(terms, prepend=-1) != 0), axis=1)
+    return ((idf**2)[terms] * (2 * (places - first_uses) + 1)).sum(axis=1)
+
+
+def _sums_of_picks(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of those ``vectors``. Few rows are summed at a time, to stay in the cache."""
+    sums = np.zeros((len(picks), vectors.shape[1]), vectors.dtype)
+    for first in range(0, len(picks), _SUMS_AT_ONCE):
+        some = sums[first : first + _SUMS_AT_ONCE]
+        for column in picks[first : first + _SUMS_AT_ONCE].T:
+            some += vectors.take(column, axis=0)
+    return sums
+
+
+def _sums_by_term(terms: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms and, for each, the sum over its uses of the vector of the row that uses it."""
+    uses = np.bincount(terms.ravel())
+    distinct, uses = np.flatnonzero(uses), uses[uses > 0]
+    users = np.argsort(terms.ravel().astype(np.min_scalar_type(distinct[-1])), kind="stable") // terms.shape[1]
+    # Each term's users fill whole rows of picks, padded with a zero vector.
+    offsets = offsets_of(-(-uses // STRIDE))
+    picks = np.full((offsets[-1], STRIDE), len(vectors))
+    picks.ravel()[np.repeat(offsets[:-1] * STRIDE, uses) + places_within(offsets_of(uses))] = users
+    parts = _sums_of_picks(np.vstack([vectors, np.zeros_like(vectors[0])]), picks)
+    sums, rest = parts[offsets[:-1]], np.flatnonzero(uses > STRIDE)
+    for term, first, end in zip(rest.tolist(), offsets[rest].tolist(), offsets[rest + 1].tolist()):
+        sums[term] = parts[first:end].sum(axis=0)
+    return distinct, sums
 
 
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times ``basis``. Tasks sum over their rows, and a shuffle adds up their sums column by column."""
-    shared = rows.sparkSession.sparkContext.broadcast((idf, np.ascontiguousarray(basis.T)))
+    """AᵀA times ``basis``. Each core sums over its rows, and a shuffle adds up their sums column by column."""
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast((idf, np.ascontiguousarray(basis * idf[:, None], np.float32)))
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, directions = shared.value
-        products = np.zeros_like(directions)
-        for chunk in chunks(batches, 2 * _CHUNK_PASSAGES):
-            terms = binary_as_matrix(chunk["terms"], np.int32).astype(np.intp)
-            entries, repeats = weights[terms], (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            entries *= np.sqrt(chunk["weight"].to_numpy() / (entries**2 * repeats).sum(axis=1))[:, None]
-            for direction, product in zip(directions, products):
-                scores = np.einsum("ij,ij->i", entries, direction[terms])
-                product += np.bincount(terms.ravel(), (entries * scores[:, None]).ravel(), len(weights))
+        products = np.zeros(directions.shape)
+        for chunk in chunks(batches, _FITTED_AT_ONCE):
+            terms = binary_as_matrix(chunk["terms"], np.int32)
+            scores = _sums_of_picks(directions, terms)
+            scores *= (chunk["weight"].to_numpy() / _squared_lengths(terms, weights)).astype(np.float32)[:, None]
+            distinct, sums = _sums_by_term(terms, scores)
+            products[distinct] += sums
         if products.any():
-            yield pa.record_batch({"column": np.arange(len(products)), "values": matrix_as_binary(products)})
+            columns = (products.T * weights).astype(np.float32)
+            yield pa.record_batch({"column": np.arange(len(columns)), "values": matrix_as_binary(columns)})
 
     def add(parts: pa.Table) -> pa.Table:
         total = binary_as_matrix(parts["values"].combine_chunks(), np.float32).sum(axis=0, dtype=np.float64)
         return pa.table({"column": parts["column"][:1], "values": [total.astype(np.float32).tobytes()]})
 
     schema = "column long, values binary"
-    product = np.zeros_like(basis)
-    for column, values in rows.mapInArrow(multiply, schema).groupBy("column").applyInArrow(add, schema).collect():
+    product, per_core = np.zeros(basis.shape), rows.coalesce(context.defaultParallelism)
+    for column, values in per_core.mapInArrow(multiply, schema).groupBy("column").applyInArrow(add, schema).collect():
         product[:, column] = np.frombuffer(values, np.float32)
     shared.unpersist()
     return product

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quillcast.llm import latent_space, queries
+from quillcast.llm import decontamination, latent_space, queries
 from quillcast.llm.decontamination import Item, LeakSearch, ShortItemsWarning, drop_contaminated, find_leaks
 from quillcast.llm.words import search_words
 from quillcast.session import in_parallel
@@ -47,6 +47,29 @@ def test_the_randomised_svd_finds_the_leading_directions_of_the_tf_idf_matrix(sp
     assert np.linalg.norm(matrix @ directions, axis=0) == pytest.approx(exact, rel=1e-3)
 
 
+def test_the_space_is_fitted_to_every_passage(spark, monkeypatch):
+    fit, fitted = decontamination.right_singular_vectors, []
+
+    def counting(rows, *arguments):
+        fitted.append(tuple(rows.agg(F.count("*"), F.round(F.sum("weight"), 9)).first()))
+        return fit(rows, *arguments)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", counting)
+    rows = spark.range(70_000).selectExpr("id AS doc_id", "concat('word', id % 97, ' other', id % 89) AS text")
+    assert find_leaks(rows, benchmark(spark, [(1, ITEMS[0], None)])).collect() == []
+    assert fitted == [(70_001, 2.0)]
+
+
+def test_the_distributed_product_equals_that_of_the_dense_matrix(spark):
+    draw = np.random.default_rng(0)
+    terms, weights = draw.zipf(1.3, (700, 32)).astype(np.int32) % 300, draw.random(700)
+    idf, basis = draw.random(300, np.float32) * (np.arange(300) > 0), draw.standard_normal((300, 6), np.float32)
+    rows = spark.createDataFrame(zip(map(bytes, terms), weights.tolist()), "terms binary, weight double")
+    matrix = np.array([np.bincount(row, minlength=300) for row in terms]) * idf
+    matrix *= (np.sqrt(weights) / np.linalg.norm(matrix, axis=1))[:, None]
+    assert latent_space._gram_product(rows, idf, basis) == pytest.approx(matrix.T @ matrix @ basis, abs=1e-4)
+
+
 def test_retrieval_finds_what_comparing_every_document_with_its_item_would(spark):
     shares = (0, 0.15, 0.3)
     planted = {key: hidden(reworded(ITEMS[key % 240], key, shares[key // 240]), key) for key in range(720)}
