@@ -228,7 +228,9 @@ def _count_uses(examples: DataFrame, vocabulary: Vocabulary, candidates: np.ndar
         seen = texts.any(axis=1)
         yield pa.record_batch([phrases[seen], *texts[seen].T, *uses[seen].T], names=["phrase", *names])
 
-    per_task = examples.mapInArrow(count, ", ".join(["phrase long", *(f"{name} int" for name in names)]))
+    # A task returns up to a row per candidate, and candidates grow with the texts. So the number of tasks must not.
+    per_core = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    per_task = per_core.mapInArrow(count, ", ".join(["phrase long", *(f"{name} int" for name in names)]))
     totals = per_task.groupBy("phrase").agg(*[F.sum(name).alias(name) for name in names])
     return materialize(totals.coalesce(math.ceil(len(candidates) / _PHRASES_PER_TASK)))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quillcast.llm import kneser_ney, queries, toxicity
+from quillcast.llm import kneser_ney, phrase_models, queries, toxicity
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
 # Both lists have the same words, and the ordinary one has both word pairs of the toxic triple.
@@ -84,6 +84,18 @@ def test_phrases_are_caught_and_scores_equal_those_of_plain_models(spark):
     assert [toxicity.drop_toxic(row, model, limit).count() for limit in (tie, math.nextafter(tie, 2))] == [0, 1]
 
 
+def test_phrases_are_counted_in_one_table_per_core_however_many_splits_there_are(spark, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+    slices = phrase_models._slices
+    monkeypatch.setattr(phrase_models, "_slices", lambda batches: tasks.add(1) or slices(batches))
+    texts = spark.range(100 * cores, numPartitions=4 * cores).selectExpr("'soup soup head' AS text", "id % 2 AS group")
+    vocabulary = phrase_models.Vocabulary(pa.array([b"head", b"soup"]), np.array([1, 2]))
+    counted = phrase_models._count_uses(texts, vocabulary, np.array([0, 1, 2]), groups=2)
+    half = 50 * cores
+    assert sorted(counted.collect()) == [(word, half, half, word * half, word * half) for word in range(3)]
+    assert tasks.value == cores
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     keys, results = list(range(300)), []
     held_out = [zlib.crc32(str(key).encode()) % 4 == 2 for key in keys]
