@@ -28,3 +28,11 @@ def test_a_large_batch_stores_its_scores_but_no_gradients(spark, monkeypatch):
     assert (merged.n, merged.confusion) == (90, fetched.confusion) and merged.loss == pytest.approx(fetched.loss)
     assert gradients.flatten([merged.gradients]) == pytest.approx(gradients.flatten([fetched.gradients]), abs=1e-6)
     assert_rows(merged.scores, fetched.scores)
+
+
+@pytest.mark.parametrize("query, fits", [(training.compare_feature_branches, 3), (training.tune_positive_weight, 5)])
+def test_logistic_fits_never_hold_their_copies_of_the_rows_at_once(spark, odd_dir, monkeypatch, query, fits):
+    threads = []
+    monkeypatch.setattr(training, "fit_logistic", lambda *_: threads.append(threading.get_ident()))
+    query(spark, odd_dir)
+    assert threads == [threading.get_ident()] * fits
