@@ -36,3 +36,23 @@ def test_logistic_fits_never_hold_their_copies_of_the_rows_at_once(spark, odd_di
     monkeypatch.setattr(training, "fit_logistic", lambda *_: threads.append(threading.get_ident()))
     query(spark, odd_dir)
     assert threads == [threading.get_ident()] * fits
+
+
+def test_many_shards_give_one_outcome_per_core_and_the_same_mean(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tuning, "LEAST_STEPS_PER_EPOCH", 1)
+    n_shards, sum_over_tasks, outcomes = 2 * spark.sparkContext.defaultParallelism + 1, tuning.sum_over_tasks, []
+    questions = tables.read_table(spark, small_dir, "questions").where("target IN (0, 1)").repartition(n_shards, "qid")
+    vectors, trial = read_word_vectors(spark, small_dir), tuning.Trial(filters=4, recurrent_units=4, dense_units=8)
+    shards = vectors.embed(questions.withColumn("_shard", F.spark_partition_id())).materialized().with_sentences()
+
+    def counting(rows, *arguments):
+        outcomes.append(rows.rdd.getNumPartitions())
+        return sum_over_tasks(rows, *arguments)
+
+    def epoch(fan_in):
+        monkeypatch.setattr(tuning, "FAN_IN", fan_in)
+        reached = tuning._train_epoch(shards, n_shards, trial, trial.start(vectors.width, 1), 1)
+        return gradients.flatten([reached.weights])
+
+    monkeypatch.setattr(tuning, "sum_over_tasks", counting)
+    assert np.allclose(epoch(n_shards), epoch(2), atol=1e-6) and outcomes == [n_shards, n_shards // 2]
