@@ -56,3 +56,12 @@ def test_many_shards_give_one_outcome_per_core_and_the_same_mean(spark, small_di
 
     monkeypatch.setattr(tuning, "sum_over_tasks", counting)
     assert np.allclose(epoch(n_shards), epoch(2), atol=1e-6) and outcomes == [n_shards, n_shards // 2]
+
+
+def test_stored_features_come_in_parts_of_bounded_size(spark, small_dir, monkeypatch):
+    labelled = tables.read_table(spark, small_dir, "questions").where("target IN (0, 1)").count()
+    most = labelled // (3 * spark.sparkContext.defaultParallelism) + 1
+    monkeypatch.setattr(tables, "ROWS_PER_PART", most)
+    parts = training._encoded_split(spark, small_dir).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in parts.collect()]
+    assert sum(sizes) == labelled and max(sizes) < 2 * most
