@@ -62,7 +62,9 @@ def _clusters(directions: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
         homes = _closest(directions, centres)
         sums = np.stack([np.bincount(homes, component, count) for component in directions.T], axis=1)
         centres = np.where(sums.any(axis=1)[:, None], normalized(sums)[0], centres).astype(directions.dtype)
-    return centres, _closest(directions, centres)
+    # Equal vectors give equal centres, whose empty cells would use up the probes.
+    filled, homes = np.unique(_closest(directions, centres), return_inverse=True)
+    return centres[filled], homes
 
 
 def _closest(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
