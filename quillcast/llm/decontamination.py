@@ -29,7 +29,6 @@ from quillcast.llm.latent_space import (
     Passages,
     commonest_terms,
     inverse_frequencies,
-    passage_rows,
     right_singular_vectors,
 )
 from quillcast.llm.tables import document_id, filter_by_key, text_digest, whole_text
@@ -151,9 +150,10 @@ def _fit_space(texts: DataFrame, items: DataFrame, search: LeakSearch) -> Latent
     """The corpus and the items weigh the same in all, so the space is sure to tell items apart."""
     terms = commonest_terms(items, search.listed_words)
     idf, n_passages = inverse_frequencies(texts, terms)
-    rows = passage_rows(texts, terms).select("terms", F.lit(1 / max(1, n_passages)).alias("weight"))
-    rows = rows.union(passage_rows(items, terms).select("terms", F.col("share") / items.count()))
-    return LatentSpace(terms, idf, np.ascontiguousarray(right_singular_vectors(rows, idf, search.rank) * idf[:, None]))
+    rows = texts.select("text", F.lit(1 / max(1, n_passages)).alias("weight"), F.lit(False).alias("divided"))
+    rows = rows.union(items.select("text", F.lit(1 / items.count()), F.lit(True)))
+    directions = right_singular_vectors(rows, idf, search.rank, terms)
+    return LatentSpace(terms, idf, np.ascontiguousarray(directions * idf[:, None]))
 
 
 def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, search: LeakSearch) -> DataFrame:

@@ -134,26 +134,37 @@ def inverse_frequencies(texts: DataFrame, terms: Terms) -> tuple[np.ndarray, int
 
 def passage_rows(texts: DataFrame, terms: Terms) -> DataFrame:
     """One row per passage, with its ``terms`` as bytes and its ``share``: one over its text's number of passages."""
+    weighted = texts.select("text", F.lit(1.0).alias("weight"), F.lit(True).alias("divided"))
+    rows = weighted.mapInArrow(lambda batches: _weighted_passages(batches, terms), "terms binary, weight double")
+    return rows.withColumnRenamed("weight", "share")
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
-            passages = terms.passages(part)
-            text, _ = passages.origins()
-            yield pa.record_batch({"terms": matrix_as_binary(passages.terms()), "share": 1 / np.bincount(text)[text]})
 
-    return texts.select("text").mapInArrow(cut, "terms binary, share double")
+def _weighted_passages(batches: Iterable[pa.RecordBatch], terms: Terms) -> Iterator[pa.RecordBatch]:
+    """Each passage of a ``text`` has that text's ``weight`` or, if it is ``divided``, an equal share of it."""
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        passages = terms.passages(rows["text"])
+        text, _ = passages.origins()
+        parts = np.where(rows["divided"].to_numpy(zero_copy_only=False)[text], np.bincount(text)[text], 1)
+        weights = rows["weight"].to_numpy()[text] / parts
+        yield pa.record_batch({"terms": matrix_as_binary(passages.terms()), "weight": weights})
 
 
-def right_singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, power_steps: int = 0) -> np.ndarray:
+def right_singular_vectors(
+    rows: DataFrame, idf: np.ndarray, rank: int, terms: Terms | None = None, power_steps: int = 0
+) -> np.ndarray:
     """The leading directions [term, rank] of the matrix A whose rows are unit TF-IDF vectors times √``weight``.
 
+    ``rows`` are stored passages or, given ``terms``, each a ``text`` with a ``weight`` for each of its passages, or one
+    that is ``divided`` among them. Texts are cut by the worker that multiplies them. A step of its own would start a
+    second Python worker for each core, and Spark keeps those alive and fills each with the models of every later job.
+
     One pass multiplies AᵀA by a random matrix to find a subspace, and the Nyström approximation from the same product
     ranks the directions in it. Only products of the size of the result leave the executors. Each power step is one more
     pass; without any, weaker directions stay mixed into the subspace.
     """
     basis = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING), np.float32)
     for _ in range(1 + power_steps):
-        product = _gram_product(rows, idf, basis)
+        product = _gram_product(rows, idf, basis, terms)
         core = basis.T @ product
         basis, factor = np.linalg.qr(product)
     _, rotation = np.linalg.eigh(factor @ np.linalg.pinv(core, rtol=_LEAST_STRENGTH, hermitian=True) @ factor.T)
@@ -193,19 +204,19 @@ def _sums_by_term(terms: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, n
     return distinct, sums
 
 
-def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, terms: Terms | None = None) -> np.ndarray:
     """AᵀA times ``basis``. Each core sums over its rows, and a shuffle adds up their sums column by column."""
     context = rows.sparkSession.sparkContext
-    shared = context.broadcast((idf, np.ascontiguousarray(basis * idf[:, None], np.float32)))
+    shared = context.broadcast((terms, idf, np.ascontiguousarray(basis * idf[:, None], np.float32)))
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, directions = shared.value
+        known, weights, directions = shared.value
         products = np.zeros(directions.shape)
-        for chunk in chunks(batches, _FITTED_AT_ONCE):
-            terms = binary_as_matrix(chunk["terms"], np.int32)
-            scores = _sums_of_picks(directions, terms)
-            scores *= (chunk["weight"].to_numpy() / _squared_lengths(terms, weights)).astype(np.float32)[:, None]
-            distinct, sums = _sums_by_term(terms, scores)
+        for chunk in chunks(batches if known is None else _weighted_passages(batches, known), _FITTED_AT_ONCE):
+            uses = binary_as_matrix(chunk["terms"], np.int32)
+            scores = _sums_of_picks(directions, uses)
+            scores *= (chunk["weight"].to_numpy() / _squared_lengths(uses, weights)).astype(np.float32)[:, None]
+            distinct, sums = _sums_by_term(uses, scores)
             products[distinct] += sums
         if products.any():
             columns = (products.T * weights).astype(np.float32)

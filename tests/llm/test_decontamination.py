@@ -14,7 +14,7 @@ from quillcast.llm.decontamination import Item, LeakSearch, ShortItemsWarning, d
 from quillcast.llm.words import search_words
 from quillcast.session import in_parallel
 from tests.llm.made_up import ODD_TEXTS, documents, odd_rows, plain_edit_distance, prose, reworded
-from tests.support import assert_rows, records
+from tests.support import assert_rows, physical_plan, records
 
 ITEMS = [prose(f"item {number}", 14 + number % 45) for number in range(240)]
 
@@ -60,6 +60,19 @@ def test_the_space_is_fitted_to_every_passage(spark, monkeypatch):
     assert fitted == [(70_001, 2.0)]
 
 
+def test_the_fit_needs_one_python_worker_per_core(spark, monkeypatch):
+    multiply, plans = latent_space._gram_product, []
+
+    def watching(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return multiply(rows, *arguments)
+
+    monkeypatch.setattr(latent_space, "_gram_product", watching)
+    leaks = find_leaks(documents(spark, [(1, hidden(ITEMS[9], 5))]), benchmark(spark, [(9, ITEMS[9], None)]))
+    assert_rows(leaks.select("doc_id", "item_id"), [(1, 9)])
+    assert len(plans) == 1 and "Arrow" not in plans[0] and "Python" not in plans[0]
+
+
 def test_the_distributed_product_equals_that_of_the_dense_matrix(spark):
     draw = np.random.default_rng(0)
     terms, weights = draw.zipf(1.3, (700, 32)).astype(np.int32) % 300, draw.random(700)
