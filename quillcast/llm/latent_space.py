@@ -207,12 +207,14 @@ def _sums_by_term(terms: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, n
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, terms: Terms | None = None) -> np.ndarray:
     """AᵀA times ``basis``. Each core sums over its rows, and a shuffle adds up their sums column by column."""
     context = rows.sparkSession.sparkContext
-    shared = context.broadcast((terms, idf, np.ascontiguousarray(basis * idf[:, None], np.float32)))
+    listed = None if terms is None else terms.listed
+    shared = context.broadcast((listed, idf, np.ascontiguousarray(basis * idf[:, None], np.float32)))
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights, directions = shared.value
         products = np.zeros(directions.shape)
-        for chunk in chunks(batches if known is None else _weighted_passages(batches, known), _FITTED_AT_ONCE):
+        passages = batches if known is None else _weighted_passages(batches, Terms(known))
+        for chunk in chunks(passages, _FITTED_AT_ONCE):
             uses = binary_as_matrix(chunk["terms"], np.int32)
             scores = _sums_of_picks(directions, uses)
             scores *= (chunk["weight"].to_numpy() / _squared_lengths(uses, weights)).astype(np.float32)[:, None]
